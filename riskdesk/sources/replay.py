@@ -1,0 +1,74 @@
+"""Playing a stored table as a stream in the order of its key, the first column.
+
+A file stream delivers files in no useful order, but a quota depends on which requests
+come first. So the table is cut once into slices, consecutive ranges of the order, and the
+slices are moved one at a time into the folder that the stream watches. Each becomes one
+micro-batch of many files. Rows are not sorted within a slice.
+"""
+
+import math
+from contextlib import ExitStack
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
+
+from riskdesk import schemas
+from riskdesk.operators.running import Blocks
+from riskdesk.sources.tables import Tables
+from riskdesk.workspace import Folder
+
+_ROWS_PER_CORE = 2_000_000
+_MIN_SLICES = 2
+
+
+class Replay:
+    """The rows of a table, as they were at the first start, waiting to be streamed.
+
+    Progress is kept in ``folder``: a new ``Replay`` on it goes on where the last one stopped.
+    The number of slices follows from the table's size and the cluster's unless it is given.
+    """
+
+    def __init__(self, tables: Tables, name: str, folder: Folder, slices: int | None = None):
+        self._schema = schemas.TABLES[name]
+        self._released = (folder / "released").create()
+        staged = (folder / "staged").complete_writes()
+        self._staged = staged[0] if staged else self._stage(tables, name, folder / "staged", slices)
+
+    @staticmethod
+    def _stage(tables: Tables, name: str, folder: Folder, slices: int | None) -> Folder:
+        rows = tables.read(name)
+        if slices is None:
+            capacity = _ROWS_PER_CORE * tables.spark.sparkContext.defaultParallelism
+            slices = max(_MIN_SLICES, math.ceil(rows.count() / capacity))
+        sliced = Blocks(rows, rows.columns[:1], slices).assign(tables.read_spread(name), "slice")
+        return folder.write_new("slices", sliced.write.partitionBy("slice"))
+
+    def stream(self) -> DataFrame:
+        reader = self._released.spark.readStream.schema(self._schema)
+        return reader.parquet(self._released.path, recursiveFileLookup=True)
+
+    def pending(self) -> list[str]:
+        """The slices not yet released, in order."""
+        names = [name for name in self._staged.names() if name.startswith("slice=")]
+        return sorted(names, key=lambda name: int(name.removeprefix("slice=")))
+
+    def run(self, *writers: DataStreamWriter, stop_after: int | None = None) -> None:
+        """Run queries over the pending slices, or the next ``stop_after`` of them, then stop.
+
+        The first query reads ``stream()``. Each further one may read what the one before it wrote.
+        """
+        with ExitStack() as running:
+            queries = []
+            for name in self.pending()[:stop_after] or [None]:
+                if name is not None:
+                    (self._staged / name).move_to(self._released / name)
+                for number, writer in enumerate(writers):
+                    if number == len(queries):
+                        queries.append(writer.start())
+                        running.callback(queries[number].stop)
+                    queries[number].processAllAvailable()
+
+
+def replay_messages(tables: Tables, job: Folder, slices: int | None = None) -> Replay:
+    """The stored notifications in order of arrival, staged in a job's folder."""
+    return Replay(tables, "notifications", job / "replay", slices)
