@@ -1,11 +1,11 @@
 """Small helpers for numbers, counts and literals."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType
 
 
 def is_finite(value: Column) -> Column:
@@ -27,6 +27,6 @@ def rate(amount: Column, seconds: Column) -> Column:
     return F.when(seconds > 0, amount / seconds)
 
 
-def literal_rows(rows: Sequence[Mapping], schema: StructType) -> Column:
-    """Rows as one constant array of structs, which stays a single node in the plan."""
-    return F.from_json(F.lit(json.dumps(list(rows))), ArrayType(schema))
+def literal_array(values: Sequence, element: DataType) -> Column:
+    """Values, or dicts for structs, as one constant array that stays a single node in the plan."""
+    return F.from_json(F.lit(json.dumps(list(values))), ArrayType(element))

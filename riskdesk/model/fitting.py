@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskdesk.functions.features import FEATURES
-from riskdesk.functions.values import is_finite, literal_rows
+from riskdesk.functions.values import is_finite, literal_array
 from riskdesk.model.network import Scaler
 from riskdesk.operators.scoring import to_matrix
 from riskdesk.workspace import materialize
@@ -104,10 +104,10 @@ def _boxcox_variances(
     the most likely exponent becomes simply the one with the least variance.
     """
     schema = StructType.fromDDL("exponent double, centre double")
-    probes = literal_rows([], schema)
+    probes = literal_array([], schema)
     for name, grid in grids.items():
         own = [{"exponent": exponent, "centre": centres[name]} for exponent in grid]
-        probes = F.when(F.col("feature") == name, literal_rows(own, schema)).otherwise(probes)
+        probes = F.when(F.col("feature") == name, literal_array(own, schema)).otherwise(probes)
     exponent, log = F.col("exponent"), F.col("log") - F.col("centre")
     value = F.when(exponent == 0, log).otherwise(F.expm1(exponent * log) / exponent)
 

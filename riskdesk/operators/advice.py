@@ -3,21 +3,28 @@
 A product suits a record if one of its two flags equals the record's and its risk is at
 most the record's risk propensity. Risks are compared as floats, and a comparison with
 null or NaN is false.
+
+Advice depends only on a record's profile, that is its two flags and its risk. So it is
+worked out once per profile and then looked up, rather than once per record.
 """
 
-from collections import defaultdict
+import itertools
+import math
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskdesk import schemas
 from riskdesk.functions.features import FLAGS
-from riskdesk.functions.values import literal_rows, or_zero
+from riskdesk.functions.values import literal_array, or_zero
 from riskdesk.operators.skew import lane_count
+from riskdesk.workspace import small_table
 
-# A catalogue of up to this many products becomes part of the query, so that advising
-# takes no shuffle. A longer one is joined.
-INLINE_PRODUCTS = 200
+# Up to this many products, which tell up to this many profiles apart, the advice for all
+# profiles is broadcast and no record is shuffled. A larger catalogue is joined.
+BROADCAST_PRODUCTS = 128
+BROADCAST_PROFILES = 4096
 
 # A prediction row with its advice.
 ADVICE_SCHEMA = (
@@ -27,6 +34,10 @@ ADVICE_SCHEMA = (
 
 OFFER = schemas.pick(schemas.PRODUCTS, "product_id", "income", "accumulation", "risk")
 
+_PROFILE_SCHEMA = (
+    "_profile int, income_investment int, accumulation_investment int, risk_propensity float"
+)
+
 
 def flags_matched(product: Column) -> Column:
     """How many of a product's two flags equal those of the record."""
@@ -35,95 +46,129 @@ def flags_matched(product: Column) -> Column:
     return or_zero(income.cast("int")) + or_zero(accumulation.cast("int"))
 
 
+def _within_risk(product: Column) -> Column:
+    return (product["risk"] <= F.col("risk_propensity")) & ~F.isnan("risk_propensity")
+
+
+class _Profiles:
+    """All profiles that a short catalogue tells apart, numbered.
+
+    Each of the three axes lists the values that occur among the products. It starts with
+    None, which stands for any other flag, or for a risk too low for every product.
+    """
+
+    def __init__(self, offers: Sequence[Row]) -> None:
+        self._offers = [offer.asDict() for offer in offers]
+        self._axes = [
+            [None, *sorted({offer[name] for offer in offers} - {None})]
+            for name in ("income", "accumulation", "risk")
+        ]
+        self.count = math.prod(map(len, self._axes))
+
+    def number(self, risk: str) -> Column:
+        """The number of a record's profile; its risk is rounded down to a product's."""
+        incomes, accumulations, risks = (axis[1:] for axis in self._axes)
+        tests_per_axis = (
+            [f"income_investment = {value}" for value in incomes],
+            [f"accumulation_investment = {value}" for value in accumulations],
+            [f"`{risk}` >= float('{value}')" for value in risks],
+        )
+        number = "0"
+        for tests in filter(None, tests_per_axis):
+            cases = [f"WHEN {test} THEN {index}" for index, test in enumerate(tests, start=1)]
+            number = f"({number}) * {len(tests) + 1} + CASE {' '.join(cases[::-1])} ELSE 0 END"
+        return F.expr(f"if(isnan(`{risk}`), 0, {number})")
+
+    def menus(self, spark: SparkSession) -> DataFrame:
+        """Each profile with the ``products`` that suit it."""
+        rows = [(number, *profile) for number, profile in enumerate(itertools.product(*self._axes))]
+        suitable = F.filter(
+            literal_array(self._offers, OFFER),
+            lambda product: (flags_matched(product) > 0) & _within_risk(product),
+        )
+        return small_table(spark, rows, _PROFILE_SCHEMA).withColumn("products", suitable)
+
+
 def _need_keys(income: Column, accumulation: Column) -> Column:
     """One row per flag, holding a number that tells both which flag it is and its value."""
     return F.explode(F.array(income.cast("long") * 2, accumulation.cast("long") * 2 + 1))
 
 
+def _join_offers(records: DataFrame, offers: DataFrame) -> DataFrame:
+    """One row per record and suitable ``product``, for a catalogue of any length.
+
+    The "either flag" condition would need a nested loop. Instead both sides are keyed once
+    per flag and joined by equality, and a pair that meets twice is kept under the first.
+    Flags take few values, so the records are also dealt into lanes.
+    """
+    product, lanes = F.col("product"), lane_count(records.sparkSession)
+    wants = records.withColumn("_need", _need_keys(*map(F.col, FLAGS)))
+    wants = wants.withColumn("_lane", F.pmod(F.hash(*records.columns), F.lit(lanes)))
+    serves = (
+        offers.select(F.struct(*OFFER.names).alias("product"))
+        .withColumn("_need", _need_keys(product["income"], product["accumulation"]))
+        .withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    )
+    met_by_income = F.coalesce(product["income"] == F.col("income_investment"), F.lit(False))
+    first_meeting = (F.col("_need") % 2 == 0) | ~met_by_income
+    pairs = wants.join(serves, ["_need", "_lane"]).where(first_meeting & _within_risk(product))
+    return pairs.select(*records.columns, product)
+
+
 class Catalogue:
     """The products that can be advised, as structs of id, flags and risk.
 
     Records passed to the methods need the two flags and a float column with the risk.
     """
 
-    def __init__(self, products: DataFrame, inline_limit: int = INLINE_PRODUCTS) -> None:
-        offers = products.select(*(F.col(field.name).cast(field.dataType) for field in OFFER))
-        offers = offers.where(F.col("risk").isNotNull() & ~F.isnan("risk"))
-        head = offers.take(inline_limit + 1)
-        self._is_small = len(head) <= inline_limit
-        self._offers = offers.select(F.struct(*OFFER.names).alias("product"))
-        # A shelf holds the products with equal flags, safest first, so that a record is
-        # advised a prefix of every shelf that serves it.
-        self._shelves = defaultdict(list)
-        for offer in sorted(head, key=lambda offer: (offer.risk, offer.product_id)):
-            self._shelves[offer.income, offer.accumulation].append(offer.asDict())
-
-    def matches(self, records: DataFrame, risk: str = "risk_propensity") -> DataFrame:
-        """One row per record and suitable ``product``.
-
-        The "either flag" condition would need a nested loop. Instead both sides are keyed
-        once per flag and hash-joined, and a pair that meets twice is kept under the first.
+    def __init__(self, products: DataFrame, broadcast_limit: int = BROADCAST_PRODUCTS) -> None:
+        self._offers = products.to(OFFER).where("risk IS NOT NULL AND NOT isnan(risk)")
+        head = self._offers.take(broadcast_limit + 1)
+        profiles = _Profiles(head)
+        is_short = len(head) <= broadcast_limit and profiles.count <= BROADCAST_PROFILES
+        self._profiles = profiles if is_short else None
+
+    def with_summaries(
+        self, records: DataFrame, risk: str = "risk_propensity", **summaries: Column
+    ) -> DataFrame:
+        """Add columns that sum up each record's advice.
+
+        A summary may use the two flags and ``products``, the array of the suitable products
+        in no particular order. It is evaluated once per profile.
         """
-        product = F.col("product")
-        wants = records.withColumn("_need", _need_keys(*map(F.col, FLAGS)))
-        offers = self._offers.withColumn(
-            "_need", _need_keys(product["income"], product["accumulation"])
-        )
-        if self._is_small:
-            pairs = wants.join(F.broadcast(offers), "_need")
+        columns = [summary.alias(name) for name, summary in summaries.items()]
+        if self._profiles is not None:
+            keyed = records.withColumn("_profile", self._profiles.number(risk))
+            menus = F.broadcast(self._profiles.menus(records.sparkSession))
         else:
-            lanes = lane_count(records.sparkSession)
-            wants = wants.withColumn("_lane", F.pmod(F.hash(*records.columns), F.lit(lanes)))
-            offers = offers.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-            pairs = wants.join(offers, ["_need", "_lane"])
-        met_by_income = F.coalesce(product["income"] == F.col("income_investment"), F.lit(False))
-        first_meeting = (F.col("_need") % 2 == 0) | ~met_by_income
-        within_risk = (product["risk"] <= F.col(risk)) & ~F.isnan(risk)
-        return pairs.where(first_meeting & within_risk).select(*records.columns, product)
+            profile = F.struct(*FLAGS, F.col(risk).alias("risk_propensity"))
+            keyed = records.withColumn("_profile", profile)
+            profiles = keyed.select("_profile").distinct().select("_profile", "_profile.*")
+            menus = (
+                _join_offers(profiles, self._offers)
+                .unionByName(profiles, allowMissingColumns=True)
+                .groupBy("_profile", *FLAGS)
+                .agg(F.collect_list("product").alias("products"))
+            )
+        return keyed.join(menus.select("_profile", *columns), "_profile", "left").drop("_profile")
+
+    def matches(self, records: DataFrame) -> DataFrame:
+        """One row per record and suitable ``product``."""
+        if self._profiles is None:
+            return _join_offers(records, self._offers)
+        listed = self.with_summaries(records, products=F.col("products"))
+        return listed.select(*records.columns, F.explode("products").alias("product"))
 
     def with_count(
         self, records: DataFrame, risk: str = "risk_propensity", name: str = "product_count"
     ) -> DataFrame:
         """Add the number of products that suit each record."""
-        if not self._is_small:
-            counted = self._with_summary(records, risk, F.count("product").alias(name))
-            return counted.withColumn(name, or_zero(name))
-        count = " + ".join(["0L", *(self._reach(flags, risk) for flags in self._shelves)])
-        return records.withColumn(name, F.expr(count))
-
-    def with_products(
-        self, records: DataFrame, risk: str = "risk_propensity", name: str = "products"
-    ) -> DataFrame:
-        """Add the array of the products that suit each record, in no particular order."""
-        none = literal_rows([], OFFER)
-        if not self._is_small:
-            listed = self._with_summary(records, risk, F.collect_list("product").alias(name))
-            return listed.withColumn(name, F.coalesce(name, none))
-        prefixes = [
-            F.slice(literal_rows(shelf, OFFER), 1, F.expr(self._reach(flags, risk)))
-            for flags, shelf in self._shelves.items()
-        ]
-        return records.withColumn(name, F.concat(none, *prefixes))
+        return self.with_summaries(records, risk, **{name: F.size("products").cast("long")})
 
     def advise(self, records: DataFrame) -> DataFrame:
         """Add the advice in the form in which it is stored: ``product_ids`` and their count."""
-        product_ids = F.col("products.product_id")
-        advice = {"product_ids": product_ids, "product_count": F.size(product_ids).cast("long")}
-        return self.with_products(records).withColumns(advice).drop("products")
-
-    def _reach(self, flags: tuple, risk: str) -> str:
-        """SQL for how many products of one shelf suit the record."""
-        equal = [f"{name} = {value}" for name, value in zip(FLAGS, flags) if value is not None]
-        steps = " ".join(
-            f"WHEN `{risk}` >= float('{offer['risk']}') THEN {count}"
-            for count, offer in reversed(list(enumerate(self._shelves[flags], start=1)))
+        return self.with_summaries(
+            records,
+            product_count=F.size("products").cast("long"),
+            product_ids=F.sort_array("products.product_id"),
         )
-        served = f"({' OR '.join(equal) or 'false'}) AND NOT isnan(`{risk}`)"
-        return f"if({served}, CASE {steps} ELSE 0 END, 0)"
-
-    def _with_summary(self, records: DataFrame, risk: str, summary: Column) -> DataFrame:
-        """Aggregate the matches once per distinct flags and risk, and join that back."""
-        profile = F.struct(*FLAGS, risk).alias("_profile")
-        profiles = records.select(*FLAGS, risk).distinct()
-        summaries = self.matches(profiles, risk).groupBy(profile).agg(summary)
-        return records.select("*", profile).join(summaries, "_profile", "left").drop("_profile")

@@ -24,8 +24,9 @@ def lookup(records: DataFrame, wanted: DataFrame) -> DataFrame:
     If the wanted rows are few enough they are broadcast, and no record is shuffled.
     ``wanted`` is read several times, so it should be cached.
     """
-    records = within_id_range(records, wanted)
-    if wanted.count() <= skew.BROADCAST_ROWS:
+    least, greatest, count = wanted.agg(F.min("id"), F.max("id"), F.count("*")).first()
+    records = records.where(F.col("id").between(least, greatest))
+    if count <= skew.BROADCAST_ROWS:
         return F.broadcast(wanted).join(records, "id")
     return skew.salted_join(wanted, records, "id", "inner", salt_by=F.struct(*wanted.columns))
 

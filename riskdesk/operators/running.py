@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from riskdesk.functions.values import literal_rows
+from riskdesk.functions.values import literal_array
 from riskdesk.operators.skew import cut_points, hot_keys, is_among, lane_count
 
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
@@ -74,7 +74,7 @@ class Blocks:
         keys = rows.select(*columns)
         self.cuts: list[Row] = cut_points(keys, count)
         self._key = F.struct(*columns)
-        self._cut_array = literal_rows([cut.asDict() for cut in self.cuts], keys.schema)
+        self._cut_array = literal_array([cut.asDict() for cut in self.cuts], keys.schema)
 
     def assign(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's block number: a binary search, unrolled so that Spark compiles it."""

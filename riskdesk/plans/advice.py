@@ -40,8 +40,8 @@ def top_products_per_need(spark: SparkSession, data_dir: str, *, places: int = 3
     shortlist = F.slice(F.sort_array(sort_keys), 1, places)
     return (
         tables.catalogue()
-        .with_products(tables.scored())
-        .select("id", F.posexplode(shortlist).alias("index", "pick"))
+        .with_summaries(tables.scored(), shortlist=shortlist)
+        .select("id", F.posexplode("shortlist").alias("index", "pick"))
         .select(
             "id",
             (F.col("index") + 1).alias("place"),
@@ -105,8 +105,8 @@ def advice_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     fearless = gaps.withColumn("any_risk", F.lit(float("inf")).cast("float"))
-    on_offer = catalogue.with_products(fearless, risk="any_risk")
-    return on_offer.select(*gaps.columns, F.array_min("products.risk").alias("safest_risk"))
+    safest = F.array_min("products.risk")
+    return catalogue.with_summaries(fearless, "any_risk", safest_risk=safest).drop("any_risk")
 
 
 def advice_changes_after_update(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,15 +118,13 @@ def advice_changes_after_update(spark: SparkSession, data_dir: str) -> DataFrame
     updated = tables.read("needs").join(
         updates.select("id", "update_id", F.struct(*view).alias("adviser")), "id"
     )
-    by_model = catalogue.with_products(score(updated, tables.model()), name="old")
-    by_both = catalogue.with_products(
-        by_model.select("id", "update_id", "old", "adviser.*"), name="new"
+    product_ids = F.col("products.product_id")
+    by_model = catalogue.with_summaries(score(updated, tables.model()), old=product_ids)
+    by_both = catalogue.with_summaries(
+        by_model.select("id", "update_id", "old", "adviser.*"), new=product_ids
     )
     changes = F.create_map(
-        F.lit("gained"),
-        F.array_except("new.product_id", "old.product_id"),
-        F.lit("lost"),
-        F.array_except("old.product_id", "new.product_id"),
+        F.lit("gained"), F.array_except("new", "old"), F.lit("lost"), F.array_except("old", "new")
     )
     listed = by_both.select("id", "update_id", F.explode(changes).alias("change", "product_ids"))
     return listed.select("id", F.explode("product_ids").alias("product_id"), "change", "update_id")

@@ -1,6 +1,7 @@
 """A Spark session with the settings that the jobs run best under."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +18,10 @@ CLUSTER_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Noting the Python line behind each column costs several calls into the JVM, which a
+# service would pay again in every micro-batch.
+_NO_CALL_SITES = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks of the session run on this machine."""
@@ -25,8 +30,8 @@ def is_local(spark: SparkSession) -> bool:
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The application's session. Whatever was set at submit time wins over the defaults."""
-    builder = SparkSession.builder.appName("riskdesk").config(map=dict(settings or {}))
-    spark = builder.getOrCreate()
+    builder = SparkSession.builder.appName("riskdesk")
+    spark = builder.config(map={**_NO_CALL_SITES, **(settings or {})}).getOrCreate()
     defaults = RECOMMENDED_SETTINGS | ({} if is_local(spark) else CLUSTER_SETTINGS)
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
@@ -52,3 +57,19 @@ def local_session(
     )
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Settings that hold for the length of a block; a stream keeps those it was started with."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

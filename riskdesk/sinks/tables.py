@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from riskdesk.workspace import Folder
+from riskdesk.workspace import MARK_SUCCESS, Folder
 
 _PART_NAME = re.compile(r"/(\d+)-(\d+)-[0-9a-f]+$")
 
@@ -138,3 +138,29 @@ class KeyedTable(_PartedTable):
             return rows
         age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("batch_id")))
         return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+
+
+def bucketed_copy(rows: DataFrame, folder: Folder, key: str) -> DataFrame:
+    """A copy of the rows, written at the first call, that joins on ``key`` without a shuffle.
+
+    It has one bucket per shuffle partition, each sorted so that a range of keys can be read
+    alone. Spark learns of buckets only through a catalogue entry, so an external one is made
+    and dropped again; that leaves the files alone.
+    """
+    spark, entry = folder.spark, f"riskdesk_{uuid.uuid4().hex}"
+    try:
+        if written := folder.complete_writes():
+            buckets = int(written[0].name.partition("-")[0])
+            spark.sql(
+                f"CREATE TABLE {entry} ({rows.schema.toDDL()}) USING parquet "
+                f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS LOCATION :path",
+                {"path": written[0].path},
+            )
+        else:
+            buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+            target = folder.new_entry(f"{buckets}-buckets")
+            writer.saveAsTable(entry, "parquet", path=target.path, **MARK_SUCCESS)
+        return spark.table(entry)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {entry}")

@@ -14,7 +14,6 @@ from collections.abc import Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
 from itertools import batched
-from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from riskdesk.session import is_local
 from riskdesk.workspace import Folder, small_table
 
 DATABASE_SETTING = "spark.riskdesk.database.url"
@@ -39,14 +37,14 @@ _LOCK_WAIT_SECONDS = 600
 def session_database_url(spark: SparkSession) -> str:
     """The address in ``spark.riskdesk.database.url``.
 
-    A single-machine session without one gets a new SQLite file in its scratch folder.
+    Without one, a new SQLite file in the shared folder stands in, provided that the executors
+    have that folder mounted.
     """
     if url := spark.conf.get(DATABASE_SETTING, None):
         return url
-    scratch = urlsplit(Folder.scratch(spark, "database").path)
-    if not is_local(spark) or scratch.scheme not in ("", "file"):
-        raise RuntimeError(f"set {DATABASE_SETTING} to a database that all executors can reach")
-    return f"{_SQLITE}{scratch.path}/records.sqlite"
+    if path := Folder.scratch(spark, "database").mounted_path():
+        return f"{_SQLITE}{path}/records.sqlite"
+    raise RuntimeError(f"set {DATABASE_SETTING} to a database that all executors can reach")
 
 
 def _to_rows(batch: pa.RecordBatch) -> list[tuple]:

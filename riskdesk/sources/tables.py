@@ -10,9 +10,15 @@ from riskdesk.model.registry import LIVE, load_models, load_scalers
 from riskdesk.operators.advice import Catalogue
 from riskdesk.operators.messages import parse_requests
 from riskdesk.operators.scoring import score
+from riskdesk.workspace import Folder
 
-# A micro-batch takes at most this many files per core, and at most half of the table.
-_FILES_PER_CORE = 4
+# A micro-batch takes this much Parquet per core, which is a few million rows.
+_BATCH_BYTES_PER_CORE = 32 << 20
+
+# Spark reads files in splits of at least the first size. Parsing or scoring the second
+# already outweighs a shuffle.
+_LEAST_SPLIT_BYTES = 4 << 20
+_LEAST_TASK_BYTES = 512 << 10
 
 
 class SchemaError(ValueError):
@@ -54,24 +60,38 @@ class Tables:
         return self.spark.read.schema(schemas.TABLES[name]).parquet(self._path(name))
 
     def read_spread(self, name: str) -> DataFrame:
-        """A table for CPU-heavy work: one with fewer splits than cores is dealt to all of them."""
+        """A table for CPU-heavy work: one too small to occupy the cores is dealt out to them."""
         return self._spread(name, self.read(name))
 
-    def stream(self, name: str) -> DataFrame:
-        """A table as a stream of its files, in place and in no particular order of rows."""
-        files = len(self.read(name).inputFiles())
-        most = _FILES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        # A file stream takes a single file only if its path is a pattern.
-        pattern = self._path(name).removesuffix("t") + "[t]"
+    def stream(self, name: str, batches: int | None = None) -> DataFrame:
+        """A table as a stream of its files, in place and in no particular order of rows.
+
+        Micro-batches are cut by size, or else the files are shared among ``batches`` of them.
+        """
         reader = self.spark.readStream.schema(schemas.TABLES[name])
-        reader = reader.option("maxFilesPerTrigger", min(most, math.ceil(files / 2)) or most)
-        return self._spread(name, reader.parquet(pattern))
+        if batches is None:
+            reader.option("maxBytesPerTrigger", self._batch_bytes())
+        elif batches > 1:
+            files = len(self.read(name).inputFiles())
+            reader.option("maxFilesPerTrigger", max(1, math.ceil(files / batches)))
+        # A file stream takes a single file only if its path is a pattern.
+        return self._spread(name, reader.parquet(self._path(name).removesuffix("t") + "[t]"))
+
+    def batch_count(self, name: str) -> int:
+        """How many micro-batches the table fills on this cluster."""
+        return max(1, math.ceil(self._size(name) / self._batch_bytes()))
+
+    def _size(self, name: str) -> int:
+        return Folder(self.spark, self._path(name)).size()
+
+    def _batch_bytes(self) -> int:
+        return _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
 
     def _spread(self, name: str, rows: DataFrame) -> DataFrame:
-        cores = self.spark.sparkContext.defaultParallelism
-        if self.read(name).rdd.getNumPartitions() * 2 > cores:
-            return rows
-        return rows.repartition(cores, rows.columns[0])
+        size = self._size(name)
+        tasks = min(self.spark.sparkContext.defaultParallelism, size // _LEAST_TASK_BYTES)
+        splits = size // _LEAST_SPLIT_BYTES + 1
+        return rows.repartition(tasks, rows.columns[0]) if tasks >= 2 * splits else rows
 
     def requests(self) -> DataFrame:
         """The stored notifications that name a record."""

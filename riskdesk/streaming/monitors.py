@@ -19,10 +19,10 @@ from riskdesk.operators.quota import DEFAULT_QUOTA
 from riskdesk.operators.records import lookup
 from riskdesk.operators.scoring import score
 from riskdesk.sinks.tables import KeyedTable
-from riskdesk.sources.replay import replay_messages
 from riskdesk.sources.tables import Tables
 from riskdesk.streaming.admission import Admissions, admission_query
-from riskdesk.streaming.queries import allow_lateness, cached, each_batch, run_available
+from riskdesk.streaming.queries import allow_lateness, cached, each_batch
+from riskdesk.streaming.replay import Replay
 from riskdesk.workspace import job_folder
 
 
@@ -51,7 +51,7 @@ def stream_request_rate(
         .select(F.col("window.start").alias("window_start"), *counts)
     )
     stored = KeyedTable(folder / "request_rate", rates.schema, ["window_start"])
-    run_available(each_batch(rates, stored.upsert, folder / "checkpoint"))
+    each_batch(rates, stored.upsert, folder / "checkpoint").run_available()
     return stored.read()
 
 
@@ -76,7 +76,7 @@ def stream_client_bursts(
         .select("client_id", F.col("window.start").alias("window_start"), "requests", "first_offset")
     )
     stored = KeyedTable(folder / "bursts", alerts.schema, ["client_id", "window_start"])
-    run_available(each_batch(alerts, stored.upsert, folder / "checkpoint"))
+    each_batch(alerts, stored.upsert, folder / "checkpoint").run_available()
     return stored.read()
 
 
@@ -133,7 +133,7 @@ def stream_product_demand(
             )
             totals.upsert(changed, batch.batch_id)
 
-    messages = replay_messages(tables, folder, batches)
+    messages = Replay(tables, "notifications", folder, batches)
     messages.run(admission_query(messages.stream(), add, folder / "checkpoint", quota))
     mean_risk = (F.col("risk_sum") / F.col("advised")).alias("mean_risk")
     return totals.read().select(*key, "advised", mean_risk)

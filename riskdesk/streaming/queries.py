@@ -1,24 +1,59 @@
 """Building, running and inspecting streaming queries."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from riskdesk.functions.times import interval
+from riskdesk.session import session_settings
 from riskdesk.workspace import Folder, small_table
 
+# On a mounted file system Spark's default manager starts several processes per checkpoint
+# file. This one renames just as atomically without them, and keeps checksums of its own.
+_MOUNTED_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that several outputs read, for the length of a block."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+# Spark turns adaptive execution off for stateful queries. A batch's own plan is fixed by
+# the time it is handed over, so the joins that follow can have it back.
+_ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
+
+
+@dataclass(frozen=True)
+class Query:
+    """A streaming query that is ready to start, and goes on from its checkpoint if there is one."""
+
+    writer: DataStreamWriter
+    checkpoint: Folder
+
+    def start(self, every: timedelta) -> StreamingQuery:
+        """Run without end, looking for new rows at the given interval."""
+        with self._settings():
+            return self._start(processingTime=interval(every))
+
+    def run_available(self) -> None:
+        """Run over everything that the query has not read yet, then stop."""
+        with self._settings():
+            running = self._start(availableNow=True)
+            try:
+                running.awaitTermination()
+            finally:
+                running.stop()
+
+    def _start(self, **trigger) -> StreamingQuery:
+        return self.writer.trigger(**trigger).start(checkpointLocation=self.checkpoint.path)
+
+    def _settings(self) -> AbstractContextManager:
+        settings = _MOUNTED_CHECKPOINTS if self.checkpoint.mounted_path() else {}
+        return session_settings(self.checkpoint.spark, settings)
 
 
 def each_batch(
@@ -26,32 +61,28 @@ def each_batch(
     handle: Callable[[DataFrame, int], object],
     checkpoint: Folder,
     mode: str = "update",
-) -> DataStreamWriter:
-    """A query, not yet started, that hands each micro-batch and its number to ``handle``.
+) -> Query:
+    """A query that hands each micro-batch and its number to ``handle``.
 
     An error in ``handle`` fails the query, and after a restart the same batch is delivered
     again under the same number.
     """
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
-    return writer.option("checkpointLocation", checkpoint.path)
 
+    def handle_adaptively(batch: DataFrame, batch_id: int) -> None:
+        with session_settings(batch.sparkSession, _ADAPTIVE):
+            handle(batch, batch_id)
 
-def run_available(writer: DataStreamWriter) -> None:
-    """Run a query over everything that it has not read yet, then stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+    return Query(stream.writeStream.outputMode(mode).foreachBatch(handle_adaptively), checkpoint)
 
 
 @contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Settings that hold for the length of a block; a query keeps those it was started with."""
-    before = {key: spark.conf.get(key) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that several outputs read, for the length of a block."""
+    rows.persist()
     try:
-        yield
+        yield rows
     finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+        rows.unpersist()
 
 
 def allow_lateness(messages: DataFrame, lateness: timedelta | None) -> DataFrame:
@@ -62,7 +93,7 @@ def allow_lateness(messages: DataFrame, lateness: timedelta | None) -> DataFrame
 def read_state(checkpoint: Folder, schema: str, *fields: str) -> DataFrame:
     """Fields of the committed state of a query's aggregation, named as in ``schema``."""
     nothing = small_table(checkpoint.spark, [], schema)
-    if not (checkpoint / "commits").names():
+    if not (checkpoint / "commits").entries():
         return nothing
     state = checkpoint.spark.read.format("statestore").load(checkpoint.path)
     return state.select(*fields).toDF(*nothing.columns)

@@ -21,17 +21,12 @@ from riskdesk.operators.quota import (
 )
 from riskdesk.operators.records import lookup, with_zero_defaults, within_id_range
 from riskdesk.operators.skew import join_by_client
+from riskdesk.session import session_settings
 from riskdesk.sinks.tables import AppendTable, KeyedTable, VersionedTable
-from riskdesk.sources.replay import replay_messages
 from riskdesk.sources.tables import Tables
 from riskdesk.streaming.admission import Admissions, admission_query
-from riskdesk.streaming.queries import (
-    cached,
-    each_batch,
-    read_state,
-    run_available,
-    session_settings,
-)
+from riskdesk.streaming.queries import cached, each_batch, read_state
+from riskdesk.streaming.replay import Replay
 from riskdesk.workspace import job_folder
 
 # Lets each task merge a client's requests into spells before the shuffle.
@@ -63,7 +58,7 @@ def admit_and_lookup_stream(
         with cached(wanted):
             fetched.upsert(with_zero_defaults(lookup(records, wanted)), batch.batch_id)
 
-    messages = replay_messages(tables, folder, batches)
+    messages = Replay(tables, "notifications", folder, batches)
     messages.run(admission_query(messages.stream(), fetch, folder / "checkpoint", quota))
     return fetched.read()
 
@@ -80,7 +75,7 @@ def stream_client_counts(
         .withColumn("blocked", F.col("cnt") == quota)
     )
     stored = KeyedTable(folder / "client_counts", counts.schema, ["client_id"])
-    run_available(each_batch(counts, stored.upsert, folder / "checkpoint"))
+    each_batch(counts, stored.upsert, folder / "checkpoint").run_available()
     return stored.read()
 
 
@@ -107,7 +102,7 @@ def stream_quota_from_saved_state(
     def store(batch: Admissions) -> None:
         admitted = number_admitted(batch.requests.where("admitted"), batch.demand)
         # A refused client stands at the quota, unless its saved count was higher already.
-        beyond = batch.counts.where(F.col("saved") > quota)
+        beyond = batch.demand.where(F.col("saved") > quota).select("client_id", "saved")
         refused = batch.requests.where(~F.col("admitted"))
         refused = join_by_client(refused, beyond, "left", salt_by="msg_offset").select(
             *refused.columns, F.greatest("saved", F.lit(quota)).cast("int").alias("cnt")
@@ -115,7 +110,7 @@ def stream_quota_from_saved_state(
         counted = admitted.withColumnRenamed("request_no", "cnt").unionByName(refused)
         decisions.append(counted, batch.batch_id)
 
-    messages = replay_messages(tables, folder, batches)
+    messages = Replay(tables, "notifications", folder, batches)
     messages.run(
         admission_query(messages.stream(), store, folder / "checkpoint", quota, saved.stream())
     )
@@ -159,7 +154,7 @@ def stream_dedup_before_quota(
             stored = admitted.append(numbered, batch_id)
         counts.upsert(stored.groupBy("client_id").agg(F.max("request_no").alias("used")), batch_id)
 
-    messages = replay_messages(tables, folder, batches)
+    messages = Replay(tables, "notifications", folder, batches)
     requests = parse_requests(messages.stream()).drop("sent_at")
     messages.run(each_batch(requests, store, folder / "checkpoint"))
     return admitted.read()
@@ -199,7 +194,7 @@ def stream_quota_idle_expiry(
     schema = "client_id long, first_at timestamp, last_at timestamp, requests long"
     closed, checkpoint = AppendTable(folder / "closed_spells", schema), folder / "checkpoint"
     with session_settings(spark, _MERGE_SESSIONS_EARLY):
-        run_available(each_batch(spells, closed.append, checkpoint, "append"))
+        each_batch(spells, closed.append, checkpoint, "append").run_available()
     still_open = read_state(
         checkpoint, schema, "value.client_id", "value.min", "value.max", "value.count"
     )

@@ -16,10 +16,11 @@ from riskdesk.operators.messages import announce
 from riskdesk.operators.quota import DEFAULT_QUOTA
 from riskdesk.operators.throughput import cumulative_throughput
 from riskdesk.sinks.records import ParquetRecords
-from riskdesk.sources.replay import Replay, replay_messages
 from riskdesk.sources.tables import Tables
 from riskdesk.sources.topics import FolderTopic
 from riskdesk.streaming.admission import received_requests
+from riskdesk.streaming.queries import Query
+from riskdesk.streaming.replay import Replay
 from riskdesk.streaming.service import ModelSwitch, ScoringService
 from riskdesk.workspace import Folder, job_folder
 
@@ -29,7 +30,7 @@ RELEASE_TIME = datetime(2025, 3, 17, tzinfo=UTC)
 
 def _stored_records(tables: Tables, folder: Folder, *notes: str) -> ParquetRecords:
     tables.check("needs")
-    return ParquetRecords(tables.read_spread("needs"), folder / "needs", *notes)
+    return ParquetRecords(tables.read("needs"), folder / "needs", *notes)
 
 
 def _advising_service(tables: Tables, folder: Folder, model: str, **settings) -> ScoringService:
@@ -53,7 +54,7 @@ def serve_requests_stream(
     tables, folder = Tables(spark, data_dir, models_dir), job_folder(spark, output)
     elsewhere = Folder(spark, checkpoint) if checkpoint else None
     service = _advising_service(tables, folder, model, quota=quota, checkpoint=elsewhere)
-    messages = replay_messages(tables, folder, batches)
+    messages = Replay(tables, "notifications", folder, batches)
     messages.run(service.query(messages.stream()))
     return service.advice.read().drop("product_ids", "client_id")
 
@@ -73,10 +74,11 @@ def serve_requests_restart(
     which end up as after an unbroken run, each marked ``rescored`` or not.
     """
     tables, folder = Tables(spark, data_dir), job_folder(spark, output)
+    batches = max(batches or tables.batch_count("notifications"), stop_after + 1)
     for limit in (stop_after, None):
         model = tables.model()
         records = _stored_records(tables, folder)
-        messages = replay_messages(tables, folder, batches)
+        messages = Replay(tables, "notifications", folder, batches)
         service = ScoringService(folder, records, model, quota=quota)
         messages.run(service.query(messages.stream()), stop_after=limit)
     rescored = F.col("updated").alias("rescored")
@@ -97,9 +99,9 @@ def serve_inserts_end_to_end(
     """
     tables, folder = Tables(spark, data_dir), job_folder(spark, output)
     service = _advising_service(tables, folder, LIVE, quota=quota)
-    inserts = Replay(tables, "needs", folder / "replay", batches)
+    inserts = Replay(tables, "needs", folder, batches)
     topic = FolderTopic(folder / "topic")
-    feed = topic.publisher(announce(inserts.stream()), folder / "feed_checkpoint")
+    feed = Query(topic.publisher(announce(inserts.stream())), folder / "feed_checkpoint")
     inserts.run(feed, service.query(topic.stream()))
     return (
         received_requests(service.checkpoint)
@@ -136,7 +138,7 @@ def stream_model_switch(
     switch = ModelSwitch(models[candidate], switch_at)
     records = _stored_records(tables, folder, "msg_offset long", "model string")
     service = ScoringService(folder, records, models[LIVE], quota=quota, switch=switch)
-    messages = replay_messages(tables, folder, batches)
+    messages = Replay(tables, "notifications", folder, batches)
     messages.run(service.query(messages.stream()))
     return records.updates.read().select("id", "msg_offset", "model", "risk_propensity")
 
@@ -151,10 +153,12 @@ def stream_live_throughput(
 ) -> DataFrame:
     """Serve the stored notifications and report the service's own speed after every batch.
 
-    A batch's rows are the records it looked up. The times are measured, so they vary.
+    A batch's rows are the records it looked up. The times are measured, so they vary. The
+    first batch also pays for start-up, so by default there are at least two.
     """
     tables, folder = Tables(spark, data_dir), job_folder(spark, output)
+    batches = batches or max(tables.batch_count("notifications"), 2)
     service = _advising_service(tables, folder, LIVE, quota=quota)
-    messages = replay_messages(tables, folder, batches)
+    messages = Replay(tables, "notifications", folder, batches)
     messages.run(service.query(messages.stream()))
     return cumulative_throughput(service.meter.batch_log.read(), report_after=0)

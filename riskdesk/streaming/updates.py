@@ -6,7 +6,7 @@ from riskdesk import schemas
 from riskdesk.operators.records import latest_updates
 from riskdesk.sinks.records import ParquetRecords
 from riskdesk.sources.tables import Tables
-from riskdesk.streaming.queries import each_batch, run_available
+from riskdesk.streaming.queries import each_batch
 from riskdesk.workspace import job_folder
 
 
@@ -24,6 +24,6 @@ def stream_apply_risk_updates(
     notes = ("update_id long", "issued_at timestamp")
     records = ParquetRecords(tables.read("needs"), folder / "needs", *notes)
     winners = latest_updates(tables.stream("risk_updates"))
-    run_available(each_batch(winners, records.update, folder / "checkpoint"))
+    each_batch(winners, records.update, folder / "checkpoint").run_available()
     updated = records.read().where("updated")
     return updated.select("id", "client_id", *schemas.SCORE_COLUMNS, "update_id", "issued_at")

@@ -4,16 +4,21 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskdesk.session import is_local
 
+# Has a write leave its ``_SUCCESS`` marker even where the cluster's settings turn that off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -25,6 +30,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rstrip("/").rpartition("/")[2]
+
     def _hadoop(self):
         context = self.spark.sparkContext
         path = context._jvm.org.apache.hadoop.fs.Path(self.path)
@@ -34,16 +43,31 @@ class Folder:
         system, path = self._hadoop()
         return system.exists(path)
 
-    def names(self) -> list[str]:
-        """The names of the entries in the folder; none if it does not exist."""
+    def size(self) -> int:
+        """The bytes in all files at or below the path."""
         system, path = self._hadoop()
-        if not system.exists(path):
-            return []
-        return sorted(status.getPath().getName() for status in system.listStatus(path))
+        return system.getContentSummary(path).getLength()
+
+    def mounted_path(self) -> str | None:
+        """The path as the operating system knows it; None on HDFS or an object store."""
+        system, path = self._hadoop()
+        uri = system.makeQualified(path).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
+    def entries(self) -> list[Folder]:
+        """What the folder holds, in order of name; nothing if it does not exist."""
+        system, path = self._hadoop()
+        listed = system.listStatus(path) if system.exists(path) else []
+        return [self / name for name in sorted(status.getPath().getName() for status in listed)]
+
+    def new_entry(self, label: str) -> Folder:
+        """An unused path inside the folder, named by the label and a random suffix."""
+        return self / f"{label}-{uuid.uuid4().hex[:16]}"
 
     def create(self) -> Folder:
         system, path = self._hadoop()
-        system.mkdirs(path)
+        if not system.mkdirs(path):
+            raise OSError(f"could not create {self.path}")
         return self
 
     def move_to(self, target: Folder) -> None:
@@ -52,20 +76,19 @@ class Folder:
             raise OSError(f"could not move {self.path} to {target.path}")
 
     def write_new(self, label: str, writer: DataFrameWriter) -> Folder:
-        """Write Parquet into a new subfolder, named by the label and a random suffix."""
-        target = self / f"{label}-{uuid.uuid4().hex[:12]}"
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(target.path)
+        """Write Parquet into a new subfolder."""
+        target = self.new_entry(label)
+        writer.options(**MARK_SUCCESS).parquet(target.path)
         return target
 
     def complete_writes(self) -> list[Folder]:
         """The subfolders whose write ran to its end."""
-        return [self / name for name in self.names() if (self / name / "_SUCCESS").exists()]
+        return [entry for entry in self.entries() if (entry / "_SUCCESS").exists()]
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> Folder:
         """A new folder inside the shared one, removed again when the application exits."""
-        folder = (shared_folder(spark) / f"{label}-{uuid.uuid4().hex}").create()
+        folder = shared_folder(spark).new_entry(label).create()
         system, path = folder._hadoop()
         system.deleteOnExit(path)
         return folder
@@ -103,6 +126,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions side by side; an error is raised once all have ended."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in futures]
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A handful of rows as a DataFrame that needs no Python worker to be read."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
