@@ -44,6 +44,11 @@ def stored_or(name: str, default: float = 0) -> Column:
     return F.coalesce(name, F.lit(default).cast(schemas.NEEDS[name].dataType))
 
 
+def stated_flags() -> dict[str, Column]:
+    """The two flags of a raw record as advice reads them."""
+    return {name: stored_or(name) for name in FLAGS}
+
+
 def feature_columns(**replaced: Column) -> dict[str, Column]:
     """The features by name. Keyword arguments stand in for stored inputs, for what-if scoring."""
     inputs = {name: replaced[name] if name in replaced else stored_or(name) for name in INPUTS}

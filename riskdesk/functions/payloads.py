@@ -11,6 +11,9 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # always fit 64 bits.
 _PLAIN_PAYLOAD = r'\A\{"id" ?: ?[1-9][0-9]{0,17}, ?"client_id" ?: ?[1-9][0-9]{0,17}\}\z'
 
+# Names under which some producers send the record's id.
+MISTAKEN_ID_NAMES = ("row_id", "ID")
+
 
 def encode_payload(record_id: Column, client_id: Column) -> Column:
     """The bytes of the message that announces a record."""
@@ -42,3 +45,13 @@ def payload_problem(payload: Column, record_id: Column) -> Column:
         .when(parsed.isNull() | parsed["unreadable"].isNotNull(), "malformed")
         .otherwise("no_id")
     )
+
+
+def payload_members(payload: Column) -> Column:
+    """The top-level members of a payload as a map of texts; null if it is no JSON object."""
+    return F.from_json(payload.cast("string"), "map<string, string>", _STRICT_JSON)
+
+
+def lenient_id(text: Column) -> Column:
+    """The 64-bit integer that a member's text spells, whether or not it stood in quotes."""
+    return F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast("long"))

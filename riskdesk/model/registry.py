@@ -58,7 +58,9 @@ def load_models(scaler_params: DataFrame, model_layers: DataFrame, *names: str)
 
     def layers_of(name: str) -> tuple[Layer, ...]:
         own = sorted((row for row in rows if row.model == name), key=lambda row: row.layer)
-        return tuple(Layer(_numbers(row.weights), _numbers(row.bias), row.activation) for row in own)
+        return tuple(
+            Layer(_numbers(row.weights), _numbers(row.bias), row.activation) for row in own
+        )
 
     scalers = load_scalers(scaler_params, *names)
     return {name: Model(name, scaler, layers_of(name)) for name, scaler in scalers.items()}

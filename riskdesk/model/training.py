@@ -73,6 +73,7 @@ def train_network(
             curvature, gradient = products[:-1, :-1], products[:-1, -1] + _WEIGHT_DECAY * best
         else:
             damping *= 5
-        trial = best - np.linalg.solve(curvature + (_WEIGHT_DECAY + damping) * np.eye(size), gradient)
+        damped = curvature + (_WEIGHT_DECAY + damping) * np.eye(size)
+        trial = best - np.linalg.solve(damped, gradient)
     log.info("model %r: mean loss %.5f over %d examples", name, best_loss / count, count)
     return Model(name, scaler, _layers(best))

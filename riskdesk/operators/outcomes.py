@@ -17,7 +17,7 @@ def admit_messages(parsed: DataFrame, quota: int) -> DataFrame:
 
 
 def outcome() -> Column:
-    """One of ``OUTCOMES``, from ``admitted`` and ``scorable``; the latter is null without a record."""
+    """One of ``OUTCOMES``, from ``admitted`` and ``scorable``, which is null without a record."""
     return (
         F.when(F.col("admitted").isNull(), "invalid")
         .when(~F.col("admitted"), "refused")

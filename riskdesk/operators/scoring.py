@@ -129,3 +129,21 @@ def with_prediction(records: DataFrame, risk: Column) -> DataFrame:
 def score(records: DataFrame, model: Model) -> DataFrame:
     """Prediction rows for the scorable among raw records."""
     return with_prediction(scorable(records), prediction(model))
+
+
+def fresh_scores(model: Model) -> dict[str, Column]:
+    """The values that scoring writes back to a scorable raw record, by column."""
+    features = feature_columns()
+    return {
+        "risk_propensity": prediction(model, features),
+        "financial_status": features["financial_status"],
+    }
+
+
+def rescore(records: DataFrame, model: Model, only: Column | None = None) -> DataFrame:
+    """All raw records, with fresh scores in those that are scorable and meet ``only``."""
+    chosen = is_scorable() if only is None else only & is_scorable()
+    scores = fresh_scores(model)
+    return records.withColumns(
+        {name: F.when(chosen, value).otherwise(F.col(name)) for name, value in scores.items()}
+    )

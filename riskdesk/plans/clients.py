@@ -43,7 +43,8 @@ def client_risk_history(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     owned = tables.read_spread("needs").where(F.col("client_id").isNotNull())
     band = _risk_band(F.col("risk_propensity")).alias("band")
-    records = materialize(score(owned, tables.model()).select("client_id", "id", "inserted_at", band))
+    scored = score(owned, tables.model())
+    records = materialize(scored.select("client_id", "id", "inserted_at", band))
 
     # Going from the newest record to the oldest lets each one see when its successor began.
     backwards = {"back_time": -F.unix_micros("inserted_at"), "back_id": F.bitwise_not("id")}

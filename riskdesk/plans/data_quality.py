@@ -48,6 +48,24 @@ def profile_needs_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return named.fillna(0, [*counts, "distinct_values"])
 
 
+def duplicate_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forms that were stored more than once: groups of records that differ in nothing but id.
+
+    Every copy is announced and so costs its owner quota, and it weighs again in every fit.
+    """
+    needs = Tables(spark, data_dir).read("needs")
+    return (
+        needs.groupBy(needs.drop("id").columns)
+        .agg(
+            F.min("id").alias("first_id"),
+            F.max("id").alias("last_id"),
+            F.count("*").alias("records"),
+        )
+        .where(F.col("records") > 1)
+        .select("first_id", "last_id", "client_id", "inserted_at", "records")
+    )
+
+
 def _input_medians(needs: DataFrame) -> dict[str, float]:
     """The exact lower median of each input's finite values, or 0 if it has none."""
     histogram = materialize(_input_histogram(needs).where(is_finite(F.col("value"))))
@@ -113,7 +131,7 @@ def score_drift_daily(spark: SparkSession, data_dir: str, *, baseline_days: int
         .agg(
             F.count("*").alias("records"),
             F.avg(risk).alias("mean_risk"),
-            *(F.count_if(F.col("bin_no") == number).alias(name) for number, name in enumerate(bins)),
+            *(F.count_if(F.col("bin_no") == no).alias(name) for no, name in enumerate(bins)),
         )
     )
 

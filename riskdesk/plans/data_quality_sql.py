@@ -29,6 +29,13 @@ PREDICTIONS_BY_DEFAULT = f"""
     LEFT JOIN ({live_risk_of("filled")}) medians USING (id)
 """
 
+REPEATED_FORMS = """
+    SELECT first_id, last_id, client_id, inserted_at, records
+    FROM (SELECT * EXCLUDE (id), min(id) AS first_id, max(id) AS last_id, count(*) AS records
+          FROM needs GROUP BY ALL)
+    WHERE records > 1
+"""
+
 FEATURE_DRIFT = statement(f"""
     SELECT day, feature, count(*) AS records, avg(x) AS mean_scaled, stddev_pop(x) AS sd_scaled,
            count(*) FILTER (abs(x) > 3) AS outliers, abs(avg(x)) > 0.5 AS drifted

@@ -3,6 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskdesk.functions.payloads import (
+    MISTAKEN_ID_NAMES,
+    encode_payload,
+    lenient_id,
+    payload_members,
+)
 from riskdesk.functions.times import seconds_between, utc_hour
 from riskdesk.operators.messages import parse_messages
 from riskdesk.operators.running import (
@@ -22,6 +28,30 @@ def parse_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.select("msg_offset", "id", "client_id", "problem")
 
 
+def repair_invalid_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invalid messages whose meaning is plain, each with a corrected payload to send again.
+
+    They carry the record's id in quotes or under a mistaken name; ``member`` tells where it
+    was found. Fractions and cut-off text are never guessed at.
+    """
+    parsed = parse_messages(Tables(spark, data_dir).read_spread("notifications"))
+    members = F.col("members")
+    ids = {name: lenient_id(members[name]) for name in ("id", *MISTAKEN_ID_NAMES)}
+    member = F.coalesce(*(F.when(value.isNotNull(), name) for name, value in ids.items()))
+    return (
+        parsed.where(F.col("id").isNull())
+        .withColumn("members", payload_members(F.col("payload")))
+        .select(
+            "msg_offset",
+            member.alias("member"),
+            F.coalesce(*ids.values()).alias("id"),
+            lenient_id(members["client_id"]).alias("client_id"),
+        )
+        .where(F.col("id").isNotNull())
+        .withColumn("payload", encode_payload(F.col("id"), F.col("client_id")).cast("string"))
+    )
+
+
 def _announcements(tables: Tables) -> DataFrame:
     """One row per id in the table or in the feed, with what each of the two says about it.
 

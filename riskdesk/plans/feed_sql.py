@@ -4,6 +4,22 @@ from riskdesk.plans.shared_sql import floored, seconds, statement
 
 PARSED_MESSAGES = statement("SELECT msg_offset, id, client_id, problem FROM parsed")
 
+REPAIRED_MESSAGES = statement("""
+    WITH members AS (
+        SELECT msg_offset,
+               list_transform(
+                   json_extract_string(try(decode(payload)), ['id', 'row_id', 'ID', 'client_id']),
+                   lambda text: try_cast(regexp_extract(text, '^-?[0-9]+$') AS BIGINT)) AS ids
+        FROM parsed WHERE problem = 'no_id'
+    )
+    SELECT msg_offset,
+           CASE WHEN ids[1] IS NOT NULL THEN 'id'
+                WHEN ids[2] IS NOT NULL THEN 'row_id' ELSE 'ID' END AS member,
+           coalesce(ids[1], ids[2], ids[3]) AS id, ids[4] AS client_id,
+           json_object('id', id, 'client_id', client_id)::VARCHAR AS payload
+    FROM members WHERE id IS NOT NULL
+""")
+
 FEED_DIFFERENCES = statement("""
     SELECT id,
            CASE WHEN inserted_at IS NULL THEN 'orphan'

@@ -10,7 +10,7 @@ from riskdesk.model.fitting import (
     estimate_ridge,
     estimate_scaler,
 )
-from riskdesk.model.registry import layer_rows, scaler_rows
+from riskdesk.model.registry import scaler_rows
 from riskdesk.model.segments import with_segments
 from riskdesk.model.training import train_network
 from riskdesk.operators.scoring import (
@@ -96,8 +96,7 @@ def train_risk_network(
     trained = train_network(materialize(examples), model, hidden_units, passes)
 
     release = Tables(spark, job_folder(spark, output).path)
-    release.create("model_layers", layer_rows(spark, trained))
-    release.create("scaler_params", scaler_rows(spark, {model: trained.scaler}))
+    release.create_model(trained)
     return scorable(needs).select(
         "id",
         _held_out().alias("held_out"),
@@ -111,7 +110,8 @@ def learn_investment_needs(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = [name for name in FEATURES if name not in FLAGS]
     labels = {f"stated_{flag}": F.col(flag) for flag in FLAGS}
     needs = Tables(spark, data_dir).read_spread("needs")
-    records = materialize(prepare(scorable(needs).withColumns(labels)).select("id", *inputs, *labels))
+    prepared = prepare(scorable(needs).withColumns(labels))
+    records = materialize(prepared.select("id", *inputs, *labels))
     income, accumulation = (
         estimate_probability(records.where(~_held_out()), inputs, label) for label in labels
     )
@@ -127,5 +127,6 @@ def cluster_client_profiles(spark: SparkSession, data_dir: str, *, segments: int
     """Clients grouped by the scaled features of their newest scorable record."""
     tables = Tables(spark, data_dir)
     latest = prepare(latest_scorable(tables.read_spread("needs")))
-    points = latest.withColumns(scaled_features(tables.scaler())).select("client_id", "id", *FEATURES)
-    return with_segments(materialize(points), FEATURES, segments).drop(*FEATURES)
+    scaled = latest.withColumns(scaled_features(tables.scaler()))
+    points = materialize(scaled.select("client_id", "id", *FEATURES))
+    return with_segments(points, FEATURES, segments).drop(*FEATURES)

@@ -6,7 +6,8 @@ from riskdesk.plans.shared_sql import statement
 FEATURE_MOMENTS = statement(
     " UNION ALL ".join(
         f"""
-        SELECT {number} AS feature_no, '{name}' AS feature, count(*) AS records, avg({name}) AS mean,
+        SELECT {number} AS feature_no, '{name}' AS feature, count(*) AS records,
+               avg({name}) AS mean,
                if(count(DISTINCT {name}) = 1, 1, stddev_pop({name})) AS scale
         FROM prepared WHERE scorable"""
         for number, name in enumerate(FEATURES, start=1)

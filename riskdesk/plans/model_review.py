@@ -5,7 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskdesk.functions.features import BOXCOX_EXPONENTS, FEATURES, FLAGS, feature_columns, stored_or
+from riskdesk.functions.features import (
+    BOXCOX_EXPONENTS,
+    FEATURES,
+    FLAGS,
+    feature_columns,
+    stated_flags,
+)
 from riskdesk.model.registry import CANDIDATE, LIVE
 from riskdesk.operators.running import group_sum, position, with_running
 from riskdesk.operators.scoring import explanation, labelled, prediction, scorable
@@ -16,10 +22,6 @@ from riskdesk.workspace import materialize, small_table
 PROBED_AMOUNTS = (10, 25, 50, 100, 250, 500)
 
 
-def _flags() -> list[Column]:
-    return [stored_or(flag).alias(flag) for flag in FLAGS]
-
-
 def _error_measures(model: str, risk: Column) -> Column:
     label = F.col("label").cast("double")
     error = risk.cast("double") - label
@@ -74,9 +76,10 @@ def compare_candidate_model(
     """
     tables = Tables(spark, data_dir)
     models, catalogue = tables.models(LIVE, candidate), tables.catalogue()
-    risks = scorable(tables.read_spread("needs")).select(
+    records = scorable(tables.read_spread("needs")).withColumns(stated_flags())
+    risks = records.select(
         "id",
-        *_flags(),
+        *FLAGS,
         prediction(models[LIVE]).alias("live_risk"),
         prediction(models[candidate]).alias("candidate_risk"),
     )
@@ -118,7 +121,8 @@ def partial_dependence(
     ]
     probed = (
         scorable(tables.read_spread("needs"))
-        .select(*_flags(), F.array(*risks).alias("risks"))
+        .withColumns(stated_flags())
+        .select(*FLAGS, F.array(*risks).alias("risks"))
         .select(*FLAGS, F.posexplode("risks").alias("case_no", "risk_propensity"))
         .where(F.col("risk_propensity").isNotNull())
     )

@@ -59,10 +59,12 @@ TOP_FEATURES = statement(f"""
         SELECT unnest(id), output FROM ({outputs_of("muted")})
     )
     SELECT record AS id, whole.output::FLOAT AS risk_propensity,
-           {list(FEATURES)}[part.feature_no] AS top_feature, whole.output - part.output AS top_effect
+           {list(FEATURES)}[part.feature_no] AS top_feature,
+           whole.output - part.output AS top_effect
     FROM results whole JOIN results part USING (record)
     WHERE whole.feature_no = 0 AND part.feature_no > 0
-    QUALIFY row_number() OVER (PARTITION BY record ORDER BY abs(top_effect) DESC, part.feature_no) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY record ORDER BY abs(top_effect) DESC, part.feature_no) = 1
 """)
 
 MEAN_RESPONSES = statement(f"""

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskdesk.functions.times import utc_day
 from riskdesk.functions.values import or_zero
 from riskdesk.operators.quota import DEFAULT_QUOTA, client_demand, nth_request, number_requests
 from riskdesk.operators.skew import join_by_client
@@ -40,6 +41,30 @@ def client_quota_usage(
     )
 
 
+def quota_exhaustion_forecast(
+    spark: SparkSession, data_dir: str, *, quota: int = DEFAULT_QUOTA, recent_days: int = 7
+) -> DataFrame:
+    """For each active client with quota left, the days until it runs out at its recent pace.
+
+    The pace is that of the last ``recent_days`` calendar days up to the newest message. A quota
+    is for life, so this tells whom to warn before their requests are refused for good.
+    """
+    tables = Tables(spark, data_dir)
+    last_day = tables.read("notifications").agg(utc_day(F.max("sent_at"))).first()[0]
+    is_recent = F.datediff(F.lit(last_day), utc_day("sent_at")) < recent_days
+    remaining, recent = F.col("remaining"), F.col("recent_requests")
+    return (
+        tables.requests()
+        .groupBy("client_id")
+        .agg(
+            (quota - F.count("*")).alias("remaining"),
+            F.count_if(is_recent).alias("recent_requests"),
+        )
+        .where((remaining > 0) & (recent > 0))
+        .withColumn("days_left", remaining * recent_days / recent)
+    )
+
+
 def quota_limit_sweep(
     spark: SparkSession, data_dir: str, *, quotas: Sequence[int] = CANDIDATE_QUOTAS
 ) -> DataFrame:

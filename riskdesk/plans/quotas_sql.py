@@ -1,7 +1,7 @@
 """SQL twins of the jobs in ``quotas``."""
 
 from riskdesk.operators.quota import DEFAULT_QUOTA
-from riskdesk.plans.shared_sql import statement
+from riskdesk.plans.shared_sql import day, statement
 
 NUMBERED_REQUESTS = statement("SELECT * EXCLUDE (sent_at) FROM decided")
 
@@ -14,6 +14,14 @@ QUOTA_USAGE = statement(f"""
     FROM decided d GROUP BY client_id
 """)
 
+DAYS_OF_QUOTA_LEFT = statement(f"""
+    SELECT client_id, {DEFAULT_QUOTA} - count(*) AS remaining,
+           count(*) FILTER ({day("sent_at")} > last_day - 7) AS recent_requests,
+           remaining * 7 / recent_requests AS days_left
+    FROM (SELECT *, (SELECT {day("max(sent_at)")} FROM notifications) AS last_day FROM decided)
+    GROUP BY client_id HAVING remaining > 0 AND recent_requests > 0
+""")
+
 QUOTA_SWEEP = statement("""
     SELECT quota, count(*) FILTER (request_no <= quota) AS admitted,
            count(*) FILTER (request_no > quota) AS refused,
@@ -25,7 +33,8 @@ QUOTA_SWEEP = statement("""
 
 MERGED_COUNTS = statement(f"""
     SELECT client_id, coalesce(s.cnt, 0) AS previous_cnt,
-           greatest(least(coalesce(asked, 0), {DEFAULT_QUOTA} - previous_cnt::BIGINT), 0) AS admitted,
+           greatest(least(coalesce(asked, 0), {DEFAULT_QUOTA} - previous_cnt::BIGINT), 0)
+               AS admitted,
            coalesce(asked, 0) - admitted AS refused, (previous_cnt + admitted)::INT AS cnt,
            CASE WHEN s.cnt IS NULL THEN 'inserted'
                 WHEN admitted > 0 THEN 'updated' ELSE 'kept' END AS change

@@ -10,7 +10,7 @@ from riskdesk.operators.messages import parse_messages
 from riskdesk.operators.outcomes import OUTCOMES, admit_messages, outcome
 from riskdesk.operators.quota import DEFAULT_QUOTA, admit, only_admitted
 from riskdesk.operators.running import max_before, with_running
-from riskdesk.operators.scoring import score
+from riskdesk.operators.scoring import prediction, scorable
 from riskdesk.operators.skew import salted_join
 from riskdesk.sources.tables import Tables
 from riskdesk.workspace import materialize
@@ -108,7 +108,7 @@ def updates_overwritten_by_requests(
     tables = Tables(spark, data_dir)
     updates = tables.read("risk_updates")
     assessed = tables.read("needs").join(updates.select("id").distinct(), "id", "left_semi")
-    risks = score(assessed, tables.model()).select("id", F.col("risk_propensity").alias("model_risk"))
+    risks = scorable(assessed).select("id", prediction(tables.model()).alias("model_risk"))
     served = salted_join(_admitted(tables, quota), risks, "id", "inner", salt_by="msg_offset")
 
     update_events = updates.select(

@@ -28,7 +28,8 @@ RUN_SUMMARIES = f"""
                count(*) FILTER (final) AS batches,
                sum(if(final, row_count, 0))::BIGINT AS rows_done,
                sum(if(complete AND NOT final, row_count, 0))::BIGINT AS rows_redone,
-               list_sort(list(epoch_us(finished_at) - epoch_us(started_at)) FILTER (final)) AS micros
+               list_sort(list(epoch_us(finished_at) - epoch_us(started_at)) FILTER (final))
+                   AS micros
         FROM ({_ATTEMPTS}) GROUP BY run_id
     )
     SELECT * EXCLUDE (micros), micros[(19 * batches + 19) // 20] / 1e6 AS p95_seconds,

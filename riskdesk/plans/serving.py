@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskdesk import schemas
-from riskdesk.functions.features import feature_columns, is_scorable
+from riskdesk.functions.features import is_scorable, stated_flags
 from riskdesk.model.registry import LIVE
 from riskdesk.operators.advice import ADVICE_SCHEMA
 from riskdesk.operators.messages import (
@@ -19,12 +19,18 @@ from riskdesk.operators.messages import (
 from riskdesk.operators.outcomes import admit_messages, outcome
 from riskdesk.operators.quota import DEFAULT_QUOTA, admit, client_demand, only_admitted
 from riskdesk.operators.records import apply_updates
-from riskdesk.operators.scoring import UNSCORABLE_SCHEMA, prediction, score, unscorable
+from riskdesk.operators.scoring import (
+    UNSCORABLE_SCHEMA,
+    fresh_scores,
+    rescore,
+    scorable,
+    unscorable,
+)
 from riskdesk.operators.skew import salted_join
 from riskdesk.operators.throughput import describe_throughput
 from riskdesk.sinks.tables import VersionedTable
 from riskdesk.sources.tables import Tables
-from riskdesk.workspace import job_folder, materialize
+from riskdesk.workspace import concurrently, job_folder, materialize
 
 log = logging.getLogger(__name__)
 
@@ -41,25 +47,31 @@ def serve_requests_backfill(
     """Do the service's work once over the stored messages, and return each message's outcome.
 
     Writes ``needs``, ``advice``, ``invalid_messages`` and ``unscorable_records`` under
-    ``output``. They depend on the inputs only, so running again changes none of them.
+    ``output``; ``needs`` gains a column that marks the ``requested`` records. The tables
+    depend on the inputs only, so running again changes none of them.
     """
     tables, folder = Tables(spark, data_dir, models_dir), job_folder(spark, output)
     tables.check("notifications", "needs", "scaler_params", "model_layers", "products")
-    network, catalogue, needs = tables.model(model), tables.catalogue(), tables.read("needs")
+    network, catalogue = tables.model(model), tables.catalogue()
+
+    def publish(name: str, schema: str, rows: DataFrame) -> DataFrame:
+        return VersionedTable(folder / name, schema).publish(rows)
 
     parsed = parse_messages(tables.read_spread("notifications"))
     messages = materialize(without_request_payloads(parsed))
-    VersionedTable(folder / "invalid_messages", INVALID_MESSAGE_SCHEMA).publish(invalid_in(messages))
     decided = admit_messages(messages.select("msg_offset", "id", "client_id"), quota)
-
-    wanted = only_admitted(decided).select("id").distinct()
-    advice = VersionedTable(folder / "advice", ADVICE_SCHEMA).publish(
-        catalogue.advise(score(tables.read_spread("needs").join(wanted, "id"), network))
+    wanted = only_admitted(decided).select("id").distinct().withColumn("requested", F.lit(True))
+    marked = tables.read("needs").join(wanted, "id", "left").fillna(False, ["requested"])
+    rescored = rescore(marked, network, only=F.col("requested"))
+    stored = publish("needs", f"{schemas.NEEDS.toDDL()}, requested boolean", rescored)
+
+    served = stored.where("requested").withColumns(stated_flags())
+    advice, set_aside, _ = concurrently(
+        spark,
+        lambda: publish("advice", ADVICE_SCHEMA, catalogue.advise(scorable(served))),
+        lambda: publish("unscorable_records", UNSCORABLE_SCHEMA, unscorable(served)),
+        lambda: publish("invalid_messages", INVALID_MESSAGE_SCHEMA, invalid_in(messages)),
     )
-    set_aside = VersionedTable(folder / "unscorable_records", UNSCORABLE_SCHEMA).publish(
-        unscorable(needs).join(wanted, "id")
-    )
-    VersionedTable(folder / "needs", schemas.NEEDS).publish(apply_updates(needs, advice))
 
     answer = [*schemas.SCORE_COLUMNS, "product_count"]
     found = advice.select("id", F.lit(True).alias("scorable"), *answer).unionByName(
@@ -91,13 +103,7 @@ def rescore_needs_table(
     started = time.monotonic()
     tables, folder = Tables(spark, data_dir, models_dir), job_folder(spark, output)
     tables.check("needs")
-    fresh = {
-        "risk_propensity": prediction(tables.model(model)),
-        "financial_status": feature_columns()["financial_status"],
-    }
-    rescored = tables.read_spread("needs").withColumns(
-        {name: F.when(is_scorable(), value).otherwise(F.col(name)) for name, value in fresh.items()}
-    )
+    rescored = rescore(tables.read_spread("needs"), tables.model(model))
     quarantine = VersionedTable(folder / "unscorable_records", UNSCORABLE_SCHEMA)
     quarantine.publish(unscorable(tables.read("needs")))
     stored = VersionedTable(folder / "needs", schemas.NEEDS).publish(rescored)
@@ -121,11 +127,7 @@ def catch_up_missed_inserts(
     """
     tables = Tables(spark, data_dir, models_dir)
     tables.check("needs")
-    needs = tables.read("needs")
-    fresh = {
-        "risk_propensity": prediction(tables.model(model)),
-        "financial_status": feature_columns()["financial_status"],
-    }
+    needs, fresh = tables.read("needs"), fresh_scores(tables.model(model))
     requests = materialize(tables.requests().select("id", "client_id"))
     missed = materialize(needs.join(requests.select("id").distinct(), "id", "left_anti"))
     used = requests.groupBy("client_id").agg(F.count("*").alias("used"))

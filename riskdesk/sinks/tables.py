@@ -39,6 +39,10 @@ class _PartedTable:
             if (match := _PART_NAME.search(written.path))
         ]
 
+    def exists(self) -> bool:
+        """Whether any write has completed."""
+        return bool(self._parts)
+
     def _write(self, rows: DataFrame, first: int, last: int) -> None:
         writer = rows.select(*self._schema.names).write
         written = self._folder.write_new(f"{first:010d}-{last:010d}", writer)
@@ -58,9 +62,6 @@ class _PartedTable:
 class VersionedTable(_PartedTable):
     """A table that is replaced as a whole; readers see the newest complete version."""
 
-    def exists(self) -> bool:
-        return bool(self._parts)
-
     def publish(self, rows: DataFrame) -> DataFrame:
         """Write the next version and return it as stored."""
         version = max((part.last for part in self._parts), default=-1) + 1

@@ -5,12 +5,12 @@ so tasks use Python's DB-API instead: one connection per task, one transaction p
 batch. Every write can be repeated without harm, as retried tasks require.
 
 Addresses are ``postgresql://user@host:port/name``, which needs the ``psycopg`` package on
-the executors, and ``sqlite:///path/to/file`` for a single machine.
+the executors, and ``sqlite:///path/to/file`` for development.
 """
 
 import re
 import sqlite3
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
 from itertools import batched
@@ -33,6 +33,9 @@ _KEYS_PER_QUERY = 5000
 _ROWS_PER_RANGE = 50_000
 _LOCK_WAIT_SECONDS = 600
 
+# The least and the greatest key of some consecutive rows.
+KeyRange = tuple[int, int]
+
 
 def session_database_url(spark: SparkSession) -> str:
     """The address in ``spark.riskdesk.database.url``.
@@ -48,7 +51,7 @@ def session_database_url(spark: SparkSession) -> str:
 
 
 def _to_rows(batch: pa.RecordBatch) -> list[tuple]:
-    """NaN travels as text, which PostgreSQL reads as a number and SQLite does not turn into null."""
+    """NaN travels as text, which PostgreSQL reads as a number and SQLite does not make null."""
     columns = (["NaN" if value != value else value for value in each.to_pylist()] for each in batch)
     return list(zip(*columns))
 
@@ -163,22 +166,39 @@ class DatabaseTable:
 
         return wanted.repartition(self.connections, self._key).mapInArrow(fetch, joined)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The whole table, read in key ranges of equal row count however the keys are spread."""
-        stored = to_arrow_schema(self.schema)
+    def greatest_key(self) -> int | None:
+        with self._connect() as connection:
+            return connection.execute(f"SELECT MAX({self._key}) FROM {self.name}").fetchone()[0]
+
+    def key_ranges(self, after: int | None, through: int | None) -> list[KeyRange]:
+        """The keys in a span, cut into ranges of equal row count however they are spread.
+
+        None at either end stands for the place before the first key.
+        """
+        span, ends = f"{self._key} <= {self._slots()}", [through]
+        if after is not None:
+            span, ends = f"{span} AND {self._key} > {self._slots()}", [through, after]
         number = f"(ROW_NUMBER() OVER (ORDER BY {self._key}) - 1) / {_ROWS_PER_RANGE}"
+        numbered = f"SELECT {self._key} AS k, {number} AS piece FROM {self.name} WHERE {span}"
         with self._connect() as connection:
-            ranges = connection.execute(
-                f"SELECT MIN(k), MAX(k) FROM (SELECT {self._key} AS k, {number} AS piece "
-                f"FROM {self.name}) AS numbered GROUP BY piece"
-            ).fetchall()
+            query = f"SELECT MIN(k), MAX(k) FROM ({numbered}) AS numbered GROUP BY piece"
+            return connection.execute(query, ends).fetchall()
+
+    def fetch_ranges(self, ranges: Iterable[KeyRange]) -> Iterator[pa.RecordBatch]:
+        """One task's share of a read."""
+        stored = to_arrow_schema(self.schema)
         query = f"{self._select} WHERE {self._key} BETWEEN {self._slots()} AND {self._slots()}"
+        with self._connect() as connection:
+            for ends in ranges:
+                rows = connection.execute(query, ends).fetchall()
+                yield from _to_table(rows, stored).to_batches()
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The whole table, read by the executors."""
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            with self._connect() as connection:
-                for ends in (ends for batch in batches for ends in _to_rows(batch)):
-                    rows = connection.execute(query, ends).fetchall()
-                    yield from _to_table(rows, stored).to_batches()
+            return self.fetch_ranges(ends for batch in batches for ends in _to_rows(batch))
 
+        ranges = self.key_ranges(None, self.greatest_key())
         tasks = small_table(spark, ranges, "low long, high long").coalesce(self.connections)
         return tasks.mapInArrow(fetch, self.schema)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskdesk import schemas
 from riskdesk.model.network import Model, Scaler
-from riskdesk.model.registry import LIVE, load_models, load_scalers
+from riskdesk.model.registry import LIVE, layer_rows, load_models, load_scalers, scaler_rows
 from riskdesk.operators.advice import Catalogue
 from riskdesk.operators.messages import parse_requests
 from riskdesk.operators.scoring import score
@@ -44,6 +44,11 @@ class Tables:
         """Write a table that does not exist yet."""
         rows.to(schemas.TABLES[name]).write.parquet(self._path(name))
 
+    def create_model(self, model: Model) -> None:
+        """Write both model tables, the scaler last because a model is found by its scaler."""
+        self.create("model_layers", layer_rows(self.spark, model))
+        self.create("scaler_params", scaler_rows(self.spark, {model.name: model.scaler}))
+
     def check(self, *names: str) -> None:
         """Raise ``SchemaError`` unless the tables match their declared schemas.
 

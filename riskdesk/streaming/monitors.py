@@ -33,10 +33,11 @@ def stream_request_rate(
     window: timedelta = timedelta(minutes=10),
     lateness: timedelta | None = None,
     output: str | None = None,
+    batches: int | None = None,
 ) -> DataFrame:
     """Messages, requests, invalid messages and bytes per window of sending time."""
     folder = job_folder(spark, output)
-    messages = parse_messages(Tables(spark, data_dir).stream("notifications"))
+    messages = parse_messages(Tables(spark, data_dir).stream("notifications", batches))
     counts = {
         "messages": F.count("*"),
         "requests": F.count("id"),
@@ -64,16 +65,18 @@ def stream_client_bursts(
     slide: timedelta = timedelta(minutes=5),
     lateness: timedelta | None = None,
     output: str | None = None,
+    batches: int | None = None,
 ) -> DataFrame:
     """An alert for each client and sliding window with at least ``min_requests`` requests."""
     folder = job_folder(spark, output)
-    requests = parse_requests(Tables(spark, data_dir).stream("notifications"))
+    requests = parse_requests(Tables(spark, data_dir).stream("notifications", batches))
     alerts = (
         allow_lateness(requests, lateness)
         .groupBy("client_id", F.window("sent_at", interval(window), interval(slide)))
         .agg(F.count("*").alias("requests"), F.min("msg_offset").alias("first_offset"))
         .where(F.col("requests") >= min_requests)
-        .select("client_id", F.col("window.start").alias("window_start"), "requests", "first_offset")
+        .withColumn("window_start", F.col("window.start"))
+        .select("client_id", "window_start", "requests", "first_offset")
     )
     stored = KeyedTable(folder / "bursts", alerts.schema, ["client_id", "window_start"])
     each_batch(alerts, stored.upsert, folder / "checkpoint").run_available()

@@ -9,7 +9,6 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskdesk import schemas
 from riskdesk.functions.times import MICROSECOND, interval
 from riskdesk.operators.messages import parse_requests
 from riskdesk.operators.quota import (
@@ -22,9 +21,9 @@ from riskdesk.operators.quota import (
 from riskdesk.operators.records import lookup, with_zero_defaults, within_id_range
 from riskdesk.operators.skew import join_by_client
 from riskdesk.session import session_settings
-from riskdesk.sinks.tables import AppendTable, KeyedTable, VersionedTable
+from riskdesk.sinks.tables import AppendTable, KeyedTable
 from riskdesk.sources.tables import Tables
-from riskdesk.streaming.admission import Admissions, admission_query
+from riskdesk.streaming.admission import Admissions, admission_query, saved_counts_stream
 from riskdesk.streaming.queries import cached, each_batch, read_state
 from riskdesk.streaming.replay import Replay
 from riskdesk.workspace import job_folder
@@ -64,12 +63,17 @@ def admit_and_lookup_stream(
 
 
 def stream_client_counts(
-    spark: SparkSession, data_dir: str, *, quota: int = DEFAULT_QUOTA, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    quota: int = DEFAULT_QUOTA,
+    output: str | None = None,
+    batches: int | None = None,
 ) -> DataFrame:
     """Keep the table ``client_counts`` of the quota each client has used, and who is blocked."""
     folder = job_folder(spark, output)
     counts = (
-        parse_requests(Tables(spark, data_dir).stream("notifications"))
+        parse_requests(Tables(spark, data_dir).stream("notifications", batches))
         .groupBy("client_id")
         .agg(F.least(F.count("*"), F.lit(quota)).cast("int").alias("cnt"))
         .withColumn("blocked", F.col("cnt") == quota)
@@ -93,8 +97,7 @@ def stream_quota_from_saved_state(
     start, so whatever happens to that table later, they are added once.
     """
     tables, folder = Tables(spark, data_dir), job_folder(spark, output)
-    saved = VersionedTable(folder / "saved_counts", schemas.QUOTA_STATE)
-    saved.publish_once(tables.read("quota_state"))
+    saved = saved_counts_stream(tables.read("quota_state"), folder)
     decisions = AppendTable(
         folder / "decisions", "msg_offset long, id long, client_id long, admitted boolean, cnt int"
     )
@@ -111,9 +114,7 @@ def stream_quota_from_saved_state(
         decisions.append(counted, batch.batch_id)
 
     messages = Replay(tables, "notifications", folder, batches)
-    messages.run(
-        admission_query(messages.stream(), store, folder / "checkpoint", quota, saved.stream())
-    )
+    messages.run(admission_query(messages.stream(), store, folder / "checkpoint", quota, saved))
     return decisions.read()
 
 
@@ -168,6 +169,7 @@ def stream_quota_idle_expiry(
     lateness: timedelta | None = None,
     quota: int = DEFAULT_QUOTA,
     output: str | None = None,
+    batches: int | None = None,
 ) -> DataFrame:
     """A quota that starts afresh after more than ``idle`` of silence; returns each client's spells.
 
@@ -181,7 +183,7 @@ def stream_quota_idle_expiry(
         lateness = (span or timedelta()) + timedelta(days=1)
     clock = F.timestamp_micros(F.unix_micros("sent_at") + _CLOCK_SHIFT // MICROSECOND)
     spells = (
-        parse_requests(tables.stream("notifications"))
+        parse_requests(tables.stream("notifications", batches))
         .withColumn("clock", clock)
         .withWatermark("clock", interval(lateness))
         .groupBy("client_id", F.session_window("clock", interval(idle)))

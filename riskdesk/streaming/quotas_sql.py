@@ -28,8 +28,8 @@ FIRST_ASKINGS = statement(f"""
 
 ACTIVITY_SPELLS = statement(f"""
     WITH gaps AS (
-        SELECT *, {seconds("lag(sent_at) OVER (PARTITION BY client_id ORDER BY sent_at)", "sent_at")}
-                      AS silence
+        SELECT *, lag(sent_at) OVER (PARTITION BY client_id ORDER BY sent_at) AS previous_at,
+               {seconds("previous_at", "sent_at")} AS silence
         FROM decided
     ), spells AS (
         SELECT *, count(*) FILTER (silence > 24 * 3600)

@@ -18,7 +18,7 @@ from riskdesk.operators.throughput import cumulative_throughput
 from riskdesk.sinks.records import ParquetRecords
 from riskdesk.sources.tables import Tables
 from riskdesk.sources.topics import FolderTopic
-from riskdesk.streaming.admission import received_requests
+from riskdesk.streaming.admission import client_counts
 from riskdesk.streaming.queries import Query
 from riskdesk.streaming.replay import Replay
 from riskdesk.streaming.service import ModelSwitch, ScoringService
@@ -56,7 +56,7 @@ def serve_requests_stream(
     service = _advising_service(tables, folder, model, quota=quota, checkpoint=elsewhere)
     messages = Replay(tables, "notifications", folder, batches)
     messages.run(service.query(messages.stream()))
-    return service.advice.read().drop("product_ids", "client_id")
+    return service.tables.advice.read().drop("product_ids", "client_id")
 
 
 def serve_requests_restart(
@@ -104,12 +104,12 @@ def serve_inserts_end_to_end(
     feed = Query(topic.publisher(announce(inserts.stream())), folder / "feed_checkpoint")
     inserts.run(feed, service.query(topic.stream()))
     return (
-        received_requests(service.checkpoint)
-        .unionByName(service.advice.read(), allowMissingColumns=True)
+        client_counts(service.checkpoint)
+        .unionByName(service.tables.advice.read(), allowMissingColumns=True)
         .groupBy("client_id")
         .agg(
-            F.sum("requests").alias("requests"),
-            F.least(F.sum("requests"), F.lit(quota)).alias("admitted"),
+            F.sum("received").alias("requests"),
+            F.least(F.sum("received"), F.lit(quota)).alias("admitted"),
             F.count("id").alias("scored"),
             F.avg("risk_propensity").alias("mean_risk"),
             F.sum("product_count").alias("recommendations"),
@@ -161,4 +161,4 @@ def stream_live_throughput(
     service = _advising_service(tables, folder, LIVE, quota=quota)
     messages = Replay(tables, "notifications", folder, batches)
     messages.run(service.query(messages.stream()))
-    return cumulative_throughput(service.meter.batch_log.read(), report_after=0)
+    return cumulative_throughput(service.tables.batch_log.read(), report_after=0)

@@ -33,7 +33,8 @@ SERVED_INSERTS_PER_CLIENT = statement(f"""
 LAST_WRITES_BY_MODEL = statement("""
     WITH last_requests AS (
         SELECT id, msg_offset,
-               if(epoch_us(sent_at) < epoch_us(TIMESTAMP '2025-03-17'), 'live', 'candidate') AS model
+               if(epoch_us(sent_at) < epoch_us(TIMESTAMP '2025-03-17'), 'live', 'candidate')
+                   AS model
         FROM decided WHERE admitted QUALIFY msg_offset = max(msg_offset) OVER (PARTITION BY id)
     )
     SELECT id, msg_offset, model, output::FLOAT AS risk_propensity

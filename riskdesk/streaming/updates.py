@@ -11,7 +11,7 @@ from riskdesk.workspace import job_folder
 
 
 def stream_apply_risk_updates(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession, data_dir: str, *, output: str | None = None, batches: int | None = None
 ) -> DataFrame:
     """Merge a stream of updates into a stored copy of ``needs``; returns the updated records.
 
@@ -23,7 +23,7 @@ def stream_apply_risk_updates(
     tables.check("needs")
     notes = ("update_id long", "issued_at timestamp")
     records = ParquetRecords(tables.read("needs"), folder / "needs", *notes)
-    winners = latest_updates(tables.stream("risk_updates"))
+    winners = latest_updates(tables.stream("risk_updates", batches))
     each_batch(winners, records.update, folder / "checkpoint").run_available()
     updated = records.read().where("updated")
     return updated.select("id", "client_id", *schemas.SCORE_COLUMNS, "update_id", "issued_at")
