@@ -1,5 +1,7 @@
-"""Holding Spark results against DuckDB's."""
+"""Inspecting Spark results and holding them against DuckDB's."""
 
+import contextlib
+import io
 from pathlib import Path
 
 import duckdb
@@ -50,6 +52,13 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(result.toArrow(), run_sql(sql, data_dir))
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """Columns of a small result as sorted tuples, nulls first."""
     rows = [tuple(row) for row in result.select(*columns or "*").collect()]

@@ -1,9 +1,13 @@
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from riskdesk.session import local_session
+from riskdesk.workspace import Folder
 from tests.datasets import awkward_tables, write_tables
 
 
@@ -13,13 +17,32 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Far from UTC and not a whole number of hours, to expose any reliance on the zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
+        "spark.sql.shuffle.partitions": "3",
+        # Generated code runs only briefly here, so the optimising compiler would not pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    session = local_session(cores=4, memory="6g", settings=settings)
+    session = local_session(cores=8, memory="6g", settings=settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
+@pytest.fixture
+def output(tmp_path):
+    """A new folder for a job's tables and checkpoint."""
+    return str(tmp_path / "output")
+
+
+@pytest.fixture
+def folder(spark, output):
+    return Folder(spark, output)
+
+
+@pytest.fixture
+def database_url(tmp_path):
+    return f"sqlite://{tmp_path}/records.sqlite"
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The smallest of the sample data sets."""
@@ -34,10 +57,33 @@ def larger_sample_dir():
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), files=2, **awkward_tables())
+    return write_tables(tmp_path_factory.mktemp("awkward"), files=3, **awkward_tables())
 
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     """The models and the catalogue, and no other row."""
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def crash():
+    """A block that must end with its stream dying between a batch's writes and its commit."""
+    for_each_batch = DataStreamWriter.foreachBatch
+
+    @contextmanager
+    def crashing(after_batch):
+        def with_crash(writer, handle):
+            def handle_and_die(batch, batch_id):
+                handle(batch, batch_id)
+                if batch_id == after_batch:
+                    raise RuntimeError("power cut")
+
+            return for_each_batch(writer, handle_and_die)
+
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(DataStreamWriter, "foreachBatch", with_crash)
+            with pytest.raises(StreamingQueryException, match="power cut"):
+                yield
+
+    return crashing

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from riskdesk import schemas
@@ -121,6 +122,11 @@ def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(schemas.TABLES[name]))
 
 
+def frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
+    """Rows in the shape of an input table."""
+    return spark.createDataFrame(arrow_table(name, rows), schemas.TABLES[name])
+
+
 def add_file(data_dir, name: str, rows: list[dict]) -> None:
     """Append rows to a table as one more file."""
     folder = Path(data_dir) / f"{name}.parquet"
@@ -216,7 +222,8 @@ def _awkward_notifications(dice: _Dice, needs: list[dict]) -> list[dict]:
         client_id = dice.mostly(wanted["client_id"], [0, 301, None])
         wait = timedelta(seconds=dice.mostly(dice.randrange(5000) / 1000, waits, 0.2))
         payload = _awkward_payload(dice, record_id, client_id)
-        rows.append({"msg_offset": offset, "payload": payload, "sent_at": wanted["inserted_at"] + wait})
+        sent_at = wanted["inserted_at"] + wait
+        rows.append({"msg_offset": offset, "payload": payload, "sent_at": sent_at})
     return rows
 
 
