@@ -24,7 +24,7 @@ def encode_payload(record_id: Column, client_id: Column) -> Column:
 def decode_payload(payload: Column) -> Column:
     """A struct of ``id`` and ``client_id``; each is null unless it is a 64-bit integer member.
 
-    Plainly spelled payloads are cut apart directly, which costs about half as much as
+    Plainly spelled payloads are cut apart directly, which costs a third less than
     the JSON parser that reads all the others.
     """
     text = payload.cast("string")

@@ -23,10 +23,10 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
     A message is a request exactly if its ``id`` is not null.
     """
+    decoded = messages.withColumn("_ids", decode_payload(F.col("payload")))
     # Filters are not pushed through a generator, so each payload is decoded only once.
-    ids = F.inline(F.array(decode_payload(F.col("payload"))))
-    problem = payload_problem(F.col("payload"), F.col("id"))
-    return messages.select("*", ids).withColumn("problem", problem)
+    named = decoded.selectExpr("* EXCEPT (_ids)", "inline(array(_ids))")
+    return named.withColumn("problem", payload_problem(F.col("payload"), F.col("id")))
 
 
 def without_request_payloads(parsed: DataFrame) -> DataFrame:

@@ -63,27 +63,27 @@ def group_min(value: Column | str) -> Measure:
 def _plain(rows: DataFrame, name: str) -> Column:
     """The column, with instants as numbers so that no time zone touches a sampled value."""
     is_instant = isinstance(rows.schema[name].dataType, TimestampType)
-    return F.unix_micros(name) if is_instant else F.col(name)
+    return F.unix_micros(name).alias(name) if is_instant else F.col(name)
 
 
-class Blocks:
-    """Consecutive ranges of a sort order that hold about equal shares of a table."""
+def order_cuts(rows: DataFrame, order: Sequence[str], blocks: int) -> list[Row]:
+    """Places in a sort order that cut a table into blocks of about equal size."""
+    return cut_points(rows.select(*(_plain(rows, name) for name in order)), blocks)
 
-    def __init__(self, rows: DataFrame, order: Sequence[str], count: int) -> None:
-        columns = [_plain(rows, name).alias(name) for name in order]
-        keys = rows.select(*columns)
-        self.cuts: list[Row] = cut_points(keys, count)
-        self._key = F.struct(*columns)
-        self._cut_array = literal_array([cut.asDict() for cut in self.cuts], keys.schema)
 
-    def assign(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add each row's block number: a binary search, unrolled so that Spark compiles it."""
-        rows, block = rows.withColumn(name, F.lit(0)), F.col(name)
-        for bit in reversed(range(len(self.cuts).bit_length())):
-            step = 1 << bit
-            passed = F.get(self._cut_array, block + (step - 1)) <= self._key
-            rows = rows.withColumn(name, block + F.when(passed, step).otherwise(0))
-        return rows
+def with_block(rows: DataFrame, order: Sequence[str], cuts: Sequence[Row], name: str) -> DataFrame:
+    """Add the number of ``order_cuts`` at or before each row.
+
+    This is a binary search, unrolled so that Spark compiles it.
+    """
+    place = F.struct(*(_plain(rows, column) for column in order))
+    places = literal_array([cut.asDict() for cut in cuts], rows.select(place).schema[0].dataType)
+    rows, block = rows.withColumn(name, F.lit(0)), F.col(name)
+    for bit in reversed(range(len(cuts).bit_length())):
+        step = 1 << bit
+        passed = F.get(places, block + (step - 1)) <= place
+        rows = rows.withColumn(name, block + F.when(passed, step).otherwise(0))
+    return rows
 
 
 def with_running(
@@ -95,16 +95,18 @@ def with_running(
     expensive input should be materialized first.
     """
     keys = [] if key is None else [key]
-    blocks = Blocks(rows, [*keys, *order], lane_count(rows.sparkSession))
+    cuts = order_cuts(rows, [*keys, *order], lane_count(rows.sparkSession))
     if key is None:
         is_split = F.lit(True)
-    elif hot := hot_keys(cut[key] for cut in blocks.cuts):
+    elif hot := hot_keys(cut[key] for cut in cuts):
         is_split = is_among(_plain(rows, key), hot)
+        cuts = [cut for cut in cuts if cut[key] in hot]
     else:
         return _windowed(rows, keys, order, measures)
 
-    totals = _block_totals(blocks.assign(rows.where(is_split), "_block"), keys, measures)
-    blocked = blocks.assign(rows, "_block").withColumn("_block", F.when(is_split, F.col("_block")))
+    numbered = with_block(rows, [*keys, *order], cuts, "_block")
+    totals = _block_totals(numbered.where(is_split), keys, measures)
+    blocked = numbered.withColumn("_block", F.when(is_split, F.col("_block")))
     same_block = [F.col(name).eqNullSafe(F.col(f"_totals.{name}")) for name in [*keys, "_block"]]
     merged = {
         name: measure.merge(F.col(f"_totals.{name}"), F.col(name))

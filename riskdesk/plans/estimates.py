@@ -5,7 +5,7 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskdesk.functions.features import stored_or
@@ -18,8 +18,15 @@ REPORTED_PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 # 0.8% beyond. Their result does not depend on the order or repetition of the input.
 _SKETCH_LOG_ENTRIES = 14
 
-# The reciprocal of the greatest rank error of a percentile.
-_PERCENTILE_ACCURACY = 5000
+# KLL sketches of this size miss a rank by about 0.014%; 0.1% would be seven deviations.
+_QUANTILE_SKETCH_SIZE = 8192
+
+# The tasks' sketches are first merged in this many groups, so that no task gets them all.
+_MERGE_GROUPS = 256
+
+
+def _merge_group() -> Column:
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
 
 
 def _identified_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,17 +35,20 @@ def _identified_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct clients per day, trailing week and all time; the last is the quota state's size."""
+    merged = F.theta_union_agg("clients", _SKETCH_LOG_ENTRIES)
     days = (
         _identified_requests(spark, data_dir)
-        .groupBy(utc_day("sent_at").alias("day"))
+        .select("client_id", utc_day("sent_at").alias("day"), _merge_group())
+        .groupBy("day", "merge_group")
         .agg(
             F.count("*").alias("requests"),
             F.theta_sketch_agg("client_id", _SKETCH_LOG_ENTRIES).alias("clients"),
         )
+        .groupBy("day")
+        .agg(F.sum("requests").alias("requests"), merged.alias("clients"))
     )
     # These windows see one sketch per calendar day.
     calendar = Window.orderBy(F.unix_date("day"))
-    merged = F.theta_union_agg("clients", _SKETCH_LOG_ENTRIES)
     since = {"clients_day": 0, "clients_week": -6, "clients_to_date": Window.unboundedPreceding}
     estimates = [
         F.theta_sketch_estimate(merged.over(calendar.rangeBetween(start, 0))).alias(name)
@@ -51,20 +61,25 @@ def approx_feature_quantiles(
     spark: SparkSession, data_dir: str, *, percents: Sequence[int] = REPORTED_PERCENTS
 ) -> DataFrame:
     """Percentiles of raw income, raw wealth and predicted risk over the scorable records."""
-    shares = [percent / 100 for percent in percents]
+    measures = ("income", "wealth", "risk_propensity")
+    shares = F.lit([percent / 100 for percent in percents])
     sketches = [
-        F.struct(
-            F.lit(name).alias("measure"),
-            F.count("*").alias("records"),
-            F.percentile_approx(stored_or(name), shares, _PERCENTILE_ACCURACY).alias("estimates"),
-        )
-        for name in ("income", "wealth", "risk_propensity")
+        F.kll_sketch_agg_float(stored_or(name), _QUANTILE_SKETCH_SIZE).alias(name)
+        for name in measures
     ]
+    merged = F.kll_merge_agg_float("sketch", _QUANTILE_SKETCH_SIZE)
     return (
         Tables(spark, data_dir)
         .scored()
-        .agg(F.array(*sketches).alias("sketches"))
-        .select(F.inline("sketches"))
+        .select(*measures, _merge_group())
+        .groupBy("merge_group")
+        .agg(F.count("*").alias("records"), *sketches)
+        .unpivot("records", measures, "measure", "sketch")
+        .groupBy("measure")
+        .agg(
+            F.sum("records").alias("records"),
+            F.kll_sketch_get_quantile_float(merged, shares).alias("estimates"),
+        )
         .select("*", F.posexplode("estimates").alias("index", "estimate"))
         .select(
             "measure",

@@ -1,5 +1,7 @@
 """Refitting what the service otherwise takes as given: transforms, scaler and network."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from riskdesk.operators.scoring import (
     scorable,
 )
 from riskdesk.sources.tables import Tables
-from riskdesk.workspace import job_folder, materialize, small_table
+from riskdesk.workspace import concurrently, job_folder, materialize, small_table
 
 
 def _held_out() -> Column:
@@ -112,9 +114,9 @@ def learn_investment_needs(spark: SparkSession, data_dir: str) -> DataFrame:
     needs = Tables(spark, data_dir).read_spread("needs")
     prepared = prepare(scorable(needs).withColumns(labels))
     records = materialize(prepared.select("id", *inputs, *labels))
-    income, accumulation = (
-        estimate_probability(records.where(~_held_out()), inputs, label) for label in labels
-    )
+    examples = records.where(~_held_out())
+    fits = [partial(estimate_probability, examples, inputs, label) for label in labels]
+    income, accumulation = concurrently(spark, *fits)
     return records.select(
         "id",
         _held_out().alias("held_out"),

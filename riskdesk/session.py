@@ -10,14 +10,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-# Quota counts never expire, so on a cluster they are kept off the executors' heaps.
-CLUSTER_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 # Noting the Python line behind each column costs several calls into the JVM, which a
 # service would pay again in every micro-batch.
 _NO_CALL_SITES = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
@@ -28,14 +20,17 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def not_yet_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of the defaults for which the session has no value of its own."""
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+
+
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The application's session. Whatever was set at submit time wins over the defaults."""
     builder = SparkSession.builder.appName("riskdesk")
     spark = builder.config(map={**_NO_CALL_SITES, **(settings or {})}).getOrCreate()
-    defaults = RECOMMENDED_SETTINGS | ({} if is_local(spark) else CLUSTER_SETTINGS)
-    for key, value in defaults.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    for key, value in not_yet_set(spark, RECOMMENDED_SETTINGS).items():
+        spark.conf.set(key, value)
     return spark
 
 

@@ -6,10 +6,12 @@ table as it was, and a micro-batch that is delivered again finds its part and is
 A table has one writer at a time.
 """
 
+import math
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice, takewhile
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,16 +19,16 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from riskdesk.workspace import MARK_SUCCESS, Folder
 
-_PART_NAME = re.compile(r"/(\d+)-(\d+)-[0-9a-f]+$")
+_PART_NAME = re.compile(r"(\d+)-(\d+)-[0-9a-f]+")
 
 
 @dataclass(frozen=True)
 class _Part:
-    """A complete folder holding the batches, or the version, numbered ``first`` to ``last``."""
+    """A folder for the batches, or the version, numbered ``first`` to ``last``."""
 
     first: int
     last: int
-    path: str
+    folder: Folder
 
 
 class _PartedTable:
@@ -34,29 +36,40 @@ class _PartedTable:
         self._folder = folder
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._parts = [
-            _Part(int(match[1]), int(match[2]), written.path)
-            for written in folder.complete_writes()
-            if (match := _PART_NAME.search(written.path))
+            _Part(int(match[1]), int(match[2]), entry)
+            for entry in folder.entries()
+            if (match := _PART_NAME.fullmatch(entry.name))
         ]
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._parts)
+        return self._next_number() > 0
+
+    def _covering(self, before: float = math.inf) -> Iterator[_Part]:
+        """The fewest complete parts that hold all numbers before the given one, newest first."""
+        for part in sorted(self._parts, key=lambda part: (-part.last, part.first)):
+            if part.last < before and part.folder.is_complete():
+                yield part
+                before = part.first
+
+    def _next_number(self) -> int:
+        return next((part.last + 1 for part in self._covering()), 0)
 
     def _write(self, rows: DataFrame, first: int, last: int) -> None:
         writer = rows.select(*self._schema.names).write
         written = self._folder.write_new(f"{first:010d}-{last:010d}", writer)
-        self._parts.append(_Part(first, last, written.path))
+        self._parts.append(_Part(first, last, written))
 
     def _write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        if any(part.first <= batch_id <= part.last for part in self._parts):
+        if batch_id < self._next_number():
             # A stateful query commits its state only when its batch is computed.
             rows.write.format("noop").mode("append").save()
         else:
             self._write(rows, batch_id, batch_id)
 
-    def _read(self, parts: Sequence[_Part]) -> DataFrame:
-        return self._folder.spark.read.schema(self._schema).parquet(*(part.path for part in parts))
+    def _read(self, parts: Iterable[_Part]) -> DataFrame:
+        paths = [part.folder.path for part in parts]
+        return self._folder.spark.read.schema(self._schema).parquet(*paths)
 
 
 class VersionedTable(_PartedTable):
@@ -64,7 +77,7 @@ class VersionedTable(_PartedTable):
 
     def publish(self, rows: DataFrame) -> DataFrame:
         """Write the next version and return it as stored."""
-        version = max((part.last for part in self._parts), default=-1) + 1
+        version = self._next_number()
         self._write(rows, version, version)
         return self.read()
 
@@ -73,24 +86,28 @@ class VersionedTable(_PartedTable):
         return self.read() if self.exists() else self.publish(rows)
 
     def read(self) -> DataFrame:
-        return self._read(self._parts[-1:])
+        return self._read(islice(self._covering(), 1))
 
     def stream(self) -> DataFrame:
         """The newest version as a stream that delivers it whole in its first micro-batch."""
-        return self._folder.spark.readStream.schema(self._schema).parquet(self._parts[-1].path)
+        newest = next(self._covering()).folder
+        return newest.spark.readStream.schema(self._schema).parquet(newest.path)
 
 
 class AppendTable(_PartedTable):
     """A table to which every micro-batch adds its rows exactly once."""
 
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Add the rows of a batch unless they are there already, and return them as stored."""
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the rows of a batch unless they are there already."""
         self._write_batch(rows, batch_id)
-        return self._read([part for part in self._parts if part.last == batch_id])
 
-    def read(self, before: float = float("inf")) -> DataFrame:
+    def read(self, before: float = math.inf) -> DataFrame:
         """The rows of all batches, or of those before the given one."""
-        return self._read([part for part in self._parts if part.last < before])
+        return self._read(self._covering(before))
+
+    def read_newest(self) -> DataFrame:
+        """The rows of the last batch."""
+        return self._read(islice(self._covering(), 1))
 
 
 class KeyedTable(_PartedTable):
@@ -102,7 +119,7 @@ class KeyedTable(_PartedTable):
     """
 
     def __init__(
-        self, folder: Folder, schema: StructType | str, key: Sequence[str], merge_every: int = 16
+        self, folder: Folder, schema: StructType | str, key: Sequence[str], merge_every: int = 32
     ) -> None:
         super().__init__(folder, schema)
         self._schema = StructType([*self._schema, StructField("batch_id", LongType())])
@@ -112,26 +129,19 @@ class KeyedTable(_PartedTable):
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of a batch, at most one per key, unless they are there already."""
         self._write_batch(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
-        span = self._merge_every
-        while (batch_id + 1) % span == 0:
-            first = batch_id + 1 - span
-            parts = [part for part in self._covering(batch_id + 1) if part.first >= first]
-            if len(parts) > 1:
-                self._write(self._latest(parts), first, batch_id)
+        end, span = batch_id + 1, self._merge_every
+        while end % span == 0:
+            self._merge(end - span, end)
             span *= self._merge_every
 
-    def read(self, before: float = float("inf")) -> DataFrame:
+    def read(self, before: float = math.inf) -> DataFrame:
         """The current rows, or the rows as they stood before the given batch."""
-        return self._latest(self._covering(before)).drop("batch_id")
+        return self._latest(list(self._covering(before))).drop("batch_id")
 
-    def _covering(self, before: float) -> list[_Part]:
-        """The fewest parts that hold all batches before the given one."""
-        chosen = []
-        for part in sorted(self._parts, key=lambda part: (-part.last, part.first)):
-            if part.last < before:
-                chosen.append(part)
-                before = part.first
-        return chosen
+    def _merge(self, start: int, end: int) -> None:
+        parts = list(takewhile(lambda part: part.first >= start, self._covering(end)))
+        if len(parts) > 1:
+            self._write(self._latest(parts), start, end - 1)
 
     def _latest(self, parts: Sequence[_Part]) -> DataFrame:
         rows = self._read(parts)

@@ -15,6 +15,10 @@ from riskdesk.workspace import Folder
 # A micro-batch takes this much Parquet per core, which is a few million rows.
 _BATCH_BYTES_PER_CORE = 32 << 20
 
+# Each micro-batch may have to scan much of another table. Beyond this many the batches grow
+# instead, which keeps the cost of streaming a stored table linear in its size.
+_MAX_BATCHES = 16
+
 # Spark reads files in splits of at least the first size. Parsing or scoring the second
 # already outweighs a shuffle.
 _LEAST_SPLIT_BYTES = 4 << 20
@@ -73,9 +77,10 @@ class Tables:
 
         Micro-batches are cut by size, or else the files are shared among ``batches`` of them.
         """
-        reader = self.spark.readStream.schema(schemas.TABLES[name])
+        # By default a file is skipped if it is dated a week before one that was read earlier.
+        reader = self.spark.readStream.schema(schemas.TABLES[name]).option("maxFileAge", "36500d")
         if batches is None:
-            reader.option("maxBytesPerTrigger", self._batch_bytes())
+            reader.option("maxBytesPerTrigger", self._batch_bytes(name))
         elif batches > 1:
             files = len(self.read(name).inputFiles())
             reader.option("maxFilesPerTrigger", max(1, math.ceil(files / batches)))
@@ -84,13 +89,14 @@ class Tables:
 
     def batch_count(self, name: str) -> int:
         """How many micro-batches the table fills on this cluster."""
-        return max(1, math.ceil(self._size(name) / self._batch_bytes()))
+        return max(1, math.ceil(self._size(name) / self._batch_bytes(name)))
 
     def _size(self, name: str) -> int:
         return Folder(self.spark, self._path(name)).size()
 
-    def _batch_bytes(self) -> int:
-        return _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+    def _batch_bytes(self, name: str) -> int:
+        usual = _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        return max(usual, math.ceil(self._size(name) / _MAX_BATCHES))
 
     def _spread(self, name: str, rows: DataFrame) -> DataFrame:
         size = self._size(name)

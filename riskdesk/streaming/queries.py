@@ -9,9 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from riskdesk.functions.times import interval
-from riskdesk.session import session_settings
+from riskdesk.session import not_yet_set, session_settings
 from riskdesk.workspace import Folder, small_table
 
+# Most state here never expires, so it is kept off the executors' heaps.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 # On a mounted file system Spark's default manager starts several processes per checkpoint
 # file. This one renames just as atomically without them, and keeps checksums of its own.
 _MOUNTED_CHECKPOINTS = {
@@ -23,8 +32,12 @@ _MOUNTED_CHECKPOINTS = {
 }
 
 # Spark turns adaptive execution off for stateful queries. A batch's own plan is fixed by
-# the time it is handed over, so the joins that follow can have it back.
-_ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
+# the time it is handed over, so the joins that follow can have it back. What they cache
+# lives too briefly to repay compression.
+_WITHIN_A_BATCH = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -52,8 +65,9 @@ class Query:
         return self.writer.trigger(**trigger).start(checkpointLocation=self.checkpoint.path)
 
     def _settings(self) -> AbstractContextManager:
-        settings = _MOUNTED_CHECKPOINTS if self.checkpoint.mounted_path() else {}
-        return session_settings(self.checkpoint.spark, settings)
+        spark = self.checkpoint.spark
+        defaults = _STATE_STORE | (_MOUNTED_CHECKPOINTS if self.checkpoint.mounted_path() else {})
+        return session_settings(spark, not_yet_set(spark, defaults))
 
 
 def each_batch(
@@ -68,11 +82,11 @@ def each_batch(
     again under the same number.
     """
 
-    def handle_adaptively(batch: DataFrame, batch_id: int) -> None:
-        with session_settings(batch.sparkSession, _ADAPTIVE):
+    def handle_with_settings(batch: DataFrame, batch_id: int) -> None:
+        with session_settings(batch.sparkSession, _WITHIN_A_BATCH):
             handle(batch, batch_id)
 
-    return Query(stream.writeStream.outputMode(mode).foreachBatch(handle_adaptively), checkpoint)
+    return Query(stream.writeStream.outputMode(mode).foreachBatch(handle_with_settings), checkpoint)
 
 
 @contextmanager

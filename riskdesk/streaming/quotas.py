@@ -152,8 +152,9 @@ def stream_dedup_before_quota(
         with cached(batch), cached(_first_askings(batch, admitted.read(before=batch_id))) as fresh:
             demand = client_demand(fresh, counts.read(before=batch_id))
             numbered = number_admitted(only_admitted(admit(fresh, quota, demand)), demand)
-            stored = admitted.append(numbered, batch_id)
-        counts.upsert(stored.groupBy("client_id").agg(F.max("request_no").alias("used")), batch_id)
+            admitted.append(numbered, batch_id)
+        used = admitted.read_newest().groupBy("client_id").agg(F.max("request_no").alias("used"))
+        counts.upsert(used, batch_id)
 
     messages = Replay(tables, "notifications", folder, batches)
     requests = parse_requests(messages.stream()).drop("sent_at")

@@ -81,9 +81,12 @@ class Folder:
         writer.options(**MARK_SUCCESS).parquet(target.path)
         return target
 
+    def is_complete(self) -> bool:
+        """Whether the write into this folder ran to its end."""
+        return (self / "_SUCCESS").exists()
+
     def complete_writes(self) -> list[Folder]:
-        """The subfolders whose write ran to its end."""
-        return [entry for entry in self.entries() if (entry / "_SUCCESS").exists()]
+        return [entry for entry in self.entries() if entry.is_complete()]
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> Folder:

@@ -43,7 +43,8 @@ def test_a_batch_is_appended_once_however_often_it_is_tried(folder, rows, failin
     with pytest.raises(PySparkException, match="disk full"):
         AppendTable(folder, SCHEMA).append(failing_rows, 1)
     for _ in range(2):
-        assert rows_of(AppendTable(folder, SCHEMA).append(rows((2, 2)), 1)) == [(2, 2)]
+        AppendTable(folder, SCHEMA).append(rows((2, 2)), 1)
+        assert rows_of(AppendTable(folder, SCHEMA).read_newest()) == [(2, 2)]
     assert rows_of(AppendTable(folder, SCHEMA).read()) == [(1, 1), (2, 2)]
     assert rows_of(AppendTable(folder, SCHEMA).read(before=1)) == [(1, 1)]
 
