@@ -7,7 +7,7 @@ Admission does not sort the requests. It counts them per client, finds the first
 request of the few clients that are over their quota, and compares against that.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskdesk.functions.values import or_zero
@@ -16,6 +16,9 @@ from riskdesk.operators.skew import join_by_client, lane, lane_count
 
 DEFAULT_QUOTA = 5000
 
+# A client with more requests than this is hot, and is never sorted in one task.
+_REQUESTS_PER_TASK = 100_000
+
 # How many lanes of at most one quota of requests each are merged in one task.
 _LANES_PER_MERGE = 256
 
@@ -40,21 +43,25 @@ def client_demand(
 def nth_request(requests: DataFrame, wanted: DataFrame, order: str = "msg_offset") -> DataFrame:
     """Request number ``nth`` of each client in ``wanted``, a ``client_demand`` with that column.
 
-    A client's requests are dealt into lanes, each lane keeps its ``nth`` earliest, and
-    the lanes are merged in stages. The wanted request survives every stage, and no task
-    ever sees all requests of a hot client.
+    A hot client's requests are first dealt into lanes, each lane keeps its ``nth`` earliest,
+    and the lanes are merged in stages. The wanted request survives every stage, and no task
+    ever sees all requests of such a client.
     """
-    nth = F.col("nth")
-    clients = wanted.select("client_id", "nth", "first")
+    nth, is_hot = F.col("nth"), F.col("requests") > _REQUESTS_PER_TASK
+
+    def ranked(rows: DataFrame, *salt: Column) -> DataFrame:
+        arrival = Window.partitionBy("client_id", *salt).orderBy(order)
+        return rows.withColumn("_rank", F.row_number().over(arrival))
+
+    clients = wanted.select("client_id", "requests", "nth", "first")
     rows = join_by_client(requests, clients, "inner", salt_by=order)
     rows = rows.where((nth > 1) | (F.col(order) == F.col("first")))
-    lanes = lane_count(requests.sparkSession)
+    hot, lanes = rows.where(is_hot), lane_count(requests.sparkSession)
     while lanes > 1:
-        in_lane = Window.partitionBy("client_id", lane(order, lanes)).orderBy(order)
-        rows = rows.withColumn("_rank", F.row_number().over(in_lane)).where(F.col("_rank") <= nth)
+        hot = ranked(hot, lane(order, lanes)).where(F.col("_rank") <= nth).drop("_rank")
         lanes //= _LANES_PER_MERGE
-    rank = F.row_number().over(Window.partitionBy("client_id").orderBy(order))
-    return rows.withColumn("_rank", rank).where(F.col("_rank") == nth).select(*requests.columns)
+    candidates = rows.where(~is_hot).union(hot)
+    return ranked(candidates).where(F.col("_rank") == nth).select(*requests.columns)
 
 
 def admit(
@@ -66,7 +73,7 @@ def admit(
     """Add ``admitted`` to requests that are told apart and ordered by the column ``order``.
 
     Pass their ``client_demand`` if clients have used some of their quota before.
-    ``requests`` is read three times, so it should be materialized or cached.
+    ``requests`` is read several times, so it should be materialized or cached.
     """
     if quota < 0:
         raise ValueError("a quota cannot be negative")

@@ -14,7 +14,7 @@ from riskdesk import schemas
 from riskdesk.model.registry import CANDIDATE, LIVE
 from riskdesk.operators.messages import announce
 from riskdesk.operators.quota import DEFAULT_QUOTA
-from riskdesk.operators.throughput import cumulative_throughput
+from riskdesk.operators.throughput import DEFAULT_REPORT_AFTER, cumulative_throughput
 from riskdesk.sinks.records import ParquetRecords
 from riskdesk.sources.tables import Tables
 from riskdesk.sources.topics import FolderTopic
@@ -43,18 +43,33 @@ def serve_requests_stream(
     spark: SparkSession,
     data_dir: str,
     *,
+    source_dir: str | None = None,
     quota: int = DEFAULT_QUOTA,
     model: str = LIVE,
     models_dir: str | None = None,
+    report_after: int = DEFAULT_REPORT_AFTER,
     output: str | None = None,
     checkpoint: str | None = None,
     batches: int | None = None,
 ) -> DataFrame:
-    """Serve the stored notifications; returns the prediction and product count per served id."""
+    """Serve the stored notifications; returns the prediction and product count per served id.
+
+    Each batch updates a stored copy of ``needs`` and adds to ``advice``, the two quarantines
+    and ``batch_log``. From ``report_after`` rows on, it also logs the rows per second. The
+    notifications and the models are those of ``data_dir`` unless other folders are named.
+    """
     tables, folder = Tables(spark, data_dir, models_dir), job_folder(spark, output)
-    elsewhere = Folder(spark, checkpoint) if checkpoint else None
-    service = _advising_service(tables, folder, model, quota=quota, checkpoint=elsewhere)
-    messages = Replay(tables, "notifications", folder, batches)
+    source = Tables(spark, source_dir or data_dir)
+    source.check("notifications")
+    service = _advising_service(
+        tables,
+        folder,
+        model,
+        quota=quota,
+        report_after=report_after,
+        checkpoint=Folder(spark, checkpoint) if checkpoint else None,
+    )
+    messages = Replay(source, "notifications", folder, batches)
     messages.run(service.query(messages.stream()))
     return service.tables.advice.read().drop("product_ids", "client_id")
 

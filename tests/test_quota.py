@@ -64,8 +64,10 @@ def test_numbering_continues_from_the_quota_used(requests, demand):
     assert rows_of(numbered, "msg_offset", "request_no") == expected
 
 
-def test_the_plan_for_large_data_decides_alike(requests, demand, monkeypatch):
-    monkeypatch.setattr(skew, "BROADCAST_ROWS", 2)
+@pytest.mark.parametrize("broadcast_rows", [2, 100], ids=["joined", "broadcast"])
+def test_the_plan_for_large_data_decides_alike(requests, demand, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(quota, "_REQUESTS_PER_TASK", 50)
     monkeypatch.setattr(quota, "_LANES_PER_MERGE", 3)
     decided = admit(requests, QUOTA, demand)
     assert rows_of(decided, "msg_offset", "admitted") == decisions(QUOTA, USED)

@@ -63,8 +63,10 @@ def assert_served_once(spark, data_dir, folder):
     assert counts == [(None, 1), (1, 4), (2, 2)]
 
 
-def test_the_service_writes_back_advises_and_quarantines(spark, data_dir, folder):
-    serve_requests_stream(spark, data_dir, quota=QUOTA, output=folder.path)
+def test_the_service_writes_back_advises_and_quarantines(spark, tmp_path, folder):
+    data_dir = write_tables(tmp_path / "tables", needs=NEEDS)
+    source_dir = write_tables(tmp_path / "source", notifications=MESSAGES)
+    serve_requests_stream(spark, data_dir, source_dir=source_dir, quota=QUOTA, output=folder.path)
     assert_served_once(spark, data_dir, folder)
 
 
@@ -75,6 +77,13 @@ def test_a_batch_that_was_written_but_not_committed_is_served_once(spark, data_d
     assert_served_once(spark, data_dir, folder)
 
 
+def test_a_batch_that_has_to_be_computed_again_counts_once(spark, data_dir, folder, monkeypatch):
+    """A lost executor takes its cached rows along, so here nothing is ever cached."""
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda rows: rows)
+    serve_requests_stream(spark, data_dir, quota=QUOTA, output=folder.path, batches=2)
+    assert_served_once(spark, data_dir, folder)
+
+
 def test_a_failed_write_back_fails_the_job_and_is_made_up_for(spark, data_dir, folder, monkeypatch):
     def fail(*arguments):
         raise OSError("storage is down")
