@@ -96,12 +96,12 @@ def with_running(
     """
     keys = [] if key is None else [key]
     cuts = order_cuts(rows, [*keys, *order], lane_count(rows.sparkSession))
-    if key is None:
-        is_split = F.lit(True)
-    elif hot := hot_keys(cut[key] for cut in cuts):
+    is_split = F.lit(True)
+    if key is not None:
+        hot = hot_keys(cut[key] for cut in cuts)
         is_split = is_among(_plain(rows, key), hot)
         cuts = [cut for cut in cuts if cut[key] in hot]
-    else:
+    if not cuts:
         return _windowed(rows, keys, order, measures)
 
     numbered = with_block(rows, [*keys, *order], cuts, "_block")

@@ -41,10 +41,13 @@ CATALOGUE_GAPS = statement("""
 """)
 
 ADVICE_CHANGES = statement(f"""
-    SELECT id, product_id, if(by_adviser, 'gained', 'lost') AS change, update_id
-    FROM (SELECT id, product_id, update_id,
-                 coalesce({suits("p", "s")}, false) AS by_model,
-                 coalesce({suits("p", "u")}, false) AS by_adviser
-          FROM predicted s JOIN winners u USING (id) JOIN products p ON p.risk IS NOT NULL)
-    WHERE by_model <> by_adviser
+    WITH by_model AS (
+        SELECT id, product_id, update_id FROM pairs JOIN winners USING (id)
+    ), by_adviser AS (
+        SELECT id, product_id, update_id FROM winners u JOIN products p ON {suits("p", "u")}
+        WHERE id IN (SELECT id FROM predicted)
+    )
+    SELECT id, product_id, 'gained' AS change, update_id FROM (FROM by_adviser EXCEPT FROM by_model)
+    UNION ALL
+    SELECT id, product_id, 'lost' AS change, update_id FROM (FROM by_model EXCEPT FROM by_adviser)
 """)

@@ -1,10 +1,8 @@
 """Capacity figures from mergeable sketches: one pass, and a shuffle of fixed size per task."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +19,9 @@ _SKETCH_LOG_ENTRIES = 14
 # KLL sketches of this size miss a rank by about 0.014%; 0.1% would be seven deviations.
 _QUANTILE_SKETCH_SIZE = 8192
 
+# A frequent-items sketch that tracks n clients errs by at most 2.7 / n of all requests.
+_TRACKED_PER_HEAVY_CLIENT = 50
+
 # The tasks' sketches are first merged in this many groups, so that no task gets them all.
 _MERGE_GROUPS = 256
 
@@ -90,46 +91,29 @@ def approx_feature_quantiles(
     )
 
 
-def _frequent_clients(batches: Iterator[pa.RecordBatch], counters: int) -> Iterator[pa.RecordBatch]:
-    """One task's Misra-Gries summary, plus a row without a client that holds the task's total.
-
-    No count is too high, and none is too low by more than the total over ``counters``.
-    """
-    schema = pa.schema([("client_id", pa.int64()), ("requests", pa.int64())])
-    summary, total = schema.empty_table(), 0
-    for batch in batches:
-        total += batch.num_rows
-        counted = pa.Table.from_arrays(batch["client_id"].value_counts().flatten(), schema=schema)
-        groups = pa.concat_tables([summary, counted]).group_by("client_id", use_threads=False)
-        summary = groups.aggregate([("requests", "sum")]).rename_columns(schema.names)
-        if summary.num_rows > counters:
-            floor = summary["requests"].sort("descending")[counters]
-            summary = summary.set_column(1, "requests", pc.subtract(summary["requests"], floor))
-            summary = summary.filter(pc.greater(summary["requests"], 0))
-    yield from summary.to_batches()
-    yield pa.record_batch([[None], [total]], schema=schema)
-
-
 def approx_heavy_clients(spark: SparkSession, data_dir: str, *, share: float = 0.005) -> DataFrame:
     """The clients that send at least ``share`` of all requests that have a client.
 
-    An estimate is too low by at most a tenth of that share of the requests, so clients
-    down to nine tenths of the share may be listed as well.
+    An estimate is off by less than a tenth of that share of the requests. To miss nobody the
+    bar is lowered by as much, so clients a little below the share may be listed as well.
     """
-    counters = math.ceil(10 / share)
-    threshold = share - 1 / counters
-    summaries = (
+    bar = 0.9 * share
+    tracked, most_reported = math.ceil(_TRACKED_PER_HEAVY_CLIENT / share), math.ceil(1 / bar)
+    return (
         _identified_requests(spark, data_dir)
-        .select("client_id")
-        .mapInArrow(lambda rows: _frequent_clients(rows, counters), "client_id long, requests long")
-    )
-    # No more clients than this can pass the threshold. The total is the largest row.
-    leaders = (
-        summaries.groupBy("client_id")
-        .agg(F.sum("requests").alias("estimated_requests"))
-        .orderBy(F.desc("estimated_requests"))
-        .limit(math.ceil(1 / threshold) + 1)
-        .withColumn("total_requests", F.max("estimated_requests").over(Window.partitionBy()))
+        .select("client_id", _merge_group())
+        .groupBy("merge_group")
+        .agg(
+            F.count("*").alias("requests"),
+            F.expr(f"approx_top_k_accumulate(client_id, {tracked})").alias("sketch"),
+        )
+        # Without a key an empty partition would hand on an empty sketch, which cannot be merged.
+        .groupBy(F.lit("all"))
+        .agg(
+            F.sum("requests").alias("total_requests"),
+            F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
+        )
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_reported}))", "total_requests")
+        .toDF("client_id", "estimated_requests", "total_requests")
+        .where(F.col("estimated_requests") >= F.col("total_requests") * bar)
     )
-    is_heavy = F.col("estimated_requests") >= F.col("total_requests") * threshold
-    return leaders.where(F.col("client_id").isNotNull() & is_heavy)

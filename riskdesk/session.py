@@ -26,7 +26,7 @@ def not_yet_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, s
 
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The application's session. Whatever was set at submit time wins over the defaults."""
+    """The application's session, with those recommended settings that were not submitted."""
     builder = SparkSession.builder.appName("riskdesk")
     spark = builder.config(map={**_NO_CALL_SITES, **(settings or {})}).getOrCreate()
     for key, value in not_yet_set(spark, RECOMMENDED_SETTINGS).items():

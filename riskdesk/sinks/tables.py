@@ -159,6 +159,8 @@ def bucketed_copy(rows: DataFrame, folder: Folder, key: str) -> DataFrame:
     and dropped again; that leaves the files alone.
     """
     spark, entry = folder.spark, f"riskdesk_{uuid.uuid4().hex}"
+    # The catalogue would take a relative path to lie inside its warehouse.
+    folder = Folder(spark, folder.full_path())
     try:
         if written := folder.complete_writes():
             buckets = int(written[0].name.partition("-")[0])

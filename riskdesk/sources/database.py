@@ -60,7 +60,7 @@ def _to_table(rows: Sequence[tuple], schema: pa.Schema) -> pa.Table:
     if not rows:
         return schema.empty_table()
     columns = [
-        [float(value) if value == "NaN" else value for value in values]
+        [None if value is None else float(value) for value in values]
         if pa.types.is_floating(column.type)
         else values
         for values, column in zip(zip(*rows), schema)

@@ -1,12 +1,15 @@
 """The rows inserted into a database table, as a stream.
 
 The stream's position is the greatest id seen, so the table needs no trigger and nothing is
-lost while the stream is down. That relies on ids becoming visible in ascending order: a row
-that commits after a greater id has been read is passed over.
+lost while the stream is down. Concurrent inserts can commit out of order, so a batch waits a
+moment between seeing its greatest id and reading. A row that takes longer is passed over.
 """
 
 import json
+import time
 from collections.abc import Iterator
+from dataclasses import dataclass
+from datetime import timedelta
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,24 +19,28 @@ from pyspark.sql.types import StructType
 from riskdesk.sources.database import DatabaseTable
 
 
-class _InsertsReader(DataSourceStreamReader):
-    def __init__(self, table: DatabaseTable, after: int | None) -> None:
-        self._table = table
-        self._after = after
+@dataclass(frozen=True)
+class InsertsReader(DataSourceStreamReader):
+    """Cuts the keys between two positions into ranges, for the tasks to fetch."""
+
+    table: DatabaseTable
+    after: int | None
+    wait_seconds: float
 
     def initialOffset(self) -> dict:
-        return {"key": self._after}
+        return {"key": self.after}
 
     def latestOffset(self) -> dict:
-        return {"key": self._table.greatest_key()}
+        return {"key": self.table.greatest_key()}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        ranges = self._table.key_ranges(start["key"], end["key"])
-        tasks = min(self._table.connections, len(ranges))
+        time.sleep(self.wait_seconds)
+        ranges = self.table.key_ranges(start["key"], end["key"])
+        tasks = min(self.table.connections, len(ranges))
         return [InputPartition(ranges[task::tasks]) for task in range(tasks)]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        return self._table.fetch_ranges(partition.value)
+        return self.table.fetch_ranges(partition.value)
 
 
 class _InsertsSource(DataSource):
@@ -41,16 +48,23 @@ class _InsertsSource(DataSource):
     def name(cls) -> str:
         return "riskdesk_inserts"
 
-    def streamReader(self, schema: StructType) -> _InsertsReader:
+    def streamReader(self, schema: StructType) -> InsertsReader:
         options = self.options
         table = DatabaseTable(options["url"], options["table"], schema, int(options["connections"]))
-        return _InsertsReader(table, json.loads(options["after"]))
+        return InsertsReader(table, json.loads(options["after"]), float(options["wait_seconds"]))
 
 
-def stream_inserts(spark: SparkSession, table: DatabaseTable, after: int | None) -> DataFrame:
+def stream_inserts(
+    spark: SparkSession, table: DatabaseTable, after: int | None, commit_wait: timedelta
+) -> DataFrame:
     """A stream of the table's rows with keys above ``after``, or of all rows if that is None."""
     spark.dataSource.register(_InsertsSource)
-    reader = spark.readStream.format(_InsertsSource.name()).schema(table.schema)
-    return reader.load(
-        url=table.url, table=table.name, connections=table.connections, after=json.dumps(after)
+    return spark.readStream.load(
+        format=_InsertsSource.name(),
+        schema=table.schema,
+        url=table.url,
+        table=table.name,
+        connections=table.connections,
+        after=json.dumps(after),
+        wait_seconds=commit_wait.total_seconds(),
     )

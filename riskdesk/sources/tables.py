@@ -24,9 +24,12 @@ _MAX_BATCHES = 16
 _LEAST_SPLIT_BYTES = 4 << 20
 _LEAST_TASK_BYTES = 512 << 10
 
+# Stored types that are read as a declared one without loss; times without a zone are UTC.
+_READ_AS = {"int": "bigint", "timestamp_ntz": "timestamp"}
+
 
 class SchemaError(ValueError):
-    """A stored table lacks a declared column or holds it in another type."""
+    """A stored table lacks a declared column or holds it in a type that does not fit."""
 
 
 class Tables:
@@ -62,7 +65,7 @@ class Tables:
             stored = dict(self.spark.read.parquet(self._path(name)).dtypes)
             for field in schemas.TABLES[name]:
                 declared, found = field.dataType.simpleString(), stored.get(field.name, "missing")
-                if found != declared:
+                if declared not in (found, _READ_AS.get(found)):
                     raise SchemaError(f"{name}.{field.name} should be {declared} but is {found}")
 
     def read(self, name: str) -> DataFrame:

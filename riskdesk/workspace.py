@@ -48,11 +48,15 @@ class Folder:
         system, path = self._hadoop()
         return system.getContentSummary(path).getLength()
 
+    def full_path(self) -> str:
+        """The absolute path with its scheme."""
+        system, path = self._hadoop()
+        return system.makeQualified(path).toString()
+
     def mounted_path(self) -> str | None:
         """The path as the operating system knows it; None on HDFS or an object store."""
-        system, path = self._hadoop()
-        uri = system.makeQualified(path).toUri()
-        return uri.getPath() if uri.getScheme() == "file" else None
+        scheme, _, path = self.full_path().partition(":")
+        return path if scheme == "file" else None
 
     def entries(self) -> list[Folder]:
         """What the folder holds, in order of name; nothing if it does not exist."""

@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import threading
 from pathlib import Path
 
 import duckdb
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame
 
 from riskdesk import schemas
 
+_STDOUT = threading.Lock()
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of a statement over views of the input tables."""
@@ -54,7 +57,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text."""
-    with contextlib.redirect_stdout(io.StringIO()) as text:
+    with _STDOUT, contextlib.redirect_stdout(io.StringIO()) as text:
         result.explain("formatted")
     return text.getvalue()
 

@@ -1,13 +1,15 @@
 import math
 import sqlite3
+import sys
 from contextlib import closing
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PythonException
 
 from riskdesk.plans.write_back import write_back_to_database
 from riskdesk.sinks.records import SCORES
-from riskdesk.sources import database
+from riskdesk.sources import database, inserts
 from riskdesk.sources.database import DatabaseTable
 from riskdesk.workspace import small_table
 from tests.comparison import rows_of
@@ -64,6 +66,31 @@ def test_a_failed_update_raises_and_leaves_no_transaction_open(spark, table):
     assert rows_of(table.read(spark)) == ROWS
 
 
+def test_an_insert_that_commits_during_the_wait_is_streamed(table, monkeypatch):
+    def commit_a_lower_id(seconds):
+        with connect(table) as connection, connection:
+            connection.execute("INSERT INTO scores (id) VALUES (4)")
+
+    monkeypatch.setattr(inserts, "time", Mock(sleep=commit_a_lower_id))
+    reader = inserts.InsertsReader(table, after=3, wait_seconds=1)
+    (partition,) = reader.partitions(reader.initialOffset(), reader.latestOffset())
+    (batch,) = reader.read(partition)
+    assert batch["id"].to_pylist() == [4, LONG_MAX]
+
+
+def test_postgresql_gets_its_own_placeholders_or_a_clear_error(monkeypatch):
+    table, psycopg = DatabaseTable("postgresql://host/db", "scores", SCORES), Mock()
+    monkeypatch.setitem(sys.modules, "psycopg", psycopg)
+    table.key_ranges(1, 9)
+    query, parameters = psycopg.connect().execute.call_args.args
+    assert "id <= %s AND id > %s" in query and parameters == [9, 1]
+    psycopg.connect().close.assert_called_once()
+
+    monkeypatch.setitem(sys.modules, "psycopg", None)
+    with pytest.raises(RuntimeError, match="psycopg"):
+        table.create()
+
+
 def test_writing_back_again_or_with_more_workers_changes_nothing(spark, tmp_path, database_url):
     data_dir = write_tables(
         tmp_path,

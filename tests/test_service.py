@@ -29,6 +29,7 @@ NEEDS = [record(1), record(2, wealth=0.0), *(record(n, risk_propensity=2.0) for
 MESSAGES = [
     message(0, 1),
     message(1, 2),
+    # A corrupt payload, made up for these tests.
     {"msg_offset": 2, "payload": b"made-up junk", "sent_at": START},
     message(3, 4, client_id=2),
     message(4, 99),

@@ -1,5 +1,7 @@
 """Input checks, the shared folder, and output tables under failed and repeated writes."""
 
+import os
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from riskdesk.session import session_settings
 from riskdesk.sinks.records import ParquetRecords
 from riskdesk.sinks.tables import AppendTable, KeyedTable, VersionedTable
 from riskdesk.sources.tables import SchemaError, Tables
-from riskdesk.workspace import concurrently, materialize, small_table
+from riskdesk.workspace import Folder, concurrently, materialize, small_table
 from tests.comparison import plan_of, rows_of
 from tests.datasets import frame, record, update
 
@@ -85,6 +87,12 @@ def test_a_lookup_shuffles_no_stored_record_and_reads_only_its_range(spark, fold
     assert spark.catalog.listTables() == []
 
 
+def test_the_copy_of_the_records_follows_a_relative_path(spark, folder):
+    relative = Folder(spark, os.path.relpath(folder.path))
+    ParquetRecords(frame(spark, "needs", [record(1)]), relative)
+    assert len((folder / "copy").complete_writes()) == 1
+
+
 @pytest.mark.parametrize(
     ("change", "complaint"),
     [
@@ -98,6 +106,14 @@ def test_an_input_that_differs_from_its_schema_is_refused(spark, output, change,
         Tables(spark, output).check("needs")
 
 
+def test_short_ids_and_times_without_a_zone_are_read_as_declared(spark, output):
+    needs = frame(spark, "needs", [record(1)])
+    exported = {"id": F.col("id").cast("int"), "inserted_at": F.expr("TIMESTAMP_NTZ '2025-03-10'")}
+    needs.withColumns(exported).write.parquet(f"{output}/needs.parquet")
+    Tables(spark, output).check("needs")
+    assert rows_of(Tables(spark, output).read("needs")) == rows_of(needs)
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark, rows):
     (path,) = materialize(rows((1, 1))).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in path
