@@ -71,23 +71,44 @@ def client_risk_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Risk and amount of advice by age band and gender code, with 'all' marking subtotals."""
+    """Risk and amount of advice by age band and gender code, with 'all' marking subtotals.
+
+    Records are summed up per segment and client before the subtotals multiply them by four.
+    """
     tables = Tables(spark, data_dir)
     segments = {
         "age_band": _age_band(F.col("age")),
         "gender_code": F.coalesce(F.col("gender").cast("string"), F.lit("unknown")),
     }
-    return (
+    risk = F.col("risk_propensity").cast("double")
+    per_client = (
         tables.catalogue()
         .with_count(tables.scored())
         .withColumns(segments)
-        .cube(*segments)
+        .groupBy(*segments, "client_id")
         .agg(
             F.count("*").alias("records"),
+            F.sum(risk).alias("risks"),
+            F.sum(risk * risk).alias("squares"),
+            F.min(risk).alias("least"),
+            F.max(risk).alias("greatest"),
+            F.sum("product_count").alias("products"),
+        )
+    )
+
+    def mean(total: str) -> Column:
+        return F.sum(total) / F.sum("records")
+
+    # Rounding would leave equal risks with a trace of variance, possibly a negative one.
+    variance = F.when(F.min("least") < F.max("greatest"), mean("squares") - mean("risks") ** 2)
+    return (
+        per_client.cube(*segments)
+        .agg(
+            F.sum("records").alias("records"),
             F.count_distinct("client_id").alias("clients"),
-            F.avg("risk_propensity").alias("mean_risk"),
-            F.stddev_pop("risk_propensity").alias("sd_risk"),
-            F.avg("product_count").alias("mean_products"),
+            mean("risks").alias("mean_risk"),
+            F.sqrt(F.greatest(variance, F.lit(0))).alias("sd_risk"),
+            mean("products").alias("mean_products"),
         )
         .fillna("all", list(segments))
     )

@@ -10,9 +10,13 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-# Noting the Python line behind each column costs several calls into the JVM, which a
-# service would pay again in every micro-batch.
-_NO_CALL_SITES = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+# Two costs that a service would pay again in every micro-batch: noting the Python line behind
+# each column, and compiling more classes than the default cache of 100 holds. They can only be
+# changed before the session starts.
+_STARTUP_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -28,7 +32,7 @@ def not_yet_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, s
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The application's session, with those recommended settings that were not submitted."""
     builder = SparkSession.builder.appName("riskdesk")
-    spark = builder.config(map={**_NO_CALL_SITES, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     for key, value in not_yet_set(spark, RECOMMENDED_SETTINGS).items():
         spark.conf.set(key, value)
     return spark

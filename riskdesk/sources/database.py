@@ -50,6 +50,12 @@ def session_database_url(spark: SparkSession) -> str:
     raise RuntimeError(f"set {DATABASE_SETTING} to a database that all executors can reach")
 
 
+def check_table_name(name: str) -> None:
+    """Raise ``ValueError`` unless the name can stand in a statement as it is."""
+    if not _TABLE_NAME.fullmatch(name):
+        raise ValueError(f"{name!r} is not a plain table name")
+
+
 def _to_rows(batch: pa.RecordBatch) -> list[tuple]:
     """NaN travels as text, which PostgreSQL reads as a number and SQLite does not make null."""
     columns = (["NaN" if value != value else value for value in each.to_pylist()] for each in batch)
@@ -83,8 +89,7 @@ class DatabaseTable:
     def __post_init__(self) -> None:
         if not self.url.startswith((_SQLITE, _POSTGRESQL)):
             raise ValueError(f"a database address starts with {_POSTGRESQL} or {_SQLITE}")
-        if not _TABLE_NAME.fullmatch(self.name):
-            raise ValueError(f"{self.name!r} is not a plain table name")
+        check_table_name(self.name)
 
     @property
     def _key(self) -> str:

@@ -7,13 +7,14 @@ from unittest.mock import Mock
 import pytest
 from pyspark.errors import PythonException
 
+from riskdesk.plans.exports import export_database_table
 from riskdesk.plans.write_back import write_back_to_database
 from riskdesk.sinks.records import SCORES
 from riskdesk.sources import database, inserts
 from riskdesk.sources.database import DatabaseTable
 from riskdesk.workspace import small_table
-from tests.comparison import rows_of
-from tests.datasets import LONG_MAX, LONG_MIN, at, record, update, write_tables
+from tests.comparison import assert_same_rows, plan_of, rows_of
+from tests.datasets import LONG_MAX, LONG_MIN, at, frame, record, update, write_tables
 
 ROWS = [(LONG_MIN, 0.5, None), (1, 0.25, 2.0), (2, None, None), (3, 1.0, 1.0), (LONG_MAX, 0.0, 0.0)]
 
@@ -91,6 +92,17 @@ def test_postgresql_gets_its_own_placeholders_or_a_clear_error(monkeypatch):
         table.create()
 
 
+@pytest.mark.parametrize("ids", [[], [-5, 1, 2, 2**40]], ids=["empty", "filled"])
+def test_a_table_is_exported_over_jdbc_with_its_filters_pushed_down(spark, tmp_path, ids):
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    url = f"jdbc:derby:memory:{tmp_path.name};create=true"
+    needs = frame(spark, "needs", [record(number, income=None) for number in ids])
+    needs.toDF(*map(str.upper, needs.columns)).write.jdbc(url, "forms")
+    exported = export_database_table(spark, jdbc_url=url, table="forms", connections=3)
+    assert_same_rows(exported.toArrow(), needs.toArrow())
+    assert "PushedFilters: [*In(ID, [1,2])]" in plan_of(exported.where("id IN (1, 2)"))
+
+
 def test_writing_back_again_or_with_more_workers_changes_nothing(spark, tmp_path, database_url):
     data_dir = write_tables(
         tmp_path,
