@@ -1,8 +1,5 @@
 """Inspecting Spark results and holding them against DuckDB's."""
 
-import contextlib
-import io
-import threading
 from pathlib import Path
 
 import duckdb
@@ -13,8 +10,6 @@ from pyspark.sql import DataFrame
 
 from riskdesk import schemas
 
-_STDOUT = threading.Lock()
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of a statement over views of the input tables."""
@@ -56,10 +51,9 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 
 
 def plan_of(result: DataFrame) -> str:
-    """The physical plan as text."""
-    with _STDOUT, contextlib.redirect_stdout(io.StringIO()) as text:
-        result.explain("formatted")
-    return text.getvalue()
+    """The text that ``explain`` prints, without the standard output that all threads share."""
+    explain = result.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(result._jdf.queryExecution(), "formatted")
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
