@@ -77,9 +77,10 @@ def salted_join(
         return _join(rows, table, [key], how, match_null)
     lanes, is_hot = max(hot.values()), is_among(F.col(key), hot)
     last_lane = F.when(is_hot, lanes - 1).otherwise(0)
-    dealt = rows.withColumn("_lane", F.when(is_hot, lane(salt_by, lanes)).otherwise(0))
-    repeated = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), last_lane)))
-    return _join(dealt, repeated, [key, "_lane"], how, match_null).drop("_lane")
+    salt = f"_lane_{key}"
+    dealt = rows.withColumn(salt, F.when(is_hot, lane(salt_by, lanes)).otherwise(0))
+    repeated = table.withColumn(salt, F.explode(F.sequence(F.lit(0), last_lane)))
+    return _join(dealt, repeated, [key, salt], how, match_null).drop(salt)
 
 
 def join_by_client(rows: DataFrame, clients: DataFrame, how: str, *, salt_by: str) -> DataFrame:
