@@ -64,14 +64,17 @@ def salted_join(
     *,
     salt_by: Column | str,
     match_null: bool = False,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join skewed rows to a table that has few rows per key.
 
     Rows of hot keys are dealt into lanes by the column ``salt_by``, and only the table
     rows of those keys are repeated per lane. ``how`` is 'inner', 'left', 'left_semi' or
-    'left_anti'. ``rows`` is sampled first, so it should be cheap to read again.
+    'left_anti'. ``rows`` is sampled first; if it is costly to read again, ``sample_from``
+    names a cheaper table with the same hot keys.
     """
-    cuts = cut_points(rows.select(key), lane_count(rows.sparkSession))
+    sampled = rows if sample_from is None else sample_from
+    cuts = cut_points(sampled.select(key), lane_count(rows.sparkSession))
     hot = hot_keys(cut[key] for cut in cuts)
     if not hot:
         return _join(rows, table, [key], how, match_null)
