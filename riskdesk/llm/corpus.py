@@ -7,6 +7,7 @@ SHARDS = 24
 SOURCE_WEIGHTS = (3.0, 1.0, 2.0)
 MIXTURE_VOLUME = 1.5
 MAX_EPOCHS = 2.0
+TOXIC_FROM = 0.5
 
 _ID_BYTES = 8
 
@@ -21,6 +22,21 @@ def stored_size(text: Column | str) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + _ID_BYTES
 
 
-def in_fold(fold: int, folds: int) -> Column:
+def held_out_from_toxicity() -> Column:
+    """The fifth of the documents whose labels are kept for judging the toxicity model."""
+    return _in_fold(0, 5)
+
+
+def held_out_from_languages() -> Column:
+    """The third of the documents whose languages are kept for judging the language model."""
+    return _in_fold(1, 3)
+
+
+def toxicity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that the toxicity model may learn from."""
+    return read_table(spark, data_dir, "labels").where(~held_out_from_toxicity())
+
+
+def _in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves this remainder; false for a null id."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)

@@ -11,12 +11,60 @@ from riskdesk.llm.corpus import (
     MIXTURE_VOLUME,
     SHARDS,
     SOURCE_WEIGHTS,
+    TOXIC_FROM,
+    held_out_from_languages,
+    held_out_from_toxicity,
     read_table,
     stored_size,
+    toxicity_labels,
 )
+from riskdesk.llm.decontamination import find_leaks
+from riskdesk.llm.language_id import fit_languages
+from riskdesk.llm.licenses import scan_licenses
+from riskdesk.llm.near_duplicates import Similarity, near_duplicate_classes
+from riskdesk.llm.toxicity_training import fit_toxicity
 from riskdesk.workspace import job_folder
 
 
+def group_near_duplicates(
+    spark: SparkSession, data_dir: str, *, threshold: float = 0.8, shingle_words: int = 5
+) -> DataFrame:
+    """Give every document the id and size of its class of exact and near copies."""
+    docs = read_table(spark, data_dir, "documents")
+    classed = near_duplicate_classes(docs, Similarity(threshold, shingle_words))
+    return classed.select("doc_id", "class_id", "class_size")
+
+
+def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the licences that each document invokes, their strictest category and their wording."""
+    scanned = scan_licenses(read_table(spark, data_dir, "documents"))
+    return scanned.select("doc_id", "licenses", "category", "findings")
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say of every document whether it holds benchmark items, verbatim or reworded, and where."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    contaminated = (F.size("leaks") > 0).alias("contaminated")
+    return find_leaks(docs, benchmark).select("doc_id", contaminated, "leaks")
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn abusive terms from the labels that are not held out, and score every document."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_toxicity(docs, toxicity_labels(spark, data_dir))
+    score = model.assess("text")["score"].alias("score")
+    scored = docs.select("doc_id", held_out_from_toxicity().alias("held_out"), score)
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the languages of the documents that are not held out, and label every document."""
+    docs, held_out = read_table(spark, data_dir, "documents"), held_out_from_languages()
+    verdict = fit_languages(docs.where(~held_out)).identify("text").alias("verdict")
+    labelled = docs.select("doc_id", held_out.alias("held_out"), verdict)
+    return labelled.select("doc_id", "held_out", "verdict.*").withColumnRenamed("lang", "lang_pred")
+
+
 def shard_documents(spark: SparkSession, data_dir: str, *, shards: int = SHARDS) -> DataFrame:
     """Give every document a shard and a slot in it, so that the shards hold about equal bytes.
 
