@@ -3,27 +3,36 @@
 from collections.abc import Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskdesk import schemas
+from riskdesk.functions.values import or_zero
 from riskdesk.model.network import Layer, Model, ModelError, Scaler
-from riskdesk.workspace import small_table
+from riskdesk.workspace import concurrently, small_table
 
 LIVE = "live"
 CANDIDATE = "candidate"
 
-# Parameters are shipped to every task that scores, so their size is checked on loading.
-MAX_PARAMETER_ROWS = 256
-MAX_LAYER_WEIGHTS = 1 << 20
+# Models are collected and then broadcast, so the bytes of their numbers are checked first.
+MODEL_BYTES_SETTING = "spark.riskdesk.model.maxBytes"
+_MODEL_BYTES = 256 << 20
+_BYTES_PER_ROW = 64
 
 
-def _fetch(table: DataFrame, names: Sequence[str]) -> list[Row]:
+def check_model_size(spark: SparkSession, size: int) -> None:
+    """Raise ``ModelError`` if that many bytes of parameters are over the session's budget."""
+    budget = int(spark.conf.get(MODEL_BYTES_SETTING, str(_MODEL_BYTES)))
+    if size > budget:
+        raise ModelError(f"{size} bytes are more than {budget}, the limit in {MODEL_BYTES_SETTING}")
+
+
+def _fetch(table: DataFrame, names: Sequence[str], *arrays: Column | str) -> list[Row]:
     if names:
         table = table.where(F.col("model").isin(*names))
-    rows = table.take(MAX_PARAMETER_ROWS + 1)
-    if len(rows) > MAX_PARAMETER_ROWS:
-        raise ModelError(f"cannot load more than {MAX_PARAMETER_ROWS} scalers or layers at once")
+    size = _BYTES_PER_ROW + 8 * sum(or_zero(F.array_size(array)) for array in arrays)
+    check_model_size(table.sparkSession, table.coalesce(1).agg(or_zero(F.sum(size))).first()[0])
+    rows = table.collect()
     missing = set(names) - {row.model for row in rows}
     if missing:
         raise ModelError(f"no parameters are stored for {sorted(missing)}")
@@ -39,7 +48,7 @@ def _numbers(values: list | None) -> np.ndarray:
 
 def load_scalers(scaler_params: DataFrame, *names: str) -> dict[str, Scaler]:
     """The scalers of the named models, or of all if none is named."""
-    rows = _fetch(scaler_params, names)
+    rows = _fetch(scaler_params, names, "mean", "scale")
     scalers = {row.model: Scaler(_numbers(row.mean), _numbers(row.scale)) for row in rows}
     if len(scalers) < len(rows):
         raise ModelError("a model has more than one scaler")
@@ -48,11 +57,12 @@ def load_scalers(scaler_params: DataFrame, *names: str) -> dict[str, Scaler]:
 
 def load_models(scaler_params: DataFrame, model_layers: DataFrame, *names: str) -> dict[str, Model]:
     """The named models, or all that have a scaler. Raises ``ModelError`` if one is unusable."""
-    too_large = F.size(F.flatten("weights")) > MAX_LAYER_WEIGHTS
-    checked = {"too_large": too_large, "weights": F.when(~too_large, F.col("weights"))}
-    rows = _fetch(model_layers.withColumns(checked), names)
-    if any(row.too_large for row in rows):
-        raise ModelError(f"a layer has more than {MAX_LAYER_WEIGHTS} weights")
+    weights = F.flatten(F.array_compact("weights"))
+    rows, scalers = concurrently(
+        model_layers.sparkSession,
+        lambda: _fetch(model_layers, names, weights, "bias"),
+        lambda: load_scalers(scaler_params, *names),
+    )
     if len({(row.model, row.layer) for row in rows if row.layer is not None}) < len(rows):
         raise ModelError("each layer of a model needs a number of its own")
 
@@ -62,7 +72,6 @@ def load_models(scaler_params: DataFrame, model_layers: DataFrame, *names: str)
             Layer(_numbers(row.weights), _numbers(row.bias), row.activation) for row in own
         )
 
-    scalers = load_scalers(scaler_params, *names)
     return {name: Model(name, scaler, layers_of(name)) for name, scaler in scalers.items()}
 
 

@@ -4,27 +4,35 @@ A product suits a record if one of its two flags equals the record's and its ris
 most the record's risk propensity. Risks are compared as floats, and a comparison with
 null or NaN is false.
 
-Advice depends only on a record's profile, that is its two flags and its risk. So it is
-worked out once per profile and then looked up, rather than once per record.
+Advice depends only on a record's profile: its two flags, and its risk rounded down to a product's.
+So it is worked out once per profile and then looked up, rather than once per record. Counts come
+from running sums over the products, so that counting never forms pairs.
 """
 
 import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Callable
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType, IntegerType
 
 from riskdesk import schemas
 from riskdesk.functions.features import FLAGS
 from riskdesk.functions.values import literal_array, or_zero
-from riskdesk.operators.skew import lane_count
-from riskdesk.workspace import small_table
+from riskdesk.operators.running import max_before, running_sum, with_place, with_running
+from riskdesk.operators.skew import BROADCAST_ROWS, lane_count, salted_join
+from riskdesk.workspace import materialize, small_table
 
-# Up to this many products, which tell up to this many profiles apart, the advice for all
-# profiles is broadcast and no record is shuffled. A larger catalogue is joined.
-BROADCAST_PRODUCTS = 128
-BROADCAST_PROFILES = 4096
+# Up to this many products are collected. What is worked out from them for all profiles is
+# broadcast, so that no record is shuffled, if it has at most this many counts or listed products.
+# Beyond that the same is worked out by the executors, for the profiles that occur.
+BROADCAST_PRODUCTS = BROADCAST_ROWS
+BROADCAST_ENTRIES = 1 << 19
 
 # A prediction row with its advice.
 ADVICE_SCHEMA = (
@@ -51,42 +59,64 @@ def _within_risk(product: Column) -> Column:
 
 
 class _Profiles:
-    """All profiles that a short catalogue tells apart, numbered.
+    """All profiles that a collected catalogue tells apart, numbered.
 
-    Each of the three axes lists the values that occur among the products. It starts with
-    None, which stands for any other flag, or for a risk too low for every product.
+    Each of the three axes lists the values that occur among the products, from place 1.
+    Place 0 stands for any other flag, or for a risk too low for every product.
     """
 
-    def __init__(self, offers: Sequence[Row]) -> None:
-        self._offers = [offer.asDict() for offer in offers]
-        self._axes = [
-            [None, *sorted({offer[name] for offer in offers} - {None})]
-            for name in ("income", "accumulation", "risk")
-        ]
-        self.count = math.prod(map(len, self._axes))
-
-    def number(self, risk: str) -> Column:
-        """The number of a record's profile; its risk is rounded down to a product's."""
-        incomes, accumulations, risks = (axis[1:] for axis in self._axes)
-        tests_per_axis = (
-            [f"income_investment = {value}" for value in incomes],
-            [f"accumulation_investment = {value}" for value in accumulations],
-            [f"`{risk}` >= float('{value}')" for value in risks],
-        )
-        number = "0"
-        for tests in filter(None, tests_per_axis):
-            cases = [f"WHEN {test} THEN {index}" for index, test in enumerate(tests, start=1)]
-            number = f"({number}) * {len(tests) + 1} + CASE {' '.join(cases[::-1])} ELSE 0 END"
-        return F.expr(f"if(isnan(`{risk}`), 0, {number})")
-
-    def menus(self, spark: SparkSession) -> DataFrame:
+    def __init__(self, spark: SparkSession, offers: pa.Table) -> None:
+        self._spark, self._offers = spark, offers
+        # Adding 0 makes the two zeros of a float one value.
+        self._columns = [offers["income"], offers["accumulation"], pc.add(offers["risk"], 0)]
+        self._axes = [column.unique().drop_null().sort() for column in self._columns]
+        self._shape = [len(axis) + 1 for axis in self._axes]
+        self.count = math.prod(self._shape)
+        self.listed_products = self.count * len(offers)
+
+    def with_number(self, records: DataFrame, risk: str) -> DataFrame:
+        """Add ``_profile``, the number of each record's profile."""
+        incomes, accumulations, risks = (axis.to_pylist() for axis in self._axes)
+        number = F.lit(0)
+        for flag, values in zip(FLAGS, (incomes, accumulations)):
+            place = F.array_position(literal_array(values, IntegerType()), F.col(flag))
+            number = number * (len(values) + 1) + or_zero(place)
+        levels = literal_array(risks, FloatType())
+        placed = with_place(records, _comparable(risk), levels, len(risks), "_profile")
+        number = number * (len(risks) + 1) + F.col("_profile")
+        return placed.withColumn("_profile", number.cast("int"))
+
+    @cached_property
+    def menus(self) -> DataFrame:
         """Each profile with the ``products`` that suit it."""
-        rows = [(number, *profile) for number, profile in enumerate(itertools.product(*self._axes))]
+        axes = ([None, *axis.to_pylist()] for axis in self._axes)
+        rows = [(number, *profile) for number, profile in enumerate(itertools.product(*axes))]
         suitable = F.filter(
-            literal_array(self._offers, OFFER),
+            literal_array(self._offers.to_pylist(), OFFER),
             lambda product: (flags_matched(product) > 0) & _within_risk(product),
         )
-        return small_table(spark, rows, _PROFILE_SCHEMA).withColumn("products", suitable)
+        return small_table(self._spark, rows, _PROFILE_SCHEMA).withColumn("products", suitable)
+
+    @cached_property
+    def counts(self) -> DataFrame:
+        """Each profile's ``_count``: the products of either flag, less those of both."""
+        places = [
+            pc.index_in(column, axis).fill_null(-1).to_numpy() + 1
+            for column, axis in zip(self._columns, self._axes)
+        ]
+        offered = np.zeros(self._shape, np.int64)
+        np.add.at(offered, tuple(places), 1)
+        offered, counts = offered.cumsum(axis=2), np.zeros(self._shape, np.int64)
+        counts[1:] += offered[1:].sum(axis=1, keepdims=True)
+        counts[:, 1:] += offered[:, 1:].sum(axis=0, keepdims=True)
+        counts[1:, 1:] -= offered[1:, 1:]
+        numbers = np.arange(self.count, dtype=np.int32)
+        return self._spark.createDataFrame(pa.table({"_profile": numbers, "_count": counts.ravel()}))
+
+
+def _comparable(risk: str) -> Column:
+    """The risk with null for NaN, which Spark would order above every product's."""
+    return F.when(~F.isnan(risk), F.col(risk))
 
 
 def _need_keys(income: Column, accumulation: Column) -> Column:
@@ -115,18 +145,54 @@ def _join_offers(records: DataFrame, offers: DataFrame) -> DataFrame:
     return pairs.select(*records.columns, product)
 
 
+def _count_offers(profiles: DataFrame, offers: DataFrame) -> DataFrame:
+    """Each profile's ``_count``, from running counts per flag and per pair of flags."""
+
+    def needs(income: str, accumulation: str) -> Column:
+        keys = {"income": [income], "accumulation": [accumulation], "both": [income, accumulation]}
+        rows = [
+            F.struct(
+                F.concat(F.lit(kind), *(F.concat(F.lit(" "), flag) for flag in flags)).alias("need"),
+                F.lit(-1 if kind == "both" else 1).alias("sign"),
+            )
+            for kind, flags in keys.items()
+        ]
+        return F.inline(F.array(*rows))
+
+    offered = offers.select("risk", needs("income", "accumulation")).dropna()
+    asked = profiles.select("_profile", F.col("risk_propensity").alias("risk"), needs(*FLAGS))
+    events = offered.groupBy("need", "risk").count().unionByName(asked, allowMissingColumns=True)
+    counted = with_running(materialize(events), "need", ["risk", "_profile"], n=running_sum("count"))
+    total = or_zero(F.sum(F.col("sign") * F.col("n"))).alias("_count")
+    return counted.where(F.col("_profile").isNotNull()).groupBy("_profile").agg(total)
+
+
+def _list_offers(profiles: DataFrame, offers: DataFrame) -> DataFrame:
+    """Each profile with the ``products`` that suit it."""
+    return (
+        _join_offers(profiles, offers)
+        .unionByName(profiles, allowMissingColumns=True)
+        .groupBy("_profile", *FLAGS)
+        .agg(F.collect_list("product").alias("products"))
+    )
+
+
 class Catalogue:
     """The products that can be advised, as structs of id, flags and risk.
 
-    Records passed to the methods need the two flags and a float column with the risk.
+    Records passed to the methods need the two flags and a float column with the risk. They are
+    computed only once, whatever the size of the catalogue.
     """
 
     def __init__(self, products: DataFrame, broadcast_limit: int = BROADCAST_PRODUCTS) -> None:
         self._offers = products.to(OFFER).where("risk IS NOT NULL AND NOT isnan(risk)")
-        head = self._offers.take(broadcast_limit + 1)
-        profiles = _Profiles(head)
-        is_short = len(head) <= broadcast_limit and profiles.count <= BROADCAST_PROFILES
-        self._profiles = profiles if is_short else None
+        head = self._offers.limit(broadcast_limit + 1).toArrow()
+        is_short = head.num_rows <= broadcast_limit
+        self._profiles = _Profiles(products.sparkSession, head) if is_short else None
+
+    @property
+    def _has_short_menus(self) -> bool:
+        return self._profiles is not None and self._profiles.listed_products <= BROADCAST_ENTRIES
 
     def with_summaries(
         self, records: DataFrame, risk: str = "risk_propensity", **summaries: Column
@@ -136,25 +202,14 @@ class Catalogue:
         A summary may use the two flags and ``products``, the array of the suitable products
         in no particular order. It is evaluated once per profile.
         """
-        columns = [summary.alias(name) for name, summary in summaries.items()]
-        if self._profiles is not None:
-            keyed = records.withColumn("_profile", self._profiles.number(risk))
-            menus = F.broadcast(self._profiles.menus(records.sparkSession))
-        else:
-            profile = F.struct(*FLAGS, F.col(risk).alias("risk_propensity"))
-            keyed = records.withColumn("_profile", profile)
-            profiles = keyed.select("_profile").distinct().select("_profile", "_profile.*")
-            menus = (
-                _join_offers(profiles, self._offers)
-                .unionByName(profiles, allowMissingColumns=True)
-                .groupBy("_profile", *FLAGS)
-                .agg(F.collect_list("product").alias("products"))
-            )
-        return keyed.join(menus.select("_profile", *columns), "_profile", "left").drop("_profile")
+        columns = ["_profile", *(summary.alias(name) for name, summary in summaries.items())]
+        if self._has_short_menus:
+            return self._by_broadcast(records, risk, self._profiles.menus.select(columns))
+        return self._by_join(records, risk, lambda *sides: _list_offers(*sides).select(columns))
 
     def matches(self, records: DataFrame) -> DataFrame:
         """One row per record and suitable ``product``."""
-        if self._profiles is None:
+        if not self._has_short_menus:
             return _join_offers(records, self._offers)
         listed = self.with_summaries(records, products=F.col("products"))
         return listed.select(*records.columns, F.explode("products").alias("product"))
@@ -163,7 +218,11 @@ class Catalogue:
         self, records: DataFrame, risk: str = "risk_propensity", name: str = "product_count"
     ) -> DataFrame:
         """Add the number of products that suit each record."""
-        return self.with_summaries(records, risk, **{name: F.size("products").cast("long")})
+        if self._profiles is not None and self._profiles.count <= BROADCAST_ENTRIES:
+            counted = self._by_broadcast(records, risk, self._profiles.counts)
+        else:
+            counted = self._by_join(records, risk, _count_offers)
+        return counted.withColumnRenamed("_count", name)
 
     def advise(self, records: DataFrame) -> DataFrame:
         """Add the advice in the form in which it is stored: ``product_ids`` and their count."""
@@ -172,3 +231,26 @@ class Catalogue:
             product_count=F.size("products").cast("long"),
             product_ids=F.sort_array("products.product_id"),
         )
+
+    def _by_broadcast(self, records: DataFrame, risk: str, answers: DataFrame) -> DataFrame:
+        keyed = self._profiles.with_number(records, risk)
+        return keyed.join(F.broadcast(answers), "_profile", "left").drop("_profile")
+
+    def _by_join(
+        self, records: DataFrame, risk: str, answer: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Round the risks by sorting them among the products', and answer each profile once."""
+        levels = self._offers.selectExpr("risk AS _risk", "risk AS _offered").distinct()
+        asking = records.withColumns(
+            {"_risk": _comparable(risk), "_row": F.monotonically_increasing_id()}
+        )
+        both = materialize(asking.unionByName(levels, allowMissingColumns=True))
+        rounded = with_running(both, None, ["_risk", "_row"], _level=max_before("_offered"))
+        profile = F.struct(*FLAGS, "_level").cast("string").alias("_profile")
+        keyed = materialize(
+            rounded.where("_row IS NOT NULL").select(*records.columns, "_row", "_level", profile)
+        )
+        profiles = keyed.select("_profile", *FLAGS, F.col("_level").alias("risk_propensity"))
+        answers = answer(profiles.distinct(), self._offers)
+        answered = salted_join(keyed, answers, "_profile", "left", salt_by="_row")
+        return answered.drop("_profile", "_row", "_level")

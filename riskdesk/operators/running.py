@@ -72,17 +72,22 @@ def order_cuts(rows: DataFrame, order: Sequence[str], blocks: int) -> list[Row]:
 
 
 def with_block(rows: DataFrame, order: Sequence[str], cuts: Sequence[Row], name: str) -> DataFrame:
-    """Add the number of ``order_cuts`` at or before each row.
+    """Add the number of ``order_cuts`` at or before each row."""
+    place = F.struct(*(_plain(rows, column) for column in order))
+    places = literal_array([cut.asDict() for cut in cuts], rows.select(place).schema[0].dataType)
+    return with_place(rows, place, places, len(cuts), name)
+
+
+def with_place(rows: DataFrame, value: Column, ascending: Column, size: int, name: str) -> DataFrame:
+    """Add how many elements of a constant array of that size are at most ``value``; 0 for null.
 
     This is a binary search, unrolled so that Spark compiles it.
     """
-    place = F.struct(*(_plain(rows, column) for column in order))
-    places = literal_array([cut.asDict() for cut in cuts], rows.select(place).schema[0].dataType)
-    rows, block = rows.withColumn(name, F.lit(0)), F.col(name)
-    for bit in reversed(range(len(cuts).bit_length())):
+    rows, place = rows.withColumn(name, F.lit(0)), F.col(name)
+    for bit in reversed(range(size.bit_length())):
         step = 1 << bit
-        passed = F.get(places, block + (step - 1)) <= place
-        rows = rows.withColumn(name, block + F.when(passed, step).otherwise(0))
+        passed = F.get(ascending, place + (step - 1)) <= value
+        rows = rows.withColumn(name, place + F.when(passed, step).otherwise(0))
     return rows
 
 

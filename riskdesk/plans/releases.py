@@ -7,16 +7,13 @@ import numpy as np
 from pyspark.sql import SparkSession
 
 from riskdesk.model.network import Layer, Model, ModelError, Scaler
-from riskdesk.model.registry import LIVE
+from riskdesk.model.registry import LIVE, check_model_size
 from riskdesk.sources.tables import Tables
 from riskdesk.workspace import Folder
 
-_MAX_ARCHIVE_BYTES = 64 << 20
-
 
 def _read_archive(spark: SparkSession, path: str) -> dict[str, np.ndarray]:
-    if Folder(spark, path).size() > _MAX_ARCHIVE_BYTES:
-        raise ModelError(f"{path} is too large for a model that every task carries")
+    check_model_size(spark, Folder(spark, path).size())
     content = spark.read.format("binaryFile").load(path).first()["content"]
     with np.load(io.BytesIO(content), allow_pickle=False) as archive:
         return {name: archive[name].astype(np.float64) for name in archive.files}

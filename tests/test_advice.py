@@ -7,10 +7,11 @@ import numpy as np
 import pytest
 
 from riskdesk.operators.advice import BROADCAST_PRODUCTS, Catalogue
+from riskdesk.plans.advice import count_recommendations
 from riskdesk.session import session_settings
 from riskdesk.workspace import small_table
 from tests.comparison import plan_of, rows_of
-from tests.datasets import PRODUCTS, frame, product
+from tests.datasets import PRODUCTS, frame, product, record, write_tables
 
 FLAG_VALUES = [None, 0, 1, 2, -1, 7]
 RISKS = [None, nan, -inf, -0.0, 0.1, 0.25, 0.3419999, 0.342, 0.55, 1.0, inf]
@@ -19,6 +20,8 @@ RECORDS = [
     for number, profile in enumerate(2 * list(itertools.product(FLAG_VALUES, FLAG_VALUES, RISKS)))
 ]
 
+LONG_CATALOGUE = [product(n, n % 2, n % 3 or None, n % 1000 / 1000 or -0.0) for n in range(1500)]
+
 both_ways = pytest.mark.parametrize("limit", [BROADCAST_PRODUCTS, 0], ids=["broadcast", "joined"])
 
 
@@ -59,6 +62,20 @@ def test_advice_keeps_the_records_without_a_product(spark, records, limit):
     assert rows_of(advice, "id", "product_count", "product_ids") == expected_advice(PRODUCTS)
 
 
+@both_ways
+@pytest.mark.parametrize("products", [PRODUCTS, LONG_CATALOGUE, []], ids=["odd", "long", "none"])
+def test_products_are_counted_without_forming_pairs(spark, records, products, limit):
+    counted = Catalogue(frame(spark, "products", products), limit).with_count(records)
+    assert rows_of(counted, "id", "product_count") == [row[:2] for row in expected_advice(products)]
+    assert "product_id" not in plan_of(counted)
+
+
+def test_a_long_catalogue_is_counted_in_one_pass_without_a_shuffle(spark, tmp_path):
+    data_dir = write_tables(tmp_path, needs=[record(1)], products=LONG_CATALOGUE)
+    tree = plan_of(count_recommendations(spark, data_dir)).partition("\n\n")[0]
+    assert tree.count("ArrowEvalPython") == 1 and " Exchange" not in tree
+
+
 @pytest.mark.parametrize(
     "products",
     [[], [product(1, None, 1, 0.2)], [product(n, n - 2, 9 - n, n / 40) for n in range(40)]],

@@ -11,6 +11,7 @@ from riskdesk.model import registry
 from riskdesk.model.network import ModelError
 from riskdesk.operators.scoring import prediction, prepare
 from riskdesk.plans.releases import import_model
+from riskdesk.session import session_settings
 from riskdesk.sources.tables import Tables
 from tests.comparison import rows_of
 from tests.datasets import MODEL_TABLES, frame, record
@@ -89,11 +90,23 @@ def test_a_damaged_model_is_refused(spark, complaint):
         load(spark, scalers, layers)
 
 
-@pytest.mark.parametrize("limit", ["MAX_LAYER_WEIGHTS", "MAX_PARAMETER_ROWS"])
-def test_a_model_too_large_to_ship_to_the_tasks_is_refused(spark, monkeypatch, limit):
-    monkeypatch.setattr(registry, limit, 2)
-    with pytest.raises(ModelError, match="more than 2"):
-        load(spark, *stored_rows("live"))
+def test_a_model_over_the_sessions_budget_is_refused(spark):
+    with session_settings(spark, {registry.MODEL_BYTES_SETTING: "500"}):
+        with pytest.raises(ModelError, match="more than 500"):
+            load(spark, *stored_rows("live"))
+
+
+def test_a_network_of_any_depth_and_width_is_scored(spark):
+    """Each layer passes on the mean of its inputs, so the output is the mean scaled feature."""
+    widths = [len(FEATURES), 1025, 1025, *[1] * 300]
+    layers = [
+        {"model": "live", "layer": number, "activation": "linear", "bias": [0.0] * outputs}
+        | {"weights": [[1 / inputs] * outputs] * inputs}
+        for number, (inputs, outputs) in enumerate(zip(widths, widths[1:]))
+    ]
+    model = load(spark, [{"model": "live", "mean": [0.0] * 9, "scale": [1.0] * 9}], layers)
+    needs = frame(spark, "needs", [record(2, income=1.0, wealth=1.0, financial_education=1.0)])
+    assert needs.select(prediction(model)).first()[0] == pytest.approx((32 + 2 + 1 + 1) / 9)
 
 
 @pytest.fixture
