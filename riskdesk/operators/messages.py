@@ -9,10 +9,10 @@ REQUEST_SCHEMA = "msg_offset long, id long, client_id long, sent_at timestamp"
 INVALID_MESSAGE_SCHEMA = "msg_offset long, payload binary, sent_at timestamp, problem string"
 
 
-def announce(records: DataFrame) -> DataFrame:
-    """One message per inserted record. Ids grow with the inserts, so they serve as offsets."""
+def announce(records: DataFrame, order: str = "id") -> DataFrame:
+    """One message per inserted record, with the unique column ``order`` as its offset."""
     return records.select(
-        F.col("id").alias("msg_offset"),
+        F.col(order).alias("msg_offset"),
         encode_payload(F.col("id"), F.col("client_id")).alias("payload"),
         F.col("inserted_at").alias("sent_at"),
     )

@@ -60,16 +60,22 @@ def write_back_to_database(
     database_url: str | None = None,
     table: str = "need_scores",
     connections: int = 8,
+    replace: bool = False,
 ) -> DataFrame:
     """Load the records' scores into a database, update them there by key, and read them back.
 
-    Rows already in the table are not loaded again. NaN and infinities are stored as null.
-    Without ``database_url`` the session's database is used.
+    The load overwrites what the table holds for these records. If it holds other ids too, the job
+    fails before it changes anything, unless ``replace`` lets it empty the table first. NaN and
+    infinities are stored as null. Without ``database_url`` the session's database is used.
     """
     tables = Tables(spark, data_dir)
     scores = DatabaseTable(database_url or session_database_url(spark), table, SCORES, connections)
+    needs, updates = tables.read("needs"), latest_updates(tables.read("risk_updates"))
     scores.create()
-    scores.insert(storable_scores(tables.read("needs")))
-    updates = latest_updates(tables.read("risk_updates"))
+    if replace:
+        scores.clear()
+    elif scores.key_span() and not scores.read(spark).join(needs, "id", "left_anti").isEmpty():
+        raise ValueError(f"{table} holds ids that are not in needs; pass replace to discard them")
+    scores.insert(storable_scores(needs), overwrite=True)
     scores.update(storable_scores(updates), schemas.SCORE_COLUMNS)
     return scores.read(spark)

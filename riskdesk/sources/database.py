@@ -10,12 +10,14 @@ the executors, and ``sqlite:///path/to/file`` for development.
 
 import re
 import sqlite3
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import closing
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
-from itertools import batched
+from itertools import batched, pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -30,12 +32,9 @@ _POSTGRESQL = "postgresql://"
 _TABLE_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)?", re.ASCII)
 _COLUMN_TYPES = {"bigint": "BIGINT", "int": "INTEGER", "float": "REAL", "string": "TEXT"}
 _KEYS_PER_QUERY = 5000
-_ROWS_PER_RANGE = 50_000
+_ROWS_PER_PAGE = 50_000
 _LOCK_WAIT_SECONDS = 600
 
-# The least and the greatest key of some consecutive rows.
-KeyRange = tuple[int, int]
-
 
 def session_database_url(spark: SparkSession) -> str:
     """The address in ``spark.riskdesk.database.url``.
@@ -56,22 +55,42 @@ def check_table_name(name: str) -> None:
         raise ValueError(f"{name!r} is not a plain table name")
 
 
-def _to_rows(batch: pa.RecordBatch) -> list[tuple]:
+def cut_span(least: int, greatest: int, pieces: int) -> list[tuple[int, int]]:
+    """The keys from least to greatest as at most that many equal spans, of about a page at least."""
+    width = greatest - least + 1
+    pieces = min(pieces, 1 + width // _ROWS_PER_PAGE)
+    edges = [least + width * piece // pieces for piece in range(pieces + 1)]
+    return [(start, end - 1) for start, end in pairwise(edges)]
+
+
+def _to_values(column: pa.Array) -> list:
     """NaN travels as text, which PostgreSQL reads as a number and SQLite does not make null."""
-    columns = (["NaN" if value != value else value for value in each.to_pylist()] for each in batch)
-    return list(zip(*columns))
+    if not (pa.types.is_integer(column.type) or pa.types.is_floating(column.type)):
+        return column.to_pylist()
+    filled = column.fill_null(0)
+    values = filled.to_numpy().astype(object)
+    values[column.is_null().to_numpy(zero_copy_only=False)] = None
+    if pa.types.is_floating(column.type):
+        values[pc.is_nan(filled).to_numpy(zero_copy_only=False)] = "NaN"
+    return values.tolist()
+
+
+def _to_rows(batch: pa.RecordBatch) -> list[tuple]:
+    return list(zip(*map(_to_values, batch.columns)))
+
+
+def _to_column(values: Sequence, kind: pa.DataType) -> pa.Array:
+    """Floats may come back as text or as decimals, which NumPy converts in one step."""
+    if not pa.types.is_floating(kind):
+        return pa.array(values, kind)
+    objects = np.array(values, object)
+    return pa.array(objects.astype(np.float64), mask=np.equal(objects, None)).cast(kind)
 
 
 def _to_table(rows: Sequence[tuple], schema: pa.Schema) -> pa.Table:
     if not rows:
         return schema.empty_table()
-    columns = [
-        [None if value is None else float(value) for value in values]
-        if pa.types.is_floating(column.type)
-        else values
-        for values, column in zip(zip(*rows), schema)
-    ]
-    return pa.table(columns, schema=schema)
+    return pa.table(list(map(_to_column, zip(*rows), schema.types)), schema=schema)
 
 
 @dataclass(frozen=True)
@@ -91,6 +110,10 @@ class DatabaseTable:
             raise ValueError(f"a database address starts with {_POSTGRESQL} or {_SQLITE}")
         check_table_name(self.name)
 
+    @property
+    def is_sqlite(self) -> bool:
+        return self.url.startswith(_SQLITE)
+
     @property
     def _key(self) -> str:
         return self.schema.names[0]
@@ -100,11 +123,11 @@ class DatabaseTable:
         return f"SELECT {', '.join(self.schema.names)} FROM {self.name}"
 
     def _slots(self, count: int = 1) -> str:
-        return ", ".join(["?" if self.url.startswith(_SQLITE) else "%s"] * count)
+        return ", ".join(["?" if self.is_sqlite else "%s"] * count)
 
     def _connect(self) -> closing:
         """A connection that is closed, and rolled back unless committed, on leaving its block."""
-        if self.url.startswith(_SQLITE):
+        if self.is_sqlite:
             path = self.url.removeprefix(_SQLITE)
             return closing(sqlite3.connect(path, timeout=_LOCK_WAIT_SECONDS))
         try:
@@ -113,20 +136,35 @@ class DatabaseTable:
             raise RuntimeError("PostgreSQL needs the psycopg package on every machine") from error
         return closing(psycopg.connect(self.url))
 
+    @contextmanager
+    def transaction(self) -> Iterator:
+        """A connection whose statements, definitions included, commit together or not at all."""
+        with self._connect() as connection:
+            if self.is_sqlite:
+                connection.execute("BEGIN IMMEDIATE")
+            yield connection
+            connection.commit()
+
+    def column_definitions(self) -> str:
+        return ", ".join(f"{c.name} {_COLUMN_TYPES[c.dataType.simpleString()]}" for c in self.schema)
+
     def create(self) -> None:
         """Create the table unless it exists."""
-        columns = [f"{c.name} {_COLUMN_TYPES[c.dataType.simpleString()]}" for c in self.schema]
-        definition = ", ".join([*columns, f"PRIMARY KEY ({self._key})"])
-        with self._connect() as connection:
+        definition = f"{self.column_definitions()}, PRIMARY KEY ({self._key})"
+        with self.transaction() as connection:
             connection.execute(f"CREATE TABLE IF NOT EXISTS {self.name} ({definition})")
-            connection.commit()
 
-    def insert(self, rows: DataFrame) -> int:
-        """Insert the rows whose keys are new, and return how many those were."""
+    def clear(self) -> None:
+        with self.transaction() as connection:
+            connection.execute(f"DELETE FROM {self.name}")
+
+    def insert(self, rows: DataFrame, *, overwrite: bool = False) -> int:
+        """Insert the rows whose keys are new, or overwrite the others too; returns the number."""
         names = self.schema.names
+        changes = ", ".join(f"{name} = excluded.{name}" for name in names[1:])
         statement = (
             f"INSERT INTO {self.name} ({', '.join(names)}) VALUES ({self._slots(len(names))}) "
-            f"ON CONFLICT ({self._key}) DO NOTHING"
+            f"ON CONFLICT ({self._key}) DO {f'UPDATE SET {changes}' if overwrite else 'NOTHING'}"
         )
         return self._execute(statement, rows.select(*names))
 
@@ -161,7 +199,7 @@ class DatabaseTable:
             with self._connect() as connection:
                 for batch in batches:
                     rows = []
-                    for keys in batched(batch[self._key].unique().to_pylist(), _KEYS_PER_QUERY):
+                    for keys in batched(_to_values(batch[self._key].unique()), _KEYS_PER_QUERY):
                         query = f"{self._select} WHERE {self._key} IN ({self._slots(len(keys))})"
                         rows += connection.execute(query, keys).fetchall()
                     found = pa.table(batch).join(
@@ -171,39 +209,37 @@ class DatabaseTable:
 
         return wanted.repartition(self.connections, self._key).mapInArrow(fetch, joined)
 
-    def greatest_key(self) -> int | None:
+    def key_span(self) -> tuple[int, int] | None:
+        """The least and the greatest key; None if the table is empty."""
+        ends = ", ".join(f"(SELECT {end}({self._key}) FROM {self.name})" for end in ("MIN", "MAX"))
         with self._connect() as connection:
-            return connection.execute(f"SELECT MAX({self._key}) FROM {self.name}").fetchone()[0]
-
-    def key_ranges(self, after: int | None, through: int | None) -> list[KeyRange]:
-        """The keys in a span, cut into ranges of equal row count however they are spread.
-
-        None at either end stands for the place before the first key.
-        """
-        span, ends = f"{self._key} <= {self._slots()}", [through]
-        if after is not None:
-            span, ends = f"{span} AND {self._key} > {self._slots()}", [through, after]
-        number = f"(ROW_NUMBER() OVER (ORDER BY {self._key}) - 1) / {_ROWS_PER_RANGE}"
-        numbered = f"SELECT {self._key} AS k, {number} AS piece FROM {self.name} WHERE {span}"
-        with self._connect() as connection:
-            query = f"SELECT MIN(k), MAX(k) FROM ({numbered}) AS numbered GROUP BY piece"
-            return connection.execute(query, ends).fetchall()
+            least, greatest = connection.execute(f"SELECT {ends}").fetchone()
+        return None if least is None else (least, greatest)
 
-    def fetch_ranges(self, ranges: Iterable[KeyRange]) -> Iterator[pa.RecordBatch]:
-        """One task's share of a read."""
+    def fetch_span(self, least: int, greatest: int) -> Iterator[pa.RecordBatch]:
+        """One task's share of a read, page by page along the key."""
         stored = to_arrow_schema(self.schema)
-        query = f"{self._select} WHERE {self._key} BETWEEN {self._slots()} AND {self._slots()}"
+        query = (
+            f"{self._select} WHERE {self._key} BETWEEN {self._slots()} AND {self._slots()} "
+            f"ORDER BY {self._key} LIMIT {_ROWS_PER_PAGE}"
+        )
         with self._connect() as connection:
-            for ends in ranges:
-                rows = connection.execute(query, ends).fetchall()
-                yield from _to_table(rows, stored).to_batches()
+            while least <= greatest:
+                page = connection.execute(query, (least, greatest)).fetchall()
+                if not page:
+                    return
+                yield from _to_table(page, stored).to_batches()
+                least = page[-1][0] + 1
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The whole table, read by the executors."""
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return self.fetch_ranges(ends for batch in batches for ends in _to_rows(batch))
+            for batch in batches:
+                for ends in _to_rows(batch):
+                    yield from self.fetch_span(*ends)
 
-        ranges = self.key_ranges(None, self.greatest_key())
-        tasks = small_table(spark, ranges, "low long, high long").coalesce(self.connections)
+        span = self.key_span()
+        spans = cut_span(*span, self.connections) if span else []
+        tasks = small_table(spark, spans, "least long, greatest long")
         return tasks.mapInArrow(fetch, self.schema)

@@ -1,70 +1,115 @@
 """The rows inserted into a database table, as a stream.
 
-The stream's position is the greatest id seen, so the table needs no trigger and nothing is
-lost while the stream is down. Concurrent inserts can commit out of order, so a batch waits a
-moment between seeing its greatest id and reading. A row that takes longer is passed over.
+A trigger copies each new row into an outbox, within the inserting transaction. The stream numbers
+whatever it finds there unnumbered, and its position is the last number given. So rows are streamed
+in the order in which they became visible, whatever their ids and however long their transactions
+took, and nothing is lost while the stream is down.
 """
 
-import json
-import time
 from collections.abc import Iterator
 from dataclasses import dataclass
-from datetime import timedelta
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
-from pyspark.sql.types import StructType
-
-from riskdesk.sources.database import DatabaseTable
+from pyspark.sql.types import LongType, StructField, StructType
+
+from riskdesk.sources.database import DatabaseTable, cut_span
+
+
+def open_outbox(table: DatabaseTable, name: str, with_existing_rows: bool) -> DatabaseTable:
+    """The outbox of a table's inserts, keyed by ``msg_offset``; only one stream may read it.
+
+    The first call creates it, its trigger and the counter ``<name>_counter`` in one transaction,
+    and puts the rows already in the table into it if asked to.
+    """
+    schema = StructType([StructField("msg_offset", LongType()), *table.schema])
+    outbox = DatabaseTable(table.url, name, schema, table.connections)
+    columns, short_name = ", ".join(table.schema.names), name.rpartition(".")[2]
+    new_values = ", ".join(f"NEW.{column}" for column in table.schema.names)
+    copy_row = f"INSERT INTO {name} ({columns}) VALUES ({new_values});"
+    trigger = f"CREATE TRIGGER {short_name}_fill AFTER INSERT ON {table.name} FOR EACH ROW"
+    if table.is_sqlite:
+        entry, fill = "INTEGER", [f"{trigger} BEGIN {copy_row} END"]
+    else:
+        body = f"LANGUAGE plpgsql AS $$ BEGIN {copy_row} RETURN NULL; END $$"
+        function = f"CREATE FUNCTION {name}_fill() RETURNS trigger {body}"
+        entry, fill = "BIGSERIAL", [function, f"{trigger} EXECUTE FUNCTION {name}_fill()"]
+    statements = [
+        f"CREATE TABLE {name} (entry {entry} PRIMARY KEY, {outbox.column_definitions()})",
+        f"CREATE INDEX {short_name}_order ON {name} (msg_offset, entry)",
+        *fill,
+        f"INSERT INTO {name}_counter VALUES (0)",
+    ]
+    if with_existing_rows:
+        statements += [f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {table.name} ORDER BY 1"]
+    with table.transaction() as connection:
+        connection.execute(f"CREATE TABLE IF NOT EXISTS {name}_counter (last_offset BIGINT)")
+        if connection.execute(f"SELECT 1 FROM {name}_counter").fetchone() is None:
+            for statement in statements:
+                connection.execute(statement)
+    return outbox
 
 
 @dataclass(frozen=True)
-class InsertsReader(DataSourceStreamReader):
-    """Cuts the keys between two positions into ranges, for the tasks to fetch."""
+class OutboxReader(DataSourceStreamReader):
+    """Numbers at most ``rows_per_batch`` waiting rows at a time, for the tasks to fetch."""
 
-    table: DatabaseTable
-    after: int | None
-    wait_seconds: float
+    outbox: DatabaseTable
+    rows_per_batch: int
 
     def initialOffset(self) -> dict:
-        return {"key": self.after}
+        return {"offset": 0}
 
     def latestOffset(self) -> dict:
-        return {"key": self.table.greatest_key()}
+        name = self.outbox.name
+        with self.outbox.transaction() as connection:
+            (last,) = connection.execute(f"SELECT last_offset FROM {name}_counter").fetchone()
+            numbered = connection.execute(f"""
+                UPDATE {name} SET msg_offset = {last:d} + numbered.place FROM (
+                    SELECT entry, ROW_NUMBER() OVER (ORDER BY entry) AS place FROM (
+                        SELECT entry FROM {name} WHERE msg_offset IS NULL
+                        ORDER BY entry LIMIT {self.rows_per_batch:d}
+                    ) AS waiting
+                ) AS numbered WHERE {name}.entry = numbered.entry
+            """).rowcount
+            if numbered:
+                connection.execute(f"UPDATE {name}_counter SET last_offset = {last + numbered:d}")
+        return {"offset": last + numbered}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        time.sleep(self.wait_seconds)
-        ranges = self.table.key_ranges(start["key"], end["key"])
-        tasks = min(self.table.connections, len(ranges))
-        return [InputPartition(ranges[task::tasks]) for task in range(tasks)]
+        spans = cut_span(start["offset"] + 1, end["offset"], self.outbox.connections)
+        return [InputPartition(span) for span in spans]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        return self.table.fetch_ranges(partition.value)
+        return self.outbox.fetch_span(*partition.value)
+
+    def commit(self, end: dict) -> None:
+        """Clear the outbox of the rows that Spark will not ask for again."""
+        with self.outbox.transaction() as connection:
+            done = f"msg_offset <= {end['offset']:d}"
+            connection.execute(f"DELETE FROM {self.outbox.name} WHERE {done}")
 
 
-class _InsertsSource(DataSource):
+class _OutboxSource(DataSource):
     @classmethod
     def name(cls) -> str:
         return "riskdesk_inserts"
 
-    def streamReader(self, schema: StructType) -> InsertsReader:
+    def streamReader(self, schema: StructType) -> OutboxReader:
         options = self.options
         table = DatabaseTable(options["url"], options["table"], schema, int(options["connections"]))
-        return InsertsReader(table, json.loads(options["after"]), float(options["wait_seconds"]))
+        return OutboxReader(table, int(options["rows_per_batch"]))
 
 
-def stream_inserts(
-    spark: SparkSession, table: DatabaseTable, after: int | None, commit_wait: timedelta
-) -> DataFrame:
-    """A stream of the table's rows with keys above ``after``, or of all rows if that is None."""
-    spark.dataSource.register(_InsertsSource)
+def stream_inserts(spark: SparkSession, outbox: DatabaseTable, rows_per_batch: int) -> DataFrame:
+    """A stream of the rows that reach an outbox, each with its ``msg_offset``."""
+    spark.dataSource.register(_OutboxSource)
     return spark.readStream.load(
-        format=_InsertsSource.name(),
-        schema=table.schema,
-        url=table.url,
-        table=table.name,
-        connections=table.connections,
-        after=json.dumps(after),
-        wait_seconds=commit_wait.total_seconds(),
+        format=_OutboxSource.name(),
+        schema=outbox.schema,
+        url=outbox.url,
+        table=outbox.name,
+        connections=outbox.connections,
+        rows_per_batch=rows_per_batch,
     )

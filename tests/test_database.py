@@ -32,9 +32,10 @@ def connect(table):
 
 
 def test_a_table_is_read_whole_however_its_keys_are_spread(spark, table, monkeypatch):
-    monkeypatch.setattr(database, "_ROWS_PER_RANGE", 2)
-    assert sorted(table.key_ranges(None, LONG_MAX)) == [(LONG_MIN, 1), (2, 3), (LONG_MAX, LONG_MAX)]
-    assert table.key_ranges(1, 3) == [(2, 3)]
+    monkeypatch.setattr(database, "_ROWS_PER_PAGE", 2)
+    pages = [page["id"].to_pylist() for page in table.fetch_span(*table.key_span())]
+    assert pages == [[LONG_MIN, 1], [2, 3], [LONG_MAX]]
+    assert [page["id"].to_pylist() for page in table.fetch_span(2, 3)] == [[2, 3]]
     assert rows_of(table.read(spark)) == ROWS
 
 
@@ -67,24 +68,34 @@ def test_a_failed_update_raises_and_leaves_no_transaction_open(spark, table):
     assert rows_of(table.read(spark)) == ROWS
 
 
-def test_an_insert_that_commits_during_the_wait_is_streamed(table, monkeypatch):
-    def commit_a_lower_id(seconds):
+def test_the_outbox_numbers_rows_as_they_commit_and_forgets_finished_ones(table):
+    def commit(*ids):
         with connect(table) as connection, connection:
-            connection.execute("INSERT INTO scores (id) VALUES (4)")
+            connection.executemany("INSERT INTO scores (id) VALUES (?)", zip(ids))
 
-    monkeypatch.setattr(inserts, "time", Mock(sleep=commit_a_lower_id))
-    reader = inserts.InsertsReader(table, after=3, wait_seconds=1)
-    (partition,) = reader.partitions(reader.initialOffset(), reader.latestOffset())
-    (batch,) = reader.read(partition)
-    assert batch["id"].to_pylist() == [4, LONG_MAX]
+    def batch(start):
+        end = reader.latestOffset()
+        pages = [page for part in reader.partitions(start, end) for page in reader.read(part)]
+        return end, [(row["msg_offset"], row["id"]) for page in pages for row in page.to_pylist()]
+
+    reader = inserts.OutboxReader(inserts.open_outbox(table, "outbox", False), rows_per_batch=2)
+    commit(90, 70, 80)
+    position, rows = batch(reader.initialOffset())
+    assert rows == [(1, 90), (2, 70)]
+    commit(60)
+    reader.commit(position)
+    inserts.open_outbox(table, "outbox", True)
+    assert batch(reader.initialOffset())[1] == [(3, 80), (4, 60)]
+    assert reader.latestOffset() == {"offset": 4}
 
 
 def test_postgresql_gets_its_own_placeholders_or_a_clear_error(monkeypatch):
     table, psycopg = DatabaseTable("postgresql://host/db", "scores", SCORES), Mock()
+    psycopg.connect().execute().fetchall.return_value = []
     monkeypatch.setitem(sys.modules, "psycopg", psycopg)
-    table.key_ranges(1, 9)
+    assert list(table.fetch_span(1, 9)) == []
     query, parameters = psycopg.connect().execute.call_args.args
-    assert "id <= %s AND id > %s" in query and parameters == [9, 1]
+    assert "id BETWEEN %s AND %s" in query and parameters == (1, 9)
     psycopg.connect().close.assert_called_once()
 
     monkeypatch.setitem(sys.modules, "psycopg", None)
@@ -114,6 +125,19 @@ def test_writing_back_again_or_with_more_workers_changes_nothing(spark, tmp_path
         assert rows_of(read) == [(1, 0.25, 0.25), (2, None, None), (3, None, None)]
 
 
+def test_a_second_input_never_returns_the_rows_of_the_first(spark, tmp_path, database_url):
+    def write_back(name, needs, **settings):
+        data_dir = write_tables(tmp_path / name, needs=needs)
+        read = write_back_to_database(spark, data_dir, database_url=database_url, **settings)
+        return rows_of(read, "id", "risk_propensity")
+
+    assert write_back("first", [record(1, risk_propensity=0.5)]) == [(1, 0.5)]
+    assert write_back("grown", [record(1), record(2)]) == [(1, None), (2, None)]
+    with pytest.raises(ValueError, match="not in needs"):
+        write_back("other", [record(3)])
+    assert write_back("replacing", [record(3)], replace=True) == [(3, None)]
+
+
 @pytest.mark.parametrize(
     ("url", "name"), [("mysql://host/db", "needs"), ("sqlite:///file", "needs; DROP TABLE needs")]
 )
