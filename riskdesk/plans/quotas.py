@@ -1,8 +1,9 @@
 """How clients use their quota, over the stored message history."""
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskdesk.functions.times import utc_day
@@ -42,29 +43,44 @@ def client_quota_usage(
 
 
 def quota_exhaustion_forecast(
-    spark: SparkSession, data_dir: str, *, quota: int = DEFAULT_QUOTA, recent_days: int = 7
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    quota: int = DEFAULT_QUOTA,
+    recent_days: int = 7,
+    as_of: date | None = None,
 ) -> DataFrame:
     """For each active client with quota left, the days until it runs out at its recent pace.
 
-    The pace is that of the last ``recent_days`` calendar days up to the newest message. A quota
-    is for life, so this tells whom to warn before their requests are refused for good.
+    A quota is for life, so this tells whom to warn before their requests are refused for good.
+    Requests count up to the day ``as_of``, and the pace is that of its last ``recent_days``. By
+    default that is the last day of real traffic, which a sender with a wrong clock cannot move.
     """
-    tables = Tables(spark, data_dir)
-    last_day = tables.read("notifications").agg(utc_day(F.max("sent_at"))).first()[0]
-    is_recent = F.datediff(F.lit(last_day), utc_day("sent_at")) < recent_days
-    remaining, recent = F.col("remaining"), F.col("recent_requests")
+    requests = Tables(spark, data_dir).requests()
+    daily = materialize(requests.groupBy("client_id", utc_day("sent_at").alias("day")).count())
+    today = _last_busy_day(daily) if as_of is None else F.lit(as_of)
+    age, remaining, recent = F.datediff(today, "day"), F.col("remaining"), F.col("recent_requests")
     return (
-        tables.requests()
+        daily.withColumn("age", age)
+        .where("age >= 0")
         .groupBy("client_id")
         .agg(
-            (quota - F.count("*")).alias("remaining"),
-            F.count_if(is_recent).alias("recent_requests"),
+            (quota - F.sum("count")).alias("remaining"),
+            F.sum(F.when(F.col("age") < recent_days, F.col("count"))).alias("recent_requests"),
         )
         .where((remaining > 0) & (recent > 0))
         .withColumn("days_left", remaining * recent_days / recent)
     )
 
 
+def _last_busy_day(daily: DataFrame) -> Column:
+    """The last day with a hundredth of the median day's requests, and with two if any day has."""
+    days = daily.groupBy("day").agg(F.sum("count").alias("requests"))
+    least = F.greatest(F.median("requests") / 100, F.least(F.max("requests"), F.lit(2)))
+    busy = days.where(F.col("requests") >= days.agg(least).scalar())
+    return F.date_from_unix_date(F.lit(busy.agg(F.unix_date(F.max("day"))).first()[0]))
+
+
 def quota_limit_sweep(
     spark: SparkSession, data_dir: str, *, quotas: Sequence[int] = CANDIDATE_QUOTAS
 ) -> DataFrame:

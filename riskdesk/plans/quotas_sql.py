@@ -15,10 +15,16 @@ QUOTA_USAGE = statement(f"""
 """)
 
 DAYS_OF_QUOTA_LEFT = statement(f"""
+    WITH dated AS (
+        SELECT client_id, {day("sent_at")} AS day FROM decided
+    ), busy_days AS (
+        SELECT day FROM dated GROUP BY day
+        QUALIFY count(*) >= greatest(median(count(*)) OVER () / 100, least(max(count(*)) OVER (), 2))
+    )
     SELECT client_id, {DEFAULT_QUOTA} - count(*) AS remaining,
-           count(*) FILTER ({day("sent_at")} > last_day - 7) AS recent_requests,
+           count(*) FILTER (day > today - 7) AS recent_requests,
            remaining * 7 / recent_requests AS days_left
-    FROM (SELECT *, (SELECT {day("max(sent_at)")} FROM notifications) AS last_day FROM decided)
+    FROM (SELECT *, (SELECT max(day) FROM busy_days) AS today FROM dated) WHERE day <= today
     GROUP BY client_id HAVING remaining > 0 AND recent_requests > 0
 """)
 
