@@ -7,12 +7,14 @@ Admission does not sort the requests. It counts them per client, finds the first
 request of the few clients that are over their quota, and compares against that.
 """
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskdesk.functions.values import or_zero
 from riskdesk.operators.running import position, with_running
-from riskdesk.operators.skew import join_by_client, lane, lane_count
+from riskdesk.operators.skew import fetch_if_short, join_by_client, lane, lane_count
 
 DEFAULT_QUOTA = 5000
 
@@ -22,6 +24,8 @@ _REQUESTS_PER_TASK = 100_000
 # How many lanes of at most one quota of requests each are merged in one task.
 _LANES_PER_MERGE = 256
 
+_CUTOFFS = pa.schema({"client_id": pa.int64(), "_first_refused": pa.int64()})
+
 
 def client_demand(
     requests: DataFrame, used: DataFrame | None = None, order: str = "msg_offset"
@@ -40,7 +44,9 @@ def client_demand(
     )
 
 
-def nth_request(requests: DataFrame, wanted: DataFrame, order: str = "msg_offset") -> DataFrame:
+def nth_request(
+    requests: DataFrame, wanted: DataFrame | pa.Table, order: str = "msg_offset"
+) -> DataFrame:
     """Request number ``nth`` of each client in ``wanted``, a ``client_demand`` with that column.
 
     A hot client's requests are first dealt into lanes, each lane keeps its ``nth`` earliest,
@@ -53,15 +59,30 @@ def nth_request(requests: DataFrame, wanted: DataFrame, order: str = "msg_offset
         arrival = Window.partitionBy("client_id", *salt).orderBy(order)
         return rows.withColumn("_rank", F.row_number().over(arrival))
 
-    clients = wanted.select("client_id", "requests", "nth", "first")
+    clients = wanted.select(["client_id", "requests", "nth", "first"])
     rows = join_by_client(requests, clients, "inner", salt_by=order)
     rows = rows.where((nth > 1) | (F.col(order) == F.col("first")))
-    hot, lanes = rows.where(is_hot), lane_count(requests.sparkSession)
-    while lanes > 1:
-        hot = ranked(hot, lane(order, lanes)).where(F.col("_rank") <= nth).drop("_rank")
-        lanes //= _LANES_PER_MERGE
-    candidates = rows.where(~is_hot).union(hot)
-    return ranked(candidates).where(F.col("_rank") == nth).select(*requests.columns)
+    if isinstance(wanted, DataFrame) or pc.max(wanted["requests"]).as_py() > _REQUESTS_PER_TASK:
+        hot, lanes = rows.where(is_hot), lane_count(requests.sparkSession)
+        while lanes > 1:
+            hot = ranked(hot, lane(order, lanes)).where(F.col("_rank") <= nth).drop("_rank")
+            lanes //= _LANES_PER_MERGE
+        rows = rows.where(~is_hot).union(hot)
+    return ranked(rows).where(F.col("_rank") == nth).select(*requests.columns)
+
+
+def _first_refused(requests: DataFrame, over_quota: DataFrame, order: str) -> DataFrame | pa.Table:
+    """Per client over its quota, request number ``nth``.
+
+    Only a client that runs out among these very requests has to have them looked through.
+    """
+    requests, clients = requests.select("client_id", order), fetch_if_short(over_quota)
+    if clients is None:
+        return nth_request(requests, over_quota, order).toDF(*_CUTOFFS.names)
+    cutoffs = [clients.filter(pc.field("nth") == 1).select(["client_id", "first"])]
+    if running_out := clients.filter(pc.field("nth") > 1):
+        cutoffs.append(nth_request(requests, running_out, order).toArrow())
+    return pa.concat_tables(pa.table(each.columns, schema=_CUTOFFS) for each in cutoffs).combine_chunks()
 
 
 def admit(
@@ -81,8 +102,9 @@ def admit(
         demand = client_demand(requests, order=order)
     room = F.greatest(quota - F.col("used"), F.lit(0))
     over_quota = demand.where(F.col("requests") > room).withColumn("nth", room + 1)
-    cutoffs = nth_request(requests.select("client_id", order), over_quota, order)
-    cutoffs = cutoffs.withColumnRenamed(order, "_first_refused")
+    cutoffs = _first_refused(requests, over_quota, order)
+    if isinstance(cutoffs, pa.Table) and not cutoffs:
+        return requests.withColumn("admitted", F.lit(True))
     admitted = F.coalesce(F.col(order) < F.col("_first_refused"), F.lit(True))
     decided = join_by_client(requests, cutoffs, "left", salt_by=order)
     return decided.select(*requests.columns, admitted.alias("admitted"))

@@ -1,34 +1,37 @@
 """Reading and updating records by id, as joins."""
 
-from pyspark.sql import DataFrame
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from riskdesk import schemas
 from riskdesk.functions.features import stored_or
-from riskdesk.operators import skew
-
 
-def within_id_range(table: DataFrame, batch: DataFrame) -> DataFrame:
-    """The rows of a table from the least to the greatest id of a micro-batch.
-
-    The filter reaches the Parquet statistics, and so skips most of a table that was
-    written in order of insertion.
-    """
-    return table.where(F.col("id").between(*batch.agg(F.min("id"), F.max("id")).first()))
+# A batch's ids are located to one part in 2 ** _CELL_BITS of their span, as this many ranges.
+_CELL_BITS = 10
+_ID_RANGES = 16
 
 
-def lookup(records: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Join the distinct rows of one micro-batch to their records; unknown ids give no row.
+def near_ids_of(batch: DataFrame, span: tuple[int | None, int | None] | None = None) -> Column:
+    """A filter on a few ranges of ``id`` that hold all ids of a batch, or all within ``span``.
 
-    If the wanted rows are few enough they are broadcast, and no record is shuffled.
-    ``wanted`` is read several times, so it should be cached.
+    The ranges leave out the widest gaps, so a stray old id costs little. They reach the Parquet
+    statistics, and so skip most of a table that is sorted or was written in order of insertion.
     """
-    least, greatest, count = wanted.agg(F.min("id"), F.max("id"), F.count("*")).first()
-    records = records.where(F.col("id").between(least, greatest))
-    if count <= skew.BROADCAST_ROWS:
-        return F.broadcast(wanted).join(records, "id")
-    return skew.salted_join(wanted, records, "id", "inner", salt_by=F.struct(*wanted.columns))
+    least, greatest = span or batch.agg(F.min("id"), F.max("id")).first()
+    if least is None:
+        return F.lit(False)
+    cell = F.shiftright("id", max(0, (greatest - least).bit_length() - _CELL_BITS))
+    inside = batch.where(F.col("id").between(least, greatest))
+    cells = sorted(row[1:] for row in inside.groupBy(cell).agg(F.min("id"), F.max("id")).collect())
+    if not cells:
+        return F.lit(False)
+    gaps = sorted(range(1, len(cells)), key=lambda at: cells[at - 1][1] - cells[at][0])
+    edges = [0, *sorted(gaps[: _ID_RANGES - 1]), len(cells)]
+    tests = [f"id >= {cells[a][0]} AND id <= {cells[b - 1][1]}" for a, b in pairwise(edges)]
+    return F.expr(" OR ".join(tests))
 
 
 def with_zero_defaults(records: DataFrame) -> DataFrame:

@@ -1,14 +1,15 @@
 """Feature preparation and inference. Nothing here shuffles.
 
 Features are computed in the JVM. Only the network runs in Python, as matrix products
-over Arrow batches, with its parameters carried once per task.
+over Arrow batches, with its parameters broadcast once to each executor.
 """
 
 from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskdesk.functions.features import (
@@ -72,6 +73,11 @@ def to_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
     return np.array([column.to_numpy(zero_copy_only=False) for column in columns], np.float64)
 
 
+def _broadcast(model: Model) -> Broadcast:
+    """Its size was checked against the budget for models when it was loaded."""
+    return SparkSession.active().sparkContext.broadcast(model)
+
+
 def _call_on_features(function, result: str, features: Mapping[str, Column] | None) -> Column:
     features = feature_columns() if features is None else features
     udf = F.arrow_udf(function, result)
@@ -85,10 +91,11 @@ def prediction(model: Model, features: Mapping[str, Column] | None = None) -> Co
     The features are those of the raw record unless others are given. Predictions that
     stand in one ``select`` share a single trip to Python.
     """
+    shipped = _broadcast(model)
 
     def predict(*columns: pa.Array) -> pa.Array:
-        values = to_matrix(columns)
-        risks = model.output(model.scaler.transform(values)).astype(np.float32)
+        network, values = shipped.value, to_matrix(columns)
+        risks = network.output(network.scaler.transform(values)).astype(np.float32)
         return pa.array(risks, mask=~np.isfinite(values).all(axis=0))
 
     return _call_on_features(predict, "float", features)
@@ -100,12 +107,14 @@ def explanation(model: Model) -> Column:
     A feature's effect is how far the output falls when that feature alone is put at the
     scaler's mean. ``feature_index`` counts from 0, and ties go to the earlier feature.
     """
+    shipped = _broadcast(model)
 
     def explain(*columns: pa.Array) -> pa.Array:
-        scaled = model.scaler.transform(to_matrix(columns))
-        output = model.output(scaled)
-        all_but_one = 1.0 - np.eye(len(scaled))
-        effects = np.array([output - model.output(scaled * keep[:, None]) for keep in all_but_one])
+        network = shipped.value
+        scaled = network.scaler.transform(to_matrix(columns))
+        output = network.output(scaled)
+        all_but_one = 1.0 - np.eye(len(scaled))[..., None]
+        effects = np.array([output - network.output(scaled * keep) for keep in all_but_one])
         top = np.abs(effects).argmax(axis=0)
         return pa.StructArray.from_arrays(
             [output.astype(np.float32), top.astype(np.int32), effects[top, np.arange(len(top))]],
@@ -116,19 +125,19 @@ def explanation(model: Model) -> Column:
     return _call_on_features(explain, result, None)
 
 
-def with_prediction(records: DataFrame, risk: Column) -> DataFrame:
-    """Turn raw records into prediction rows, keeping their other columns as stored.
+def prediction_columns(risk: Column) -> dict[str, Column]:
+    """The columns in which a prediction row differs from its raw record.
 
     ``risk_propensity`` becomes ``risk``; the flags and ``financial_status`` become features.
     """
     features = feature_columns()
     derived = {name: features[name] for name in (*FLAGS, "financial_status")}
-    return records.withColumns({"risk_propensity": risk, **derived})
+    return {"risk_propensity": risk, **derived}
 
 
 def score(records: DataFrame, model: Model) -> DataFrame:
     """Prediction rows for the scorable among raw records."""
-    return with_prediction(scorable(records), prediction(model))
+    return scorable(records).withColumns(prediction_columns(prediction(model)))
 
 
 def fresh_scores(model: Model) -> dict[str, Column]:

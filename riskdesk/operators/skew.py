@@ -7,6 +7,7 @@ spread over tasks, never what a result contains.
 from collections import Counter
 from collections.abc import Collection, Iterable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,14 +87,22 @@ def salted_join(
     return _join(dealt, repeated, [key, salt], how, match_null).drop(salt)
 
 
-def join_by_client(rows: DataFrame, clients: DataFrame, how: str, *, salt_by: str) -> DataFrame:
+def fetch_if_short(table: DataFrame) -> pa.Table | None:
+    """A table of a few numeric columns, or None if it has more than ``BROADCAST_ROWS`` rows."""
+    head = table.limit(BROADCAST_ROWS + 1).toArrow()
+    return head if head.num_rows <= BROADCAST_ROWS else None
+
+
+def join_by_client(
+    rows: DataFrame, clients: DataFrame | pa.Table, how: str, *, salt_by: str
+) -> DataFrame:
     """Join rows to a usually short table with one row per client; null is one client.
 
-    The table is broadcast if it has at most ``BROADCAST_ROWS`` rows, so that ``rows``
-    is not shuffled. A longer one goes through a salted join.
+    The table is broadcast if ``fetch_if_short`` gives it, or gave it, so that ``rows`` is not
+    shuffled. A longer one goes through a salted join.
     """
-    head = clients.limit(BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > BROADCAST_ROWS:
+    short = clients if isinstance(clients, pa.Table) else fetch_if_short(clients)
+    if short is None:
         return salted_join(rows, clients, "client_id", how, salt_by=salt_by, match_null=True)
-    whole = F.broadcast(rows.sparkSession.createDataFrame(head, clients.schema))
+    whole = F.broadcast(rows.sparkSession.createDataFrame(short))
     return _join(rows, whole, ["client_id"], how, match_null=True)

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from riskdesk import schemas
 from riskdesk.operators.quota import DEFAULT_QUOTA
+from riskdesk.sinks.records import ParquetRecords
+from riskdesk.sinks.tables import PlainTable
 from riskdesk.sources.jdbc import read_jdbc
 from riskdesk.streaming.admission import client_counts
 from riskdesk.streaming.service import ServiceTables
@@ -25,8 +27,21 @@ def export_database_table(
     return read_jdbc(spark, jdbc_url, table or name, schemas.TABLES[name], connections)
 
 
+def export_needs(spark: SparkSession, *, service_dir: str, target_dir: str) -> DataFrame:
+    """Publish the records that a service keeps, with its scores, as ``<target_dir>/needs.parquet``.
+
+    Nothing is scored again. The table is plain Parquet in the shape of ``needs``, as of the last
+    batch whose write-back is complete. It replaces an earlier export only once it is whole.
+    """
+    stored = Folder(spark, service_dir) / "needs"
+    if not (stored / "copy").exists():
+        raise FileNotFoundError(f"no service keeps its records in {service_dir}")
+    records = ParquetRecords(None, stored).read().select(*schemas.NEEDS.names)
+    return PlainTable(Folder(spark, target_dir), "needs").publish(records)
+
+
 def export_batch_log(spark: SparkSession, *, service_dir: str) -> DataFrame:
-    """The batches that a service has logged in its folder, as input to the reports on runs."""
+    """The attempts at batches that a service has logged, as input to the reports on runs."""
     return ServiceTables(Folder(spark, service_dir)).batch_log.read()
 
 

@@ -16,8 +16,11 @@ from riskdesk.sources.tables import Tables
 from riskdesk.workspace import materialize
 
 
-def _admitted(tables: Tables, quota: int) -> DataFrame:
-    return only_admitted(admit(materialize(tables.requests()), quota))
+def _join_admitted(tables: Tables, quota: int, records: DataFrame, how: str) -> DataFrame:
+    """Join the admitted requests to records by id; hot ids are found among the stored requests."""
+    requests = materialize(tables.requests())
+    admitted = only_admitted(admit(requests, quota))
+    return salted_join(admitted, records, "id", how, salt_by="msg_offset", sample_from=requests)
 
 
 def _scorability(tables: Tables) -> DataFrame:
@@ -30,7 +33,7 @@ def unknown_id_requests(
     """Requests that cost their client quota although the record they name does not exist."""
     tables = Tables(spark, data_dir)
     known = tables.read("needs").select("id")
-    unknown = salted_join(_admitted(tables, quota), known, "id", "left_anti", salt_by="msg_offset")
+    unknown = _join_admitted(tables, quota, known, "left_anti")
     return unknown.select("msg_offset", "id", "client_id", "sent_at")
 
 
@@ -65,9 +68,8 @@ def request_funnel_daily(
 def wasted_quota(spark: SparkSession, data_dir: str, *, quota: int = DEFAULT_QUOTA) -> DataFrame:
     """Per client, the admitted requests that were repeats, unknown, unscorable or useful."""
     tables = Tables(spark, data_dir)
-    admitted, records = _admitted(tables, quota), _scorability(tables)
     return (
-        salted_join(admitted, records, "id", "left", salt_by="msg_offset")
+        _join_admitted(tables, quota, _scorability(tables), "left")
         # The quota bounds each client's rows, so one shuffle can serve both aggregations.
         .repartition("client_id")
         .groupBy("client_id", "id", "scorable")
@@ -88,10 +90,11 @@ def client_mismatch_requests(
 ) -> DataFrame:
     """Requests for another client's record. The service looks up by id alone and serves them."""
     tables = Tables(spark, data_dir)
-    decided = admit(materialize(tables.requests().drop("sent_at")), quota)
+    requests = materialize(tables.requests().drop("sent_at"))
+    decided = admit(requests, quota)
     owners = tables.read("needs").select("id", F.col("client_id").alias("owner_id"))
     return (
-        salted_join(decided, owners, "id", "inner", salt_by="msg_offset")
+        salted_join(decided, owners, "id", "inner", salt_by="msg_offset", sample_from=requests)
         .where(~F.col("client_id").eqNullSafe(F.col("owner_id")))
         .select("msg_offset", "id", F.col("client_id").alias("requester"), "owner_id", "admitted")
     )
@@ -109,7 +112,7 @@ def updates_overwritten_by_requests(
     updates = tables.read("risk_updates")
     assessed = tables.read("needs").join(updates.select("id").distinct(), "id", "left_semi")
     risks = scorable(assessed).select("id", prediction(tables.model()).alias("model_risk"))
-    served = salted_join(_admitted(tables, quota), risks, "id", "inner", salt_by="msg_offset")
+    served = _join_admitted(tables, quota, risks, "inner")
 
     update_events = updates.select(
         "id",

@@ -51,14 +51,18 @@ def serve_requests_backfill(
     depend on the inputs only, so running again changes none of them.
     """
     tables, folder = Tables(spark, data_dir, models_dir), job_folder(spark, output)
-    tables.check("notifications", "needs", "scaler_params", "model_layers", "products")
-    network, catalogue = tables.model(model), tables.catalogue()
+    tables.check("notifications", "needs")
+    parsed = parse_messages(tables.read_spread("notifications"))
+    network, catalogue, messages = concurrently(
+        spark,
+        lambda: tables.model(model),
+        tables.catalogue,
+        lambda: materialize(without_request_payloads(parsed)),
+    )
 
     def publish(name: str, schema: str, rows: DataFrame) -> DataFrame:
         return VersionedTable(folder / name, schema).publish(rows)
 
-    parsed = parse_messages(tables.read_spread("notifications"))
-    messages = materialize(without_request_payloads(parsed))
     decided = admit_messages(messages.select("msg_offset", "id", "client_id"), quota)
     wanted = only_admitted(decided).select("id").distinct().withColumn("requested", F.lit(True))
     marked = tables.read("needs").join(wanted, "id", "left").fillna(False, ["requested"])
@@ -66,9 +70,10 @@ def serve_requests_backfill(
     stored = publish("needs", f"{schemas.NEEDS.toDDL()}, requested boolean", rescored)
 
     served = stored.where("requested").withColumns(stated_flags())
+    advised = catalogue.advise(scorable(served))
     advice, set_aside, _ = concurrently(
         spark,
-        lambda: publish("advice", ADVICE_SCHEMA, catalogue.advise(scorable(served))),
+        lambda: publish("advice", ADVICE_SCHEMA, advised),
         lambda: publish("unscorable_records", UNSCORABLE_SCHEMA, unscorable(served)),
         lambda: publish("invalid_messages", INVALID_MESSAGE_SCHEMA, invalid_in(messages)),
     )
@@ -77,7 +82,7 @@ def serve_requests_backfill(
     found = advice.select("id", F.lit(True).alias("scorable"), *answer).unionByName(
         set_aside.select("id", F.lit(False).alias("scorable")), allowMissingColumns=True
     )
-    answered = salted_join(decided, found, "id", "left", salt_by="msg_offset")
+    answered = salted_join(decided, found, "id", "left", salt_by="msg_offset", sample_from=messages)
     return answered.select(
         "msg_offset",
         "id",

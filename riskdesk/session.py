@@ -5,10 +5,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-}
+STANDARD_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
+RECOMMENDED_SETTINGS = {"spark.sql.session.timeZone": "UTC", **STANDARD_TIMESTAMPS}
 
 # Two costs that a service would pay again in every micro-batch: noting the Python line behind
 # each column, and compiling more classes than the default cache of 100 holds. They can only be

@@ -1,23 +1,28 @@
 """Parquet output tables that are safe under failed and repeated writes.
 
-Every write goes to a folder of its own, a part, and counts only once Spark has put its
-``_SUCCESS`` marker there. Nothing is overwritten or deleted: a failed write leaves the
-table as it was, and a micro-batch that is delivered again finds its part and is skipped.
-A table has one writer at a time.
+Every write goes to a folder of its own, a part, and counts only once it holds a ``_SUCCESS``
+marker. Nothing is overwritten: a failed write leaves the table as it was, and a micro-batch that
+is delivered again finds its part and is skipped. A table has one writer at a time.
 """
 
+import io
 import math
 import re
-import uuid
-from collections.abc import Iterable, Iterator, Sequence
+import time
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import islice, takewhile
+from itertools import count, groupby, islice, takewhile
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from riskdesk.workspace import MARK_SUCCESS, Folder
+from riskdesk.session import STANDARD_TIMESTAMPS, session_settings
+from riskdesk.workspace import Folder, arrow_table
+
+# For how many seconds at least merged parts stay in place for readers that have begun on them.
+RETENTION_SETTING = "spark.riskdesk.output.retentionSeconds"
 
 _PART_NAME = re.compile(r"(\d+)-(\d+)-[0-9a-f]+")
 
@@ -29,6 +34,7 @@ class _Part:
     first: int
     last: int
     folder: Folder
+    is_of_this_run: bool
 
 
 class _PartedTable:
@@ -36,42 +42,38 @@ class _PartedTable:
         self._folder = folder
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._parts = [
-            _Part(int(match[1]), int(match[2]), entry)
-            for entry in folder.entries()
+            _Part(int(match[1]), int(match[2]), entry, is_of_this_run=False)
+            for entry in folder.complete_writes()
             if (match := _PART_NAME.fullmatch(entry.name))
         ]
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return self._next_number() > 0
+        return bool(self._parts)
 
     def _covering(self, before: float = math.inf) -> Iterator[_Part]:
-        """The fewest complete parts that hold all numbers before the given one, newest first."""
+        """The fewest parts that hold all numbers before the given one, newest first."""
         for part in sorted(self._parts, key=lambda part: (-part.last, part.first)):
-            if part.last < before and part.folder.is_complete():
+            if part.last < before:
                 yield part
                 before = part.first
 
     def _next_number(self) -> int:
-        return next((part.last + 1 for part in self._covering()), 0)
+        return max((part.last + 1 for part in self._parts), default=0)
 
     def _write(self, rows: DataFrame, first: int, last: int) -> None:
-        writer = rows.select(*self._schema.names).write
-        written = self._folder.write_new(f"{first:010d}-{last:010d}", writer)
-        self._parts.append(_Part(first, last, written))
-
-    def _write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        if batch_id < self._next_number():
-            # A stateful query commits its state only when its batch is computed.
-            rows.write.format("noop").mode("append").save()
-        else:
-            self._write(rows, batch_id, batch_id)
+        written = self._folder.write_new(_label(first, last), rows.select(*self._schema.names).write)
+        self._parts.append(_Part(first, last, written, is_of_this_run=True))
 
     def _read(self, parts: Iterable[_Part]) -> DataFrame:
         paths = [part.folder.path for part in parts]
         return self._folder.spark.read.schema(self._schema).parquet(*paths)
 
 
+def _label(first: int, last: int) -> str:
+    return f"{first:010d}-{last:010d}"
+
+
 class VersionedTable(_PartedTable):
     """A table that is replaced as a whole; readers see the newest complete version."""
 
@@ -94,7 +96,51 @@ class VersionedTable(_PartedTable):
         return newest.spark.readStream.schema(self._schema).parquet(newest.path)
 
 
-class AppendTable(_PartedTable):
+class _BatchTable(_PartedTable):
+    """A table that micro-batches write to; those without a row may be left out.
+
+    The parts of every ``merge_every`` batches are merged into one, then those of that many such
+    spans, and so on. So the parts, and the times that a row is rewritten, grow with the logarithm
+    of the batches. Merged parts are removed at a later merge, if this run wrote them.
+    """
+
+    def __init__(self, folder: Folder, schema: StructType | str, merge_every: int = 32) -> None:
+        super().__init__(folder, schema)
+        self._merge_every = merge_every
+        self._merged_at: dict[_Part, float] = {}
+
+    def _combine(self, parts: Sequence[_Part]) -> DataFrame:
+        return self._read(parts)
+
+    def _write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        if batch_id < self._next_number():
+            # A stateful query commits its state only when its batch is computed.
+            rows.write.format("noop").mode("append").save()
+        else:
+            self._write(rows, batch_id, batch_id)
+            self._merge_before(batch_id + 1)
+
+    def _merge_before(self, end: int) -> None:
+        started = time.monotonic()
+        spans = takewhile(lambda span: span <= end, (self._merge_every**n for n in count(1)))
+        for span in sorted(spans, reverse=True):
+            closed = list(self._covering(end - end % span))
+            for window, group in groupby(closed, key=lambda part: part.first // span):
+                if len(parts := list(group)) > 1:
+                    self._write(self._combine(parts), window * span, (window + 1) * span - 1)
+                    self._remove_merged_before(started)
+                    own = [part for part in parts if part.is_of_this_run]
+                    self._merged_at |= dict.fromkeys(own, time.monotonic())
+
+    def _remove_merged_before(self, moment: float) -> None:
+        moment -= float(self._folder.spark.conf.get(RETENTION_SETTING, "0"))
+        for part in [part for part, merged_at in self._merged_at.items() if merged_at < moment]:
+            part.folder.remove()
+            self._parts.remove(part)
+            del self._merged_at[part]
+
+
+class AppendTable(_BatchTable):
     """A table to which every micro-batch adds its rows exactly once."""
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
@@ -102,78 +148,94 @@ class AppendTable(_PartedTable):
         self._write_batch(rows, batch_id)
 
     def read(self, before: float = math.inf) -> DataFrame:
-        """The rows of all batches, or of those before the given one."""
+        """The rows of all batches, or of those before the given one, which must be the last."""
         return self._read(self._covering(before))
 
     def read_newest(self) -> DataFrame:
         """The rows of the last batch."""
-        return self._read(islice(self._covering(), 1))
+        return self._read(sorted(self._parts, key=lambda part: part.first)[-1:])
 
 
-class KeyedTable(_PartedTable):
+class KeyedTable(_BatchTable):
     """A table with one row per key, in which a later micro-batch replaces an earlier one's row.
 
-    An upsert writes only the changed rows. Whenever ``merge_every`` parts of equal span
-    have piled up they are merged into one, so a reader opens few parts and a row is
-    rewritten only a logarithmic number of times.
+    An upsert writes only the changed rows.
     """
 
     def __init__(
         self, folder: Folder, schema: StructType | str, key: Sequence[str], merge_every: int = 32
     ) -> None:
-        super().__init__(folder, schema)
-        self._schema = StructType([*self._schema, StructField("batch_id", LongType())])
+        super().__init__(folder, schema, merge_every)
+        self._schema = StructType([*self._schema, StructField("_write_no", LongType())])
         self._key = key
-        self._merge_every = merge_every
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of a batch, at most one per key, unless they are there already."""
-        self._write_batch(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
-        end, span = batch_id + 1, self._merge_every
-        while end % span == 0:
-            self._merge(end - span, end)
-            span *= self._merge_every
-
-    def read(self, before: float = math.inf) -> DataFrame:
-        """The current rows, or the rows as they stood before the given batch."""
-        return self._latest(list(self._covering(before))).drop("batch_id")
-
-    def _merge(self, start: int, end: int) -> None:
-        parts = list(takewhile(lambda part: part.first >= start, self._covering(end)))
-        if len(parts) > 1:
-            self._write(self._latest(parts), start, end - 1)
-
-    def _latest(self, parts: Sequence[_Part]) -> DataFrame:
-        rows = self._read(parts)
-        if len(parts) <= 1:
-            return rows
-        age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("batch_id")))
+        self._write_batch(rows.withColumn("_write_no", F.lit(batch_id).cast("long")), batch_id)
+
+    def put(self, row: tuple) -> None:
+        """Store a single row as the next batch, without a Spark job."""
+        number, content = self._next_number(), io.BytesIO()
+        pq.write_table(arrow_table([(*row, number)], self._schema), content)
+        part = self._folder.new_entry(_label(number, number))
+        (part / "row.parquet").write_bytes(content.getvalue())
+        part.mark_complete()
+        self._parts.append(_Part(number, number, part, is_of_this_run=True))
+        self._merge_before(number + 1)
+
+    def read(
+        self, before: float = math.inf, only: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The current rows, or the rows as they stood before the last batch, if that is given.
+
+        ``only`` narrows the stored rows to some keys before any of them are shuffled.
+        """
+        parts = list(self._covering(before))
+        rows = only(self._read(parts))
+        return (self._latest(rows) if len(parts) > 1 else rows).drop("_write_no")
+
+    def _combine(self, parts: Sequence[_Part]) -> DataFrame:
+        return self._latest(self._read(parts))
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("_write_no")))
         return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
 
-def bucketed_copy(rows: DataFrame, folder: Folder, key: str) -> DataFrame:
-    """A copy of the rows, written at the first call, that joins on ``key`` without a shuffle.
+class PlainTable:
+    """``<folder>/<name>.parquet``, which any program can read, replaced as a whole.
 
-    It has one bucket per shuffle partition, each sorted so that a range of keys can be read
-    alone. Spark learns of buckets only through a catalogue entry, so an external one is made
-    and dropped again; that leaves the files alone.
+    A new version is written aside and then swapped in. The one before it moves to
+    ``<folder>/replaced``; a table that was not published this way is never touched.
     """
-    spark, entry = folder.spark, f"riskdesk_{uuid.uuid4().hex}"
-    # The catalogue would take a relative path to lie inside its warehouse.
-    folder = Folder(spark, folder.full_path())
-    try:
-        if written := folder.complete_writes():
-            buckets = int(written[0].name.partition("-")[0])
-            spark.sql(
-                f"CREATE TABLE {entry} ({rows.schema.toDDL()}) USING parquet "
-                f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS LOCATION :path",
-                {"path": written[0].path},
-            )
-        else:
-            buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-            writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
-            target = folder.new_entry(f"{buckets}-buckets")
-            writer.saveAsTable(entry, "parquet", path=target.path, **MARK_SUCCESS)
-        return spark.table(entry)
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {entry}")
+
+    _MARK = "_PUBLISHED"
+
+    def __init__(self, folder: Folder, name: str) -> None:
+        self._folder, self._name, self._current = folder, name, folder / f"{name}.parquet"
+        if self._current.exists() and not (self._current / self._MARK).exists():
+            raise FileExistsError(f"{self._current.path} was not published by this library")
+
+    def publish(self, rows: DataFrame) -> DataFrame:
+        """Write the next version and return it as any reader finds it."""
+        return self.swap_in(self.draft(rows))
+
+    def draft(self, rows: DataFrame) -> Folder:
+        """Write a version that readers do not see yet."""
+        with session_settings(rows.sparkSession, STANDARD_TIMESTAMPS):
+            draft = (self._folder / "drafts").write_new(self._name, rows.write)
+        (draft / self._MARK).write_bytes(b"")
+        return draft
+
+    def swap_in(self, draft: Folder) -> DataFrame:
+        aside = None
+        if self._current.exists():
+            aside = (self._folder / "replaced").create().new_entry(self._name)
+            self._current.move_to(aside)
+        try:
+            draft.move_to(self._current)
+        except Exception:
+            if aside is not None:
+                aside.move_to(self._current)
+            raise
+        return self._folder.spark.read.parquet(self._current.path)

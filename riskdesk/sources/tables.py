@@ -1,8 +1,14 @@
 """The input tables: ``<folder>/<name>.parquet``, each a file or a folder of files."""
 
 import math
+import re
+from collections.abc import Iterable
+from typing import NamedTuple
+from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from riskdesk import schemas
 from riskdesk.model.network import Model, Scaler
@@ -12,18 +18,21 @@ from riskdesk.operators.messages import parse_requests
 from riskdesk.operators.scoring import score
 from riskdesk.workspace import Folder
 
-# A micro-batch takes this much Parquet per core, which is a few million rows.
+# The bytes of Parquet that one micro-batch takes, however large the table is. By default it is
+# this much per core, which is a few million rows.
+BATCH_BYTES_SETTING = "spark.riskdesk.batch.bytes"
 _BATCH_BYTES_PER_CORE = 32 << 20
 
-# Each micro-batch may have to scan much of another table. Beyond this many the batches grow
-# instead, which keeps the cost of streaming a stored table linear in its size.
-_MAX_BATCHES = 16
+# By default a stream skips a file that is dated a week before one that it has read.
+EVERY_FILE_AGE = {"maxFileAge": "36500d"}
 
 # Spark reads files in splits of at least the first size. Parsing or scoring the second
 # already outweighs a shuffle.
 _LEAST_SPLIT_BYTES = 4 << 20
 _LEAST_TASK_BYTES = 512 << 10
 
+_GLOB_CHARACTER = re.compile(r"[\\{}\[\]*?]")
+
 # Stored types that are read as a declared one without loss; times without a zone are UTC.
 _READ_AS = {"int": "bigint", "timestamp_ntz": "timestamp"}
 
@@ -32,8 +41,18 @@ class SchemaError(ValueError):
     """A stored table lacks a declared column or holds it in a type that does not fit."""
 
 
+class StoredFile(NamedTuple):
+    path: str
+    size: int
+    modified: int
+
+
+def total_size(files: Iterable[StoredFile]) -> int:
+    return sum(file.size for file in files)
+
+
 class Tables:
-    """Reads the tables of one folder with their declared schemas.
+    """Reads the tables of one folder with their declared schemas, which it checks on first use.
 
     The two tables that hold the models may come from a folder of their own.
     """
@@ -42,6 +61,8 @@ class Tables:
         self.spark = spark
         self._data_dir = data_dir
         self._models_dir = models_dir or data_dir
+        self._stored_schemas: dict[str, StructType] = {}
+        self._catalogue: tuple[tuple, Catalogue] | None = None
 
     def _path(self, name: str) -> str:
         folder = self._models_dir if name in ("scaler_params", "model_layers") else self._data_dir
@@ -62,50 +83,89 @@ class Tables:
         A missing column would otherwise be read as null, and so be scored as 0.
         """
         for name in names:
-            stored = dict(self.spark.read.parquet(self._path(name)).dtypes)
-            for field in schemas.TABLES[name]:
-                declared, found = field.dataType.simpleString(), stored.get(field.name, "missing")
-                if declared not in (found, _READ_AS.get(found)):
-                    raise SchemaError(f"{name}.{field.name} should be {declared} but is {found}")
+            self.read(name)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(schemas.TABLES[name]).parquet(self._path(name))
+        rows = self.spark.read.schema(schemas.TABLES[name]).parquet(self._path(name))
+        if name not in self._stored_schemas:
+            self._check(name)
+        return rows
+
+    def _check(self, name: str) -> None:
+        try:
+            stored = self.spark.read.parquet(self._path(name))
+        except AnalysisException as error:
+            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+                return  # The folder has no file yet.
+            raise
+        types = dict(stored.dtypes)
+        for field in schemas.TABLES[name]:
+            declared, found = field.dataType.simpleString(), types.get(field.name, "missing")
+            if declared not in (found, _READ_AS.get(found)):
+                raise SchemaError(f"{name}.{field.name} should be {declared} but is {found}")
+        self._stored_schemas[name] = stored.schema
+
+    def read_all_columns(self, name: str) -> DataFrame:
+        """A table with the columns that it holds beyond the declared ones."""
+        declared = self.read(name).schema
+        further = [f for f in self._stored_schemas.get(name, []) if f.name not in declared.names]
+        return self.spark.read.schema(StructType([*declared, *further])).parquet(self._path(name))
 
     def read_spread(self, name: str) -> DataFrame:
-        """A table for CPU-heavy work: one too small to occupy the cores is dealt out to them."""
-        return self._spread(name, self.read(name))
+        """A table for CPU-heavy work; see ``spread``."""
+        return self.spread(self.read(name), self._size(name))
+
+    def spread(self, rows: DataFrame, size: int) -> DataFrame:
+        """Deal rows out to the cores if their files, of this size, are too few to occupy them."""
+        tasks = min(self.spark.sparkContext.defaultParallelism, size // _LEAST_TASK_BYTES)
+        splits = size // _LEAST_SPLIT_BYTES + 1
+        return rows.repartition(tasks, rows.columns[0]) if tasks >= 2 * splits else rows
+
+    def state(self, name: str) -> tuple[int, int]:
+        """A cheap value that changes when the table's files do."""
+        return Folder(self.spark, self._path(name)).state()
+
+    def files(self, name: str) -> frozenset[StoredFile]:
+        paths = map(unquote, self.read(name).inputFiles())
+        return frozenset(StoredFile(path, *Folder(self.spark, path).state()) for path in paths)
+
+    def read_files(self, name: str, files: Iterable[StoredFile]) -> DataFrame:
+        """The rows in some of a table's files."""
+        paths = sorted(file.path for file in files)
+        reader = self.spark.read.schema(schemas.TABLES[name])
+        if any("=" in path.rpartition(f"/{name}.parquet")[2] for path in paths):
+            reader.option("basePath", self._path(name))
+        return reader.parquet(*(_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in paths))
 
     def stream(self, name: str, batches: int | None = None) -> DataFrame:
         """A table as a stream of its files, in place and in no particular order of rows.
 
         Micro-batches are cut by size, or else the files are shared among ``batches`` of them.
         """
-        # By default a file is skipped if it is dated a week before one that was read earlier.
-        reader = self.spark.readStream.schema(schemas.TABLES[name]).option("maxFileAge", "36500d")
+        stored = self.read(name)
+        reader = self.spark.readStream.schema(schemas.TABLES[name]).options(**EVERY_FILE_AGE)
         if batches is None:
-            reader.option("maxBytesPerTrigger", self._batch_bytes(name))
+            reader.option("maxBytesPerTrigger", self._batch_bytes())
         elif batches > 1:
-            files = len(self.read(name).inputFiles())
+            files = len(stored.inputFiles())
             reader.option("maxFilesPerTrigger", max(1, math.ceil(files / batches)))
         # A file stream takes a single file only if its path is a pattern.
-        return self._spread(name, reader.parquet(self._path(name).removesuffix("t") + "[t]"))
+        rows = reader.parquet(self._path(name).removesuffix("t") + "[t]")
+        return self.spread(rows, self._size(name))
 
     def batch_count(self, name: str) -> int:
-        """How many micro-batches the table fills on this cluster."""
-        return max(1, math.ceil(self._size(name) / self._batch_bytes(name)))
+        """How many micro-batches the table fills."""
+        return self.batches_for(self._size(name))
+
+    def batches_for(self, size: int) -> int:
+        return max(1, math.ceil(size / self._batch_bytes()))
 
     def _size(self, name: str) -> int:
         return Folder(self.spark, self._path(name)).size()
 
-    def _batch_bytes(self, name: str) -> int:
+    def _batch_bytes(self) -> int:
         usual = _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        return max(usual, math.ceil(self._size(name) / _MAX_BATCHES))
-
-    def _spread(self, name: str, rows: DataFrame) -> DataFrame:
-        size = self._size(name)
-        tasks = min(self.spark.sparkContext.defaultParallelism, size // _LEAST_TASK_BYTES)
-        splits = size // _LEAST_SPLIT_BYTES + 1
-        return rows.repartition(tasks, rows.columns[0]) if tasks >= 2 * splits else rows
+        return int(self.spark.conf.get(BATCH_BYTES_SETTING, str(usual)))
 
     def requests(self) -> DataFrame:
         """The stored notifications that name a record."""
@@ -126,4 +186,8 @@ class Tables:
         return self.models(name)[name]
 
     def catalogue(self) -> Catalogue:
-        return Catalogue(self.read("products"))
+        """The products as they are now; they are read again only if their files have changed."""
+        state = self.state("products")
+        if self._catalogue is None or self._catalogue[0] != state:
+            self._catalogue = state, Catalogue(self.read("products"))
+        return self._catalogue[1]

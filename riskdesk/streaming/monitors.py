@@ -1,8 +1,9 @@
 """Tables that follow the stream: its load, its bursts and the demand for products.
 
 Each is brought up to date after every micro-batch under ``output``. By default a message
-counts however late it is. Giving ``lateness`` bounds the state instead, at the price of
-ignoring messages that are later than that.
+counts however late it is. Giving ``lateness`` bounds the state instead. The messages are then
+replayed in order of arrival, and only one sent that much before an earlier arrival can be
+ignored, which is logged as a warning.
 """
 
 from datetime import timedelta
@@ -16,15 +17,21 @@ from riskdesk.functions.values import or_zero
 from riskdesk.operators.advice import Catalogue
 from riskdesk.operators.messages import parse_messages, parse_requests
 from riskdesk.operators.quota import DEFAULT_QUOTA
-from riskdesk.operators.records import lookup
 from riskdesk.operators.scoring import score
+from riskdesk.sinks.copies import RecordCopy
 from riskdesk.sinks.tables import KeyedTable
 from riskdesk.sources.tables import Tables
 from riskdesk.streaming.admission import Admissions, admission_query
-from riskdesk.streaming.queries import allow_lateness, cached, each_batch
-from riskdesk.streaming.replay import Replay
+from riskdesk.streaming.queries import Query, allow_lateness, cached, each_batch
+from riskdesk.streaming.replay import Replay, run_on_messages
 from riskdesk.workspace import job_folder
 
+_RATE_SCHEMA = (
+    "window_start timestamp, messages long, requests long, invalid long, payload_bytes long, "
+    "requests_per_second double"
+)
+_BURST_SCHEMA = "client_id long, window_start timestamp, requests long, first_offset long"
+
 
 def stream_request_rate(
     spark: SparkSession,
@@ -36,8 +43,7 @@ def stream_request_rate(
     batches: int | None = None,
 ) -> DataFrame:
     """Messages, requests, invalid messages and bytes per window of sending time."""
-    folder = job_folder(spark, output)
-    messages = parse_messages(Tables(spark, data_dir).stream("notifications", batches))
+    tables, folder = Tables(spark, data_dir), job_folder(spark, output)
     counts = {
         "messages": F.count("*"),
         "requests": F.count("id"),
@@ -45,14 +51,18 @@ def stream_request_rate(
         "payload_bytes": or_zero(F.sum(F.length("payload"))),
         "requests_per_second": F.count("id") / window.total_seconds(),
     }
-    rates = (
-        allow_lateness(messages, lateness)
-        .groupBy(F.window("sent_at", interval(window)))
-        .agg(*(value.alias(name) for name, value in counts.items()))
-        .select(F.col("window.start").alias("window_start"), *counts)
-    )
-    stored = KeyedTable(folder / "request_rate", rates.schema, ["window_start"])
-    each_batch(rates, stored.upsert, folder / "checkpoint").run_available()
+    stored = KeyedTable(folder / "request_rate", _RATE_SCHEMA, ["window_start"])
+
+    def count(messages: DataFrame) -> Query:
+        rates = (
+            allow_lateness(parse_messages(messages), lateness)
+            .groupBy(F.window("sent_at", interval(window)))
+            .agg(*(value.alias(name) for name, value in counts.items()))
+            .select(F.col("window.start").alias("window_start"), *counts)
+        )
+        return each_batch(rates, stored.upsert, folder / "checkpoint")
+
+    run_on_messages(tables, folder, count, in_order=lateness is not None, batches=batches)
     return stored.read()
 
 
@@ -68,18 +78,20 @@ def stream_client_bursts(
     batches: int | None = None,
 ) -> DataFrame:
     """An alert for each client and sliding window with at least ``min_requests`` requests."""
-    folder = job_folder(spark, output)
-    requests = parse_requests(Tables(spark, data_dir).stream("notifications", batches))
-    alerts = (
-        allow_lateness(requests, lateness)
-        .groupBy("client_id", F.window("sent_at", interval(window), interval(slide)))
-        .agg(F.count("*").alias("requests"), F.min("msg_offset").alias("first_offset"))
-        .where(F.col("requests") >= min_requests)
-        .withColumn("window_start", F.col("window.start"))
-        .select("client_id", "window_start", "requests", "first_offset")
-    )
-    stored = KeyedTable(folder / "bursts", alerts.schema, ["client_id", "window_start"])
-    each_batch(alerts, stored.upsert, folder / "checkpoint").run_available()
+    tables, folder = Tables(spark, data_dir), job_folder(spark, output)
+    stored = KeyedTable(folder / "bursts", _BURST_SCHEMA, ["client_id", "window_start"])
+
+    def watch(messages: DataFrame) -> Query:
+        alerts = (
+            allow_lateness(parse_requests(messages), lateness)
+            .groupBy("client_id", F.window("sent_at", interval(window), interval(slide)))
+            .agg(F.count("*").alias("requests"), F.min("msg_offset").alias("first_offset"))
+            .where(F.col("requests") >= min_requests)
+            .withColumn("window_start", F.col("window.start"))
+        )
+        return each_batch(alerts.drop("window"), stored.upsert, folder / "checkpoint")
+
+    run_on_messages(tables, folder, watch, in_order=lateness is not None, batches=batches)
     return stored.read()
 
 
@@ -112,6 +124,7 @@ def stream_product_demand(
     """Per day of sending and product, the served requests advised to buy it and their mean risk."""
     tables, folder = Tables(spark, data_dir), job_folder(spark, output)
     model, catalogue = tables.model(), tables.catalogue()
+    records = RecordCopy(tables, folder / "needs")
     key = ["day", "product_id"]
     totals = KeyedTable(
         folder / "product_demand", "day date, product_id long, advised long, risk_sum double", key
@@ -120,7 +133,7 @@ def stream_product_demand(
     def add(batch: Admissions) -> None:
         wanted = batch.admitted.groupBy("id", utc_day("sent_at").alias("day")).count()
         with cached(wanted):
-            scored = score(lookup(tables.read("needs"), wanted), model)
+            scored = score(records.lookup(wanted), model)
             added = _advised_per_day(scored, catalogue).withColumn("changed", F.lit(True))
             # Building on the totals from before this batch makes a replay count once.
             changed = (

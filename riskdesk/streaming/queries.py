@@ -1,5 +1,6 @@
 """Building, running and inspecting streaming queries."""
 
+import logging
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
@@ -10,7 +11,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from riskdesk.functions.times import interval
 from riskdesk.session import not_yet_set, session_settings
-from riskdesk.workspace import Folder, small_table
+from riskdesk.workspace import Folder, short_lived_scratch, small_table
+
+log = logging.getLogger(__name__)
 
 # Most state here never expires, so it is kept off the executors' heaps.
 _STATE_STORE = {
@@ -31,13 +34,8 @@ _MOUNTED_CHECKPOINTS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
-# Spark turns adaptive execution off for stateful queries. A batch's own plan is fixed by
-# the time it is handed over, so the joins that follow can have it back. What they cache
-# lives too briefly to repay compression.
-_WITHIN_A_BATCH = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.inMemoryColumnarStorage.compressed": "false",
-}
+# What a batch caches lives too briefly to repay compression.
+_WITHIN_A_BATCH = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
 
 
 @dataclass(frozen=True)
@@ -58,9 +56,25 @@ class Query:
             running = self._start(availableNow=True)
             try:
                 running.awaitTermination()
+                _warn_of_late_rows(running, -1)
             finally:
                 running.stop()
 
+    @contextmanager
+    def running(self) -> Iterator[Callable[[], None]]:
+        """Run for the length of a block; the function given waits until all input is done."""
+        query, reported = self.start(every=timedelta()), -1
+
+        def catch_up() -> None:
+            nonlocal reported
+            query.processAllAvailable()
+            reported = _warn_of_late_rows(query, reported)
+
+        try:
+            yield catch_up
+        finally:
+            query.stop()
+
     def _start(self, **trigger) -> StreamingQuery:
         return self.writer.trigger(**trigger).start(checkpointLocation=self.checkpoint.path)
 
@@ -70,20 +84,33 @@ class Query:
         return session_settings(spark, not_yet_set(spark, defaults))
 
 
+def _warn_of_late_rows(query: StreamingQuery, after_batch: int) -> int:
+    """Log what the watermark dropped in the batches after the given one; returns the last."""
+    for progress in query.recentProgress:
+        if progress.batchId > after_batch and progress.numInputRows:
+            after_batch = progress.batchId
+            if dropped := sum(each.numRowsDroppedByWatermark for each in progress.stateOperators):
+                log.warning("batch %d: ignored late messages of %d windows", after_batch, dropped)
+    return after_batch
+
+
 def each_batch(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], object],
     checkpoint: Folder,
     mode: str = "update",
+    adaptive: bool = True,
 ) -> Query:
     """A query that hands each micro-batch and its number to ``handle``.
 
     An error in ``handle`` fails the query, and after a restart the same batch is delivered
-    again under the same number.
+    again under the same number. Spark turns adaptive execution off for stateful queries; with
+    ``adaptive``, what ``handle`` does has it back, at the price of one job per shuffle.
     """
+    settings = _WITHIN_A_BATCH | {"spark.sql.adaptive.enabled": str(adaptive).lower()}
 
     def handle_with_settings(batch: DataFrame, batch_id: int) -> None:
-        with session_settings(batch.sparkSession, _WITHIN_A_BATCH):
+        with session_settings(batch.sparkSession, settings), short_lived_scratch():
             handle(batch, batch_id)
 
     return Query(stream.writeStream.outputMode(mode).foreachBatch(handle_with_settings), checkpoint)

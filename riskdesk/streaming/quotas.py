@@ -5,10 +5,12 @@ folder, goes on from where it stopped.
 """
 
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskdesk import schemas
 from riskdesk.functions.times import MICROSECOND, interval
 from riskdesk.operators.messages import parse_requests
 from riskdesk.operators.quota import (
@@ -18,15 +20,16 @@ from riskdesk.operators.quota import (
     number_admitted,
     only_admitted,
 )
-from riskdesk.operators.records import lookup, with_zero_defaults, within_id_range
+from riskdesk.operators.records import near_ids_of, with_zero_defaults
 from riskdesk.operators.skew import join_by_client
 from riskdesk.session import session_settings
+from riskdesk.sinks.copies import RecordCopy
 from riskdesk.sinks.tables import AppendTable, KeyedTable
 from riskdesk.sources.tables import Tables
 from riskdesk.streaming.admission import Admissions, admission_query, saved_counts_stream
-from riskdesk.streaming.queries import cached, each_batch, read_state
-from riskdesk.streaming.replay import Replay
-from riskdesk.workspace import job_folder
+from riskdesk.streaming.queries import Query, cached, each_batch, read_state
+from riskdesk.streaming.replay import Replay, run_on_messages
+from riskdesk.workspace import concurrently, job_folder
 
 # Lets each task merge a client's requests into spells before the shuffle.
 _MERGE_SESSIONS_EARLY = {
@@ -37,6 +40,9 @@ _MERGE_SESSIONS_EARLY = {
 # spells are timed on a clock that is ahead by this much.
 _CLOCK_SHIFT = datetime(1970, 1, 1, tzinfo=UTC) - datetime(1, 1, 1, tzinfo=UTC)
 
+# Longer than the calendar, so that no message can be later than this.
+_ANY_LATENESS = timedelta(days=366 * 10_000)
+
 
 def admit_and_lookup_stream(
     spark: SparkSession,
@@ -48,16 +54,19 @@ def admit_and_lookup_stream(
 ) -> DataFrame:
     """The front of the service: the records fetched for each ``requester``, nulls read as 0."""
     tables, folder = Tables(spark, data_dir), job_folder(spark, output)
-    records = tables.read("needs").drop("inserted_at")
-    schema = f"requester long, {records.schema.toDDL()}"
-    fetched = KeyedTable(folder / "fetched", schema, ["requester", "id"])
+    records, messages = concurrently(
+        spark,
+        lambda: RecordCopy(tables, folder / "needs"),
+        lambda: Replay(tables, "notifications", folder, batches),
+    )
+    record = schemas.pick(schemas.NEEDS, *(n for n in schemas.NEEDS.names if n != "inserted_at"))
+    fetched = KeyedTable(folder / "fetched", f"requester long, {record.toDDL()}", ["requester", "id"])
 
     def fetch(batch: Admissions) -> None:
         wanted = batch.admitted.select(F.col("client_id").alias("requester"), "id").distinct()
         with cached(wanted):
-            fetched.upsert(with_zero_defaults(lookup(records, wanted)), batch.batch_id)
+            fetched.upsert(with_zero_defaults(records.lookup_skewed(wanted)), batch.batch_id)
 
-    messages = Replay(tables, "notifications", folder, batches)
     messages.run(admission_query(messages.stream(), fetch, folder / "checkpoint", quota))
     return fetched.read()
 
@@ -121,7 +130,7 @@ def stream_quota_from_saved_state(
 def _first_askings(requests: DataFrame, admitted: DataFrame) -> DataFrame:
     """The earliest request of each client for each id, unless one was admitted before."""
     return (
-        requests.unionByName(within_id_range(admitted, requests), allowMissingColumns=True)
+        requests.unionByName(admitted.where(near_ids_of(requests)), allowMissingColumns=True)
         .groupBy("client_id", "id")
         .agg(F.min("msg_offset").alias("msg_offset"), F.count("request_no").alias("seen"))
         .where(F.col("seen") == 0)
@@ -150,9 +159,11 @@ def stream_dedup_before_quota(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch), cached(_first_askings(batch, admitted.read(before=batch_id))) as fresh:
-            demand = client_demand(fresh, counts.read(before=batch_id))
-            numbered = number_admitted(only_admitted(admit(fresh, quota, demand)), demand)
-            admitted.append(numbered, batch_id)
+            clients = fresh.select("client_id").distinct()
+            of_these = partial(join_by_client, clients=clients, how="left_semi", salt_by="used")
+            with cached(client_demand(fresh, counts.read(batch_id, only=of_these))) as demand:
+                numbered = number_admitted(only_admitted(admit(fresh, quota, demand)), demand)
+                admitted.append(numbered, batch_id)
         used = admitted.read_newest().groupBy("client_id").agg(F.max("request_no").alias("used"))
         counts.upsert(used, batch_id)
 
@@ -175,29 +186,31 @@ def stream_quota_idle_expiry(
     """A quota that starts afresh after more than ``idle`` of silence; returns each client's spells.
 
     Once the stream is ``lateness`` past a spell's expiry, the spell leaves the state for the
-    table ``closed_spells``. The default spans all stored messages, so that none is too late.
-    Spells that are still open are read from the state.
+    table ``closed_spells``; the messages are then replayed in order of arrival. By default no
+    message is too late, in this run or a later one, so every spell can still change. Spells that
+    are still open are read from the state.
     """
     tables, folder = Tables(spark, data_dir), job_folder(spark, output)
-    if lateness is None:
-        span = tables.read("notifications").agg(F.max("sent_at") - F.min("sent_at")).first()[0]
-        lateness = (span or timedelta()) + timedelta(days=1)
-    clock = F.timestamp_micros(F.unix_micros("sent_at") + _CLOCK_SHIFT // MICROSECOND)
-    spells = (
-        parse_requests(tables.stream("notifications", batches))
-        .withColumn("clock", clock)
-        .withWatermark("clock", interval(lateness))
-        .groupBy("client_id", F.session_window("clock", interval(idle)))
-        .agg(
-            F.min("sent_at").alias("first_at"),
-            F.max("sent_at").alias("last_at"),
-            F.count("*").alias("requests"),
-        )
-    )
     schema = "client_id long, first_at timestamp, last_at timestamp, requests long"
     closed, checkpoint = AppendTable(folder / "closed_spells", schema), folder / "checkpoint"
+
+    def follow(messages: DataFrame) -> Query:
+        clock = F.timestamp_micros(F.unix_micros("sent_at") + _CLOCK_SHIFT // MICROSECOND)
+        spells = (
+            parse_requests(messages)
+            .withColumn("clock", clock)
+            .withWatermark("clock", interval(_ANY_LATENESS if lateness is None else lateness))
+            .groupBy("client_id", F.session_window("clock", interval(idle)))
+            .agg(
+                F.min("sent_at").alias("first_at"),
+                F.max("sent_at").alias("last_at"),
+                F.count("*").alias("requests"),
+            )
+        )
+        return each_batch(spells, closed.append, checkpoint, "append")
+
     with session_settings(spark, _MERGE_SESSIONS_EARLY):
-        each_batch(spells, closed.append, checkpoint, "append").run_available()
+        run_on_messages(tables, folder, follow, in_order=lateness is not None, batches=batches)
     still_open = read_state(
         checkpoint, schema, "value.client_id", "value.min", "value.max", "value.count"
     )

@@ -1,8 +1,8 @@
 """The scoring service run over stored tables, which it replays in order of arrival.
 
 Every job keeps its tables and its checkpoint under ``output`` and, started again on the same
-folder, goes on from where it stopped. ``batches`` sets the number of micro-batches, which
-changes no result.
+folder, goes on from where it stopped. Each request is looked up in ``needs`` as it is then.
+``batches`` sets the number of micro-batches, which changes no result.
 """
 
 from datetime import UTC, datetime
@@ -15,6 +15,7 @@ from riskdesk.model.registry import CANDIDATE, LIVE
 from riskdesk.operators.messages import announce
 from riskdesk.operators.quota import DEFAULT_QUOTA
 from riskdesk.operators.throughput import DEFAULT_REPORT_AFTER, cumulative_throughput
+from riskdesk.plans.exports import export_needs
 from riskdesk.sinks.records import ParquetRecords
 from riskdesk.sources.tables import Tables
 from riskdesk.sources.topics import FolderTopic
@@ -22,21 +23,24 @@ from riskdesk.streaming.admission import client_counts
 from riskdesk.streaming.queries import Query
 from riskdesk.streaming.replay import Replay
 from riskdesk.streaming.service import ModelSwitch, ScoringService
-from riskdesk.workspace import Folder, job_folder
+from riskdesk.workspace import Folder, concurrently, job_folder
 
 # When the candidate model is due to take over.
 RELEASE_TIME = datetime(2025, 3, 17, tzinfo=UTC)
 
 
 def _stored_records(tables: Tables, folder: Folder, *notes: str) -> ParquetRecords:
-    tables.check("needs")
-    return ParquetRecords(tables.read("needs"), folder / "needs", *notes)
+    return ParquetRecords(tables, folder / "needs", *notes)
 
 
 def _advising_service(tables: Tables, folder: Folder, model: str, **settings) -> ScoringService:
-    network = tables.model(model)
-    records = _stored_records(tables, folder)
-    return ScoringService(folder, records, network, lambda: tables.read("products"), **settings)
+    network, records, _ = concurrently(
+        tables.spark,
+        lambda: tables.model(model),
+        lambda: _stored_records(tables, folder),
+        tables.catalogue,
+    )
+    return ScoringService(folder, records, network, tables.catalogue, **settings)
 
 
 def serve_requests_stream(
@@ -60,16 +64,16 @@ def serve_requests_stream(
     """
     tables, folder = Tables(spark, data_dir, models_dir), job_folder(spark, output)
     source = Tables(spark, source_dir or data_dir)
-    source.check("notifications")
-    service = _advising_service(
-        tables,
-        folder,
-        model,
-        quota=quota,
-        report_after=report_after,
-        checkpoint=Folder(spark, checkpoint) if checkpoint else None,
+    settings = {
+        "quota": quota,
+        "report_after": report_after,
+        "checkpoint": Folder(spark, checkpoint) if checkpoint else None,
+    }
+    service, messages = concurrently(
+        spark,
+        lambda: _advising_service(tables, folder, model, **settings),
+        lambda: Replay(source, "notifications", folder, batches),
     )
-    messages = Replay(source, "notifications", folder, batches)
     messages.run(service.query(messages.stream()))
     return service.tables.advice.read().drop("product_ids", "client_id")
 
@@ -100,6 +104,35 @@ def serve_requests_restart(
     return records.read().select("id", "client_id", *schemas.SCORE_COLUMNS, rescored)
 
 
+def export_served_needs(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target_dir: str | None = None,
+    export_every: int | None = None,
+    quota: int = DEFAULT_QUOTA,
+    output: str | None = None,
+    batches: int | None = None,
+) -> DataFrame:
+    """Serve the stored notifications and keep publishing the updated ``needs`` as a plain table.
+
+    ``<target_dir>/needs.parquet``, by default under ``output``, is replaced after every
+    ``export_every`` batches and at the end; by default that is once halfway. Returns the last
+    export as any other reader finds it.
+    """
+    tables, folder = Tables(spark, data_dir), job_folder(spark, output)
+    model = tables.model()
+    service = ScoringService(folder, _stored_records(tables, folder), model, quota=quota)
+    batches = batches or max(tables.batch_count("notifications"), 2)
+    messages = Replay(tables, "notifications", folder, batches)
+    target_dir = target_dir or (folder / "export").path
+    while True:
+        messages.run(service.query(messages.stream()), stop_after=export_every or -(-batches // 2))
+        exported = export_needs(spark, service_dir=folder.path, target_dir=target_dir)
+        if not messages.pending():
+            return exported
+
+
 def serve_inserts_end_to_end(
     spark: SparkSession,
     data_dir: str,

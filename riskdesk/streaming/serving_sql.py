@@ -17,6 +17,14 @@ SERVED_RECORDS = statement("""
         USING (id)
 """)
 
+EXPORTED_RECORDS = statement("""
+    SELECT n.* REPLACE (coalesce(s.risk_propensity, n.risk_propensity) AS risk_propensity,
+                        coalesce(s.financial_status, n.financial_status) AS financial_status)
+    FROM needs n
+    LEFT JOIN (SELECT * FROM predicted WHERE id IN (SELECT id FROM decided WHERE admitted)) s
+        ON s.id = n.id
+""")
+
 SERVED_INSERTS_PER_CLIENT = statement(f"""
     WITH inserts AS (
         SELECT id, client_id,

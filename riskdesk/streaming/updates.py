@@ -20,9 +20,8 @@ def stream_apply_risk_updates(
     the same ``output``, the job reads only the files that are new.
     """
     tables, folder = Tables(spark, data_dir), job_folder(spark, output)
-    tables.check("needs")
     notes = ("update_id long", "issued_at timestamp")
-    records = ParquetRecords(tables.read("needs"), folder / "needs", *notes)
+    records = ParquetRecords(tables, folder / "needs", *notes)
     winners = latest_updates(tables.stream("risk_updates", batches))
     each_batch(winners, records.update, folder / "checkpoint").run_available()
     updated = records.read().where("updated")

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing, contextmanager
+from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -19,6 +21,12 @@ from riskdesk.session import is_local
 # Has a write leave its ``_SUCCESS`` marker even where the cluster's settings turn that off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# The file systems on which a folder moves in one step; object stores copy it file by file.
+_ATOMIC_SCHEMES = ("file", "hdfs", "viewfs")
+
+# The scratch folders made within the innermost ``short_lived_scratch`` block.
+_short_lived: ContextVar[list[Folder]] = ContextVar("short_lived")
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -48,6 +56,12 @@ class Folder:
         system, path = self._hadoop()
         return system.getContentSummary(path).getLength()
 
+    def state(self) -> tuple[int, int]:
+        """The size and the time of the last change, one of which moves with any new file."""
+        system, path = self._hadoop()
+        status = system.getFileStatus(path)
+        return status.getLen() if status.isFile() else self.size(), status.getModificationTime()
+
     def full_path(self) -> str:
         """The absolute path with its scheme."""
         system, path = self._hadoop()
@@ -79,12 +93,37 @@ class Folder:
         if not system.rename(path, target._hadoop()[1]):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def moves_atomically(self) -> bool:
+        return self.full_path().partition(":")[0] in _ATOMIC_SCHEMES
+
+    def remove(self) -> None:
+        """Delete an entry that the caller itself has made in this run."""
+        system, path = self._hadoop()
+        system.delete(path, True)
+        system.cancelDeleteOnExit(path)
+
+    def read_bytes(self) -> bytes:
+        system, path = self._hadoop()
+        with closing(system.open(path)) as stream:
+            return bytes(stream.readAllBytes())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Make the path a small new file, which appears whole or not at all."""
+        draft = Folder(self.spark, self.path.rpartition("/")[0]).new_entry("_draft")
+        system, path = draft._hadoop()
+        with closing(system.create(path)) as stream:
+            stream.write(bytearray(content))
+        draft.move_to(self)
+
     def write_new(self, label: str, writer: DataFrameWriter) -> Folder:
         """Write Parquet into a new subfolder."""
         target = self.new_entry(label)
         writer.options(**MARK_SUCCESS).parquet(target.path)
         return target
 
+    def mark_complete(self) -> None:
+        (self / "_SUCCESS").write_bytes(b"")
+
     def is_complete(self) -> bool:
         """Whether the write into this folder ran to its end."""
         return (self / "_SUCCESS").exists()
@@ -98,9 +137,23 @@ class Folder:
         folder = shared_folder(spark).new_entry(label).create()
         system, path = folder._hadoop()
         system.deleteOnExit(path)
+        _short_lived.get([]).append(folder)
         return folder
 
 
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """A block at whose end the scratch folders made within it are removed."""
+    made: list[Folder] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder named by ``spark.checkpoint.dir``.
 
@@ -135,13 +188,18 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side; an error is raised once all have ended."""
-    with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    with ThreadPoolExecutor(max(1, len(actions))) as pool:
+        targets = map(inheritable_thread_target(spark), actions)
+        futures = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in futures]
 
 
+def arrow_table(rows: Sequence[tuple], schema: StructType) -> pa.Table:
+    named = [dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, to_arrow_schema(schema))
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A handful of rows as a DataFrame that needs no Python worker to be read."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    named = [dict(zip(schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(arrow_table(rows, schema), schema)

@@ -4,8 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from riskdesk.operators import skew
-from riskdesk.operators.records import lookup
+from riskdesk.operators.records import near_ids_of
 from riskdesk.operators.running import (
     exact_percentile,
     group_min,
@@ -18,8 +17,11 @@ from riskdesk.operators.running import (
 )
 from riskdesk.operators.skew import salted_join
 from riskdesk.session import session_settings
+from riskdesk.sinks.copies import RecordCopy
+from riskdesk.sources.tables import Tables
 from riskdesk.workspace import small_table
 from tests.comparison import assert_same_rows, rows_of
+from tests.datasets import LONG_MIN, record, write_tables
 
 ROWS = 12_000
 
@@ -70,11 +72,20 @@ def test_a_salted_join_spreads_the_hot_keys(spark, skewed, table):
         assert busiest_task_share(salted, "label") < 0.17
 
 
-def test_a_lookup_too_large_to_broadcast_finds_the_same(skewed, table, monkeypatch):
-    wanted, records = (rows.withColumnRenamed("key", "id") for rows in (skewed, table))
-    broadcast = lookup(records, wanted).toArrow()
-    monkeypatch.setattr(skew, "BROADCAST_ROWS", 10)
-    assert_same_rows(lookup(records, wanted).toArrow(), broadcast)
+def test_a_lookup_keeps_a_hot_id_out_of_its_bucket(spark, skewed, folder, tmp_path):
+    tables = Tables(spark, write_tables(tmp_path, needs=[record(n) for n in range(1, 400, 2)]))
+    wanted = skewed.withColumnRenamed("key", "id").dropna(subset="id").repartition(16, "step")
+    with session_settings(spark, FIXED_TASKS):
+        found = RecordCopy(tables, folder).lookup_skewed(wanted)
+        assert_same_rows(found.toArrow(), wanted.join(tables.read("needs"), "id").toArrow())
+        assert busiest_task_share(found, "age") < 0.17
+
+
+def test_the_ranges_of_a_batch_hold_all_its_ids_and_leave_out_the_gaps(spark):
+    ids = [LONG_MIN, 5, *range(90_000, 100_000, 3)]
+    batch = small_table(spark, [(number,) for number in ids], "id long")
+    assert batch.where(near_ids_of(batch)).count() == len(ids)
+    assert spark.range(100_000).where(near_ids_of(batch, (0, 99_999))).count() <= 10_001
 
 
 @pytest.mark.parametrize("key", ["key", "step", None], ids=["hot keys", "no hot key", "no key"])

@@ -7,6 +7,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from riskdesk.model.network import ModelError
+from riskdesk.plans.exports import export_batch_log
+from riskdesk.plans.runs import run_performance_summary
 from riskdesk.sinks.records import ParquetRecords
 from riskdesk.sources import tables as input_tables
 from riskdesk.sources.tables import Tables
@@ -45,7 +47,7 @@ def data_dir(tmp_path):
 
 
 def stored_records(spark, data_dir, folder):
-    return ParquetRecords(Tables(spark, data_dir).read("needs"), folder / "needs")
+    return ParquetRecords(Tables(spark, data_dir), folder / "needs")
 
 
 def assert_served_once(spark, data_dir, folder):
@@ -77,6 +79,11 @@ def test_a_batch_that_was_written_but_not_committed_is_served_once(spark, data_d
     serve_requests_stream(spark, data_dir, quota=QUOTA, output=folder.path, batches=3)
     assert_served_once(spark, data_dir, folder)
 
+    logs = (folder / "logs").path
+    Tables(spark, logs).create("batch_log", export_batch_log(spark, service_dir=folder.path))
+    attempts = rows_of(Tables(spark, logs).read("batch_log"), "batch_id", "row_count")
+    assert attempts == [(0, 2), (1, 1), (1, 1), (2, 2)]
+
 
 def test_a_batch_that_has_to_be_computed_again_counts_once(spark, data_dir, folder, monkeypatch):
     """A lost executor takes its cached rows along, so here nothing is ever cached."""
@@ -96,8 +103,23 @@ def test_a_failed_write_back_fails_the_job_and_is_made_up_for(spark, data_dir, f
     serve_requests_stream(spark, data_dir, quota=QUOTA, output=folder.path)
     assert_served_once(spark, data_dir, folder)
 
+    logs = (folder / "logs").path
+    Tables(spark, logs).create("batch_log", export_batch_log(spark, service_dir=folder.path))
+    runs = run_performance_summary(spark, logs).orderBy("run_id").collect()
+    assert [(run.crashed, run.rows_done) for run in runs] == [(1, 0), (0, 4)]
+
+
+def test_a_further_batch_takes_few_spark_jobs(spark, sample_dir):
+    def jobs_for(batches):
+        scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+        before = scheduler.numTotalJobs()
+        serve_requests_stream(spark, sample_dir, batches=batches)
+        return scheduler.numTotalJobs() - before
+
+    assert jobs_for(4) - jobs_for(2) <= 2 * 9
+
 
-@pytest.mark.parametrize("batches", [1, 2], ids=["in place", "sliced"])
+@pytest.mark.parametrize("batches", [1, 2], ids=["one batch", "several"])
 def test_a_later_run_serves_new_messages_under_the_same_quota(spark, data_dir, output, batches):
     serve_requests_stream(spark, data_dir, quota=QUOTA, output=output, batches=batches)
     later = [message(8, 6), message(9, 7, client_id=2), message(10, 8, client_id=2)]

@@ -2,18 +2,27 @@
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from riskdesk import workspace
+from riskdesk.plans.scoring import score_needs
 from riskdesk.session import session_settings
+from riskdesk.sinks.copies import RecordCopy
 from riskdesk.sinks.records import ParquetRecords
-from riskdesk.sinks.tables import AppendTable, KeyedTable, VersionedTable
+from riskdesk.sinks.tables import (
+    RETENTION_SETTING,
+    AppendTable,
+    KeyedTable,
+    PlainTable,
+    VersionedTable,
+)
 from riskdesk.sources.tables import SchemaError, Tables
-from riskdesk.workspace import Folder, concurrently, materialize, small_table
+from riskdesk.workspace import Folder, concurrently, materialize, short_lived_scratch, small_table
 from tests.comparison import plan_of, rows_of
-from tests.datasets import frame, record, update
+from tests.datasets import add_file, arrow_table, frame, record, update, write_tables
 
 SCHEMA = "key long, value long"
 
@@ -63,11 +72,53 @@ def test_later_batches_replace_rows_by_key_across_merges(folder, rows):
     assert len({path.rpartition("/")[0] for path in reopened.read().inputFiles()}) == 2
 
 
-def test_updates_change_stored_records_but_insert_none(spark, folder):
-    needs = frame(spark, "needs", [record(1, risk_propensity=0.5), record(2), record(3)])
+@pytest.mark.parametrize("every", [1, 3], ids=["every batch", "with gaps"])
+def test_the_folders_of_a_table_grow_with_the_logarithm_of_the_batches(folder, rows, every):
+    table, batches = AppendTable(folder, SCHEMA, merge_every=2), range(0, 33, every)
+    for batch_id in batches:
+        table.append(rows((batch_id, 0)), batch_id)
+        assert len(folder.entries()) <= 2 * (batch_id + 1).bit_length()
+        if batch_id == 15:
+            reopened = AppendTable(folder, SCHEMA)
+            assert rows_of(reopened.read_newest()) == [(15, 0)]
+            assert reopened.read(before=15).count() == 15 / every
+    assert rows_of(AppendTable(folder, SCHEMA).read()) == [(number, 0) for number in batches]
+
+
+def test_merged_parts_stay_if_another_run_wrote_them_or_readers_are_given_time(spark, folder):
+    def put(count):
+        table = KeyedTable(folder, SCHEMA, ["key"], merge_every=2)
+        for value in range(count):
+            table.put((1, value))
+        return table
+
+    put(1)
+    (earlier,) = folder.entries()
+    assert rows_of(put(7).read()) == [(1, 6)] and earlier.exists()
+    before = len(folder.entries())
+    with session_settings(spark, {RETENTION_SETTING: "3600"}):
+        put(6)
+    assert len(folder.entries()) == before + 6 + 3
+
+
+def test_a_plain_table_is_replaced_whole_or_not_at_all(spark, folder, rows, failing_rows):
+    table = PlainTable(folder, "scores")
+    table.publish(rows((1, 1)))
+    assert rows_of(table.publish(rows((2, 2)))) == [(2, 2)]
+    with pytest.raises(PySparkException, match="disk full"):
+        table.publish(failing_rows)
+    assert rows_of(spark.read.parquet(f"{folder.path}/scores.parquet")) == [(2, 2)]
+
+    rows((3, 3)).write.parquet(f"{folder.path}/theirs.parquet")
+    with pytest.raises(FileExistsError, match="not published"):
+        PlainTable(folder, "theirs")
+
+
+def test_updates_change_stored_records_but_insert_none(spark, folder, tmp_path):
+    needs = [record(1, risk_propensity=0.5), record(2), record(3)]
     changes = frame(spark, "risk_updates", [update(0, 1, None), update(0, 2, 1.0), update(0, 9, 1)])
-    ParquetRecords(needs, folder).update(changes, 0)
-    stored = ParquetRecords(needs.limit(0), folder).read()
+    ParquetRecords(Tables(spark, write_tables(tmp_path, needs=needs)), folder).update(changes, 0)
+    stored = ParquetRecords(None, folder).read()
     assert rows_of(stored, "id", "risk_propensity", "accumulation_investment", "updated") == [
         (1, None, 0, True),
         (2, 1.0, 0, True),
@@ -75,21 +126,34 @@ def test_updates_change_stored_records_but_insert_none(spark, folder):
     ]
 
 
-def test_a_lookup_shuffles_no_stored_record_and_reads_only_its_range(spark, folder):
-    needs = frame(spark, "needs", [record(number) for number in range(50)])
+def test_a_lookup_shuffles_no_stored_record_and_reads_only_its_ranges(spark, folder, tmp_path):
+    data_dir = write_tables(tmp_path / "50% of it", needs=[record(number) for number in range(50)])
     wanted = small_table(spark, [(10,), (20,)], "id long")
     for _ in ("first start", "restart"):
-        found = ParquetRecords(needs, folder / "adviser's copy").lookup(wanted)
+        found = ParquetRecords(Tables(spark, data_dir), folder / "adviser's copy").lookup(wanted)
         plan = plan_of(found)
-        assert plan.count("hashpartitioning") == 1
-        assert "Bucketed: true" in plan and "GreaterThanOrEqual(id,10)" in plan
+        assert plan.count("hashpartitioning") == 1 and "Bucketed: true" in plan
+        assert "GreaterThanOrEqual(id,10)" in plan and "GreaterThanOrEqual(id,20)" in plan
         assert rows_of(found, "id") == [(10,), (20,)]
     assert spark.catalog.listTables() == []
 
 
-def test_the_copy_of_the_records_follows_a_relative_path(spark, folder):
+def test_the_copy_follows_files_that_are_added_changed_or_removed(spark, folder, tmp_path):
+    data_dir = write_tables(tmp_path, needs=[record(100)])
+    copy, wanted = RecordCopy(Tables(spark, data_dir), folder), spark.range(200)
+    for number in range(1, 9):
+        add_file(data_dir, "needs", [record(number)])
+        assert copy.lookup(wanted).count() == number + 1
+    assert len({path.rpartition("/")[0] for path in copy.read().inputFiles()}) <= 3
+
+    os.remove(f"{data_dir}/needs.parquet/8.parquet")
+    pq.write_table(arrow_table("needs", [record(100, age=1)]), f"{data_dir}/needs.parquet/0.parquet")
+    assert rows_of(copy.lookup(wanted.where("id > 6")), "id", "age") == [(7, 37), (100, 1)]
+
+
+def test_the_copy_of_the_records_follows_a_relative_path(spark, folder, tmp_path):
     relative = Folder(spark, os.path.relpath(folder.path))
-    ParquetRecords(frame(spark, "needs", [record(1)]), relative)
+    ParquetRecords(Tables(spark, write_tables(tmp_path, needs=[record(1)])), relative)
     assert len((folder / "copy").complete_writes()) == 1
 
 
@@ -102,8 +166,11 @@ def test_the_copy_of_the_records_follows_a_relative_path(spark, folder):
 )
 def test_an_input_that_differs_from_its_schema_is_refused(spark, output, change, complaint):
     change(frame(spark, "needs", [record(1)])).write.parquet(f"{output}/needs.parquet")
+    for use in (Tables.check, Tables.read, Tables.stream):
+        with pytest.raises(SchemaError, match=complaint):
+            use(Tables(spark, output), "needs")
     with pytest.raises(SchemaError, match=complaint):
-        Tables(spark, output).check("needs")
+        score_needs(spark, output)
 
 
 def test_short_ids_and_times_without_a_zone_are_read_as_declared(spark, output):
@@ -119,6 +186,13 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark, rows):
     assert spark.conf.get("spark.checkpoint.dir") in path
 
 
+def test_a_block_takes_only_its_own_intermediate_tables_along(spark, rows):
+    lasting = materialize(rows((1, 1)))
+    with short_lived_scratch():
+        (passing,) = concurrently(spark, lambda: materialize(rows((2, 2))))
+    assert lasting.count() == 1 and not Folder(spark, passing.inputFiles()[0]).exists()
+
+
 def test_a_cluster_has_to_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(workspace, "is_local", lambda session: False)
     monkeypatch.setattr(spark.conf, "get", lambda key, default: default)

@@ -1,11 +1,12 @@
 """Streaming jobs across crashes, restarts and late rows."""
 
+import os
 from datetime import timedelta
 
 import pytest
 
 from riskdesk.operators.messages import INVALID_MESSAGE_SCHEMA
-from riskdesk.sinks.tables import AppendTable
+from riskdesk.sinks.tables import AppendTable, KeyedTable
 from riskdesk.streaming import (
     feed,
     feed_sql,
@@ -17,6 +18,7 @@ from riskdesk.streaming import (
     updates_sql,
 )
 from riskdesk.streaming.queries import read_state
+from riskdesk.workspace import Folder
 from tests.comparison import assert_matches_sql, rows_of
 from tests.datasets import START, add_file, at, message, record, update, write_tables
 
@@ -72,6 +74,8 @@ def test_either_side_of_a_match_may_come_in_a_later_run(spark, tmp_path, output)
     add_file(data_dir, "notifications", later)
     matches = feed.stream_match_inserts(spark, data_dir, output=output)
     assert rows_of(matches, "id", "msg_offset") == [(1, 1), (2, 0), (3, None)]
+    stored = KeyedTable(Folder(spark, output) / "unannounced", feed.UNANNOUNCED_SCHEMA, ["id"])
+    assert rows_of(stored.read(), "id", "waiting") == [(1, False), (3, True)]
 
 
 def test_a_late_update_does_not_displace_a_newer_one(spark, tmp_path, output):
@@ -120,10 +124,42 @@ def test_a_late_request_completes_a_burst(spark, tmp_path, output):
     assert rows_of(alerts, "client_id", "requests", "first_offset") == [(1, 2, 4)]
 
 
-def test_a_limit_on_lateness_closes_old_windows(spark, tmp_path, output):
+def test_a_limit_on_lateness_closes_old_windows(spark, tmp_path, output, caplog):
     data_dir = write_tables(tmp_path, notifications=[message(0, 1), message(1, 1, 1, at(days=9))])
     settings = {"lateness": timedelta(days=1), "output": output}
     monitors.stream_request_rate(spark, data_dir, **settings)
     add_file(data_dir, "notifications", [message(2, 1), message(3, 1, 1, at(days=9))])
     rates = monitors.stream_request_rate(spark, data_dir, **settings)
     assert [count for _, count in rows_of(rates, "window_start", "messages")] == [1, 2]
+    assert caplog.messages[-1].endswith("ignored late messages of 1 windows")
+
+
+def test_by_default_a_message_days_late_counts_in_a_later_run(spark, tmp_path, output):
+    data_dir = write_tables(tmp_path, notifications=[message(0, 1), message(1, 1, 1, at(hours=1))])
+    quotas.stream_quota_idle_expiry(spark, data_dir, output=output)
+    add_file(data_dir, "notifications", [message(2, 1, 1, at(days=-3))])
+    spells = quotas.stream_quota_idle_expiry(spark, data_dir, output=output)
+    assert rows_of(spells, "requests") == [(1,), (2,)]
+
+
+@pytest.mark.parametrize("batches", [1, 4])
+@pytest.mark.parametrize(
+    ("job", "settings", "rows", "open_rows"),
+    [
+        (monitors.stream_request_rate, {}, 4, 1),
+        (monitors.stream_client_bursts, {"min_requests": 2}, 8, 2),
+        (quotas.stream_quota_idle_expiry, {}, 4, 1),
+    ],
+    ids=["rate", "bursts", "spells"],
+)
+def test_a_limit_on_lateness_loses_no_timely_message_in_any_order_of_files(
+    spark, tmp_path, folder, job, settings, rows, open_rows, batches
+):
+    for week in range(4):
+        sent = [message(2 * week + number, 1, 1, at(weeks=week)) for number in range(2)]
+        add_file(tmp_path, "notifications", sent)
+        os.utime(tmp_path / f"notifications.parquet/{week}.parquet", (0, 1e9 - 100 * week))
+    lateness = timedelta(days=4)
+    result = job(spark, tmp_path, lateness=lateness, output=folder.path, batches=batches, **settings)
+    assert rows_of(result, "requests") == [(2,)] * rows
+    assert spark.read.load((folder / "checkpoint").path, "statestore").count() == open_rows
