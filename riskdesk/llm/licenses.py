@@ -26,15 +26,20 @@ CUES = r"licen[sc]|copyright|reserved|permission|redistribut|unencumbered|common
 
 _CONTEXT_CHARACTERS = 400
 _LEAST_SAVED_BYTES = 3
-_COMPRESSION_LEVEL = 6
+
+# Lower levels choose their entropy coding by rules of thumb, whose noise drowns a short notice.
+_COMPRESSION_LEVEL = 12
+
 _WORD = re.compile(r"^\W*\d\.\s|(\d+(?:\.\d+)+|\w+)", re.MULTILINE)
 _SPELLINGS = {"licence": "license", "licenced": "licensed", "noderivs": "noderivatives"}
 _FILLERS = frozenset({"a", "the", "of", "terms", "v", "version"})
 
-# Words that change what is allowed or which licence is meant, as numbers also do.
-_DECISIVE = frozenset(
-    "not no non nor neither never only without except prohibited commercial noncommercial "
-    "sharealike noderivatives nc nd sa lesser library affero".split()
+# Words that deny a notice which follows, and others that change what is allowed or which licence
+# is meant, as numbers also do.
+_DENIALS = frozenset({"not", "never", "neither", "nor"})
+_DECISIVE = _DENIALS.union(
+    "no non only without except prohibited commercial noncommercial".split(),
+    "sharealike noderivatives nc nd sa lesser library affero".split(),
 )
 
 _FINDING = pa.struct(
@@ -64,8 +69,8 @@ def scan_licenses(
 
     A finding is a span of the text, in code points from 0, whose words agree with a template to
     ``min_similarity``. It lists the template's ``missing`` words and the ``added`` ones, and is
-    ``confirmed`` unless one of them is a number or changes the meaning. A null or empty text
-    has no findings, and ``category`` is null without a confirmed one.
+    ``confirmed`` unless one of them is a number or changes the meaning, or a "not" comes just
+    before. A null or empty text has no findings, and ``category`` is null without a confirmed one.
 
     Only passages that match the pattern ``cues`` are examined, so every template must match it.
     """
@@ -194,10 +199,12 @@ class Scanner:
             if similarity < self._min_similarity or agreeing - len(differing) <= best_merit:
                 continue
             best_merit = agreeing - len(differing)
+            is_denied = not _DENIALS.isdisjoint(words[: span.start][-2:])
+            is_altered = any(word in _DECISIVE or word[0].isdigit() for word in differing)
             best = span, {
                 "license": wording.template.license,
                 "category": wording.template.category,
-                "confirmed": not any(word in _DECISIVE or word[0].isdigit() for word in differing),
+                "confirmed": not (is_denied or is_altered),
                 "start": tokens[span.start][1],
                 "end": tokens[span.stop - 1][2],
                 "reduction": reduction,
