@@ -13,13 +13,11 @@ from dataclasses import dataclass
 from itertools import accumulate, count
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType
 
-from riskdesk.functions.values import literal_array
 from riskdesk.llm.frames import spare_names, unit_hash
-from riskdesk.operators.running import with_block
+from riskdesk.operators.running import with_place
 from riskdesk.operators.skew import lane_count
 from riskdesk.workspace import materialize
 
@@ -84,8 +82,8 @@ def assign_shards(
     shard_of, first_slot_of = _place(ranges, shards)
     within_range = F.row_number().over(Window.partitionBy(place).orderBy(key, row_id, weight)) - 1
     placed = {
-        "shard": F.get(literal_array(shard_of, IntegerType()), place),
-        "slot": F.get(literal_array(first_slot_of, LongType()), place) + within_range,
+        "shard": F.get(F.lit(np.array(shard_of, np.int32)), place),
+        "slot": F.get(F.lit(np.array(first_slot_of, np.int64)), place) + within_range,
     }
     return _with_range(keyed, key, _starts(ranges), place).withColumns(placed).drop(key, place)
 
@@ -104,7 +102,7 @@ def _starts(ranges: Sequence[_Range]) -> list[int]:
 
 
 def _with_range(rows: DataFrame, key: str, splitters: Sequence[int], name: str) -> DataFrame:
-    return with_block(rows, [key], [Row(**{key: splitter}) for splitter in splitters], name)
+    return with_place(rows, F.col(key), F.lit(np.array(splitters, np.int64)), len(splitters), name)
 
 
 def _measure(keys: DataFrame, splitters: Sequence[int]) -> list[_Range]:
@@ -136,7 +134,7 @@ def _sample_splitters(
 ) -> set[int]:
     """Keys at the quantiles of each overfull range, from a sample drawn in proportion to size."""
     rates = [_SAMPLES_PER_PIECE * pieces.get(at, 0) / each.size for at, each in enumerate(ranges)]
-    rate = F.get(literal_array(rates, DoubleType()), "range")
+    rate = F.get(F.lit(np.array(rates)), "range")
     # The explode keeps the filter above the binary search, which would be inlined into it.
     sample = (
         _with_range(keys, "key", _starts(ranges), "range")
