@@ -1,17 +1,22 @@
-"""A trie of terms that is searched with Levenshtein automata, for many words at once."""
+"""A trie of terms, intersected with a Levenshtein automaton to match misspelled words."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 
 from riskdesk.llm.words import Words, offsets_of, ranges
 
-# An automaton's states are the bits of one 64-bit integer per number of edits.
-LONGEST_TERM = 60
-_LONGEST_WORD = 63
-
 _CHARACTERS_PER_EDIT = 4
-_WORDS_PER_WALK = 1024
+
+# A state of the intersection is a trie node and the edits spent on the way, packed into one number.
+_EDIT_BITS = 2
+_MOST_EDITS = (1 << _EDIT_BITS) - 1
+
+_UNKNOWN, _DEAD, _START = range(3)
+_NO_MATCH = np.iinfo(np.int64).max
+_WORDS_PER_RUN = 1 << 14
+_STATES_PER_STEP = 1 << 15
 
 
 def allowed_edits(term: str, max_edits: int) -> int:
@@ -20,77 +25,121 @@ def allowed_edits(term: str, max_edits: int) -> int:
 
 
 class Lexicon:
-    """Distinct lower-case terms. Nodes are numbered level by level, so siblings are adjacent."""
+    """Distinct lower-case terms as a trie, numbered level by level so that siblings are adjacent.
+
+    Per node it holds the ``letter`` that leads there, as a place in ``alphabet``; the ``term``
+    that ends there, or -1; and the edits that this term, and any at or below the node, allows.
+    """
 
     def __init__(self, terms: Sequence[str], max_edits: int = 2) -> None:
-        if not 0 <= max_edits <= _LONGEST_WORD - LONGEST_TERM:
-            raise ValueError(f"max_edits must lie between 0 and {_LONGEST_WORD - LONGEST_TERM}")
-        if not all(0 < len(term) <= LONGEST_TERM for term in terms):
-            raise ValueError(f"a term has 1 to {LONGEST_TERM} characters")
-        self.terms, self._max_edits = list(terms), max_edits
-        prefixes = {"", *(term[: end + 1] for term in terms for end in range(len(term)))}
-        node_of = {prefix: at for at, prefix in enumerate(sorted(prefixes, key=lambda p: (len(p), p)))}
-        below_root = list(node_of)[1:]
-        parents = np.array([node_of[prefix[:-1]] for prefix in below_root], np.intp)
-        self._children = np.bincount(parents, minlength=len(node_of))
+        if not 0 <= max_edits <= _MOST_EDITS or not all(terms):
+            raise ValueError(f"no term may be empty, and max_edits is from 0 to {_MOST_EDITS}")
+        self.terms = list(terms)
+        paths = [[term[:end] for end in range(len(term) + 1)] for term in terms]
+        prefixes = sorted({""}.union(*paths), key=lambda prefix: (len(prefix), prefix))
+        node_of = {prefix: node for node, prefix in enumerate(prefixes)}
+        parents = np.array([node_of[prefix[:-1]] for prefix in prefixes[1:]], np.intp)
+        self._children = np.bincount(parents, minlength=len(prefixes))
         self._first_child = offsets_of(self._children)[:-1] + 1
-        points = np.array([0, *(ord(prefix[-1]) for prefix in below_root)])
-        self._alphabet, self._letter = np.unique(points, return_inverse=True)
-        self._term = np.full(len(node_of), -1)
-        self._own_edits, self._edits_below = np.zeros((2, len(node_of)), np.intp)
-        for number, term in enumerate(terms):
-            edits, path = allowed_edits(term, max_edits), [node_of[term[:n]] for n in range(len(term))]
-            path.append(node_of[term])
-            self._term[path[-1]], self._own_edits[path[-1]] = number, edits
-            self._edits_below[path] = np.maximum(self._edits_below[path], edits)
+        points = [0, *(ord(prefix[-1]) for prefix in prefixes[1:])]
+        self.alphabet, self.letter = np.unique(points, return_inverse=True)
+        self.term = np.full(len(prefixes), -1)
+        self.own_edits, self.edits_below = np.full((2, len(prefixes)), -1)
+        self.edits_below[0] = 0
+        for number, (term, path) in enumerate(zip(terms, paths)):
+            nodes, edits = [node_of[prefix] for prefix in path], allowed_edits(term, max_edits)
+            self.term[nodes[-1]], self.own_edits[nodes[-1]] = number, edits
+            self.edits_below[nodes] = np.maximum(self.edits_below[nodes], edits)
+
+    def descend(self, nodes: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
+        """The children of the nodes, each with its parent's values."""
+        fan = self._children[nodes]
+        return [ranges(self._first_child[nodes], fan), *(np.repeat(each, fan) for each in values)]
+
+
+class Matcher:
+    """The intersection of a lexicon with the Levenshtein automaton, made deterministic on demand.
+
+    Each set of states that some prefix of a word reaches gets a number and a row of transitions,
+    so that words soon cost one lookup per character. The table starts afresh once it holds
+    ``max_transitions``.
+    """
+
+    def __init__(self, lexicon: Lexicon, max_transitions: int = 1 << 22) -> None:
+        self._lexicon, self._max_transitions = lexicon, max_transitions
+        self._letter_of = np.zeros(lexicon.alphabet[-1] + 2, np.intp)
+        self._letter_of[lexicon.alphabet] = np.arange(len(lexicon.alphabet))
+        self._reset()
 
     def nearest(self, words: Words, chosen: np.ndarray) -> np.ndarray:
         """(term, edits) for each chosen word: the closest term, the first of equals, or -1."""
-        terms = max(1, len(self.terms))
-        none = (self._max_edits + 1) * terms
-        best = np.full(len(chosen), none)
-        fitting = np.flatnonzero(words.ends[chosen] - words.starts[chosen] <= _LONGEST_WORD)
-        for start in range(0, len(fitting), _WORDS_PER_WALK):
-            rows = fitting[start : start + _WORDS_PER_WALK]
-            for word, term, edits in self._walk(words, chosen[rows]):
-                np.minimum.at(best, rows[word], edits * terms + term)
-        edits, term = np.divmod(best, terms)
-        return np.stack([np.where(best < none, term, -1), edits], axis=1)
-
-    def _walk(self, words: Words, chosen: np.ndarray):
-        """Intersect each word's automaton with the trie; yields (word, term, edits) per level.
-
-        Bit i of ``states[e]`` says that the path so far is within e edits of the word's first i
-        characters. A branch ends when no state is left within the edits that its terms allow.
-        """
-        lengths = words.ends[chosen] - words.starts[chosen]
-        masks = self._character_masks(words, chosen, lengths)
-        final = np.uint64(1) << lengths.astype(np.uint64)
-        word, node = np.arange(len(chosen)), np.zeros(len(chosen), np.intp)
-        initial = np.array([(2 << edits) - 1 for edits in range(self._max_edits + 1)], np.uint64)
-        states = np.repeat(initial[:, None], len(chosen), axis=1)
-        while word.size:
-            fan = self._children[node]
-            word, node = np.repeat(word, fan), ranges(self._first_child[node], fan)
-            before = np.repeat(states, fan, axis=1)
-            states = before << 1 & masks[word, self._letter[node]]
-            for edits in range(1, len(states)):
-                states[edits] |= before[edits - 1] | (before[edits - 1] | states[edits - 1]) << 1
-            reached = states[self._edits_below[node], np.arange(len(node))]
-            alive = np.flatnonzero(reached & (final[word] << 1) - 1)
-            word, node, states = word[alive], node[alive], states[:, alive]
-
-            ends = np.flatnonzero(self._term[node] >= 0)
-            edits = (states[:, ends] & final[word[ends]] == 0).sum(axis=0)
-            accepts = edits <= self._own_edits[node[ends]]
-            yield word[ends[accepts]], self._term[node[ends[accepts]]], edits[accepts]
-
-    def _character_masks(self, words: Words, chosen: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Per word and letter of the trie, the bit i + 1 for each place i that holds the letter."""
-        points = words.folded[ranges(words.starts[chosen], lengths)]
-        letter = np.searchsorted(self._alphabet, points) % len(self._alphabet)
-        bits = (self._alphabet[letter] == points).astype(np.uint64)
-        bits <<= ranges(1, lengths).astype(np.uint64)
-        masks = np.zeros(len(chosen) * len(self._alphabet), np.uint64)
-        np.add.at(masks, np.repeat(np.arange(len(chosen)), lengths) * len(self._alphabet) + letter, bits)
-        return masks.reshape(len(chosen), -1)
+        found = np.empty(len(chosen), np.int64)
+        for start in range(0, len(chosen), _WORDS_PER_RUN):
+            run = slice(start, start + _WORDS_PER_RUN)
+            found[run] = self._run(words, chosen[run])
+        return np.stack([found & 0xFFFFFFFF, found >> 32], axis=1).astype(np.int32)
+
+    def _reset(self) -> None:
+        self._sets, self._numbers = [b""] * _START, {b"": _DEAD}
+        self._next = np.zeros((_START, len(self._lexicon.alphabet)), np.int32)
+        self._match = np.full(_START, _NO_MATCH)
+        self._number(*np.zeros((3, 1), np.int64), 1)
+
+    def _run(self, words: Words, chosen: np.ndarray) -> np.ndarray:
+        """Each word's best match, as its edits in the upper half and its term in the lower."""
+        letters = self._next.shape[1]
+        if len(self._sets) * letters > self._max_transitions:
+            self._reset()
+        current, going = np.full(len(chosen), _START), np.arange(len(chosen))
+        at, ends = words.starts[chosen], words.ends[chosen]
+        while going.size:
+            cells = current[going] * letters + self._letter_of.take(words.folded[at], mode="clip")
+            if (unknown := self._next.take(cells) == _UNKNOWN).any():
+                self._explore(np.unique(cells[unknown]))
+            current[going] = reached = self._next.take(cells)
+            goes_on = (reached != _DEAD) & (at + 1 < ends[going])
+            going, at = going[goes_on], at[goes_on] + 1
+        return self._match[current]
+
+    def _explore(self, cells: np.ndarray) -> None:
+        """Fill in transitions: the letter is an insertion, or matches or replaces a child's."""
+        sources, letters = np.divmod(cells, self._next.shape[1])
+        sets = [self._sets[source] for source in sources.tolist()]
+        sizes = np.array(list(map(len, sets))) // 4
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _STATES_PER_STEP)) + 1
+        for part in np.split(np.arange(len(cells)), cuts):
+            states = np.frombuffer(b"".join(sets[part[0] : part[-1] + 1]), np.int32)
+            nodes, edits = states >> _EDIT_BITS, states & _MOST_EDITS
+            rows = np.repeat(np.arange(len(part)), sizes[part])
+            children, child_edits, child_rows = self._lexicon.descend(nodes, edits, rows)
+            child_edits += self._lexicon.letter[children] != letters[part][child_rows]
+            moves = (nodes, children), (edits + 1, child_edits), (rows, child_rows)
+            targets = self._number(*map(np.concatenate, moves), len(part))
+            self._next[sources[part], letters[part]] = targets
+
+    def _number(self, nodes: np.ndarray, edits: np.ndarray, rows: np.ndarray, count: int) -> list:
+        """The numbers of that many sets of states, each closed under leaving out a letter."""
+        lexicon, found = self._lexicon, []
+        while nodes.size:
+            spare = lexicon.edits_below[nodes] - edits
+            found.append((rows << 32 | nodes << _EDIT_BITS | edits)[spare >= 0])
+            nodes, edits, rows = lexicon.descend(*(a[spare > 0] for a in (nodes, edits + 1, rows)))
+        keys = np.sort(np.concatenate(found))
+        keys = keys[np.diff(keys >> _EDIT_BITS, prepend=-1) != 0]
+        rows, states = keys >> 32, keys.astype(np.int32)
+
+        numbers, packed = [], states.tobytes()
+        for start, end in pairwise((4 * np.searchsorted(rows, np.arange(count + 1))).tolist()):
+            numbers.append(self._numbers.setdefault(members := packed[start:end], len(self._sets)))
+            if numbers[-1] == len(self._sets):
+                self._sets.append(members)
+        if (missing := len(self._sets) - len(self._match)) > 0:
+            missing += len(self._match) // 2
+            self._next = np.pad(self._next, ((0, missing), (0, 0)))
+            self._match = np.pad(self._match, (0, missing), constant_values=_NO_MATCH)
+
+        nodes, edits = states >> _EDIT_BITS, keys & _MOST_EDITS
+        accepts = edits <= lexicon.own_edits[nodes]
+        matches = edits[accepts] << 32 | lexicon.term[nodes[accepts]]
+        np.minimum.at(self._match, np.array(numbers)[rows[accepts]], matches)
+        return numbers

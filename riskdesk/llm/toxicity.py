@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from riskdesk.llm.lexicon import Lexicon
+from riskdesk.llm.lexicon import Lexicon, Matcher
 from riskdesk.llm.words import Tokenizer, WordMemo, Words, map_words, offsets_of
 
 # The intercept, and the weights of the hits' sum, their density and their densest stretch, that
@@ -151,7 +151,7 @@ class Assessor:
         self._score_context = model.context.scorer()
         self._terms = pa.array(model.lexicon.terms, pa.string())
         self._evidence = np.append(model.evidence, 0)
-        self.match = WordMemo(model.lexicon.nearest, np.zeros(2, np.int32), _MEMO_BYTES)
+        self.match = WordMemo(Matcher(model.lexicon).nearest, np.zeros(2, np.int32), _MEMO_BYTES)
 
     def assess(self, words: Words) -> pa.Array:
         hits = self._hits(words, np.zeros(words.texts))
@@ -190,7 +190,8 @@ class Assessor:
         densest = np.zeros(words.texts)
         np.maximum.at(densest, hits.owners, stretches.round(9))
         percent = 100 * total / (words.counts + _DENSITY_PADDING_WORDS)
-        return np.stack([np.ones(words.texts), np.log1p(total), np.sqrt(percent), np.log1p(densest)], 1)
+        columns = np.ones(words.texts), np.log1p(total), np.sqrt(percent), np.log1p(densest)
+        return np.stack(columns, axis=1)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:

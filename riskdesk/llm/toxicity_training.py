@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskdesk.llm.frames import lookup
-from riskdesk.llm.lexicon import LONGEST_TERM, Lexicon
+from riskdesk.llm.lexicon import Lexicon
 from riskdesk.llm.toxicity import (
     DEFAULT_COEFFICIENTS,
     Assessor,
@@ -22,14 +22,16 @@ from riskdesk.llm.toxicity import (
 from riskdesk.llm.words import GOLDEN, Tokenizer, Words
 from riskdesk.workspace import materialize
 
-# What is believed before any label: the log odds that some word, or a given term, is abusive; the
-# chance that a misspelling of an abusive term is; and how much rarer clean texts are among those
-# that hold an abusive word.
-_WORD_ODDS, _GIVEN_TERM_ODDS = -6.0, 4.0
+# What is believed before any label: how many of the recurring words are abusive; the log odds
+# that a given term is; the chance that a misspelling of an abusive term is; and how much rarer
+# clean texts are among those that hold an abusive word.
+_EXPECTED_TERMS = 30
+_GIVEN_TERM_ODDS = 4.0
 _MISSPELLING_CHANCE = 0.8
 _CLEAN_RATIO = 0.05
 
 _LEAST_TERM_ODDS = -2.0
+_LONGEST_TERM = 60
 _ROWS_PER_FLUSH = 1 << 20
 
 
@@ -70,7 +72,7 @@ def fit_toxicity(
     given = Tokenizer().split(given_terms)
     terms = dict.fromkeys(map(given.spell, range(len(given.hashes))), _GIVEN_TERM_ODDS)
     learned = _learn_terms(labelled, evidence, max_terms)
-    terms |= {term: _WORD_ODDS for term in learned if term not in terms}
+    terms |= {term: 0.0 for term in learned if term not in terms}
     odds = np.array(list(terms.values()))
     model = ToxicityModel(Lexicon(list(terms), max_edits), odds, odds, context=context)
     model = _with_spellings(model, labelled, evidence, learned, max_spellings)
@@ -101,7 +103,8 @@ def _count_texts(
 
     def combined(parts: list[pa.Table]) -> list[pa.RecordBatch]:
         sums = [("toxic", "sum"), ("clean", "sum")]
-        totals = pa.concat_tables(parts).group_by(["word", "tag"], use_threads=False).aggregate(sums)
+        groups = pa.concat_tables(parts).group_by(["word", "tag"], use_threads=False)
+        totals = groups.aggregate(sums)
         return totals.rename_columns(["word", "tag", "toxic", "clean"]).to_batches()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,15 +129,18 @@ def _count_texts(
 
 
 def _learn_terms(labelled: DataFrame, evidence: _Evidence, limit: int) -> dict[str, float]:
-    """The words that mark toxic texts, with their evidence, the strongest first.
+    """The words that mark toxic texts, with their log odds, the strongest first.
 
     A word counts no more often than it has different neighbours on each side. Otherwise a toxic
     text with many copies would put all its rare words into the lexicon.
     """
     counts = _count_texts(labelled, lambda: lambda words: np.zeros(len(words.hashes), np.int32))
+    recurring = materialize(counts.where(F.col("toxic") + F.col("clean") > 1))
+    # The more words there are, the more of them occur only in toxic texts by chance.
+    prior = log(_EXPECTED_TERMS / (_EXPECTED_TERMS + recurring.count()))
     candidates = (
-        counts.withColumn("evidence", evidence.of_counts())
-        .where((F.col("toxic") > 1) & (F.col("evidence") + _WORD_ODDS >= _LEAST_TERM_ODDS))
+        recurring.withColumn("evidence", evidence.of_counts())
+        .where((F.col("toxic") > 1) & (F.col("evidence") > max(0, _LEAST_TERM_ODDS - prior)))
         .orderBy(F.desc("evidence"), "word")
         .limit(limit)
         .collect()
@@ -162,7 +168,7 @@ def _learn_terms(labelled: DataFrame, evidence: _Evidence, limit: int) -> dict[s
     settings = (
         labelled.where("toxic")
         .mapInArrow(uses, "word long, term string, before long, after long")
-        .where(F.length("term") <= LONGEST_TERM)
+        .where(F.length("term") <= _LONGEST_TERM)
         .groupBy("word", "term")
         .agg(F.least(F.count_distinct("before"), F.count_distinct("after")))
     )
@@ -172,7 +178,7 @@ def _learn_terms(labelled: DataFrame, evidence: _Evidence, limit: int) -> dict[s
         for word, term, neighbours in settings.collect()
     }
     ranked = sorted(learned.items(), key=lambda item: (-item[1], item[0]))
-    return {term: odds for term, odds in ranked if odds + _WORD_ODDS >= _LEAST_TERM_ODDS}
+    return {term: prior + odds for term, odds in ranked if prior + odds >= _LEAST_TERM_ODDS}
 
 
 def _with_spellings(
@@ -197,7 +203,8 @@ def _with_spellings(
     )
     hashes = seen["word"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
-    hashes, term, odds = hashes[order], seen["tag"].to_numpy()[order], seen["evidence"].to_numpy()[order]
+    hashes = hashes[order]
+    term, odds = (seen[name].to_numpy()[order] for name in ("tag", "evidence"))
 
     terms = model.lexicon.terms
     own = find_sorted(hashes, Tokenizer().split(terms).hashes)
@@ -209,7 +216,8 @@ def _with_spellings(
     abusive = np.bincount(term[is_variant & (odds > 0)], minlength=len(terms))
     term_chance = sigmoid(model.exact_odds + np.append(odds, 0)[own])
     chance = (term_chance * (abusive + _MISSPELLING_CHANCE) / (variants + 1)).clip(1e-6, 1 - 1e-6)
-    return replace(model, variant_odds=np.log(chance / (1 - chance)), spellings=hashes, evidence=odds)
+    variant_odds = np.log(chance / (1 - chance))
+    return replace(model, variant_odds=variant_odds, spellings=hashes, evidence=odds)
 
 
 def _fit_coefficients(
