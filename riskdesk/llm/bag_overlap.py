@@ -72,9 +72,9 @@ def links_between_classes(
         members.groupBy("bucket", "class")
         .count()
         .groupBy("bucket")
-        .agg(F.max(F.struct("count", "class"))["class"].alias("main"), F.count("*").alias("classes"))
-        .where(F.col("classes") > 1)
-        .drop("classes")
+        .agg(F.max(F.struct("count", "class"))["class"].alias("main"), F.count("*").alias("n"))
+        .where(F.col("n") > 1)
+        .drop("n")
     )
     involved = materialize(
         lookup(members, F.col("bucket"), divided, "divided", salt_by="node")
@@ -145,7 +145,8 @@ def _tiles(suspects: DataFrame, threshold: float, block_tokens: int) -> DataFram
         .withColumn("family_load", F.sum("load").over(family))
         .withColumn("strata", F.collect_list(stratum).over(family))
         .where(F.col("family_load") > 2)
-        .select("stratum", F.ceil("load").alias("blocks"), F.filter("strata", can_link).alias("meets"))
+        .withColumns({"blocks": F.ceil("load"), "meets": F.filter("strata", can_link)})
+        .select("stratum", "blocks", "meets")
     )
 
     def blocks_of(other: Column) -> Column:
@@ -154,7 +155,7 @@ def _tiles(suspects: DataFrame, threshold: float, block_tokens: int) -> DataFram
 
     is_large, lane = F.isnotnull("plan"), F.pmod(F.xxhash64("node"), F.col("plan.blocks"))
     own = F.when(is_large, F.xxhash64("stratum", lane)).otherwise(F.col("main"))
-    others = F.when(is_large, F.flatten(F.transform("plan.meets", blocks_of))).otherwise(F.array(own))
+    others = F.coalesce(F.flatten(F.transform("plan.meets", blocks_of)), F.array(own))
     return (
         lookup(rows, F.col("stratum"), plans, "plan", salt_by="node")
         .select("class", "weight", "tokens", own.alias("block"), F.explode(others).alias("other"))

@@ -53,7 +53,7 @@ class FieldTurn:
 
 @dataclass(frozen=True)
 class ListTurns:
-    """One turn per element of the list at ``path``, from the element's fields ``role`` and ``text``.
+    """One turn per element of the list at ``path``, from its fields ``role`` and ``text``.
 
     ``roles`` renames speakers. With ``part``, the text may also be a list of parts, whose fields
     of that name are joined.
@@ -103,18 +103,13 @@ class Layout:
 
 
 _SYSTEM = FieldTurn("system", "system", optional=True)
+_SPEAKERS = {"human": "user", "gpt": "assistant"}
 
 # The field names of the layouts that public instruction and chat data sets commonly use.
 LAYOUTS = (
     Layout("messages", [_SYSTEM, ListTurns("messages", "role", "content")], ["prompt"]),
     Layout("message_parts", [_SYSTEM, ListTurns("messages", "role", "content", part="text")]),
-    Layout(
-        "speakers",
-        [
-            _SYSTEM,
-            ListTurns("conversations", "from", "value", roles={"human": "user", "gpt": "assistant"}),
-        ],
-    ),
+    Layout("speakers", [_SYSTEM, ListTurns("conversations", "from", "value", roles=_SPEAKERS)]),
     Layout(
         "instruction",
         [_SYSTEM, FieldTurn("user", "instruction", "input"), FieldTurn("assistant", "output")],

@@ -97,14 +97,16 @@ class ChatTemplate:
             "formatted": F.array_join(pieces, ""),
             "loss_spans": F.aggregate(name, begin, advance, lambda state: state["spans"]),
         }
-        return chats.withColumn(name, F.transform("turns", escaped)).withColumns(rendered).drop(name)
+        prepared = chats.withColumn(name, F.transform("turns", escaped))
+        return prepared.withColumns(rendered).drop(name)
 
     def parse(self, formatted: Column | str) -> Column:
         """The canonical turns of a rendered text."""
         one_turn = f"(?s){_pattern(self.turn_start)}(.*?){_pattern(self.turn_end)}\\n"
 
         def read(piece: Column) -> Column:
-            role, text = F.substring_index(piece, "\n", 1), F.substr(piece, F.instr(piece, "\n") + 1)
+            role = F.substring_index(piece, "\n", 1)
+            text = F.substr(piece, F.length(role) + 2)
             return turn(self.unescape(role), self.unescape(text))
 
         return F.transform(F.regexp_extract_all(formatted, F.lit(one_turn)), read)

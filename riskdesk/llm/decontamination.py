@@ -12,7 +12,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -105,7 +105,7 @@ def _with_leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria, name:
     return searched
 
 
-def _blocks(benchmark: DataFrame, criteria: Criteria) -> Iterator[list]:
+def _blocks(benchmark: DataFrame, criteria: Criteria) -> Iterator[list[Row]]:
     answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit(None)
     items = benchmark.where(F.isnotnull("text")).select(
         "item_id", "text", F.coalesce(answer, F.lit("")).alias("answer")
@@ -117,7 +117,9 @@ def _blocks(benchmark: DataFrame, criteria: Criteria) -> Iterator[list]:
         yield items.where(is_inside).distinct().sort(*items.columns).collect()
 
 
-def common_subsequence(wanted: Sequence[Hashable], text: Sequence[Hashable]) -> list[tuple[int, int]]:
+def common_subsequence(
+    wanted: Sequence[Hashable], text: Sequence[Hashable]
+) -> list[tuple[int, int]]:
     """The places in both of a longest common subsequence, which ends as early as it can.
 
     A column of the usual table is one integer, with a bit wherever the length grows.
@@ -147,7 +149,9 @@ def common_subsequence(wanted: Sequence[Hashable], text: Sequence[Hashable]) ->
 class BenchmarkIndex:
     """One block of items, with their passages in the latent space."""
 
-    def __init__(self, items: Sequence, words: Words, space: LatentSpace, criteria: Criteria) -> None:
+    def __init__(
+        self, items: Sequence[Row], words: Words, space: LatentSpace, criteria: Criteria
+    ) -> None:
         self._space, self._criteria = space, criteria
         self._ids = [item.item_id for item in items]
         self._words = [each.tolist() for each in np.split(words.hashes, words.bounds[1:-1])]
@@ -160,7 +164,8 @@ class BenchmarkIndex:
         self._passages = Passages.of(words)
         self._norms = self._passages.norms(space.idf)
         # An item shorter than a passage has a smaller cosine even with one that quotes all of it.
-        self._least_cosines = criteria.min_cosine * np.sqrt((self._passages.terms != NO_TERM).mean(1))
+        filled = (self._passages.terms != NO_TERM).mean(axis=1)
+        self._least_cosines = criteria.min_cosine * np.sqrt(filled)
         # Scaled so that a product estimates the cosine, as a multiple of the least that counts.
         latent = space.project(self._passages, self._norms)
         scale = np.maximum(np.square(latent).sum(axis=1), 1e-9) * self._least_cosines
@@ -188,7 +193,8 @@ class BenchmarkIndex:
         norms = passages.norms(idf)
         latent = self._space.project(passages, norms)
         for first in range(0, len(latent), _PASSAGES_PER_PRODUCT):
-            close = np.flatnonzero(latent[first : first + _PASSAGES_PER_PRODUCT] @ self._probes >= 1)
+            estimates = latent[first : first + _PASSAGES_PER_PRODUCT] @ self._probes
+            close = np.flatnonzero(estimates >= 1)
             for at in range(0, len(close), _PAIRS_PER_CHECK):
                 found, asked = np.divmod(close[at : at + _PAIRS_PER_CHECK], len(own.first))
                 found += first

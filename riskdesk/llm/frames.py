@@ -56,21 +56,22 @@ def sum_arrays(
     """
     schema = "start long, values binary"
 
+    def as_rows(slices: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        if slices:
+            packed = [values.tobytes() for values in slices.values()]
+            yield pa.record_batch({"start": list(slices), "values": packed})
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         flat = np.asarray(partial(batches), np.float64).ravel()
-        starts = [at for at in range(0, flat.size, _SLICE_VALUES) if flat[at:][:_SLICE_VALUES].any()]
-        if starts:
-            slices = [flat[at:][:_SLICE_VALUES].tobytes() for at in starts]
-            yield pa.record_batch({"start": starts, "values": slices})
+        slices = {at: flat[at : at + _SLICE_VALUES] for at in range(0, flat.size, _SLICE_VALUES)}
+        return as_rows({start: values for start, values in slices.items() if values.any()})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for start, values in zip(batch["start"].to_pylist(), batch["values"]):
                 sums[start] = sums.get(start, 0) + np.frombuffer(values.as_buffer())
-        if sums:
-            slices = [values.tobytes() for values in sums.values()]
-            yield pa.record_batch({"start": list(sums), "values": slices})
+        return as_rows(sums)
 
     total = np.zeros(shape)
     added = rows.mapInArrow(cut, schema).repartition("start").mapInArrow(add, schema)

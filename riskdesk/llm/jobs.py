@@ -99,7 +99,7 @@ def search_embeddings(
 
 
 def archive_pages(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Pack the pages into web archives, storing equal ones once, and verify them by reading back."""
+    """Pack the pages into web archives, storing equal ones once, and read them back to verify."""
     pages = read_table(spark, data_dir, "pages")
     packages = web_archives.write_packages(pages, job_folder(spark, output))
     return web_archives.describe_payloads(web_archives.read_packages(packages))

@@ -17,7 +17,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
 from riskdesk.llm.frames import sum_arrays
-from riskdesk.llm.words import GOLDEN, Tokenizer, WordMemo, Words, map_words, mix, offsets_of, ranges
+from riskdesk.llm.words import (
+    GOLDEN,
+    Tokenizer,
+    WordMemo,
+    Words,
+    map_words,
+    mix,
+    offsets_of,
+    ranges,
+)
 
 UNDETERMINED = "und"
 
@@ -223,7 +232,8 @@ class _Labeller:
     def label(self, words: Words) -> pa.Array:
         languages = len(self._model.languages)
         if not languages:
-            return pa.array([{"lang": UNDETERMINED, "score": 0.0, "spans": []}] * words.texts, _VERDICT)
+            verdict = {"lang": UNDETERMINED, "score": 0.0, "spans": []}
+            return pa.array([verdict] * words.texts, _VERDICT)
         scores = self._scores(words)
         lettered = np.flatnonzero(~np.isnan(scores[:, 0]))
         scores, bounds = scores.take(lettered, axis=0), np.searchsorted(lettered, words.bounds)
@@ -235,10 +245,9 @@ class _Labeller:
         likelihoods = np.exp(totals - totals.max(axis=1, keepdims=True))
         certainty = likelihoods[np.arange(len(firsts)), language] / likelihoods.sum(axis=1)
         lengths = np.add.reduceat(ends - starts, firsts)
-        letters, certain = (
-            np.bincount(owner * languages + language, each, words.texts * languages).reshape(-1, languages)
-            for each in (lengths, lengths * certainty)
-        )
+        letters, certain = np.zeros((2, words.texts, languages))
+        np.add.at(letters, (owner, language), lengths)
+        np.add.at(certain, (owner, language), lengths * certainty)
         main = letters.argmax(axis=1)
         score = certain[np.arange(words.texts), main] / np.maximum(1, letters.sum(axis=1))
         main[~letters.any(axis=1)] = languages
@@ -248,4 +257,5 @@ class _Labeller:
         spans = pa.ListArray.from_arrays(
             np.searchsorted(firsts, bounds), pa.StructArray.from_arrays(columns, fields=list(_SPAN))
         )
-        return pa.StructArray.from_arrays([self._names.take(main), score, spans], fields=list(_VERDICT))
+        columns = [self._names.take(main), score, spans]
+        return pa.StructArray.from_arrays(columns, fields=list(_VERDICT))

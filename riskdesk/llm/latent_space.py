@@ -33,7 +33,7 @@ _FAN_IN = 8
 class Passages:
     """Passage i is the rows ``first[i]`` and the next of ``halves``, padded with ``NO_TERM``.
 
-    It starts at the word ``starts[i]`` of the text ``owners[i]``; ``terms[i]`` are its sorted terms.
+    It starts at word ``starts[i]`` of the text ``owners[i]``; ``terms[i]`` are its sorted terms.
     """
 
     halves: np.ndarray
@@ -59,7 +59,7 @@ class Passages:
         return np.diff(self.terms, axis=1, prepend=np.int32(-1)) != 0
 
     def norms(self, idf: np.ndarray) -> np.ndarray:
-        """The lengths of the TF-IDF vectors; a count's square is the sum of the first odd numbers."""
+        """The lengths of the TF-IDF vectors; n squared is the sum of the first n odd numbers."""
         places = np.arange(PASSAGE_WORDS, dtype=np.int8)
         repeats = places - np.maximum.accumulate(self.is_new_term() * places, axis=1)
         return np.sqrt(((2 * repeats + 1) * np.square(idf.take(self.terms))).sum(axis=1))

@@ -138,7 +138,8 @@ class _Wording:
         span = slice(min(matched, default=0), max(matched, default=-1) + 1)
         kept = set(matched.values())
         missing = [word for at, word in enumerate(own) if at not in kept]
-        return span, missing, [words[at] for at in range(span.start, span.stop) if at not in matched]
+        added = [words[at] for at in range(span.start, span.stop) if at not in matched]
+        return span, missing, added
 
 
 class Scanner:

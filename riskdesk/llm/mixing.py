@@ -53,9 +53,8 @@ def plan_mixture(
         raise ValueError("the volume must not be negative, and max_epochs must be positive")
     key = unit_hash(F.lit(seed), "doc_id", "text")
     key_range = F.floor(key * lane_count(docs.sparkSession))
-    ranges = materialize(
-        docs.groupBy("source", key_range.alias("range")).agg(F.sum(word_count("text")).alias("words"))
-    )
+    words = F.sum(word_count("text")).alias("words")
+    ranges = materialize(docs.groupBy("source", key_range.alias("range")).agg(words))
     cuts = materialize(_cuts(ranges, _targets(ranges, weights, volume, max_epochs)))
 
     plan_name, side_name = spare_names(docs, "plan", "side")

@@ -149,7 +149,8 @@ def _segments_and_packs(
         for batch in batches:
             is_query = batch["vec_id"].is_null().to_numpy(zero_copy_only=False)
             labels = 2 * batch["segment"].to_numpy().astype(np.int64) + is_query
-            for label, start, rows in zip(*np.unique(labels, return_index=True, return_counts=True)):
+            distinct = np.unique(labels, return_index=True, return_counts=True)
+            for label, start, rows in zip(*distinct):
                 run = batch.slice(start, rows)
                 for at in range(0, rows, _QUERIES_PER_PACK):
                     yield divmod(label, 2), run.slice(at, _QUERIES_PER_PACK)

@@ -11,7 +11,9 @@ from riskdesk.llm.zip_directory import ArchiveError
 
 # The profile that the WARC standard gives to a revisit of an unchanged payload.
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 
 # Result columns and the headers that they come from.
 HEADER_COLUMNS = {
@@ -94,7 +96,8 @@ def parse_records(stream: BinaryIO) -> Iterator[dict]:
         if headers.get("content-type", "").startswith("application/http"):
             end_of_head = _BLANK_LINE.search(block)
             block = block[end_of_head.end() :] if end_of_head else b""
-        yield {name: headers.get(field) for name, field in HEADER_COLUMNS.items()} | {"payload": block}
+        columns = {name: headers.get(field) for name, field in HEADER_COLUMNS.items()}
+        yield columns | {"payload": block}
 
 
 def _parse_headers(stream: BinaryIO) -> dict[str, str]:

@@ -182,14 +182,17 @@ def describe_payloads(records: DataFrame) -> DataFrame:
         .select("record_id", "page_id", "payload_bytes", "payload_digest")
         .dropDuplicates(["record_id"])
     )
-    resolved = lookup(measured, F.col("refers_to_record"), revisited, "response", salt_by="record_id")
+    referred = F.col("refers_to_record")
+    resolved = lookup(measured, referred, revisited, "response", salt_by="record_id")
     size, digest = (
         F.when(is_response, F.col(name)).otherwise(F.col("response")[name]).alias(name)
         for name in ("payload_bytes", "payload_digest")
     )
     intact = F.col("declared_digest").eqNullSafe(F.concat(F.lit("sha256:"), digest))
     refers_to = F.col("response.page_id").alias("refers_to")
-    return resolved.select("page_id", size, digest, "record_type", refers_to, intact.alias("intact"))
+    return resolved.select(
+        "page_id", size, digest, "record_type", refers_to, intact.alias("intact")
+    )
 
 
 def _record_id(page_id: Column) -> Column:

@@ -113,9 +113,10 @@ class Tokenizer:
         reached = offsets_of(pc.binary_length(encoded).fill_null(0).to_numpy() + _BYTES_PER_ROW)
         start = 0
         while start < len(texts):
-            stop = min(len(texts), int(np.searchsorted(reached, reached[start] + self._chunk_bytes)))
+            stop = int(np.searchsorted(reached[:-1], reached[start] + self._chunk_bytes))
             chunk = encoded[start:stop].to_pylist()
-            yield slice(start, stop), self.split([(t or b"").decode(errors="replace") for t in chunk])
+            decoded = [(text or b"").decode(errors="replace") for text in chunk]
+            yield slice(start, stop), self.split(decoded)
             start = stop
 
     def scan(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
@@ -141,7 +142,8 @@ class Tokenizer:
         running = folded * self._powers[:size]
         np.cumsum(running, out=running)
         unshift = np.uint64(pow(int(GOLDEN), -size, 1 << 64))
-        return mix((running[ends - 1] - running[starts - 1]) * self._powers[size - starts] * unshift)
+        sums = running[ends - 1] - running[starts - 1]
+        return mix(sums * self._powers[size - starts] * unshift)
 
 
 class WordMemo:
@@ -163,7 +165,8 @@ class WordMemo:
         values = self._values.take(slots, axis=0)
         unknown = np.flatnonzero(self._hashes[slots] != words.hashes)
         if unknown.size:
-            _, first, same = np.unique(words.hashes[unknown], return_index=True, return_inverse=True)
+            hashes = words.hashes[unknown]
+            _, first, same = np.unique(hashes, return_index=True, return_inverse=True)
             new = unknown[first]
             computed = self._compute(words, new)
             values[unknown] = computed[same]

@@ -26,7 +26,11 @@ PARTS = [{"type": "text", "text": "Q"}, {"type": "image"}, {"text": "?"}]
 SPEAKERS = [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}, {"from": "tool"}]
 MAPPED = [
     ({"messages": MESSAGES, "meta": {"prompt": 1}}, "messages", EXCHANGE),
-    ({"prompt": "Q", "system": "S", "messages": MESSAGES}, "messages", [("system", "S"), *EXCHANGE]),
+    (
+        {"prompt": "Q", "system": "S", "messages": MESSAGES},
+        "messages",
+        [("system", "S"), *EXCHANGE],
+    ),
     (
         {"messages": [{"role": "user", "content": PARTS}, MESSAGES[1]]},
         "message_parts",
@@ -45,13 +49,14 @@ MAPPED = [
 
 
 def records(spark, *values):
-    texts = [value if value is None or isinstance(value, str) else json.dumps(value) for value in values]
+    texts = [json.dumps(value) if isinstance(value, dict) else value for value in values]
     return materialize(small_table(spark, list(enumerate(texts)), "id long, record string"))
 
 
 def test_each_layout_gives_canonical_turns(spark):
     converted = canonical_turns(records(spark, *(record for record, _, _ in MAPPED)))
-    assert [row[1:] for row in rows_of(converted, "id", "layout", "turns")] == [m[1:] for m in MAPPED]
+    expected = [(number, *case[1:]) for number, case in enumerate(MAPPED)]
+    assert rows_of(converted, "id", "layout", "turns") == expected
 
 
 def test_a_fingerprint_ignores_order_values_and_metadata(spark):
@@ -77,14 +82,14 @@ def test_unknown_shapes_are_reported_and_can_be_declared(spark):
 @pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("[T]", "</s>", ["$\\"])])
 def test_hostile_texts_survive_the_round_trip(spark, template):
     dice, controls = random.Random(0), [template.turn_start, template.turn_end, *template.reserved]
-    pieces = [*controls, "&#", "&#60;", "&#38;#", "&#10;", "&", "<", "[", "|im_end|>", "\n", "😀", ""]
+    pieces = [*controls, *"&# &#60; &#38;# &#10; & < [ |im_end|> 😀".split(), "\n", ""]
 
     def hostile():
         return "".join(dice.choices(pieces, k=dice.randint(0, 6)))
 
     chats = [
-        [(dice.choice(["user", "assistant", hostile()]), hostile()) for _ in range(dice.randint(0, 5))]
-        for _ in range(300)
+        [(dice.choice(["user", "assistant", hostile()]), hostile()) for _ in range(number % 6)]
+        for number in range(300)
     ]
     schema = "id long, turns array<struct<role: string, text: string>>"
     rendered = template.render(small_table(spark, list(enumerate(chats)), schema))

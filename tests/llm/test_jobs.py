@@ -44,7 +44,8 @@ def remainders(ids, folds):
 def test_a_job_returns_what_its_sql_states(spark, sample_dir, job, table, statement):
     with duckdb.connect() as connection:
         connection.register(table, stored(sample_dir, table))
-        assert_same_rows(job(spark, sample_dir).toArrow(), connection.sql(statement).to_arrow_table())
+        expected = connection.sql(statement).to_arrow_table()
+    assert_same_rows(job(spark, sample_dir).toArrow(), expected)
 
 
 def test_equal_documents_share_a_class(spark, sample_dir):

@@ -82,4 +82,4 @@ def test_odd_rows_and_several_licences(spark):
 
 def test_a_template_that_no_cue_leads_to_is_refused(spark):
     with pytest.raises(ValueError, match="no cue"):
-        scan_licenses(documents(spark, []), templates=[Template("Own", "permissive", "Do as you like")])
+        scan_licenses(documents(spark, []), templates=[Template("Own", "permissive", "Use it")])

@@ -41,7 +41,7 @@ def test_each_source_is_cut_at_its_target(docs):
     plan = plan_mixture(docs, (3, 1, 2), **SETTINGS).collect()
     weights = {"B": 3, "a": 1, "z": 2, "é": 3, None: 1}
     by_source = {source: [row for row in plan if row.source == source] for source in weights}
-    sizes = {source: sum(count_words(row.text) for row in rows) for source, rows in by_source.items()}
+    sizes = {name: sum(count_words(row.text) for row in rows) for name, rows in by_source.items()}
     for source, target in reshared(sizes, weights).items():
         rows = by_source[source]
         assert (rows[0].source_size, rows[0].target) == (sizes[source], pytest.approx(target))

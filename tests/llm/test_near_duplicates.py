@@ -82,7 +82,8 @@ def test_a_signature_does_not_depend_on_the_texts_beside_it():
 
 @pytest.mark.parametrize("task_links", [1000, 8], ids=["one task", "contracted"])
 def test_components_of_chains_and_stars(spark, task_links):
-    links = [(n, n + 1) for n in range(40)] + [(100, n) for n in range(101, 160)] + [(7, 7), (-1, -2)]
+    links = [(n, n + 1) for n in range(40)] + [(100, n) for n in range(101, 160)]
+    links += [(7, 7), (-1, -2)]
     found = connected_components(small_table(spark, links, "a long, b long"), task_links)
     spans = found.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
     assert rows_of(spans.drop("component")) == [(-2, -1, 2), (0, 40, 41), (100, 159, 60)]

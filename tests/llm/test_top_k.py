@@ -62,7 +62,8 @@ def test_odd_rows(spark):
 
 
 def test_scores_beyond_64_bits_are_clamped(spark):
-    vectors = small_table(spark, [(1, [2**62, 2**62]), (2, [2**62, -(2**62)]), (3, [4, 4])], VECTORS)
+    rows = [(1, [2**62, 2**62]), (2, [2**62, -(2**62)]), (3, [4, 4])]
+    vectors = small_table(spark, rows, VECTORS)
     assert rows_of(top_k(vectors.where("vec_id = 1"), vectors, 2)) == [
         (1, 1, 3, 2**63 - 1),
         (1, 2, 2, 0),

@@ -26,7 +26,8 @@ def test_words_and_their_hashes_do_not_depend_on_the_chunks(texts, chunk_bytes):
             own = range(*words.bounds[text : text + 2])
             found.append([words.spell(word) for word in own])
             for word in own:
-                assert hash_of.setdefault(words.spell(word), words.hashes[word]) == words.hashes[word]
+                hashed = words.hashes[word]
+                assert hash_of.setdefault(words.spell(word), hashed) == hashed
     pattern = r"(?V1)[日本の]|[[\p{L}\p{N}\p{M}]--[日本の]]+"
     assert found == [regex.findall(pattern, (text or "").lower()) for text in texts]
     assert len(set(hash_of.values())) == len(hash_of)
