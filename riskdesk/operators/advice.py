@@ -111,7 +111,8 @@ class _Profiles:
         counts[:, 1:] += offered[:, 1:].sum(axis=0, keepdims=True)
         counts[1:, 1:] -= offered[1:, 1:]
         numbers = np.arange(self.count, dtype=np.int32)
-        return self._spark.createDataFrame(pa.table({"_profile": numbers, "_count": counts.ravel()}))
+        table = pa.table({"_profile": numbers, "_count": counts.ravel()})
+        return self._spark.createDataFrame(table)
 
 
 def _comparable(risk: str) -> Column:
@@ -149,20 +150,14 @@ def _count_offers(profiles: DataFrame, offers: DataFrame) -> DataFrame:
     """Each profile's ``_count``, from running counts per flag and per pair of flags."""
 
     def needs(income: str, accumulation: str) -> Column:
-        keys = {"income": [income], "accumulation": [accumulation], "both": [income, accumulation]}
-        rows = [
-            F.struct(
-                F.concat(F.lit(kind), *(F.concat(F.lit(" "), flag) for flag in flags)).alias("need"),
-                F.lit(-1 if kind == "both" else 1).alias("sign"),
-            )
-            for kind, flags in keys.items()
-        ]
-        return F.inline(F.array(*rows))
+        return F.expr(f"""stack(3, 'income ' || {income}, 1, 'accumulation ' || {accumulation}, 1,
+                                   {income} || ' and ' || {accumulation}, -1) AS (need, sign)""")
 
     offered = offers.select("risk", needs("income", "accumulation")).dropna()
     asked = profiles.select("_profile", F.col("risk_propensity").alias("risk"), needs(*FLAGS))
     events = offered.groupBy("need", "risk").count().unionByName(asked, allowMissingColumns=True)
-    counted = with_running(materialize(events), "need", ["risk", "_profile"], n=running_sum("count"))
+    order = ["risk", "_profile"]
+    counted = with_running(materialize(events), "need", order, n=running_sum("count"))
     total = or_zero(F.sum(F.col("sign") * F.col("n"))).alias("_count")
     return counted.where(F.col("_profile").isNotNull()).groupBy("_profile").agg(total)
 

@@ -82,7 +82,8 @@ def _first_refused(requests: DataFrame, over_quota: DataFrame, order: str) -> Da
     cutoffs = [clients.filter(pc.field("nth") == 1).select(["client_id", "first"])]
     if running_out := clients.filter(pc.field("nth") > 1):
         cutoffs.append(nth_request(requests, running_out, order).toArrow())
-    return pa.concat_tables(pa.table(each.columns, schema=_CUTOFFS) for each in cutoffs).combine_chunks()
+    cutoffs = [pa.table(each.columns, schema=_CUTOFFS) for each in cutoffs]
+    return pa.concat_tables(cutoffs).combine_chunks()
 
 
 def admit(

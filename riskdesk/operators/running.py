@@ -78,7 +78,9 @@ def with_block(rows: DataFrame, order: Sequence[str], cuts: Sequence[Row], name:
     return with_place(rows, place, places, len(cuts), name)
 
 
-def with_place(rows: DataFrame, value: Column, ascending: Column, size: int, name: str) -> DataFrame:
+def with_place(
+    rows: DataFrame, value: Column, ascending: Column, size: int, name: str
+) -> DataFrame:
     """Add how many elements of a constant array of that size are at most ``value``; 0 for null.
 
     This is a binary search, unrolled so that Spark compiles it.

@@ -19,7 +19,8 @@ DAYS_OF_QUOTA_LEFT = statement(f"""
         SELECT client_id, {day("sent_at")} AS day FROM decided
     ), busy_days AS (
         SELECT day FROM dated GROUP BY day
-        QUALIFY count(*) >= greatest(median(count(*)) OVER () / 100, least(max(count(*)) OVER (), 2))
+        QUALIFY count(*) >= median(count(*)) OVER () / 100
+            AND count(*) >= least(max(count(*)) OVER (), 2)
     )
     SELECT client_id, {DEFAULT_QUOTA} - count(*) AS remaining,
            count(*) FILTER (day > today - 7) AS recent_requests,

@@ -88,7 +88,9 @@ def _writes(tables: Tables, quota: int) -> DataFrame:
         sample_from=updates.select("id").union(requests.select("id")),
     )
     by_model = F.col("writer") == _MODEL
-    written = {name: F.when(by_model, F.col("predicted")[name]).otherwise(F.col(name)) for name in fresh}
+    written = {
+        name: F.when(by_model, F.col("predicted")[name]).otherwise(F.col(name)) for name in fresh
+    }
     later = joined.where(~by_model | F.col("scorable")).withColumns(
         written | {"valid_from": F.greatest("valid_from", "inserted_at")}
     )
@@ -117,9 +119,11 @@ def erase_inactive_clients(
     inputs = {name: tables.read_all_columns(name) for name in _ERASED_ROWS}
     needs, updates = inputs["needs"], inputs["risk_updates"]
     whole_row = F.struct("*").alias("row")
-    messages = parse_messages(inputs["notifications"].select(*schemas.NOTIFICATIONS.names, whole_row))
+    packed = inputs["notifications"].select(*schemas.NOTIFICATIONS.names, whole_row)
+    messages = parse_messages(packed)
 
-    inactive = materialize(_activity(needs, messages).where(F.col("last_active_at") < F.lit(cutoff)))
+    is_inactive = F.col("last_active_at") < F.lit(cutoff)
+    inactive = materialize(_activity(needs, messages).where(is_inactive))
     clients = inactive.select("client_id")
     erased_ids = join_by_client(needs.select("id", "client_id"), clients, "left_semi", salt_by="id")
     erased_updates = updates.groupBy("id").count().join(erased_ids, "id").groupBy("client_id")
@@ -138,7 +142,7 @@ def erase_inactive_clients(
     for name, removed in zip(_ERASED_ROWS, erased):
         written, before = spark.read.parquet(drafts[name].path).count(), inputs[name].count()
         if written + removed != before:
-            raise RuntimeError(f"{name}: {written} rows kept and {removed} erased, but {before} read")
+            raise RuntimeError(f"{name}: {written} rows kept and {removed} erased, of {before}")
     for name, draft in drafts.items():
         targets[name].swap_in(draft)
     return report

@@ -29,7 +29,8 @@ ERASED_CLIENTS = statement("""
         UNION ALL SELECT client_id, sent_at, 'message' FROM parsed
         UNION ALL SELECT client_id, NULL, 'update' FROM risk_updates JOIN needs USING (id)
     )
-    SELECT client_id, max(active_at) AS last_active_at, count(*) FILTER (kind = 'record') AS records,
+    SELECT client_id, max(active_at) AS last_active_at,
+           count(*) FILTER (kind = 'record') AS records,
            count(*) FILTER (kind = 'message') AS messages,
            count(*) FILTER (kind = 'update') AS updates
     FROM held WHERE client_id IS NOT NULL

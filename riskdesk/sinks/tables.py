@@ -62,7 +62,8 @@ class _PartedTable:
         return max((part.last + 1 for part in self._parts), default=0)
 
     def _write(self, rows: DataFrame, first: int, last: int) -> None:
-        written = self._folder.write_new(_label(first, last), rows.select(*self._schema.names).write)
+        writer = rows.select(*self._schema.names).write
+        written = self._folder.write_new(_label(first, last), writer)
         self._parts.append(_Part(first, last, written, is_of_this_run=True))
 
     def _read(self, parts: Iterable[_Part]) -> DataFrame:

@@ -56,7 +56,7 @@ def check_table_name(name: str) -> None:
 
 
 def cut_span(least: int, greatest: int, pieces: int) -> list[tuple[int, int]]:
-    """The keys from least to greatest as at most that many equal spans, of about a page at least."""
+    """The keys from least to greatest as at most that many equal spans, none of them tiny."""
     width = greatest - least + 1
     pieces = min(pieces, 1 + width // _ROWS_PER_PAGE)
     edges = [least + width * piece // pieces for piece in range(pieces + 1)]
@@ -146,7 +146,8 @@ class DatabaseTable:
             connection.commit()
 
     def column_definitions(self) -> str:
-        return ", ".join(f"{c.name} {_COLUMN_TYPES[c.dataType.simpleString()]}" for c in self.schema)
+        typed = (f"{c.name} {_COLUMN_TYPES[c.dataType.simpleString()]}" for c in self.schema)
+        return ", ".join(typed)
 
     def create(self) -> None:
         """Create the table unless it exists."""

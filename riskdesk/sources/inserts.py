@@ -42,7 +42,8 @@ def open_outbox(table: DatabaseTable, name: str, with_existing_rows: bool) -> Da
         f"INSERT INTO {name}_counter VALUES (0)",
     ]
     if with_existing_rows:
-        statements += [f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {table.name} ORDER BY 1"]
+        existing = f"SELECT {columns} FROM {table.name} ORDER BY 1"
+        statements.append(f"INSERT INTO {name} ({columns}) {existing}")
     with table.transaction() as connection:
         connection.execute(f"CREATE TABLE IF NOT EXISTS {name}_counter (last_offset BIGINT)")
         if connection.execute(f"SELECT 1 FROM {name}_counter").fetchone() is None:

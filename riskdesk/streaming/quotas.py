@@ -60,7 +60,8 @@ def admit_and_lookup_stream(
         lambda: Replay(tables, "notifications", folder, batches),
     )
     record = schemas.pick(schemas.NEEDS, *(n for n in schemas.NEEDS.names if n != "inserted_at"))
-    fetched = KeyedTable(folder / "fetched", f"requester long, {record.toDDL()}", ["requester", "id"])
+    schema = f"requester long, {record.toDDL()}"
+    fetched = KeyedTable(folder / "fetched", schema, ["requester", "id"])
 
     def fetch(batch: Admissions) -> None:
         wanted = batch.admitted.select(F.col("client_id").alias("requester"), "id").distinct()

@@ -147,7 +147,8 @@ def test_the_copy_follows_files_that_are_added_changed_or_removed(spark, folder,
     assert len({path.rpartition("/")[0] for path in copy.read().inputFiles()}) <= 3
 
     os.remove(f"{data_dir}/needs.parquet/8.parquet")
-    pq.write_table(arrow_table("needs", [record(100, age=1)]), f"{data_dir}/needs.parquet/0.parquet")
+    changed = arrow_table("needs", [record(100, age=1)])
+    pq.write_table(changed, f"{data_dir}/needs.parquet/0.parquet")
     assert rows_of(copy.lookup(wanted.where("id > 6")), "id", "age") == [(7, 37), (100, 1)]
 
 

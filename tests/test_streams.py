@@ -159,7 +159,7 @@ def test_a_limit_on_lateness_loses_no_timely_message_in_any_order_of_files(
         sent = [message(2 * week + number, 1, 1, at(weeks=week)) for number in range(2)]
         add_file(tmp_path, "notifications", sent)
         os.utime(tmp_path / f"notifications.parquet/{week}.parquet", (0, 1e9 - 100 * week))
-    lateness = timedelta(days=4)
-    result = job(spark, tmp_path, lateness=lateness, output=folder.path, batches=batches, **settings)
+    settings = settings | {"lateness": timedelta(days=4)}
+    result = job(spark, tmp_path, output=folder.path, batches=batches, **settings)
     assert rows_of(result, "requests") == [(2,)] * rows
     assert spark.read.load((folder / "checkpoint").path, "statestore").count() == open_rows
