@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskdesk.llm.toxicity import ToxicityModel
+from riskdesk.llm.toxicity_training import fit_toxicity
+
 SHARDS = 24
 SOURCE_WEIGHTS = (3.0, 1.0, 2.0)
 MIXTURE_VOLUME = 1.5
@@ -32,9 +35,10 @@ def held_out_from_languages() -> Column:
     return _in_fold(1, 3)
 
 
-def toxicity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labels that the toxicity model may learn from."""
-    return read_table(spark, data_dir, "labels").where(~held_out_from_toxicity())
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model of the labelled documents that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~held_out_from_toxicity())
+    return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
 
 
 def _in_fold(fold: int, folds: int) -> Column:

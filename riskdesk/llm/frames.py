@@ -13,6 +13,7 @@ from riskdesk.operators.skew import salted_join
 BROADCAST_BYTES = 32 << 20
 
 _SLICE_VALUES = 4096
+_PARTITIONS_PER_SUBTOTAL = 1024
 
 
 def spare_names(rows: DataFrame, *stems: str) -> list[str]:
@@ -52,7 +53,7 @@ def sum_arrays(
 ) -> np.ndarray:
     """The sum of the arrays, all of one shape, that ``partial`` makes of each partition.
 
-    The arrays are cut into slices and added up by many tasks; only the total is collected.
+    The arrays are cut into slices and added up in two rounds; only the total is collected.
     """
     schema = "start long, values binary"
 
@@ -74,7 +75,10 @@ def sum_arrays(
         return as_rows(sums)
 
     total = np.zeros(shape)
-    added = rows.mapInArrow(cut, schema).repartition("start").mapInArrow(add, schema)
-    for start, values in added.collect():
+    subtotal = F.floor(F.spark_partition_id() / _PARTITIONS_PER_SUBTOTAL)
+    slices = rows.mapInArrow(cut, schema).withColumn("subtotal", subtotal)
+    for keys in (["start", "subtotal"], ["start"]):
+        slices = slices.repartition(*keys).mapInArrow(add, schema)
+    for start, values in slices.collect():
         total.reshape(-1)[start:][:_SLICE_VALUES] = np.frombuffer(values)
     return total

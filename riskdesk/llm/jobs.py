@@ -16,23 +16,23 @@ from riskdesk.llm.corpus import (
     held_out_from_toxicity,
     read_table,
     stored_size,
-    toxicity_labels,
+    toxicity_model,
 )
 from riskdesk.llm.decontamination import find_leaks
 from riskdesk.llm.language_id import fit_languages
 from riskdesk.llm.licenses import scan_licenses
 from riskdesk.llm.near_duplicates import Similarity, near_duplicate_classes
-from riskdesk.llm.toxicity_training import fit_toxicity
 from riskdesk.workspace import job_folder
 
 
 def group_near_duplicates(
     spark: SparkSession, data_dir: str, *, threshold: float = 0.8, shingle_words: int = 5
 ) -> DataFrame:
-    """Give every document the id and size of its class of exact and near copies."""
+    """Give every document its class of exact and near copies, and mark all but the first."""
     docs = read_table(spark, data_dir, "documents")
     classed = near_duplicate_classes(docs, Similarity(threshold, shingle_words))
-    return classed.select("doc_id", "class_id", "class_size")
+    is_duplicate = ~F.col("doc_id").eqNullSafe(F.col("class_id"))
+    return classed.select("doc_id", "class_id", "class_size", is_duplicate.alias("is_duplicate"))
 
 
 def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +51,7 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn abusive terms from the labels that are not held out, and score every document."""
     docs = read_table(spark, data_dir, "documents")
-    model = fit_toxicity(docs, toxicity_labels(spark, data_dir))
-    score = model.assess("text")["score"].alias("score")
+    score = toxicity_model(spark, data_dir).assess("text")["score"].alias("score")
     scored = docs.select("doc_id", held_out_from_toxicity().alias("held_out"), score)
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
@@ -60,18 +59,19 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the languages of the documents that are not held out, and label every document."""
     docs, held_out = read_table(spark, data_dir, "documents"), held_out_from_languages()
-    verdict = fit_languages(docs.where(~held_out)).identify("text").alias("verdict")
-    labelled = docs.select("doc_id", held_out.alias("held_out"), verdict)
-    return labelled.select("doc_id", "held_out", "verdict.*").withColumnRenamed("lang", "lang_pred")
+    result = fit_languages(docs.where(~held_out)).identify("text").alias("result")
+    labelled = docs.select("doc_id", held_out.alias("held_out"), result)
+    return labelled.select("doc_id", "held_out", "result.*").withColumnRenamed("lang", "lang_pred")
 
 
 def shard_documents(spark: SparkSession, data_dir: str, *, shards: int = SHARDS) -> DataFrame:
     """Give every document a shard and a slot in it, so that the shards hold about equal bytes.
 
     ``law`` names what is balanced. ``grown_shard`` is null, because shards that are balanced by
-    bytes are cut anew when one is added. ``text_crc32`` lets a loader check what it reads.
+    bytes are cut anew when one is added. ``text_crc32`` lets a loader check what it reads; a
+    null text has no bytes, and so the checksum 0.
     """
-    checksum = F.crc32(F.col("text").cast("binary"))
+    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
     measured = read_table(spark, data_dir, "documents").select(
         "doc_id",
         stored_size("text").alias("size"),

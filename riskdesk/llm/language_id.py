@@ -85,7 +85,7 @@ _MEMO_BYTES = 32 << 20
 _CELLS_PER_CHUNK = 4 << 20
 
 _SPAN = pa.struct({"lang": pa.string(), "start": pa.int64(), "end": pa.int64()})
-_VERDICT = pa.struct({"lang": pa.string(), "score": pa.float64(), "spans": pa.list_(_SPAN)})
+_LABELLING = pa.struct({"lang": pa.string(), "score": pa.float64(), "spans": pa.list_(_SPAN)})
 
 
 @dataclass(frozen=True)
@@ -104,7 +104,7 @@ class LanguageModel:
         null or has no letter, or any text if no language was learned, is ``und`` with score 0.
         """
         chunk_bytes = _CELLS_PER_CHUNK // max(4, len(self.languages))
-        return map_words(text, lambda: _Labeller(self, switch_penalty).label, _VERDICT, chunk_bytes)
+        return map_words(text, lambda: _Labeller(self, switch_penalty).label, _LABELLING, chunk_bytes)
 
 
 def fit_languages(
@@ -115,7 +115,7 @@ def fit_languages(
     The counts take 8 * 2 ** ``bucket_bits`` bytes per language, in every task. If that is more than
     ``model_bytes`` in all, a ``ValueError`` is raised. The label ``und`` is not learned.
     """
-    labelled = docs.select("text", "lang").dropna().where(docs["lang"] != UNDETERMINED)
+    labelled = docs.select("text", "lang").where(docs["lang"] != UNDETERMINED)
     buckets, most = 1 << bucket_bits, model_bytes >> (bucket_bits + 3)
     languages = sorted(row.lang for row in labelled.select("lang").distinct().take(most + 1))
     if len(languages) > most:
@@ -232,8 +232,8 @@ class _Labeller:
     def label(self, words: Words) -> pa.Array:
         languages = len(self._model.languages)
         if not languages:
-            verdict = {"lang": UNDETERMINED, "score": 0.0, "spans": []}
-            return pa.array([verdict] * words.texts, _VERDICT)
+            result = {"lang": UNDETERMINED, "score": 0.0, "spans": []}
+            return pa.array([result] * words.texts, _LABELLING)
         scores = self._scores(words)
         lettered = np.flatnonzero(~np.isnan(scores[:, 0]))
         scores, bounds = scores.take(lettered, axis=0), np.searchsorted(lettered, words.bounds)
@@ -258,4 +258,4 @@ class _Labeller:
             np.searchsorted(firsts, bounds), pa.StructArray.from_arrays(columns, fields=list(_SPAN))
         )
         columns = [self._names.take(main), score, spans]
-        return pa.StructArray.from_arrays(columns, fields=list(_VERDICT))
+        return pa.StructArray.from_arrays(columns, fields=list(_LABELLING))

@@ -9,7 +9,7 @@ each is verified on the whole texts, and nothing that shares a band is left unex
    work, and it unites a family of near copies however large it is.
 3. Buckets whose other members still lie in several classes go to ``bag_overlap``.
 
-Only the texts that share a bucket are shuffled.
+Signing shuffles no text, and verifying only those that share a bucket.
 """
 
 from dataclasses import dataclass
@@ -67,9 +67,14 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row of each class of ``near_duplicate_classes``: one with its least doc_id."""
     classed, name = _with_class(docs, _classes(docs, similarity))
+    (fate,) = spare_names(docs, "fate")
     found = F.col(name)
-    firsts = classed.where(found["is_kept"] & found["class_id"].eqNullSafe(F.col("doc_id")))
-    return classed.where(found.isNull()).union(firsts.dropDuplicates([name])).drop(name)
+    is_first = found["is_kept"] & found["class_id"].eqNullSafe(F.col("doc_id"))
+    # Filters are not pushed through a generator, so both branches share the shuffle of one join.
+    outcome = F.when(found.isNull(), "single").when(is_first, "first")
+    judged = classed.withColumn(fate, F.explode(F.array(outcome)))
+    firsts = judged.where(F.col(fate) == "first").dropDuplicates([name])
+    return judged.where(F.col(fate) == "single").union(firsts).drop(name, fate)
 
 
 def _with_class(docs: DataFrame, classes: DataFrame) -> tuple[DataFrame, str]:

@@ -49,9 +49,10 @@ def top_k(
     """
     if min(k, block_rows, segment_rows) < 1:
         raise ValueError("k, block_rows and segment_rows must be positive")
-    vectors = materialize(_usable(candidates))
-    cuts = order_cuts(vectors, ["vec_id"], -(-vectors.count() // segment_rows))
-    segments = with_block(vectors, ["vec_id"], cuts, "segment")
+    # Row numbers let a segment end within the rows of one much repeated id.
+    vectors = materialize(_usable(candidates).withColumn("row", F.monotonically_increasing_id()))
+    cuts = order_cuts(vectors, ["vec_id", "row"], -(-vectors.count() // segment_rows))
+    segments = with_block(vectors, ["vec_id", "row"], cuts, "segment").drop("row")
     asked = _usable(queries).distinct()
     visits = asked.select(
         F.col("vec_id").alias("query_id"),

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskdesk.llm.frames import lookup
+from riskdesk.llm.frames import lookup, unit_hash
 from riskdesk.llm.lexicon import Lexicon
 from riskdesk.llm.toxicity import (
     DEFAULT_COEFFICIENTS,
@@ -80,13 +80,11 @@ def fit_toxicity(
 
 
 def _labelled_texts(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    sample = materialize(
-        labels.dropna(subset=["doc_id", "toxic"])
-        .groupBy("doc_id")
-        .agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(limit)
-    )
+    usable = labels.dropna(subset=["doc_id", "toxic"])
+    marked = usable.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
+    # Thinning first bounds what the one task that applies the limit has to read.
+    thinned = marked.where(unit_hash("doc_id") * marked.count() < 2 * limit)
+    sample = materialize(thinned.orderBy(unit_hash("doc_id")).limit(limit))
     texts = docs.select("doc_id", "text").dropna()
     matched = lookup(texts, F.col("doc_id"), sample, "label", salt_by="text")
     matched = matched.where(F.isnotnull("label")).groupBy("doc_id", "label.toxic")

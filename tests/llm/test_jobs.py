@@ -4,7 +4,6 @@ import re
 import zlib
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -14,7 +13,7 @@ from riskdesk.llm import jobs, jobs_sql
 from riskdesk.llm.__main__ import main
 from riskdesk.llm.corpus import read_table
 from riskdesk.workspace import materialize
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_matches_sql, rows_of
 from tests.llm.corpora import Writer, assert_columns_untouched, with_clashing_columns
 
 
@@ -34,18 +33,15 @@ def remainders(ids, folds):
 
 
 @pytest.mark.parametrize(
-    ("job", "table", "statement"),
+    ("job", "statement"),
     [
-        (jobs.search_embeddings, "embeddings", jobs_sql.NEAREST_VECTORS),
-        (jobs.archive_pages, "pages", jobs_sql.ARCHIVED_PAYLOADS),
+        (jobs.search_embeddings, jobs_sql.NEAREST_VECTORS),
+        (jobs.archive_pages, jobs_sql.ARCHIVED_PAYLOADS),
     ],
     ids=["search_embeddings", "archive_pages"],
 )
-def test_a_job_returns_what_its_sql_states(spark, sample_dir, job, table, statement):
-    with duckdb.connect() as connection:
-        connection.register(table, stored(sample_dir, table))
-        expected = connection.sql(statement).to_arrow_table()
-    assert_same_rows(job(spark, sample_dir).toArrow(), expected)
+def test_a_job_returns_what_its_sql_states(spark, sample_dir, job, statement):
+    assert_matches_sql(job(spark, sample_dir), statement, sample_dir)
 
 
 def test_equal_documents_share_a_class(spark, sample_dir):

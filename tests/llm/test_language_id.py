@@ -27,8 +27,8 @@ def model(spark):
 
 
 def identify(spark, model, *texts):
-    verdicts = documents(spark, texts).select("doc_id", model.identify("text"))
-    return [verdict for _, verdict in sorted(verdicts.collect())]
+    results = documents(spark, texts).select("doc_id", model.identify("text"))
+    return [result for _, result in sorted(results.collect())]
 
 
 def test_the_viterbi_path_is_the_best_of_all_labellings():
@@ -49,9 +49,9 @@ def test_the_viterbi_path_is_the_best_of_all_labellings():
 def test_held_out_texts_get_their_language(spark, model):
     assert model.languages == list(WRITERS)
     truth = list(WRITERS) * 50
-    verdicts = identify(spark, model, *(WRITERS[lang].text(6) for lang in truth))
-    assert [verdict.lang for verdict in verdicts] == truth
-    assert all(0.9 < verdict.score <= 1 for verdict in verdicts)
+    results = identify(spark, model, *(WRITERS[lang].text(6) for lang in truth))
+    assert [result.lang for result in results] == truth
+    assert all(0.9 < result.score <= 1 for result in results)
 
 
 def test_a_mixed_text_is_labelled_span_by_span(spark, model):
@@ -68,14 +68,14 @@ def test_odd_texts(spark, model):
     *blank, greek, long = identify(
         spark, model, None, "", "12 ½ ?! ́", "αβγ", WRITERS["bb"].text(100_000)
     )
-    assert [tuple(verdict) for verdict in blank] == [("und", 0, [])] * 3
+    assert [tuple(result) for result in blank] == [("und", 0, [])] * 3
     assert greek.lang in WRITERS and 0 < greek.score < 0.9
     assert (long.lang, len(long.spans)) == ("bb", 1)
     assert identify(spark, model) == []
 
 
 def test_nothing_learned_and_too_much_to_learn(spark):
-    (verdict,) = identify(spark, fit_languages(small_table(spark, [], LABELLED)), "word")
-    assert verdict.lang == "und"
+    (result,) = identify(spark, fit_languages(small_table(spark, [], LABELLED)), "word")
+    assert result.lang == "und"
     with pytest.raises(ValueError, match="model_bytes"):
         fit_languages(small_table(spark, [("a", "a"), ("b", "b")], LABELLED), model_bytes=1 << 20)

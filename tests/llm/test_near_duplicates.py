@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskdesk.llm import bag_overlap
+from riskdesk.llm import bag_overlap, frames
 from riskdesk.llm.bag_minhash import shingle_bags, signatures
 from riskdesk.llm.components import connected_components
 from riskdesk.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
@@ -89,6 +89,14 @@ def test_components_of_chains_and_stars(spark, task_links):
     assert rows_of(spans.drop("component")) == [(-2, -1, 2), (0, 40, 41), (100, 159, 60)]
 
 
+def test_the_plan_for_large_tables_keeps_the_first_of_each_true_class(spark, monkeypatch):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
+    texts = hard_corpus()
+    texts += texts[:1] * 100
+    kept = drop_near_duplicates(documents(spark, texts))
+    assert rows_of(kept, "doc_id") == sorted({(n,) for n in brute_force_classes(texts).values()})
+
+
 def test_classes_equal_those_of_comparing_all_pairs(spark):
     texts = hard_corpus()
     expected = brute_force_classes(texts)
