@@ -13,14 +13,12 @@ from riskdesk.llm.mixing import mix_sources
 from riskdesk.llm.near_duplicates import drop_near_duplicates
 from riskdesk.llm.sharding import assign_shards
 from riskdesk.llm.toxicity import drop_toxic
-from riskdesk.llm.toxicity_training import fit_toxicity
 from riskdesk.workspace import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the labelled ones finds abusive."""
-    model = fit_toxicity(docs, corpus.toxicity_labels(spark, sf_dir))
-    return drop_toxic(docs, model, corpus.TOXIC_FROM)
+    return drop_toxic(docs, corpus.toxicity_model(spark, sf_dir), corpus.TOXIC_FROM)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
