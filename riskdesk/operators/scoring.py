@@ -4,11 +4,12 @@ Features are computed in the JVM. Only the network runs in Python, as matrix pro
 over Arrow batches, with its parameters broadcast once to each executor.
 """
 
+import pickle
 from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,9 +74,19 @@ def to_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
     return np.array([column.to_numpy(zero_copy_only=False) for column in columns], np.float64)
 
 
+class _ByValue:
+    """Unpickles as the object given, code included, where this package is not installed."""
+
+    def __init__(self, value: object) -> None:
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
 def _broadcast(model: Model) -> Broadcast:
     """Its size was checked against the budget for models when it was loaded."""
-    return SparkSession.active().sparkContext.broadcast(model)
+    return SparkSession.active().sparkContext.broadcast(_ByValue(model))
 
 
 def _call_on_features(function, result: str, features: Mapping[str, Column] | None) -> Column:

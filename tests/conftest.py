@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
         # Far from UTC and not a whole number of hours, to expose any reliance on the zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.shuffle.partitions": "3",
+        # As on a cluster, the Python workers cannot import the package from the working folder.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         # Generated code runs only briefly here, so the optimising compiler would not pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
