@@ -19,7 +19,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import FloatType, IntegerType
 
 from riskdesk import schemas
 from riskdesk.functions.features import FLAGS
@@ -76,15 +75,16 @@ class _Profiles:
 
     def with_number(self, records: DataFrame, risk: str) -> DataFrame:
         """Add ``_profile``, the number of each record's profile."""
-        incomes, accumulations, risks = (axis.to_pylist() for axis in self._axes)
+        *flag_axes, (levels, size) = zip(self._literals, self._shape)
         number = F.lit(0)
-        for flag, values in zip(FLAGS, (incomes, accumulations)):
-            place = F.array_position(literal_array(values, IntegerType()), F.col(flag))
-            number = number * (len(values) + 1) + or_zero(place)
-        levels = literal_array(risks, FloatType())
-        placed = with_place(records, _comparable(risk), levels, len(risks), "_profile")
-        number = number * (len(risks) + 1) + F.col("_profile")
-        return placed.withColumn("_profile", number.cast("int"))
+        for flag, (values, places) in zip(FLAGS, flag_axes):
+            number = number * places + or_zero(F.array_position(values, F.col(flag)))
+        placed = with_place(records, _comparable(risk), levels, size - 1, "_profile")
+        return placed.withColumn("_profile", (number * size + F.col("_profile")).cast("int"))
+
+    @cached_property
+    def _literals(self) -> list[Column]:
+        return [F.lit(axis.to_numpy()) for axis in self._axes]
 
     @cached_property
     def menus(self) -> DataFrame:

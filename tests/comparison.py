@@ -8,16 +8,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from riskdesk import schemas
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of a statement over views of the input tables."""
     with duckdb.connect() as connection:
-        for name in schemas.TABLES:
-            path = Path(data_dir) / f"{name}.parquet"
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE TABLE {name} AS SELECT * FROM '{files}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.execute(f"CREATE TABLE {path.stem} AS SELECT * FROM '{files}'")
         return connection.sql(sql).to_arrow_table()
 
 

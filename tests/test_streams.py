@@ -1,6 +1,7 @@
 """Streaming jobs across crashes, restarts and late rows."""
 
 import os
+import re
 from datetime import timedelta
 
 import pytest
@@ -19,7 +20,7 @@ from riskdesk.streaming import (
 )
 from riskdesk.streaming.queries import read_state
 from riskdesk.workspace import Folder
-from tests.comparison import assert_matches_sql, rows_of
+from tests.comparison import assert_matches_sql, plan_of, rows_of
 from tests.datasets import START, add_file, at, message, record, update, write_tables
 
 RECOVERING_JOBS = {
@@ -43,6 +44,22 @@ def test_a_crash_before_the_commit_changes_no_result(spark, awkward_dir, output,
     assert_matches_sql(recovered, RECOVERING_JOBS[job], awkward_dir)
 
 
+@pytest.mark.parametrize("job", [quotas.admit_and_lookup_stream, monitors.stream_product_demand])
+def test_a_batch_joins_the_records_in_their_buckets(spark, sample_dir, monkeypatch, job):
+    plans, upsert = [], KeyedTable.upsert
+
+    def note_plan(table, rows, batch_id):
+        plans.append(plan_of(rows))
+        upsert(table, rows, batch_id)
+
+    monkeypatch.setattr(KeyedTable, "upsert", note_plan)
+    job(spark, sample_dir)
+    (plan,) = plans
+    assert "Bucketed: true" in plan and "needs.parquet" not in plan
+    shuffles = [step for step in plan.split("\n\n") if re.match(r"\(\d+\) Exchange", step)]
+    assert shuffles and not any("wealth" in step for step in shuffles)
+
+
 def test_the_feed_resumes_without_losing_or_repeating_a_message(spark, tmp_path, output):
     data_dir = write_tables(tmp_path, needs=[record(1)])
     feed.publish_insert_notifications(spark, data_dir, output=output)
