@@ -85,7 +85,7 @@ _MEMO_BYTES = 32 << 20
 _CELLS_PER_CHUNK = 4 << 20
 
 _SPAN = pa.struct({"lang": pa.string(), "start": pa.int64(), "end": pa.int64()})
-_LABELLING = pa.struct({"lang": pa.string(), "score": pa.float64(), "spans": pa.list_(_SPAN)})
+_RESULT = pa.struct({"lang": pa.string(), "score": pa.float64(), "spans": pa.list_(_SPAN)})
 
 
 @dataclass(frozen=True)
@@ -104,7 +104,7 @@ class LanguageModel:
         null or has no letter, or any text if no language was learned, is ``und`` with score 0.
         """
         chunk_bytes = _CELLS_PER_CHUNK // max(4, len(self.languages))
-        return map_words(text, lambda: _Labeller(self, switch_penalty).label, _LABELLING, chunk_bytes)
+        return map_words(text, lambda: _Labeller(self, switch_penalty).label, _RESULT, chunk_bytes)
 
 
 def fit_languages(
@@ -233,7 +233,7 @@ class _Labeller:
         languages = len(self._model.languages)
         if not languages:
             result = {"lang": UNDETERMINED, "score": 0.0, "spans": []}
-            return pa.array([result] * words.texts, _LABELLING)
+            return pa.array([result] * words.texts, _RESULT)
         scores = self._scores(words)
         lettered = np.flatnonzero(~np.isnan(scores[:, 0]))
         scores, bounds = scores.take(lettered, axis=0), np.searchsorted(lettered, words.bounds)
@@ -258,4 +258,4 @@ class _Labeller:
             np.searchsorted(firsts, bounds), pa.StructArray.from_arrays(columns, fields=list(_SPAN))
         )
         columns = [self._names.take(main), score, spans]
-        return pa.StructArray.from_arrays(columns, fields=list(_LABELLING))
+        return pa.StructArray.from_arrays(columns, fields=list(_RESULT))

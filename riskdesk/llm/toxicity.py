@@ -2,8 +2,9 @@
 
 Every word is matched against the lexicon by a Levenshtein automaton. A hit weighs the chance that
 its spelling is abusive, times a score of the words around it: quoting or reporting an insult
-counts for less, aiming it at the reader for more. A logistic model turns the hits' sum, density
-and densest stretch into the score. Scoring is one pass without a shuffle.
+counts for less, aiming it at the reader for more. A logistic model turns the few strongest
+hits, their density and their densest stretch into the score. None of these grows with a text's mere
+length. Scoring is one pass without a shuffle.
 """
 
 from __future__ import annotations
@@ -16,12 +17,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from riskdesk.llm.lexicon import Lexicon, Matcher
-from riskdesk.llm.words import Tokenizer, WordMemo, Words, map_words, offsets_of
+from riskdesk.llm.words import Tokenizer, WordMemo, Words, map_words, offsets_of, ranges
 
-# The intercept, and the weights of the hits' sum, their density and their densest stretch, that
+# The intercept, and the weights of the strongest hits, the density and the densest stretch, that
 # hold until labels say otherwise.
 DEFAULT_COEFFICIENTS = (-4.0, 2.0, 1.0, 2.0)
 
+_STRONGEST_HITS = 3
 _STRETCH_WORDS = 100
 _DENSITY_PADDING_WORDS = 30
 _MEMO_BYTES = 16 << 20
@@ -187,10 +189,13 @@ class Assessor:
         stretch_ends = np.minimum(hits.words + _STRETCH_WORDS, words.bounds[hits.owners + 1])
         running = np.append(0, np.cumsum(scores))
         stretches = running[np.searchsorted(hits.words, stretch_ends)] - running[:-1]
+        descending = scores[np.lexsort((-scores, hits.owners))]
+        is_strongest = ranges(0, np.bincount(hits.owners)) < _STRONGEST_HITS
+        strongest = np.bincount(hits.owners, descending * is_strongest, words.texts)
         densest = np.zeros(words.texts)
         np.maximum.at(densest, hits.owners, stretches.round(9))
         percent = 100 * total / (words.counts + _DENSITY_PADDING_WORDS)
-        columns = np.ones(words.texts), np.log1p(total), np.sqrt(percent), np.log1p(densest)
+        columns = np.ones(words.texts), np.log1p(strongest), np.sqrt(percent), np.log1p(densest)
         return np.stack(columns, axis=1)
 
 
