@@ -11,6 +11,7 @@ The scan is a single pass without a shuffle.
 import re
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
+from itertools import chain
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,7 +25,9 @@ from riskdesk.llm.license_templates import CATEGORIES, TEMPLATES, Template
 # Stems of which every standard template holds at least one.
 CUES = r"licen[sc]|copyright|reserved|permission|redistribut|unencumbered|commons|\bcc[ -]?(0|by\b)"
 
-_CONTEXT_CHARACTERS = 400
+# How far a block reaches on either side of a cue. What a short notice saves in a wide block can
+# be lost among the other bytes, so every cue gets a narrow one too.
+_CONTEXT_CHARACTERS = (400, 60)
 _LEAST_SAVED_BYTES = 3
 
 # Lower levels choose their entropy coding by rules of thumb, whose noise drowns a short notice.
@@ -108,6 +111,17 @@ def _tokens(text: str, start: int, end: int) -> list[tuple[str, int, int]]:
     return tokens
 
 
+def _passages(cues: Sequence[tuple[int, int]], reach: int) -> list[list[int]]:
+    """The spans around the cues, merged where they overlap."""
+    passages: list[list[int]] = []
+    for start, end in cues:
+        if passages and start - reach <= passages[-1][1]:
+            passages[-1][1] = end + reach
+        else:
+            passages.append([max(0, start - reach), end + reach])
+    return passages
+
+
 def _encode(words: Sequence[str]) -> bytes:
     return f" {' '.join(words)} ".encode()
 
@@ -156,8 +170,8 @@ class Scanner:
 
     def scan(self, text: str) -> list[dict]:
         """The findings in order of place. A long passage is taken in overlapping blocks."""
-        findings = []
-        for start, end in self._passages(text):
+        findings, cues = [], [cue.span() for cue in self._cues.finditer(text)]
+        for start, end in chain(*(_passages(cues, reach) for reach in _CONTEXT_CHARACTERS)):
             tokens = _tokens(text, start, end)
             for first in range(0, max(1, len(tokens) - self._stride), self._stride):
                 findings += self._scan_block(tokens[first : first + 2 * self._stride])
@@ -179,16 +193,6 @@ class Scanner:
         ]
         return sorted(reductions, key=lambda pair: -pair[0])[: self._winners]
 
-    def _passages(self, text: str) -> list[list[int]]:
-        passages: list[list[int]] = []
-        for cue in self._cues.finditer(text):
-            start, end = max(0, cue.start() - _CONTEXT_CHARACTERS), cue.end() + _CONTEXT_CHARACTERS
-            if passages and start <= passages[-1][1]:
-                passages[-1][1] = end
-            else:
-                passages.append([start, end])
-        return passages
-
     def _scan_block(self, tokens: list[tuple[str, int, int]]) -> Iterator[dict]:
         """The winner that explains the most words, and then whatever lies on either side of it."""
         words = [word for word, _, _ in tokens]
