@@ -3,6 +3,7 @@
 import math
 import re
 from collections.abc import Iterable
+from functools import partial
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -16,7 +17,7 @@ from riskdesk.model.registry import LIVE, layer_rows, load_models, load_scalers,
 from riskdesk.operators.advice import Catalogue
 from riskdesk.operators.messages import parse_requests
 from riskdesk.operators.scoring import score
-from riskdesk.workspace import Folder
+from riskdesk.workspace import Folder, concurrently
 
 # The bytes of Parquet that one micro-batch takes, however large the table is. By default it is
 # this much per core, which is a few million rows.
@@ -82,8 +83,8 @@ class Tables:
 
         A missing column would otherwise be read as null, and so be scored as 0.
         """
-        for name in names:
-            self.read(name)
+        unchecked = [name for name in names if name not in self._stored_schemas]
+        concurrently(self.spark, *(partial(self._check, name) for name in unchecked))
 
     def read(self, name: str) -> DataFrame:
         rows = self.spark.read.schema(schemas.TABLES[name]).parquet(self._path(name))
@@ -173,13 +174,15 @@ class Tables:
 
     def scored(self, model: str = LIVE) -> DataFrame:
         """A prediction row for every scorable record."""
-        return score(self.read_spread("needs"), self.model(model))
+        loads = partial(self.read_spread, "needs"), partial(self.model, model)
+        return score(*concurrently(self.spark, *loads))
 
     def scaler(self, name: str = LIVE) -> Scaler:
         return load_scalers(self.read("scaler_params"), name)[name]
 
     def models(self, *names: str) -> dict[str, Model]:
         """The named models, or all if none is named."""
+        self.check("scaler_params", "model_layers")
         return load_models(self.read("scaler_params"), self.read("model_layers"), *names)
 
     def model(self, name: str = LIVE) -> Model:
