@@ -65,7 +65,7 @@ class _Profiles:
     """
 
     def __init__(self, spark: SparkSession, offers: pa.Table) -> None:
-        self._spark, self._offers = spark, offers
+        self._spark, self.offers = spark, offers
         # Adding 0 makes the two zeros of a float one value.
         self._columns = [offers["income"], offers["accumulation"], pc.add(offers["risk"], 0)]
         self._axes = [column.unique().drop_null().sort() for column in self._columns]
@@ -92,7 +92,7 @@ class _Profiles:
         axes = ([None, *axis.to_pylist()] for axis in self._axes)
         rows = [(number, *profile) for number, profile in enumerate(itertools.product(*axes))]
         suitable = F.filter(
-            literal_array(self._offers.to_pylist(), OFFER),
+            literal_array(self.offers.to_pylist(), OFFER),
             lambda product: (flags_matched(product) > 0) & _within_risk(product),
         )
         return small_table(self._spark, rows, _PROFILE_SCHEMA).withColumn("products", suitable)
@@ -185,6 +185,11 @@ class Catalogue:
         is_short = head.num_rows <= broadcast_limit
         self._profiles = _Profiles(products.sparkSession, head) if is_short else None
 
+    def is_known_to_equal(self, other: "Catalogue") -> bool:
+        """Whether both were short enough to be collected, and hold the same products."""
+        own, others = self._profiles, other._profiles
+        return own is not None and others is not None and own.offers.equals(others.offers)
+
     @property
     def _has_short_menus(self) -> bool:
         return self._profiles is not None and self._profiles.listed_products <= BROADCAST_ENTRIES
@@ -249,3 +254,17 @@ class Catalogue:
         answers = answer(profiles.distinct(), self._offers)
         answered = salted_join(keyed, answers, "_profile", "left", salt_by="_row")
         return answered.drop("_profile", "_row", "_level")
+
+
+def follow_catalogue(products: Callable[[], DataFrame]) -> Callable[[], Catalogue]:
+    """A function for the current catalogue, whose advice is worked out anew only on a change."""
+    last = None
+
+    def current() -> Catalogue:
+        nonlocal last
+        fresh = Catalogue(products())
+        if last is None or not fresh.is_known_to_equal(last):
+            last = fresh
+        return last
+
+    return current

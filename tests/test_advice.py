@@ -6,7 +6,7 @@ from math import inf, nan
 import numpy as np
 import pytest
 
-from riskdesk.operators.advice import BROADCAST_PRODUCTS, Catalogue
+from riskdesk.operators.advice import BROADCAST_PRODUCTS, Catalogue, follow_catalogue
 from riskdesk.plans.advice import count_recommendations
 from riskdesk.session import session_settings
 from riskdesk.workspace import small_table
@@ -93,3 +93,12 @@ def test_only_a_short_catalogue_is_broadcast(spark, records):
         long = plan_of(Catalogue(products, broadcast_limit=5).matches(records))
     assert "BroadcastHashJoin" in short and "hashpartitioning" not in short
     assert "Broadcast" not in long and "CartesianProduct" not in long
+
+
+def test_a_followed_catalogue_is_rebuilt_only_when_it_changes(spark):
+    products = [product(1, 1, 1, 0.5)]
+    current = follow_catalogue(lambda: frame(spark, "products", products))
+    first = current()
+    assert current() is first
+    products.append(product(2, 1, 1, 0.5))
+    assert current() is not first

@@ -92,6 +92,12 @@ def test_a_batch_that_has_to_be_computed_again_counts_once(spark, data_dir, fold
     assert_served_once(spark, data_dir, folder)
 
 
+def test_the_service_runs_where_folders_move_file_by_file(spark, data_dir, folder, monkeypatch):
+    monkeypatch.setattr(type(folder), "moves_atomically", lambda folder: False)
+    serve_requests_stream(spark, data_dir, quota=QUOTA, output=folder.path, batches=2)
+    assert_served_once(spark, data_dir, folder)
+
+
 def test_a_failed_write_back_fails_the_job_and_is_made_up_for(spark, data_dir, folder, monkeypatch):
     def fail(*arguments):
         raise OSError("storage is down")
