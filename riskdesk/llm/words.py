@@ -109,6 +109,8 @@ class Tokenizer:
 
     def chunks(self, texts: pa.Array) -> Iterator[tuple[slice, Words]]:
         """The rows of each chunk and their words. A null text has none."""
+        # A worker serves many kinds of task, and Arrow would keep what the hungriest one needed.
+        pa.default_memory_pool().release_unused()
         encoded = texts.cast(pa.large_binary())
         reached = offsets_of(pc.binary_length(encoded).fill_null(0).to_numpy() + _BYTES_PER_ROW)
         start = 0
