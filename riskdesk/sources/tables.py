@@ -52,6 +52,11 @@ def total_size(files: Iterable[StoredFile]) -> int:
     return sum(file.size for file in files)
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    usual = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(usual)))
+
+
 class Tables:
     """Reads the tables of one folder with their declared schemas, which it checks on first use.
 
@@ -146,7 +151,7 @@ class Tables:
         stored = self.read(name)
         reader = self.spark.readStream.schema(schemas.TABLES[name]).options(**EVERY_FILE_AGE)
         if batches is None:
-            reader.option("maxBytesPerTrigger", self._batch_bytes())
+            reader.option("maxBytesPerTrigger", batch_bytes(self.spark))
         elif batches > 1:
             files = len(stored.inputFiles())
             reader.option("maxFilesPerTrigger", max(1, math.ceil(files / batches)))
@@ -159,15 +164,11 @@ class Tables:
         return self.batches_for(self._size(name))
 
     def batches_for(self, size: int) -> int:
-        return max(1, math.ceil(size / self._batch_bytes()))
+        return max(1, math.ceil(size / batch_bytes(self.spark)))
 
     def _size(self, name: str) -> int:
         return Folder(self.spark, self._path(name)).size()
 
-    def _batch_bytes(self) -> int:
-        usual = _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        return int(self.spark.conf.get(BATCH_BYTES_SETTING, str(usual)))
-
     def requests(self) -> DataFrame:
         """The stored notifications that name a record."""
         return parse_requests(self.read_spread("notifications"))
