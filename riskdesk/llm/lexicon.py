@@ -1,4 +1,7 @@
-"""A trie of terms, intersected with a Levenshtein automaton to match misspelled words."""
+"""A trie of terms, intersected with a Levenshtein automaton to match misspelled words.
+
+A term is a word, or a stem such as ``idiot*``, which stands for its inflected forms.
+"""
 
 from collections.abc import Sequence
 from itertools import pairwise
@@ -7,6 +10,10 @@ import numpy as np
 
 from riskdesk.llm.words import Words, offsets_of, ranges
 
+# The mark of a stem, and the most letters that it stands for. In the trie it is any one letter.
+ENDING = "*"
+LONGEST_ENDING = 4
+
 _CHARACTERS_PER_EDIT = 4
 
 # A state of the intersection is a trie node and the edits spent on the way, packed into one number.
@@ -20,8 +27,14 @@ _STATES_PER_STEP = 1 << 15
 
 
 def allowed_edits(term: str, max_edits: int) -> int:
-    """No edit in up to four characters, one in up to eight, and so on."""
-    return min(max_edits, (len(term) - 1) // _CHARACTERS_PER_EDIT)
+    """No edit in up to four characters, one in up to eight, and so on; none in a stem."""
+    return 0 if term.endswith(ENDING) else min(max_edits, (len(term) - 1) // _CHARACTERS_PER_EDIT)
+
+
+def _path(term: str) -> list[str]:
+    """The prefixes that a term puts into the trie; it ends at those no shorter than itself."""
+    longest = term + ENDING * (LONGEST_ENDING - 1) if term.endswith(ENDING) else term
+    return [longest[:end] for end in range(len(longest) + 1)]
 
 
 class Lexicon:
@@ -35,7 +48,7 @@ class Lexicon:
         if not 0 <= max_edits <= _MOST_EDITS or not all(terms):
             raise ValueError(f"no term may be empty, and max_edits is from 0 to {_MOST_EDITS}")
         self.terms = list(terms)
-        paths = [[term[:end] for end in range(len(term) + 1)] for term in terms]
+        paths = [_path(term) for term in terms]
         prefixes = sorted({""}.union(*paths), key=lambda prefix: (len(prefix), prefix))
         node_of = {prefix: node for node, prefix in enumerate(prefixes)}
         parents = np.array([node_of[prefix[:-1]] for prefix in prefixes[1:]], np.intp)
@@ -43,12 +56,14 @@ class Lexicon:
         self._first_child = offsets_of(self._children)[:-1] + 1
         points = [0, *(ord(prefix[-1]) for prefix in prefixes[1:])]
         self.alphabet, self.letter = np.unique(points, return_inverse=True)
+        self.is_literal = np.array(points) != ord(ENDING)
         self.term = np.full(len(prefixes), -1)
         self.own_edits, self.edits_below = np.full((2, len(prefixes)), -1)
         self.edits_below[0] = 0
         for number, (term, path) in enumerate(zip(terms, paths)):
             nodes, edits = [node_of[prefix] for prefix in path], allowed_edits(term, max_edits)
-            self.term[nodes[-1]], self.own_edits[nodes[-1]] = number, edits
+            ends = nodes[len(term) :]
+            self.term[ends], self.own_edits[ends] = number, edits
             self.edits_below[nodes] = np.maximum(self.edits_below[nodes], edits)
 
     def descend(self, nodes: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
@@ -112,7 +127,8 @@ class Matcher:
             nodes, edits = states >> _EDIT_BITS, states & _MOST_EDITS
             rows = np.repeat(np.arange(len(part)), sizes[part])
             children, child_edits, child_rows = self._lexicon.descend(nodes, edits, rows)
-            child_edits += self._lexicon.letter[children] != letters[part][child_rows]
+            differs = self._lexicon.letter[children] != letters[part][child_rows]
+            child_edits += differs & self._lexicon.is_literal[children]
             moves = (nodes, children), (edits + 1, child_edits), (rows, child_rows)
             targets = self._number(*map(np.concatenate, moves), len(part))
             self._next[sources[part], letters[part]] = targets

@@ -116,7 +116,8 @@ class ToxicityModel:
 
     A spelling starts from ``exact_odds`` or, if it is misspelled, from its term's
     ``variant_odds``. The ``spellings`` (sorted hashes) seen in labelled texts add their
-    ``evidence``, which is how an innocent word that resembles a term is let off.
+    ``evidence``, which is how an innocent word that resembles a term is let off. A stem has no
+    spelling of its own, so its two odds are equal.
     """
 
     lexicon: Lexicon

@@ -2,15 +2,15 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from math import log
+from math import inf, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskdesk.llm.frames import lookup, unit_hash
-from riskdesk.llm.lexicon import Lexicon
+from riskdesk.llm.lexicon import ENDING, LONGEST_ENDING, Lexicon
 from riskdesk.llm.toxicity import (
     DEFAULT_COEFFICIENTS,
     Assessor,
@@ -32,6 +32,8 @@ _CLEAN_RATIO = 0.05
 
 _LEAST_TERM_ODDS = -2.0
 _LONGEST_TERM = 60
+_SHORTEST_STEM = 3
+_LEAST_FORMS = 3
 _ROWS_PER_FLUSH = 1 << 20
 
 
@@ -61,24 +63,42 @@ def fit_toxicity(
 
     At most ``max_labelled`` documents are used, chosen by a hash of their id; ``max_terms`` and
     ``max_spellings`` bound the model's size. The words of ``given_terms`` are in the lexicon from
-    the start, and without labels they are all of it. Null ids, labels and texts are ignored, a
-    repeated id counts once, and it is toxic if any of its labels says so.
+    the start, as stems if ``*`` follows them, and without labels they are all of it. Null ids,
+    labels and texts are ignored, a repeated id counts once, and it is toxic if any of its labels
+    says so.
     """
     labelled = materialize(_labelled_texts(docs, labels, max_labelled))
     toxic, texts = labelled.agg(F.count_if("toxic"), F.count("*")).first()
     rate = (toxic + 1) / (texts + 2)
     evidence = _Evidence(log((1 - _CLEAN_RATIO * (1 - rate)) / rate), log(_CLEAN_RATIO))
 
-    given = Tokenizer().split(given_terms)
-    terms = dict.fromkeys(map(given.spell, range(len(given.hashes))), _GIVEN_TERM_ODDS)
-    learned = _learn_terms(labelled, evidence, max_terms)
+    terms = dict.fromkeys(_as_terms(given_terms), _GIVEN_TERM_ODDS)
+    learned = _learn_words(labelled, evidence, max_terms)
+    stems = _learn_stems(labelled, evidence, max_terms - len(learned))
+    # A word that is doubtful on its own is better judged as a form of its stem.
+    learned = {
+        word: odds
+        for word, odds in learned.items()
+        if odds >= _GIVEN_TERM_ODDS or odds >= _stem_odds(word, stems)
+    }
     terms |= {term: 0.0 for term in learned if term not in terms}
+    terms |= {stem: odds for stem, odds in stems.items() if stem not in terms}
     odds = np.array(list(terms.values()))
     model = ToxicityModel(Lexicon(list(terms), max_edits), odds, odds, context=context)
     model = _with_spellings(model, labelled, evidence, learned, max_spellings)
     return replace(model, coefficients=_fit_coefficients(model, labelled, evidence))
 
 
+def _as_terms(given: Sequence[str]) -> list[str]:
+    words = Tokenizer().split(given)
+    are_stems = words.points[words.ends] == ord(ENDING)
+    return [words.spell(at) + (ENDING if is_stem else "") for at, is_stem in enumerate(are_stems)]
+
+
+def _stem_odds(word: str, stems: dict[str, float]) -> float:
+    return max(stems.get(word[:-cut] + ENDING, -inf) for cut in range(1, LONGEST_ENDING + 1))
+
+
 def _labelled_texts(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     usable = labels.dropna(subset=["doc_id", "toxic"])
     marked = usable.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
@@ -91,10 +111,29 @@ def _labelled_texts(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame
     return matched.agg(F.min("text").alias("text")).drop("doc_id")
 
 
+def _same_tag(words: Words) -> np.ndarray:
+    return np.zeros(len(words.hashes), np.int32)
+
+
+def _with_text(words: Words) -> np.ndarray:
+    """A hash of each word together with the text that holds it."""
+    return words.hashes + words.owners().astype(np.uint64) * GOLDEN
+
+
+def _inflected_stems(tokenizer: Tokenizer, words: Words) -> Words:
+    """The stems of which a text holds several forms, once for each form."""
+    distinct = words.only(np.sort(np.unique(_with_text(words), return_index=True)[1]))
+    stems = tokenizer.stems(distinct, _SHORTEST_STEM, LONGEST_ENDING)
+    _, same, forms = np.unique(_with_text(stems), return_inverse=True, return_counts=True)
+    return stems.only(np.flatnonzero(forms[same] > 1))
+
+
 def _count_texts(
-    labelled: DataFrame, start_task: Callable[[], Callable[[Words], np.ndarray]]
+    labelled: DataFrame,
+    start_task: Callable[[], Callable[[Words], np.ndarray]] = lambda: _same_tag,
+    units: Callable[[Tokenizer, Words], Words] = lambda tokenizer, words: words,
 ) -> DataFrame:
-    """How many ``toxic`` and ``clean`` texts hold each ``word``, a hash.
+    """How many ``toxic`` and ``clean`` texts hold each ``word``, the hash of one of the ``units``.
 
     ``start_task`` gives a function that tags the words; those tagged -1 are left out.
     """
@@ -106,12 +145,12 @@ def _count_texts(
         return totals.rename_columns(["word", "tag", "toxic", "clean"]).to_batches()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tag, parts = start_task(), []
-        for rows, words in Tokenizer().scan(batches):
+        tag, tokenizer, parts = start_task(), Tokenizer(), []
+        for rows, whole_words in tokenizer.scan(batches):
+            words = units(tokenizer, whole_words)
             tags, owners = tag(words), words.owners()
             kept = np.flatnonzero(tags >= 0)
-            in_text = words.hashes[kept] + owners[kept].astype(np.uint64) * GOLDEN
-            kept = kept[np.unique(in_text, return_index=True)[1]]
+            kept = kept[np.unique(_with_text(words)[kept], return_index=True)[1]]
             toxic = rows["toxic"].cast(pa.int8()).to_numpy()[owners[kept]]
             word = {"word": words.hashes[kept].view(np.int64), "tag": tags[kept]}
             parts.append(pa.table(word | {"toxic": toxic, "clean": 1 - toxic}))
@@ -126,13 +165,8 @@ def _count_texts(
     return partial.groupBy("word", "tag").agg(*sums)
 
 
-def _learn_terms(labelled: DataFrame, evidence: _Evidence, limit: int) -> dict[str, float]:
-    """The words that mark toxic texts, with their log odds, the strongest first.
-
-    A word counts no more often than it has different neighbours on each side. Otherwise a toxic
-    text with many copies would put all its rare words into the lexicon.
-    """
-    counts = _count_texts(labelled, lambda: lambda words: np.zeros(len(words.hashes), np.int32))
+def _candidates(counts: DataFrame, evidence: _Evidence, limit: int) -> tuple[float, dict[int, Row]]:
+    """The prior log odds of a counted word, and the counts of those with the most evidence."""
     recurring = materialize(counts.where(F.col("toxic") + F.col("clean") > 1))
     # The more words there are, the more of them occur only in toxic texts by chance.
     prior = log(_EXPECTED_TERMS / (_EXPECTED_TERMS + recurring.count()))
@@ -141,9 +175,17 @@ def _learn_terms(labelled: DataFrame, evidence: _Evidence, limit: int) -> dict[s
         .where((F.col("toxic") > 1) & (F.col("evidence") > max(0, _LEAST_TERM_ODDS - prior)))
         .orderBy(F.desc("evidence"), "word")
         .limit(limit)
-        .collect()
     )
-    by_word = {row.word: row for row in candidates}
+    return prior, {row.word: row for row in candidates.collect()}
+
+
+def _learn_words(labelled: DataFrame, evidence: _Evidence, limit: int) -> dict[str, float]:
+    """The words that mark toxic texts, with their log odds, the strongest first.
+
+    A word counts no more often than it has different neighbours on each side. Otherwise a toxic
+    text with many copies would put all its rare words into the lexicon.
+    """
+    prior, by_word = _candidates(_count_texts(labelled), evidence, limit)
     wanted = np.sort(np.array(list(by_word), np.int64))
 
     def uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,7 +217,46 @@ def _learn_terms(labelled: DataFrame, evidence: _Evidence, limit: int) -> dict[s
         + by_word[word].clean * evidence.clean
         for word, term, neighbours in settings.collect()
     }
-    ranked = sorted(learned.items(), key=lambda item: (-item[1], item[0]))
+    return _ranked(learned, prior)
+
+
+def _learn_stems(labelled: DataFrame, evidence: _Evidence, limit: int) -> dict[str, float]:
+    """The stems that mark toxic texts, with their log odds, the strongest first.
+
+    An inflected insult has many forms, each too rare to be learned alone. One word may begin like
+    it by chance, so only texts with several forms count. The evidence shrinks to that of one text
+    per form, which keeps the copies of a text from making a stem.
+    """
+    prior, by_stem = _candidates(_count_texts(labelled, units=_inflected_stems), evidence, limit)
+    wanted = np.sort(np.array(list(by_stem), np.int64))
+
+    def uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = Tokenizer()
+        for _, words in tokenizer.scan(batches):
+            stems = _inflected_stems(tokenizer, words)
+            hashes = stems.hashes.view(np.int64)
+            found = np.flatnonzero(find_sorted(wanted, hashes) >= 0)
+            forms = words.hashes[np.searchsorted(words.starts, stems.starts[found])].view(np.int64)
+            spelled = pa.array(map(stems.spell, found), pa.string())
+            yield pa.record_batch({"stem": hashes[found], "term": spelled, "form": forms})
+
+    families = (
+        labelled.where("toxic")
+        .mapInArrow(uses, "stem long, term string, form long")
+        .where(F.length("term") <= _LONGEST_TERM)
+        .groupBy("stem", "term")
+        .agg(F.count_distinct("form").alias("forms"))
+        .where(F.col("forms") >= _LEAST_FORMS)
+    )
+    learned = {
+        term + ENDING: by_stem[stem].evidence * min(1, forms / by_stem[stem].toxic)
+        for stem, term, forms in families.collect()
+    }
+    return _ranked(learned, prior)
+
+
+def _ranked(evidence: dict[str, float], prior: float) -> dict[str, float]:
+    ranked = sorted(evidence.items(), key=lambda item: (-item[1], item[0]))
     return {term: prior + odds for term, odds in ranked if prior + odds >= _LEAST_TERM_ODDS}
 
 
@@ -205,7 +286,8 @@ def _with_spellings(
     term, odds = (seen[name].to_numpy()[order] for name in ("tag", "evidence"))
 
     terms = model.lexicon.terms
-    own = find_sorted(hashes, Tokenizer().split(terms).hashes)
+    is_stem = np.array([term.endswith(ENDING) for term in terms], bool)
+    own = np.where(is_stem, -1, find_sorted(hashes, Tokenizer().split(terms).hashes))
     for place, spelled in zip(own, terms):
         if place >= 0 and spelled in learned:
             odds[place] = learned[spelled]
@@ -215,7 +297,10 @@ def _with_spellings(
     term_chance = sigmoid(model.exact_odds + np.append(odds, 0)[own])
     chance = (term_chance * (abusive + _MISSPELLING_CHANCE) / (variants + 1)).clip(1e-6, 1 - 1e-6)
     variant_odds = np.log(chance / (1 - chance))
-    return replace(model, variant_odds=variant_odds, spellings=hashes, evidence=odds)
+    exact_odds = np.where(is_stem, variant_odds, model.exact_odds)
+    return replace(
+        model, exact_odds=exact_odds, variant_odds=variant_odds, spellings=hashes, evidence=odds
+    )
 
 
 def _fit_coefficients(

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -79,6 +79,11 @@ class Words:
         """The text of each word."""
         return np.repeat(np.arange(self.texts), self.counts)
 
+    def only(self, chosen: np.ndarray) -> Words:
+        """The same texts with just the chosen words, which are given in ascending order."""
+        kept = {name: getattr(self, name)[chosen] for name in ("starts", "ends", "hashes")}
+        return replace(self, **kept, bounds=np.searchsorted(chosen, self.bounds))
+
     def spell(self, word: int) -> str:
         return self.folded[self.starts[word] : self.ends[word]].tobytes().decode("utf-32-le")
 
@@ -127,6 +132,13 @@ class Tokenizer:
             for rows, words in self.chunks(batch["text"]):
                 yield batch[rows], words
 
+    def stems(self, words: Words, shortest: int, longest_ending: int) -> Words:
+        """The words without their last 1 to ``longest_ending`` letters, if ``shortest`` remain."""
+        cuts = (words.ends - words.starts - shortest).clip(0, longest_ending)
+        starts, ends = np.repeat(words.starts, cuts), np.repeat(words.ends, cuts) - ranges(1, cuts)
+        hashes, bounds = self._hash(words.folded, starts, ends), offsets_of(cuts)[words.bounds]
+        return replace(words, starts=starts, ends=ends, hashes=hashes, bounds=bounds)
+
     def _folding_up_to(self, point: int) -> np.ndarray:
         if point >= len(self._folding):
             more = [
