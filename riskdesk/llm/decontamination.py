@@ -8,15 +8,16 @@ is then aligned with the whole item by its longest common subsequence of words.
 from bisect import bisect_left
 from collections.abc import Hashable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from riskdesk.llm.frames import spare_names
+from riskdesk.llm.frames import lookup, spare_names
 from riskdesk.llm.latent_space import (
     NO_TERM,
     PASSAGE_WORDS,
@@ -70,7 +71,7 @@ class Criteria:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
-    """Add ``leaks``: for each item that the text leaks, its best match.
+    """Add ``leaks`` to (doc_id, text) rows: for each item that the text leaks, its best match.
 
     ``benchmark`` holds item_id, text and optionally answer. A match has the item_id, its span in
     code points from 0, its cosine, overlap and longest run, and whether the answer was found.
@@ -89,20 +90,34 @@ def drop_contaminated(
 
 
 def _with_leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria, name: str) -> DataFrame:
+    """A task holds one index at a time, so all blocks but the last store their hits, not texts."""
+    no_leaks = F.array().cast(from_arrow_type(_LEAKS))
+    digest, leaks, hits = F.md5("text"), no_leaks, []
+    for number, search in enumerate(_searches(docs, benchmark, criteria)):
+        if number:
+            found = docs.select(digest.alias("digest"), F.explode(leaks).alias("leak"))
+            hits.append(materialize(found))
+        leaks = search
+    if not hits:
+        return docs.withColumn(name, leaks)
+    gathered = F.sort_array(F.collect_set("leak")).alias("leaks")
+    by_text = materialize(reduce(DataFrame.union, hits).groupBy("digest").agg(gathered))
+    (earlier,) = spare_names(docs, "earlier")
+    all_leaks = F.concat(F.coalesce(f"{earlier}.leaks", no_leaks), leaks)
+    joined = lookup(docs, digest, by_text, earlier, salt_by="doc_id")
+    return joined.withColumn(name, all_leaks).drop(earlier)
+
+
+def _searches(docs: DataFrame, benchmark: DataFrame, criteria: Criteria) -> Iterator[Column]:
+    """For each block of the benchmark, the column of what ``text`` leaks of it."""
     weights = TermWeights.count(docs)
-    searched = docs.withColumn(name, F.array().cast(from_arrow_type(_LEAKS)))
-    for number, items in enumerate(_blocks(benchmark, criteria)):
+    for items in _blocks(benchmark, criteria):
         words = Tokenizer().split([item.text for item in items])
         passages = Passages.of(words)
-        if not len(passages.first):
-            continue
-        space = fit_latent_space(docs, passages, weights, criteria.rank, criteria.svd_passes)
-        index = BenchmarkIndex(items, words, space, criteria)
-        leaks = map_words("text", lambda index=index: index.search, _LEAKS)
-        # Storing between blocks keeps a task from holding several indexes at once.
-        searched = materialize(searched) if number else searched
-        searched = searched.withColumn(name, F.concat(name, leaks))
-    return searched
+        if len(passages.first):
+            space = fit_latent_space(docs, passages, weights, criteria.rank, criteria.svd_passes)
+            index = BenchmarkIndex(items, words, space, criteria)
+            yield map_words("text", lambda index=index: index.search, _LEAKS)
 
 
 def _blocks(benchmark: DataFrame, criteria: Criteria) -> Iterator[list[Row]]:
