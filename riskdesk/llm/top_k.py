@@ -5,7 +5,8 @@ keeps its vectors (the forward index) and the greatest and least weight of each
 a query's terms, these bound every score in the block. A query visits the blocks from the highest
 bound down and stops at the first that cannot reach its k-th best score.
 
-One task holds one segment, and the queries stream past it in packs.
+The queries are dealt into lanes. A task holds one segment while one lane streams past it in packs,
+so its input grows neither with the vectors nor with the queries.
 """
 
 from collections.abc import Iterator
@@ -21,6 +22,9 @@ from pyspark.sql import functions as F
 from riskdesk.operators.running import order_cuts, with_block
 from riskdesk.workspace import materialize
 
+# With more tiles than this, a task takes several, one after another.
+_MOST_TASKS = 1 << 17
+
 _QUERIES_PER_PACK = 256
 _LEAST, _GREATEST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
@@ -39,26 +43,35 @@ def top_k(
     exclude_own_id: bool = True,
     block_rows: int = 16,
     segment_rows: int = 16_384,
+    lane_queries: int = 131_072,
 ) -> DataFrame:
     """Each query's ``k`` best candidates as (query_id, rank, vec_id, score), ties to smaller ids.
 
     Both inputs hold ``vec_id`` and ``terms``, an array of integer weights of any sign. Shorter
     arrays are padded with zeros, and scores beyond 64 bits are clamped. Rows with a null id,
     array or weight take no part. A repeated candidate can take several ranks; a repeated query
-    is answered once. Memory per task is in proportion to ``segment_rows``.
+    is answered once. Memory per task is in proportion to ``segment_rows``, and its time also to
+    ``lane_queries``; neither changes the result.
     """
-    if min(k, block_rows, segment_rows) < 1:
-        raise ValueError("k, block_rows and segment_rows must be positive")
+    if min(k, block_rows, segment_rows, lane_queries) < 1:
+        raise ValueError("k and the sizes of blocks, segments and lanes must be positive")
     # Row numbers let a segment end within the rows of one much repeated id.
     vectors = materialize(_usable(candidates).withColumn("row", F.monotonically_increasing_id()))
     cuts = order_cuts(vectors, ["vec_id", "row"], -(-vectors.count() // segment_rows))
     segments = with_block(vectors, ["vec_id", "row"], cuts, "segment").drop("row")
-    asked = _usable(queries).distinct()
+    asked = materialize(_usable(queries).distinct())
+    lanes = max(1, -(-asked.count() // lane_queries))
+    # A tile is the meeting of a segment and a lane, numbered segment * lanes + lane.
+    tiles, first_tile = (len(cuts) + 1) * lanes, F.col("segment").cast("long") * lanes
+    lane = F.pmod(F.xxhash64("vec_id", "terms"), F.lit(lanes))
+    indexed = segments.select(
+        "vec_id", "terms", F.explode(F.sequence(first_tile, first_tile + lanes - 1)).alias("tile")
+    )
     visits = asked.select(
         F.col("vec_id").alias("query_id"),
         F.xxhash64("terms").alias("variant"),
         "terms",
-        F.explode(F.sequence(F.lit(0), F.lit(len(cuts)))).alias("segment"),
+        F.explode(F.sequence(lane, F.lit(tiles - 1), F.lit(lanes))).alias("tile"),
     )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,9 +84,9 @@ def top_k(
                 yield pa.record_batch(asking | {"vec_id": ids, "score": scores})
 
     best = (
-        segments.unionByName(visits, allowMissingColumns=True)
-        .repartition(2 * len(cuts) + 1, "segment")
-        .sortWithinPartitions("segment", F.asc_nulls_last("vec_id"))
+        indexed.unionByName(visits, allowMissingColumns=True)
+        .repartition(min(2 * tiles - 1, _MOST_TASKS), "tile")
+        .sortWithinPartitions("tile", F.asc_nulls_last("vec_id"))
         .mapInArrow(search, "query_id long, variant long, vec_id long, score long")
     )
     ranking = Window.partitionBy("query_id", "variant").orderBy(F.desc("score"), "vec_id")
@@ -144,24 +157,24 @@ def _usable(vectors: DataFrame) -> DataFrame:
 def _segments_and_packs(
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[tuple[pa.Table, Iterator[pa.RecordBatch]]]:
-    """Each segment's vectors, which arrive first, as a table, and its queries as packs."""
+    """Each tile's vectors, which arrive first, as a table, and its queries as packs."""
 
     def runs() -> Iterator[tuple[tuple[int, bool], pa.RecordBatch]]:
         for batch in batches:
             is_query = batch["vec_id"].is_null().to_numpy(zero_copy_only=False)
-            labels = 2 * batch["segment"].to_numpy().astype(np.int64) + is_query
+            labels = 2 * batch["tile"].to_numpy().astype(np.int64) + is_query
             distinct = np.unique(labels, return_index=True, return_counts=True)
             for label, start, rows in zip(*distinct):
                 run = batch.slice(start, rows)
                 for at in range(0, rows, _QUERIES_PER_PACK):
                     yield divmod(label, 2), run.slice(at, _QUERIES_PER_PACK)
 
-    stored_segment = stored = None
-    for (segment, is_query), labelled in groupby(runs(), key=itemgetter(0)):
+    stored_tile = stored = None
+    for (tile, is_query), labelled in groupby(runs(), key=itemgetter(0)):
         pieces = map(itemgetter(1), labelled)
         if not is_query:
-            stored_segment, stored = segment, pa.Table.from_batches(pieces)
-        elif segment == stored_segment:
+            stored_tile, stored = tile, pa.Table.from_batches(pieces)
+        elif tile == stored_tile:
             yield stored, pieces
 
 

@@ -35,6 +35,14 @@ def test_results_equal_brute_force_across_segments(spark, spread):
     assert "CartesianProduct" not in plan_of(found) and "Broadcast" not in plan_of(found)
 
 
+@pytest.mark.parametrize("lane_queries", [2, 13])
+def test_queries_dealt_into_lanes_still_meet_every_segment(spark, lane_queries):
+    rows = list(enumerate(np.random.default_rng(1).integers(-9, 9, (150, 4)).tolist()))
+    queries, candidates = (small_table(spark, each, VECTORS) for each in (rows[::5], rows))
+    found = top_k(queries, candidates, 3, segment_rows=60, lane_queries=lane_queries)
+    assert rows_of(found) == brute_force(rows[::5], rows, 3)
+
+
 def test_blocks_that_cannot_reach_the_kth_score_are_not_visited():
     dice = np.random.default_rng(0)
     topics = np.repeat(100 * np.eye(20, dtype=np.int64), 160, axis=0)
