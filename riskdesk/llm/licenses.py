@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from riskdesk.llm.license_templates import CATEGORIES, TEMPLATES, Template
+from riskdesk.llm.license_templates import CATEGORIES, RESERVED, RESTRICTED, TEMPLATES, Template
 
 # Stems of which every standard template holds at least one.
 CUES = r"licen[sc]|copyright|reserved|permission|redistribut|unencumbered|commons|\bcc[ -]?(0|by\b)"
@@ -45,6 +45,13 @@ _DECISIVE = _DENIALS.union(
     "sharealike noderivatives nc nd sa lesser library affero".split(),
 )
 
+# Restrictions that take back an open licence when they follow within the notice's sentence.
+_RIDER = re.compile(
+    r"[^.\n]{0,80}?\b(non-?commercial|(no|not for|except for) commercial|commons clause"
+    r"|(personal|academic|research|educational) (use|purposes) only)\b",
+    re.IGNORECASE,
+)
+
 _FINDING = pa.struct(
     {
         "license": pa.string(),
@@ -72,8 +79,9 @@ def scan_licenses(
 
     A finding is a span of the text, in code points from 0, whose words agree with a template to
     ``min_similarity``. It lists the template's ``missing`` words and the ``added`` ones, and is
-    ``confirmed`` unless one of them is a number or changes the meaning, or a "not" comes just
-    before. A null or empty text has no findings, and ``category`` is null without a confirmed one.
+    ``confirmed`` unless one of them is a number or changes the meaning, a "not" comes just before,
+    or its sentence goes on to restrict an open licence, as with "for research use only". A null or
+    empty text has no findings, and ``category`` is null without a confirmed one.
 
     Only passages that match the pattern ``cues`` are examined, so every template must match it.
     """
@@ -122,6 +130,14 @@ def _passages(cues: Sequence[tuple[int, int]], reach: int) -> list[list[int]]:
     return passages
 
 
+def _with_rider(finding: dict, text: str, limit: int) -> dict:
+    """The finding, unconfirmed if a restriction follows it before ``limit``."""
+    rider = _RIDER.match(text, finding["end"], limit)
+    if rider is None or finding["category"] in (RESTRICTED, RESERVED):
+        return finding
+    return finding | {"confirmed": False, "added": finding["added"] + rider[1].lower().split()}
+
+
 def _encode(words: Sequence[str]) -> bytes:
     return f" {' '.join(words)} ".encode()
 
@@ -180,7 +196,8 @@ class Scanner:
             if finding["start"] >= reached:
                 kept.append(finding)
                 reached = finding["end"]
-        return kept
+        limits = [*(finding["start"] for finding in kept[1:]), len(text)]
+        return [_with_rider(finding, text, limit) for finding, limit in zip(kept, limits)]
 
     def rank(self, words: Sequence[str]) -> list[tuple[float, _Wording]]:
         """The winning templates, by the share of their full saving that they achieve here."""

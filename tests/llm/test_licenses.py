@@ -58,6 +58,15 @@ def test_other_versions_denials_and_ordinary_prose_are_not_confirmed(text):
     assert confirmed(text) == []
 
 
+def test_a_restriction_in_the_same_sentence_takes_an_open_licence_back():
+    (narrowed,) = SCANNER.scan("Released under the MIT License, for research use only.")
+    assert (narrowed["confirmed"], narrowed["added"]) == (False, ["research", "use", "only"])
+    assert confirmed("Licensed under the Apache License, Version 2.0 with Commons Clause") == []
+    assert confirmed("Released under the MIT License. We are a non-commercial club.") == ["MIT"]
+    both = "Code under the MIT License, text under Creative Commons Attribution-NonCommercial 4.0"
+    assert confirmed(f"{both} for non-commercial use") == ["MIT", "CC-BY-NC-4.0"]
+
+
 def test_a_notice_deep_in_legal_prose_is_found_once():
     legal = "the license gives permission to whoever holds copyright " * 400
     assert confirmed(f"{legal} Released under the MIT License. {legal}") == ["MIT"]
