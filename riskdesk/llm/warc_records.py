@@ -29,6 +29,8 @@ HEADER_COLUMNS = {
 _UNSAFE_IN_URL = re.compile(r"[\x00-\x20\x7f\s]")
 _HOST_AND_REST = re.compile(r"[a-z][a-z0-9+.-]*://(?:www\.)?([^/?#]*)/?([^#]*)")
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
+_IS_CHUNKED = re.compile(rb"^transfer-encoding:.*\bchunked\b", re.IGNORECASE | re.MULTILINE)
+_CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]{1,12})[ \t]*(?:;[^\r\n]*)?\r?\n")
 
 
 def target_uri(url: str | None) -> str:
@@ -79,7 +81,10 @@ def parse_index_line(line: bytes) -> dict | None:
     """The fields of a CDXJ line; None for a blank line or one of the file's own headers."""
     if not line.strip() or line.startswith((b"!", b"@")):
         return None
-    return json.loads(line.split(b" ", 2)[-1])
+    try:
+        return json.loads(line.split(b" ", 2)[-1])
+    except ValueError as error:
+        raise ArchiveError(f"the index line {line[:60]!r} is not CDXJ") from error
 
 
 def parse_records(stream: BinaryIO) -> Iterator[dict]:
@@ -94,12 +99,28 @@ def parse_records(stream: BinaryIO) -> Iterator[dict]:
         if not length.isdecimal() or len(block := stream.read(int(length))) < int(length):
             raise ArchiveError(f"record {headers.get('warc-record-id')} is cut off")
         if headers.get("content-type", "").startswith("application/http"):
-            end_of_head = _BLANK_LINE.search(block)
-            block = block[end_of_head.end() :] if end_of_head else b""
+            block = http_payload(block)
         columns = {name: headers.get(field) for name, field in HEADER_COLUMNS.items()}
         yield columns | {"payload": block}
 
 
+def http_payload(message: bytes) -> bytes:
+    """The body of an HTTP message, joined if it was sent in chunks.
+
+    Some crawlers join the chunks themselves and leave the header, so a body that is not a
+    complete series of chunks is returned as it is. A content encoding is part of the payload.
+    """
+    head, *rest = _BLANK_LINE.split(message, maxsplit=1)
+    body, chunks, at = b"".join(rest), [], 0
+    if _IS_CHUNKED.search(head):
+        while size_line := _CHUNK_SIZE.match(body, at):
+            if not (size := int(size_line[1], 16)):
+                return b"".join(chunks)
+            at = size_line.end() + size
+            chunks.append(body[size_line.end() : at])
+    return body
+
+
 def _parse_headers(stream: BinaryIO) -> dict[str, str]:
     headers, name = {}, None
     while (line := stream.readline().decode(errors="replace")).strip():
