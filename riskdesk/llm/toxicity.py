@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from riskdesk.llm.lexicon import Lexicon, Matcher
-from riskdesk.llm.words import Tokenizer, WordMemo, Words, map_words, offsets_of, ranges
+from riskdesk.llm.words import GOLDEN, Tokenizer, WordMemo, Words, map_words, offsets_of, ranges
 
 # The intercept, and the weights of the strongest hits, the density and the densest stretch, that
 # hold until labels say otherwise.
@@ -190,9 +190,12 @@ class Assessor:
         stretch_ends = np.minimum(hits.words + _STRETCH_WORDS, words.bounds[hits.owners + 1])
         running = np.append(0, np.cumsum(scores))
         stretches = running[np.searchsorted(hits.words, stretch_ends)] - running[:-1]
-        descending = scores[np.lexsort((-scores, hits.owners))]
-        is_strongest = ranges(0, np.bincount(hits.owners)) < _STRONGEST_HITS
-        strongest = np.bincount(hits.owners, descending * is_strongest, words.texts)
+        descending = np.lexsort((-scores, hits.owners))
+        # A spelling takes one place among the strongest, since any word recurs in a long text.
+        spellings = words.hashes[hits.words] + hits.owners.astype(np.uint64) * GOLDEN
+        best = descending[np.sort(np.unique(spellings[descending], return_index=True)[1])]
+        is_strongest = ranges(0, np.bincount(hits.owners[best])) < _STRONGEST_HITS
+        strongest = np.bincount(hits.owners[best], scores[best] * is_strongest, words.texts)
         densest = np.zeros(words.texts)
         np.maximum.at(densest, hits.owners, stretches.round(9))
         percent = 100 * total / (words.counts + _DENSITY_PADDING_WORDS)

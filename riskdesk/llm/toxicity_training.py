@@ -6,7 +6,7 @@ from math import inf, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from riskdesk.llm.frames import lookup, unit_hash
@@ -61,11 +61,12 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit a model to the (doc_id, text) rows that ``labels`` marks as ``toxic`` 0 or 1.
 
-    At most ``max_labelled`` documents are used, chosen by a hash of their id; ``max_terms`` and
-    ``max_spellings`` bound the model's size. The words of ``given_terms`` are in the lexicon from
-    the start, as stems if ``*`` follows them, and without labels they are all of it. Null ids,
-    labels and texts are ignored, a repeated id counts once, and it is toxic if any of its labels
-    says so.
+    At most ``max_labelled`` documents are used, chosen by a hash of their id, and the model keeps
+    their ``max_spellings`` most frequent spellings. The lexicon is never cut: learning more than
+    ``max_terms`` terms raises ``ValueError``. The words of ``given_terms`` are in it from the
+    start, as stems if ``*`` follows them, and without labels they are all of it. Null ids, labels
+    and texts are ignored, a repeated id counts once, and it is toxic if any of its labels says so.
+    Equal texts count once too, as toxic if at least half of their documents are.
     """
     labelled = materialize(_labelled_texts(docs, labels, max_labelled))
     toxic, texts = labelled.agg(F.count_if("toxic"), F.count("*")).first()
@@ -74,13 +75,14 @@ def fit_toxicity(
 
     terms = dict.fromkeys(_as_terms(given_terms), _GIVEN_TERM_ODDS)
     learned = _learn_words(labelled, evidence, max_terms)
-    stems = _learn_stems(labelled, evidence, max_terms - len(learned))
+    stems = _learn_stems(labelled, evidence, max_terms)
     # A word that is doubtful on its own is better judged as a form of its stem.
     learned = {
         word: odds
         for word, odds in learned.items()
         if odds >= _GIVEN_TERM_ODDS or odds >= _stem_odds(word, stems)
     }
+    _check_size(len(learned) + len(stems), max_terms)
     terms |= {term: 0.0 for term in learned if term not in terms}
     terms |= {stem: odds for stem, odds in stems.items() if stem not in terms}
     odds = np.array(list(terms.values()))
@@ -108,7 +110,8 @@ def _labelled_texts(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame
     texts = docs.select("doc_id", "text").dropna()
     matched = lookup(texts, F.col("doc_id"), sample, "label", salt_by="text")
     matched = matched.where(F.isnotnull("label")).groupBy("doc_id", "label.toxic")
-    return matched.agg(F.min("text").alias("text")).drop("doc_id")
+    copies = matched.agg(F.min("text").alias("text")).groupBy("text")
+    return copies.agg((2 * F.count_if("toxic") >= F.count("*")).alias("toxic"))
 
 
 def _same_tag(words: Words) -> np.ndarray:
@@ -165,59 +168,57 @@ def _count_texts(
     return partial.groupBy("word", "tag").agg(*sums)
 
 
-def _candidates(counts: DataFrame, evidence: _Evidence, limit: int) -> tuple[float, dict[int, Row]]:
-    """The prior log odds of a counted word, and the counts of those with the most evidence."""
-    recurring = materialize(counts.where(F.col("toxic") + F.col("clean") > 1))
+def _candidates(counts: DataFrame, evidence: _Evidence) -> tuple[float, DataFrame]:
+    """The prior log odds of a counted word, and the counts of all that have enough evidence."""
+    recurring = materialize(counts.where(F.col("toxic") + F.col("clean") > 1).drop("tag"))
     # The more words there are, the more of them occur only in toxic texts by chance.
     prior = log(_EXPECTED_TERMS / (_EXPECTED_TERMS + recurring.count()))
-    candidates = (
-        recurring.withColumn("evidence", evidence.of_counts())
-        .where((F.col("toxic") > 1) & (F.col("evidence") > max(0, _LEAST_TERM_ODDS - prior)))
-        .orderBy(F.desc("evidence"), "word")
-        .limit(limit)
-    )
-    return prior, {row.word: row for row in candidates.collect()}
+    is_telling = evidence.of_counts() > max(0, _LEAST_TERM_ODDS - prior)
+    return prior, recurring.where((F.col("toxic") > 1) & is_telling)
+
+
+def _spelled(words: Words) -> pa.Array:
+    """Each word as text; null if it is too long for a term."""
+    _, first, same = np.unique(words.hashes, return_index=True, return_inverse=True)
+    terms = [term if len(term) <= _LONGEST_TERM else None for term in map(words.spell, first)]
+    return pa.array(terms, pa.string()).take(same)
+
+
+def _by_candidate(uses: DataFrame, candidates: DataFrame, salt_by: str) -> GroupedData:
+    """The uses of each candidate, grouped under its ``term`` and its counts."""
+    counted = lookup(uses.dropna(), F.col("word"), candidates, "counts", salt_by=salt_by)
+    return counted.where(F.isnotnull("counts")).groupBy("term", "counts.toxic", "counts.clean")
 
 
 def _learn_words(labelled: DataFrame, evidence: _Evidence, limit: int) -> dict[str, float]:
     """The words that mark toxic texts, with their log odds, the strongest first.
 
     A word counts no more often than it has different neighbours on each side. Otherwise a toxic
-    text with many copies would put all its rare words into the lexicon.
+    text with many near copies would put all its rare words into the lexicon.
     """
-    prior, by_word = _candidates(_count_texts(labelled), evidence, limit)
-    wanted = np.sort(np.array(list(by_word), np.int64))
+    prior, candidates = _candidates(_count_texts(labelled), evidence)
 
     def uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, words in Tokenizer().scan(batches):
-            hashes = words.hashes.view(np.int64)
-            found = np.flatnonzero(find_sorted(wanted, hashes) >= 0)
-            owners = words.owners()[found]
+            hashes, owners = words.hashes.view(np.int64), words.owners()
+            places = np.arange(len(hashes))
             # At the edge of a text, the word on the other side stands in for the missing one.
-            before = np.maximum(found - 1, words.bounds[owners])
-            after = np.minimum(found + 1, words.bounds[owners + 1] - 1)
+            before = np.maximum(places - 1, words.bounds[owners])
+            after = np.minimum(places + 1, words.bounds[owners + 1] - 1)
             yield pa.record_batch(
                 {
-                    "word": hashes[found],
-                    "term": pa.array(map(words.spell, found), pa.string()),
-                    "before": hashes[np.where(before == found, after, before)],
-                    "after": hashes[np.where(after == found, before, after)],
+                    "word": hashes,
+                    "term": _spelled(words),
+                    "before": hashes[np.where(before == places, after, before)],
+                    "after": hashes[np.where(after == places, before, after)],
                 }
             )
 
-    settings = (
-        labelled.where("toxic")
-        .mapInArrow(uses, "word long, term string, before long, after long")
-        .where(F.length("term") <= _LONGEST_TERM)
-        .groupBy("word", "term")
-        .agg(F.least(F.count_distinct("before"), F.count_distinct("after")))
-    )
-    learned = {
-        term: min(neighbours, by_word[word].toxic) * evidence.toxic
-        + by_word[word].clean * evidence.clean
-        for word, term, neighbours in settings.collect()
-    }
-    return _ranked(learned, prior)
+    schema = "word long, term string, before long, after long"
+    settings = _by_candidate(labelled.where("toxic").mapInArrow(uses, schema), candidates, "before")
+    toxic = F.least(F.count_distinct("before"), F.count_distinct("after"), "counts.toxic")
+    corrected = toxic * evidence.toxic + F.col("counts.clean") * evidence.clean
+    return _ranked(settings.agg(corrected.alias("evidence")), prior, limit)
 
 
 def _learn_stems(labelled: DataFrame, evidence: _Evidence, limit: int) -> dict[str, float]:
@@ -225,39 +226,41 @@ def _learn_stems(labelled: DataFrame, evidence: _Evidence, limit: int) -> dict[s
 
     An inflected insult has many forms, each too rare to be learned alone. One word may begin like
     it by chance, so only texts with several forms count. The evidence shrinks to that of one text
-    per form, which keeps the copies of a text from making a stem.
+    per form, which keeps the near copies of a text from making a stem.
     """
-    prior, by_stem = _candidates(_count_texts(labelled, units=_inflected_stems), evidence, limit)
-    wanted = np.sort(np.array(list(by_stem), np.int64))
+    prior, candidates = _candidates(_count_texts(labelled, units=_inflected_stems), evidence)
 
     def uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer()
         for _, words in tokenizer.scan(batches):
             stems = _inflected_stems(tokenizer, words)
             hashes = stems.hashes.view(np.int64)
-            found = np.flatnonzero(find_sorted(wanted, hashes) >= 0)
-            forms = words.hashes[np.searchsorted(words.starts, stems.starts[found])].view(np.int64)
-            spelled = pa.array(map(stems.spell, found), pa.string())
-            yield pa.record_batch({"stem": hashes[found], "term": spelled, "form": forms})
+            forms = words.hashes[np.searchsorted(words.starts, stems.starts)].view(np.int64)
+            yield pa.record_batch({"word": hashes, "term": _spelled(stems), "form": forms})
 
+    inflected = labelled.where("toxic").mapInArrow(uses, "word long, term string, form long")
+    corrected = evidence.of_counts() * F.least(F.lit(1), F.col("forms") / F.col("toxic"))
     families = (
-        labelled.where("toxic")
-        .mapInArrow(uses, "stem long, term string, form long")
-        .where(F.length("term") <= _LONGEST_TERM)
-        .groupBy("stem", "term")
+        _by_candidate(inflected, candidates, "form")
         .agg(F.count_distinct("form").alias("forms"))
         .where(F.col("forms") >= _LEAST_FORMS)
+        .select(F.concat("term", F.lit(ENDING)).alias("term"), corrected.alias("evidence"))
     )
-    learned = {
-        term + ENDING: by_stem[stem].evidence * min(1, forms / by_stem[stem].toxic)
-        for stem, term, forms in families.collect()
-    }
-    return _ranked(learned, prior)
+    return _ranked(families, prior, limit)
+
+
+def _ranked(terms: DataFrame, prior: float, limit: int) -> dict[str, float]:
+    """The log odds of every ``term`` whose ``evidence`` suffices, the strongest first."""
+    odds = terms.select("term", (F.col("evidence") + prior).alias("odds"))
+    # One row beyond the limit is enough to refuse the lexicon.
+    chosen = odds.where(F.col("odds") >= _LEAST_TERM_ODDS).take(limit + 1)
+    _check_size(len(chosen), limit)
+    return dict(sorted(chosen, key=lambda row: (-row.odds, row.term)))
 
 
-def _ranked(evidence: dict[str, float], prior: float) -> dict[str, float]:
-    ranked = sorted(evidence.items(), key=lambda item: (-item[1], item[0]))
-    return {term: prior + odds for term, odds in ranked if prior + odds >= _LEAST_TERM_ODDS}
+def _check_size(terms: int, limit: int) -> None:
+    if terms > limit:
+        raise ValueError(f"the labels support more than max_terms={limit} terms")
 
 
 def _with_spellings(
