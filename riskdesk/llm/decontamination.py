@@ -3,13 +3,15 @@
 Three passes read the texts and none shuffles them: one counts term frequencies, one fits the
 latent space, and one holds every passage against the benchmark's passages by cosine. A candidate
 is then aligned with the whole item by its longest common subsequence of words.
+
+The words around a short quotation can drown its cosine, so a text is also a candidate wherever an
+exact lookup finds ``min_run`` words of an item in a row, or a whole item.
 """
 
 from bisect import bisect_left
 from collections.abc import Hashable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,7 @@ from riskdesk.llm.latent_space import (
     TermWeights,
     fit_latent_space,
 )
+from riskdesk.llm.word_runs import RunIndex, longest_shared_run
 from riskdesk.llm.words import Tokenizer, Words, map_words
 from riskdesk.workspace import materialize
 
@@ -53,7 +56,8 @@ class Criteria:
     ``overlap`` is the share of the item's words that the text has in order, by count or by inverse
     frequency, whichever is less. A leak has ``min_words`` such words, and one of: ``min_overlap``;
     ``min_overlap_with_answer`` and the answer nearby; ``min_run`` words in a row. An item without
-    an answer is taken to end in one of ``closing_words`` words.
+    an answer is taken to end in one of ``closing_words`` words. Such runs and whole items are
+    always found; a reworded item is examined only if a passage of it reaches ``min_cosine``.
 
     The benchmark is indexed in blocks of about ``block_bytes``, which bounds what is collected and
     sent to the executors. Each block costs ``svd_passes`` passes and one to search.
@@ -176,6 +180,7 @@ class BenchmarkIndex:
             answer.tolist() or own[-criteria.closing_words :]
             for answer, own in zip(np.split(answers.hashes, answers.bounds[1:-1]), self._words)
         ]
+        self._runs = RunIndex(words, criteria.min_run, criteria.min_words)
         self._passages = Passages.of(words)
         self._norms = self._passages.norms(space.idf)
         # An item shorter than a passage has a smaller cosine even with one that quotes all of it.
@@ -189,16 +194,35 @@ class BenchmarkIndex:
     def search(self, words: Words) -> pa.Array:
         """The leaks of each text."""
         best: list[dict[int, dict]] = [{} for _ in range(words.texts)]
-        examined = None
-        for text, item, start, cosine in sorted(self._candidates(Passages.of(words))):
-            if examined is not None and examined[:2] == (text, item) and start <= examined[2]:
-                continue
-            examined = text, item, start + PASSAGE_WORDS // 2
-            leak = self._align(words, text, item, start)
-            if leak and leak["overlap"] > best[text].get(item, {"overlap": 0})["overlap"]:
-                best[text][item] = leak | {"cosine": cosine}
+        passages = Passages.of(words)
+        for candidates in (self._candidates(passages), self._quotations(words, passages)):
+            examined = None
+            for text, item, start, cosine in sorted(candidates):
+                if examined is not None and examined[:2] == (text, item) and start <= examined[2]:
+                    continue
+                examined = text, item, start + PASSAGE_WORDS // 2
+                leak = self._align(words, text, item, start)
+                if leak and leak["overlap"] > best[text].get(item, {"overlap": 0})["overlap"]:
+                    best[text][item] = leak | {"cosine": cosine}
         return pa.array([list(leaks.values()) for leaks in best], _LEAKS)
 
+    def _quotations(
+        self, words: Words, passages: Passages
+    ) -> Iterator[tuple[int, int, int, float]]:
+        """Like ``_candidates``, but of the verbatim runs, however low their cosine."""
+        texts, in_text, items, in_item = self._runs.find(words).T
+        placed = np.stack([texts, items, in_text - in_item])
+        distinct = np.unique(placed, axis=1, return_index=True)[1]
+        if not distinct.size:
+            return
+        norms = passages.norms(self._space.idf)
+        for at in range(0, len(distinct), _PAIRS_PER_CHECK):
+            runs = distinct[at : at + _PAIRS_PER_CHECK]
+            found = passages.holding(texts[runs], in_text[runs])
+            asked = self._passages.holding(items[runs], in_item[runs])
+            cosines = self._cosines(passages.terms[found], norms[found], asked)
+            yield from zip(*placed[:, runs].tolist(), cosines.tolist())
+
     def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, int, float]]:
         """(text, item, word at which the item would start, cosine) of the close passages.
 
@@ -213,16 +237,19 @@ class BenchmarkIndex:
             for at in range(0, len(close), _PAIRS_PER_CHECK):
                 found, asked = np.divmod(close[at : at + _PAIRS_PER_CHECK], len(own.first))
                 found += first
-                terms = passages.terms[found]
-                shared = (terms[:, :, None] == own.terms[asked, None, :]).sum(axis=2)
-                products = (shared * np.square(idf[terms])).sum(axis=1)
-                cosines = products / (norms[found] * self._norms[asked])
+                cosines = self._cosines(passages.terms[found], norms[found], asked)
                 holds = cosines >= self._least_cosines[asked]
                 found, asked = found[holds], asked[holds]
                 starts = passages.starts[found] - own.starts[asked]
                 columns = passages.owners[found], own.owners[asked], starts, cosines[holds]
                 yield from zip(*(column.tolist() for column in columns))
 
+    def _cosines(self, terms: np.ndarray, norms: np.ndarray, asked: np.ndarray) -> np.ndarray:
+        """The cosine of each passage of a text with the items' passage that is asked for."""
+        shared = (terms[:, :, None] == self._passages.terms[asked, None, :]).sum(axis=2)
+        products = (shared * np.square(self._space.idf[terms])).sum(axis=1)
+        return products / (norms * self._norms[asked])
+
     def _align(self, words: Words, text: int, item: int, start: int) -> dict | None:
         """The leak, if the words around ``start`` meet the criteria."""
         wanted, answer, criteria = self._words[item], self._answers[item], self._criteria
@@ -236,17 +263,18 @@ class BenchmarkIndex:
         weights = self._weights[item]
         weighed = weights[[place for place, _ in pairs]].sum() / weights.sum()
         overlap = min(len(pairs) / len(wanted), float(weighed))
-        diagonals = ((i - number, j - number) for number, (i, j) in enumerate(pairs))
-        longest_run = max(len(list(run)) for _, run in groupby(diagonals))
+        # A longest subsequence may break up the longest run, or pass it by.
+        run = longest_shared_run(wanted, nearby)
         has_answer = any(nearby[at : at + len(answer)] == answer for at in range(len(nearby)))
         needed = criteria.min_overlap_with_answer if has_answer else criteria.min_overlap
-        if overlap < needed and longest_run < criteria.min_run:
+        if overlap < needed and len(run) < criteria.min_run:
             return None
+        spanned = [pairs[0][1], pairs[-1][1], *(run if len(run) >= criteria.min_run else ())]
         return {
             "item_id": self._ids[item],
-            "start": words.starts[first + pairs[0][1]] - words.text_starts[text],
-            "end": words.ends[first + pairs[-1][1]] - words.text_starts[text],
+            "start": words.starts[first + min(spanned)] - words.text_starts[text],
+            "end": words.ends[first + max(spanned)] - words.text_starts[text],
             "overlap": overlap,
-            "longest_run": longest_run,
+            "longest_run": len(run),
             "has_answer": has_answer,
         }

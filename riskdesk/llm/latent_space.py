@@ -53,6 +53,11 @@ class Passages:
         owners = np.repeat(np.arange(words.texts), passages)
         return cls(halves, first, owners, ranges(0, passages) * _STEP, terms)
 
+    def holding(self, texts: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The last passage that holds each word, given by its text and its number there."""
+        last = np.searchsorted(self.owners, texts, side="right") - 1
+        return np.minimum(np.searchsorted(self.owners, texts) + places // _STEP, last)
+
     def is_new_term(self) -> np.ndarray:
         """Where ``terms`` holds the first occurrence of a term in its passage."""
         return np.diff(self.terms, axis=1, prepend=np.int32(-1)) != 0
