@@ -9,7 +9,8 @@ The scan is a single pass without a shuffle.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator, Sequence
 from difflib import SequenceMatcher
 from itertools import chain
 
@@ -33,10 +34,13 @@ _LEAST_SAVED_BYTES = 3
 # Lower levels choose their entropy coding by rules of thumb, whose noise drowns a short notice.
 _COMPRESSION_LEVEL = 12
 
-_WORD = re.compile(r"^\W*\d\.\s|(\d+(?:\.\d+)+|\w+)", re.MULTILINE)
+_WORD = re.compile(r"^\W*\d\.\s|(\d+(?:\.\d+)+|[vV](?=\d)|\w+)", re.MULTILINE)
 _SPELLINGS = {"licence": "license", "licenced": "licensed", "noderivs": "noderivatives"}
 _FILLERS = frozenset({"a", "the", "of", "terms", "v", "version"})
 
+# Words of a one-line notice that do not tell which licence it means.
+_GENERIC = frozenset({"under", "license", "spdx", "identifier"})
+
 # Words that deny a notice which follows, and others that change what is allowed or which licence
 # is meant, as numbers also do.
 _DENIALS = frozenset({"not", "never", "neither", "nor"})
@@ -83,6 +87,9 @@ def scan_licenses(
     or its sentence goes on to restrict an open licence, as with "for research use only". A null or
     empty text has no findings, and ``category`` is null without a confirmed one.
 
+    In a short notice a single missing, added or replaced word falls below ``min_similarity``. Such
+    a near miss is an unconfirmed finding, unless only words like "under license" agree.
+
     Only passages that match the pattern ``cues`` are examined, so every template must match it.
     """
     for template in templates:
@@ -138,6 +145,18 @@ def _with_rider(finding: dict, text: str, limit: int) -> dict:
     return finding | {"confirmed": False, "added": finding["added"] + rider[1].lower().split()}
 
 
+def _disjoint(findings: Iterable[dict], taken: Sequence[dict] = ()) -> list[dict]:
+    """In order of place, the findings that overlap neither each other nor the ordered ``taken``."""
+    kept, reached = [], 0
+    for finding in sorted(findings, key=lambda f: (f["start"], -f["end"], -f["similarity"])):
+        after = bisect_right(taken, finding["start"], key=lambda f: f["end"])
+        is_free = after == len(taken) or finding["end"] <= taken[after]["start"]
+        if is_free and finding["start"] >= reached:
+            kept.append(finding)
+            reached = finding["end"]
+    return kept
+
+
 def _encode(words: Sequence[str]) -> bytes:
     return f" {' '.join(words)} ".encode()
 
@@ -171,6 +190,10 @@ class _Wording:
         added = [words[at] for at in range(span.start, span.stop) if at not in matched]
         return span, missing, added
 
+    def is_near_miss(self, missing: Sequence[str], added: Sequence[str]) -> bool:
+        """Whether at most one word is lacking and one put in, and the rest names the licence."""
+        return max(len(missing), len(added)) <= 1 and bool({*self.words} - {*missing} - _GENERIC)
+
 
 class Scanner:
     """Finds the templates in one text at a time; see ``scan_licenses``."""
@@ -191,13 +214,11 @@ class Scanner:
             tokens = _tokens(text, start, end)
             for first in range(0, max(1, len(tokens) - self._stride), self._stride):
                 findings += self._scan_block(tokens[first : first + 2 * self._stride])
-        kept, reached = [], 0
-        for finding in sorted(findings, key=lambda f: (f["start"], -f["end"], -f["similarity"])):
-            if finding["start"] >= reached:
-                kept.append(finding)
-                reached = finding["end"]
+        kept = _disjoint(f for f in findings if f["similarity"] >= self._min_similarity)
+        near = _disjoint((f for f in findings if f["similarity"] < self._min_similarity), kept)
         limits = [*(finding["start"] for finding in kept[1:]), len(text)]
-        return [_with_rider(finding, text, limit) for finding, limit in zip(kept, limits)]
+        kept = [_with_rider(finding, text, limit) for finding, limit in zip(kept, limits)]
+        return sorted(kept + near, key=lambda finding: finding["start"])
 
     def rank(self, words: Sequence[str]) -> list[tuple[float, _Wording]]:
         """The winning templates, by the share of their full saving that they achieve here."""
@@ -213,20 +234,22 @@ class Scanner:
     def _scan_block(self, tokens: list[tuple[str, int, int]]) -> Iterator[dict]:
         """The winner that explains the most words, and then whatever lies on either side of it."""
         words = [word for word, _, _ in tokens]
-        best, best_merit = None, 0
+        best, best_merit = None, (False, 0)
         for reduction, wording in self.rank(words) if words else []:
             span, missing, added = wording.compare(words)
             agreeing, differing = len(wording.words) - len(missing), missing + added
             similarity = agreeing / max(1, agreeing + len(differing))
-            if similarity < self._min_similarity or agreeing - len(differing) <= best_merit:
+            is_similar, margin = similarity >= self._min_similarity, agreeing - len(differing)
+            is_found = margin > 0 and (is_similar or wording.is_near_miss(missing, added))
+            if not is_found or (is_similar, margin) <= best_merit:
                 continue
-            best_merit = agreeing - len(differing)
+            best_merit = is_similar, margin
             is_denied = not _DENIALS.isdisjoint(words[: span.start][-2:])
             is_altered = any(word in _DECISIVE or word[0].isdigit() for word in differing)
             best = span, {
                 "license": wording.template.license,
                 "category": wording.template.category,
-                "confirmed": not (is_denied or is_altered),
+                "confirmed": is_similar and not (is_denied or is_altered),
                 "start": tokens[span.start][1],
                 "end": tokens[span.stop - 1][2],
                 "reduction": reduction,

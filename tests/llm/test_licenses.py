@@ -58,6 +58,36 @@ def test_other_versions_denials_and_ordinary_prose_are_not_confirmed(text):
     assert confirmed(text) == []
 
 
+def test_a_version_may_begin_with_a_v():
+    assert confirmed("licensed under the GNU General Public License v3.0") == ["GPL-3.0"]
+    assert confirmed("under the GNU Lesser General Public License V2.1") == ["LGPL-2.1"]
+    assert confirmed("under the Apache License v2.0") == ["Apache-2.0"]
+
+
+@pytest.mark.parametrize("words_around", [0, 300])
+@pytest.mark.parametrize(
+    ("notice", "name", "missing", "added"),
+    [
+        ("MIT License", "MIT", ["under"], []),
+        ("under the Apache License, Version 1.1", "Apache-2.0", ["2"], []),
+        ("under the Apache Software License 2.0", "Apache-2.0", [], ["software"]),
+        ("under the Mozilla Open License 2.0", "MPL-2.0", ["public"], ["open"]),
+    ],
+)
+def test_a_short_notice_one_word_off_is_unconfirmed(notice, name, missing, added, words_around):
+    # The altered notices are made up for this test.
+    writer = Writer()
+    (finding,) = SCANNER.scan(f"{writer.text(words_around)}\n{notice}\n{writer.text(words_around)}")
+    assert (finding["license"], finding["confirmed"]) == (name, False)
+    assert (finding["missing"], finding["added"]) == (missing, added)
+
+
+def test_a_near_miss_needs_a_name_and_hides_no_restriction():
+    assert SCANNER.scan("The trade mark is used under license.") == []
+    assert confirmed("Under the MIT License (see MIT License) for research use only") == []
+    assert confirmed(f"MIT License\n{MIT_GRANT}") == ["MIT"]
+
+
 def test_a_restriction_in_the_same_sentence_takes_an_open_licence_back():
     (narrowed,) = SCANNER.scan("Released under the MIT License, for research use only.")
     assert (narrowed["confirmed"], narrowed["added"]) == (False, ["research", "use", "only"])
