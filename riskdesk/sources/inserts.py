@@ -4,24 +4,28 @@ A trigger copies each new row into an outbox, within the inserting transaction.
 whatever it finds there unnumbered, and its position is the last number given. So rows are streamed
 in the order in which they became visible, whatever their ids and however long their transactions
 took, and nothing is lost while the stream is down.
+
+The rows that a table held before it got its trigger never enter the outbox: the executors read
+and number them.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import LongType, StructField, StructType
 
+from riskdesk.operators.running import position, with_running
 from riskdesk.sources.database import DatabaseTable, cut_span
+from riskdesk.workspace import materialize
 
 
-def open_outbox(table: DatabaseTable, name: str, with_existing_rows: bool) -> DatabaseTable:
+def open_outbox(table: DatabaseTable, name: str) -> DatabaseTable:
     """The outbox of a table's inserts, keyed by ``msg_offset``; only one stream may read it.
 
-    The first call creates it, its trigger and the counter ``<name>_counter`` in one transaction,
-    and puts the rows already in the table into it if asked to.
+    The first call creates it, its trigger and the counter ``<name>_counter`` in one transaction.
     """
     schema = StructType([StructField("msg_offset", LongType()), *table.schema])
     outbox = DatabaseTable(table.url, name, schema, table.connections)
@@ -41,9 +45,6 @@ def open_outbox(table: DatabaseTable, name: str, with_existing_rows: bool) -> Da
         *fill,
         f"INSERT INTO {name}_counter VALUES (0)",
     ]
-    if with_existing_rows:
-        existing = f"SELECT {columns} FROM {table.name} ORDER BY 1"
-        statements.append(f"INSERT INTO {name} ({columns}) {existing}")
     with table.transaction() as connection:
         connection.execute(f"CREATE TABLE IF NOT EXISTS {name}_counter (last_offset BIGINT)")
         if connection.execute(f"SELECT 1 FROM {name}_counter").fetchone() is None:
@@ -52,6 +53,19 @@ def open_outbox(table: DatabaseTable, name: str, with_existing_rows: bool) -> Da
     return outbox
 
 
+def rows_before(spark: SparkSession, table: DatabaseTable, outbox: DatabaseTable) -> DataFrame:
+    """The table's rows that are not in its outbox, with a ``msg_offset`` from 1 in key order.
+
+    No stream may have read the outbox yet, because a stream clears it.
+    """
+    key = table.schema[0]
+    # The table is read first, so a row that is inserted meanwhile is sure to be seen in the outbox.
+    present = materialize(table.read(spark))
+    entries = replace(outbox, schema=StructType([StructField("entry", LongType()), key]))
+    earlier = materialize(present.join(entries.read(spark), key.name, "left_anti"))
+    return with_running(earlier, None, [key.name], msg_offset=position())
+
+
 @dataclass(frozen=True)
 class OutboxReader(DataSourceStreamReader):
     """Numbers at most ``rows_per_batch`` waiting rows at a time, for the tasks to fetch."""

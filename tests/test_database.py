@@ -78,13 +78,13 @@ def test_the_outbox_numbers_rows_as_they_commit_and_forgets_finished_ones(table)
         pages = [page for part in reader.partitions(start, end) for page in reader.read(part)]
         return end, [(row["msg_offset"], row["id"]) for page in pages for row in page.to_pylist()]
 
-    reader = inserts.OutboxReader(inserts.open_outbox(table, "outbox", False), rows_per_batch=2)
+    reader = inserts.OutboxReader(inserts.open_outbox(table, "outbox"), rows_per_batch=2)
     commit(90, 70, 80)
     position, rows = batch(reader.initialOffset())
     assert rows == [(1, 90), (2, 70)]
     commit(60)
     reader.commit(position)
-    inserts.open_outbox(table, "outbox", True)
+    inserts.open_outbox(table, "outbox")
     assert batch(reader.initialOffset())[1] == [(3, 80), (4, 60)]
     assert reader.latestOffset() == {"offset": 4}
 
