@@ -39,6 +39,10 @@ def test_a_table_is_read_whole_however_its_keys_are_spread(spark, table, monkeyp
     assert rows_of(table.read(spark)) == ROWS
 
 
+def test_a_table_of_unknown_size_is_not_broadcast_in_a_join(spark, table):
+    assert "Broadcast" not in plan_of(table.read(spark).join(spark.range(10**9), "id"))
+
+
 def test_inserts_leave_old_keys_alone_and_updates_add_none(spark, table):
     assert table.insert(small_table(spark, [(1, 9.0, 9.0)], SCORES)) == 0
     changes = small_table(spark, [(3, None, 9.0), (4, 0.5, 0.5)], SCORES)
