@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -12,9 +13,10 @@ from riskdesk import schemas
 from riskdesk.operators.records import near_ids_of
 from riskdesk.operators.skew import cut_points, hot_keys, lane_count
 from riskdesk.sources.tables import StoredFile, Tables, total_size
-from riskdesk.workspace import MARK_SUCCESS, Folder, small_table
+from riskdesk.workspace import COMPACT_PARQUET, MARK_SUCCESS, Folder, small_table
 
 _CONTENTS = "_contents.json"
+_PARTS_PER_MERGE = 8
 
 
 @dataclass(frozen=True)
@@ -27,13 +29,18 @@ class _Part:
     records: DataFrame
 
 
+def _similar_or_smaller(parts: list[_Part], files: frozenset[StoredFile]) -> list[_Part]:
+    limit = 2 * total_size(files)
+    return [part for part in parts if total_size(part.files) <= limit]
+
+
 class RecordCopy:
     """The records in sorted buckets by id, so that a lookup shuffles only what is asked.
 
     The copy consists of parts, each made from some files of the table. New files become a new
-    part, which takes in the older ones of similar size, so that the number of parts stays
-    logarithmic. A part is made anew if one of its files has changed or gone. Without ``tables``
-    the copy is read as it was last left.
+    part. Only once eight of similar size have gathered are they merged, so that a record is seldom
+    rewritten and the number of parts stays logarithmic. A part is made anew if one of its files
+    has changed or gone. Without ``tables`` the copy is read as it was last left.
     """
 
     def __init__(self, tables: Tables | None, folder: Folder) -> None:
@@ -47,10 +54,13 @@ class RecordCopy:
         self._parts = [self._open(self._folder / name) for name in names]
         self._refresh()
 
-    def read(self) -> DataFrame:
-        """All records as the table now holds them."""
+    def read(self, each: Callable[[DataFrame], DataFrame] = lambda part: part) -> DataFrame:
+        """All records as the table now holds them, after ``each`` has been applied to every part.
+
+        A join by id belongs in ``each``: Spark 4.1 fails on a merge join of a union of buckets.
+        """
         self._refresh()
-        return reduce(DataFrame.union, self._records())
+        return reduce(DataFrame.union, map(each, self._records()))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """Join rows, of which an id has few, to their records; unknown ids give no row."""
@@ -83,8 +93,9 @@ class RecordCopy:
         files = self._tables.files("needs")
         parts = [part for part in self._parts if part.files <= files]
         if missing := files.difference(*(part.files for part in parts)):
-            while parts and total_size(parts[-1].files) <= 2 * total_size(missing):
-                missing |= parts.pop().files
+            while len(similar := _similar_or_smaller(parts, missing)) + 1 >= _PARTS_PER_MERGE:
+                missing = missing.union(*(part.files for part in similar))
+                parts = [part for part in parts if not part.files <= missing]
             parts.append(self._write(missing))
         if [part.folder for part in parts] != [part.folder for part in self._parts]:
             self._switch_to(parts)
@@ -108,7 +119,7 @@ class RecordCopy:
         self._own.append(folder)
         rows = self._tables.read_files("needs", files).repartition(buckets, "id")
         try:
-            writer = rows.write.bucketBy(buckets, "id").sortBy("id")
+            writer = rows.write.options(**COMPACT_PARQUET).bucketBy(buckets, "id").sortBy("id")
             writer.saveAsTable(entry, "parquet", path=folder.path, **MARK_SUCCESS)
             records = spark.table(entry)
         finally:

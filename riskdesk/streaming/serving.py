@@ -69,12 +69,13 @@ def serve_requests_stream(
         "report_after": report_after,
         "checkpoint": Folder(spark, checkpoint) if checkpoint else None,
     }
-    service, messages = concurrently(
-        spark,
-        lambda: _advising_service(tables, folder, model, **settings),
-        lambda: Replay(source, "notifications", folder, batches),
-    )
-    messages.run(service.query(messages.stream()))
+    with tables.bounded_tasks("needs"):
+        service, messages = concurrently(
+            spark,
+            lambda: _advising_service(tables, folder, model, **settings),
+            lambda: Replay(source, "notifications", folder, batches),
+        )
+        messages.run(service.query(messages.stream()))
     return service.tables.advice.read().drop("product_ids", "client_id")
 
 
