@@ -147,14 +147,15 @@ def serve_inserts_end_to_end(
     The feed and the service run as two queries with a topic between them.
     """
     tables, folder = Tables(spark, data_dir), job_folder(spark, output)
-    service = _advising_service(tables, folder, LIVE, quota=quota)
-    inserts = Replay(tables, "needs", folder, batches)
-    topic = FolderTopic(folder / "topic")
-    feed = Query(topic.publisher(announce(inserts.stream())), folder / "feed_checkpoint")
-    inserts.run(feed, service.query(topic.stream()))
+    with tables.bounded_tasks("needs"):
+        service = _advising_service(tables, folder, LIVE, quota=quota)
+        inserts = Replay(tables, "needs", folder, batches)
+        topic = FolderTopic(folder / "topic", compact=True)
+        feed = Query(topic.publisher(announce(inserts.stream())), folder / "feed_checkpoint")
+        inserts.run(feed, service.query(topic.stream()))
     return (
         client_counts(service.checkpoint)
-        .unionByName(service.tables.advice.read(), allowMissingColumns=True)
+        .unionByName(service.tables.advice.read_in_place("id"), allowMissingColumns=True)
         .groupBy("client_id")
         .agg(
             F.sum("received").alias("requests"),

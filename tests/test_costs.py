@@ -14,7 +14,7 @@ from riskdesk.sources.tables import Tables
 from riskdesk.streaming.replay import Replay
 from riskdesk.workspace import small_table
 from tests.comparison import rows_of
-from tests.datasets import add_file, at, message, record, update, write_tables
+from tests.datasets import LONG_MAX, LONG_MIN, add_file, at, message, record, update, write_tables
 
 ROWS = 20_000
 
@@ -110,3 +110,24 @@ def test_tasks_are_bounded_for_the_length_of_a_block(spark, data_dir, large_tabl
         assert int(spark.conf.get("spark.sql.shuffle.partitions")) > 1
     assert tables.read("notifications").rdd.getNumPartitions() == 1
     assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
+
+
+def test_reading_in_place_shuffles_little_more_than_the_keys_written_twice(spark, folder):
+    table = KeyedTable(folder, "id long, batch int", ["id"])
+    table.upsert(spark.range(200_000).selectExpr("id", "0 AS batch"), 0)
+    later = spark.range(200_000, 400_000).union(spark.range(0, 200_000, 500))
+    table.upsert(later.selectExpr("id", "1 AS batch"), 1)
+    with costs(spark) as totals:
+        counts = rows_of(table.read_in_place("id").groupBy("batch").count())
+    assert counts == [(0, 199_600), (1, 200_400)]
+    assert totals["rows shuffled"] < 20_000
+
+
+@pytest.mark.parametrize("ids", [[7], [None, LONG_MIN, 0, 1, LONG_MAX]], ids=["one", "extremes"])
+def test_reading_in_place_gives_the_current_rows_however_the_keys_lie(spark, folder, ids):
+    schema = "owner long, id long, batch int"
+    table = KeyedTable(folder, schema, ["owner", "id"], merge_every=2)
+    for batch, owners in enumerate([[None, 1, 2], [2, 3], [None, 3, 4]]):
+        rows = [(owner, number, batch) for owner in owners for number in ids]
+        table.upsert(small_table(spark, rows, schema), batch)
+    assert rows_of(table.read_in_place("id")) == rows_of(table.read())
