@@ -11,6 +11,7 @@ from riskdesk.sinks.records import ParquetRecords
 from riskdesk.sinks.tables import KeyedTable
 from riskdesk.sources import tables as input_tables
 from riskdesk.sources.tables import Tables
+from riskdesk.streaming.quotas import stream_dedup_before_quota
 from riskdesk.streaming.replay import Replay
 from riskdesk.workspace import small_table
 from tests.comparison import rows_of
@@ -131,3 +132,9 @@ def test_reading_in_place_gives_the_current_rows_however_the_keys_lie(spark, fol
         rows = [(owner, number, batch) for owner in owners for number in ids]
         table.upsert(small_table(spark, rows, schema), batch)
     assert rows_of(table.read_in_place("id")) == rows_of(table.read())
+
+
+def test_repeats_are_dropped_by_tasks_of_bounded_size(spark, data_dir, large_table):
+    with costs(spark) as totals:
+        assert stream_dedup_before_quota(spark, data_dir).count() == ROWS * 49 / 50
+    assert totals["most rows held"] < ROWS / 2
