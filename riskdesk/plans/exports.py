@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from riskdesk import schemas
 from riskdesk.operators.quota import DEFAULT_QUOTA
+from riskdesk.session import SORTED_BUCKETS, session_settings
 from riskdesk.sinks.records import ParquetRecords
 from riskdesk.sinks.tables import PlainTable
 from riskdesk.sources.jdbc import read_jdbc
@@ -37,7 +38,8 @@ def export_needs(spark: SparkSession, *, service_dir: str, target_dir: str) -> D
     if not (stored / "copy").exists():
         raise FileNotFoundError(f"no service keeps its records in {service_dir}")
     records = ParquetRecords(None, stored).read().select(*schemas.NEEDS.names)
-    return PlainTable(Folder(spark, target_dir), "needs").publish(records)
+    with session_settings(spark, SORTED_BUCKETS):
+        return PlainTable(Folder(spark, target_dir), "needs").publish(records)
 
 
 def export_batch_log(spark: SparkSession, *, service_dir: str) -> DataFrame:

@@ -10,6 +10,9 @@ STANDARD_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICRO
 # Lets a task write to several folders of a partitioned table without sorting its rows first.
 UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
+# Without this a merge join sorts the buckets of a table again although they are stored sorted.
+SORTED_BUCKETS = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
+
 RECOMMENDED_SETTINGS = {"spark.sql.session.timeZone": "UTC", **STANDARD_TIMESTAMPS}
 
 # Two costs that a service would pay again in every micro-batch: noting the Python line behind

@@ -123,15 +123,20 @@ def export_served_needs(
     """
     tables, folder = Tables(spark, data_dir), job_folder(spark, output)
     model = tables.model()
-    service = ScoringService(folder, _stored_records(tables, folder), model, quota=quota)
     batches = batches or max(tables.batch_count("notifications"), 2)
-    messages = Replay(tables, "notifications", folder, batches)
+    export_every = export_every or -(-batches // 2)
     target_dir = target_dir or (folder / "export").path
-    while True:
-        messages.run(service.query(messages.stream()), stop_after=export_every or -(-batches // 2))
-        exported = export_needs(spark, service_dir=folder.path, target_dir=target_dir)
-        if not messages.pending():
-            return exported
+    with tables.bounded_tasks("needs"):
+        service, messages = concurrently(
+            spark,
+            lambda: ScoringService(folder, _stored_records(tables, folder), model, quota=quota),
+            lambda: Replay(tables, "notifications", folder, batches),
+        )
+        while True:
+            messages.run(service.query(messages.stream()), stop_after=export_every)
+            exported = export_needs(spark, service_dir=folder.path, target_dir=target_dir)
+            if not messages.pending():
+                return exported
 
 
 def serve_inserts_end_to_end(

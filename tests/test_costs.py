@@ -5,16 +5,17 @@ from contextlib import contextmanager
 
 import pytest
 
+from riskdesk.plans.exports import export_needs
 from riskdesk.session import session_settings
 from riskdesk.sinks.copies import RecordCopy
 from riskdesk.sinks.records import ParquetRecords
-from riskdesk.sinks.tables import KeyedTable
+from riskdesk.sinks.tables import KeyedTable, PlainTable
 from riskdesk.sources import tables as input_tables
 from riskdesk.sources.tables import Tables
 from riskdesk.streaming.quotas import stream_dedup_before_quota
 from riskdesk.streaming.replay import Replay
 from riskdesk.workspace import small_table
-from tests.comparison import rows_of
+from tests.comparison import plan_of, rows_of
 from tests.datasets import LONG_MAX, LONG_MIN, add_file, at, message, record, update, write_tables
 
 ROWS = 20_000
@@ -138,3 +139,12 @@ def test_repeats_are_dropped_by_tasks_of_bounded_size(spark, data_dir, large_tab
     with costs(spark) as totals:
         assert stream_dedup_before_quota(spark, data_dir).count() == ROWS * 49 / 50
     assert totals["most rows held"] < ROWS / 2
+
+
+def test_an_export_sorts_only_the_updates(spark, data_dir, folder, monkeypatch):
+    tables = Tables(spark, data_dir)
+    ParquetRecords(tables, folder / "needs").update(tables.read("risk_updates"), 0)
+    monkeypatch.setattr(PlainTable, "publish", lambda table, rows: plan_of(rows))
+    with costs(spark):
+        plan = export_needs(spark, service_dir=folder.path, target_dir=(folder / "export").path)
+    assert "SortMergeJoin" in plan and plan.count("- Sort (") == 1
