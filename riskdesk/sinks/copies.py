@@ -62,11 +62,15 @@ class RecordCopy:
         self._refresh()
         return reduce(DataFrame.union, map(each, self._records()))
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """Join rows, of which an id has few, to their records; unknown ids give no row."""
+    def lookup(self, wanted: DataFrame, among: DataFrame | None = None) -> DataFrame:
+        """Join rows, of which an id has few, to their records; unknown ids give no row.
+
+        ``wanted`` is read twice, unless ``among`` names cheaper rows that hold all its ids.
+        """
         self._refresh()
         ends = [end for part in self._parts for end in part.span if end is not None]
-        is_near = near_ids_of(wanted, (min(ends, default=None), max(ends, default=None)))
+        span = min(ends, default=None), max(ends, default=None)
+        is_near = near_ids_of(wanted if among is None else among, span)
         found = [wanted.join(each.where(is_near).hint("merge"), "id") for each in self._records()]
         return reduce(DataFrame.union, found)
 

@@ -76,7 +76,7 @@ def serve_requests_stream(
             lambda: Replay(source, "notifications", folder, batches),
         )
         messages.run(service.query(messages.stream()))
-    return service.tables.advice.read().drop("product_ids", "client_id")
+    return service.tables.advice.read_in_place("id").drop("product_ids", "client_id")
 
 
 def serve_requests_restart(

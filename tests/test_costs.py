@@ -14,6 +14,7 @@ from riskdesk.sources import tables as input_tables
 from riskdesk.sources.tables import Tables
 from riskdesk.streaming.quotas import stream_dedup_before_quota
 from riskdesk.streaming.replay import Replay
+from riskdesk.streaming.serving import serve_requests_stream
 from riskdesk.workspace import small_table
 from tests.comparison import plan_of, rows_of
 from tests.datasets import LONG_MAX, LONG_MIN, add_file, at, message, record, update, write_tables
@@ -148,3 +149,9 @@ def test_an_export_sorts_only_the_updates(spark, data_dir, folder, monkeypatch):
     with costs(spark):
         plan = export_needs(spark, service_dir=folder.path, target_dir=(folder / "export").path)
     assert "SortMergeJoin" in plan and plan.count("- Sort (") == 1
+
+
+def test_the_service_shuffles_each_record_and_each_request_once(spark, data_dir):
+    with costs(spark) as totals:
+        assert serve_requests_stream(spark, data_dir).count() == ROWS * 49 / 50
+    assert totals["rows shuffled"] < 2.5 * ROWS
