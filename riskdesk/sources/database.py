@@ -1,8 +1,11 @@
 """Keyed reads and writes against a relational database, made from the executors.
 
 Spark's JDBC connector can neither update by key nor push a join's keys into the database,
-so tasks use Python's DB-API instead: one connection per task, one transaction per Arrow
-batch. Every write can be repeated without harm, as retried tasks require.
+so tasks use Python's DB-API instead: one connection per task, and transactions of bounded
+size. Every write can be repeated without harm, as retried tasks require.
+
+SQLite has one writer at a time. So each task gathers its rows in a temporary table of its own,
+and holds the lock only for the single statement that moves them over.
 
 Addresses are ``postgresql://user@host:port/name``, which needs the ``psycopg`` package on
 the executors, and ``sqlite:///path/to/file`` for development.
@@ -34,6 +37,8 @@ _COLUMN_TYPES = {"bigint": "BIGINT", "int": "INTEGER", "float": "REAL", "string"
 _KEYS_PER_QUERY = 5000
 _ROWS_PER_PAGE = 50_000
 _LOCK_WAIT_SECONDS = 600
+_STAGE = "riskdesk_stage"
+_ROWS_PER_STAGE = 250_000
 
 
 def session_database_url(spark: SparkSession) -> str:
@@ -93,6 +98,41 @@ def _to_table(rows: Sequence[tuple], schema: pa.Schema) -> pa.Table:
     return pa.table(list(map(_to_column, zip(*rows), schema.types)), schema=schema)
 
 
+def _send_rows(connection, statement: str, batches: Iterator[pa.RecordBatch]) -> Iterator[int]:
+    """Run a statement once per row; yields the rows that each transaction changed."""
+    for batch in batches:
+        cursor = connection.cursor()
+        cursor.executemany(statement, _to_rows(batch))
+        connection.commit()
+        yield cursor.rowcount
+
+
+def _send_staged(connection, statement: str, batches: Iterator[pa.RecordBatch]) -> Iterator[int]:
+    """Like ``_send_rows``, for a statement that reads many rows from SQLite's temporary table."""
+
+    def move_over() -> int:
+        connection.execute("BEGIN IMMEDIATE")
+        changed = connection.execute(statement).rowcount
+        connection.commit()
+        connection.execute(f"DELETE FROM {_STAGE}")
+        return changed
+
+    connection.execute("PRAGMA temp_store = MEMORY")
+    staged = 0
+    for number, batch in enumerate(batches):
+        if number == 0:
+            connection.execute(f"CREATE TEMP TABLE {_STAGE} ({', '.join(batch.schema.names)})")
+        slots = ", ".join("?" * batch.num_columns)
+        connection.executemany(f"INSERT INTO {_STAGE} VALUES ({slots})", _to_rows(batch))
+        connection.commit()
+        staged += batch.num_rows
+        if staged >= _ROWS_PER_STAGE:
+            yield move_over()
+            staged = 0
+    if staged:
+        yield move_over()
+
+
 @dataclass(frozen=True)
 class DatabaseTable:
     """A database table whose first column is its integer primary key.
@@ -163,27 +203,33 @@ class DatabaseTable:
         """Insert the rows whose keys are new, or overwrite the others too; returns the number."""
         names = self.schema.names
         changes = ", ".join(f"{name} = excluded.{name}" for name in names[1:])
+        values = f"VALUES ({self._slots(len(names))})"
+        if self.is_sqlite:
+            values = f"SELECT * FROM {_STAGE} WHERE true"
         statement = (
-            f"INSERT INTO {self.name} ({', '.join(names)}) VALUES ({self._slots(len(names))}) "
+            f"INSERT INTO {self.name} ({', '.join(names)}) {values} "
             f"ON CONFLICT ({self._key}) DO {f'UPDATE SET {changes}' if overwrite else 'NOTHING'}"
         )
         return self._execute(statement, rows.select(*names))
 
     def update(self, rows: DataFrame, columns: Sequence[str]) -> int:
         """Overwrite the given columns by key, and return how many of the keys existed."""
-        assignments = ", ".join(f"{name} = {self._slots()}" for name in columns)
-        statement = f"UPDATE {self.name} SET {assignments} WHERE {self._key} = {self._slots()}"
+
+        def value(name: str) -> str:
+            return f"{_STAGE}.{name}" if self.is_sqlite else self._slots()
+
+        assignments = ", ".join(f"{name} = {value(name)}" for name in columns)
+        source = f" FROM {_STAGE}" if self.is_sqlite else ""
+        same_key = f"{self.name}.{self._key} = {value(self._key)}"
+        statement = f"UPDATE {self.name} SET {assignments}{source} WHERE {same_key}"
         return self._execute(statement, rows.select(*columns, self._key))
 
     def _execute(self, statement: str, parameters: DataFrame) -> int:
+        send = _send_staged if self.is_sqlite else _send_rows
+
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            changed = 0
             with self._connect() as connection:
-                for batch in batches:
-                    cursor = connection.cursor()
-                    cursor.executemany(statement, _to_rows(batch))
-                    changed += cursor.rowcount
-                    connection.commit()
+                changed = sum(send(connection, statement, batches))
             yield pa.record_batch({"changed": [changed]})
 
         # Each task walks a key range of its own, so tasks do not contend for index pages.

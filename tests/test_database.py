@@ -9,6 +9,7 @@ from pyspark.errors import PythonException
 
 from riskdesk.plans.exports import export_database_table
 from riskdesk.plans.write_back import write_back_to_database
+from riskdesk.session import session_settings
 from riskdesk.sinks.records import SCORES
 from riskdesk.sources import database, inserts
 from riskdesk.sources.database import DatabaseTable
@@ -50,6 +51,29 @@ def test_inserts_leave_old_keys_alone_and_updates_add_none(spark, table):
     assert rows_of(table.read(spark)) == [*ROWS[:3], (3, None, 1.0), ROWS[4]]
 
 
+def test_a_task_writes_many_arrow_batches_in_one_transaction(spark, table):
+    with connect(table) as connection:
+        connection.execute(
+            "CREATE TRIGGER full BEFORE INSERT ON scores WHEN new.id = 99 "
+            "BEGIN SELECT RAISE(FAIL, 'table is full'); END"
+        )
+    rows = small_table(spark, [(number, 0.5, None) for number in range(10, 100)], SCORES)
+    alone = DatabaseTable(table.url, "scores", SCORES, connections=1)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        with pytest.raises(PythonException, match="table is full"):
+            alone.insert(rows)
+    assert rows_of(table.read(spark)) == ROWS
+
+
+def test_rows_that_fill_several_transactions_are_all_written(spark, table, monkeypatch):
+    monkeypatch.setattr(database, "_ROWS_PER_STAGE", 20)
+    old, new = ([(number, risk, None) for number in range(10, 105)] for risk in (0.5, 0.25))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        assert table.insert(small_table(spark, old, SCORES), overwrite=True) == len(old)
+        assert table.update(small_table(spark, new, SCORES), ["risk_propensity"]) == len(new)
+    assert rows_of(table.read(spark)) == [*ROWS[:4], *new, ROWS[4]]
+
+
 def test_a_lookup_keeps_the_callers_columns_and_tells_nan_from_null(spark, table):
     table.insert(small_table(spark, [(5, math.nan, -math.inf)], SCORES))
     wanted = small_table(spark, [(2, "a"), (2, "b"), (4, "c"), (5, "d")], "id long, note string")
