@@ -54,11 +54,6 @@ def admit_and_lookup_stream(
 ) -> DataFrame:
     """The front of the service: the records fetched for each ``requester``, nulls read as 0."""
     tables, folder = Tables(spark, data_dir), job_folder(spark, output)
-    records, messages = concurrently(
-        spark,
-        lambda: RecordCopy(tables, folder / "needs"),
-        lambda: Replay(tables, "notifications", folder, batches),
-    )
     record = schemas.pick(schemas.NEEDS, *(n for n in schemas.NEEDS.names if n != "inserted_at"))
     schema = f"requester long, {record.toDDL()}"
     fetched = KeyedTable(folder / "fetched", schema, ["requester", "id"])
@@ -68,8 +63,14 @@ def admit_and_lookup_stream(
         with cached(wanted):
             fetched.upsert(with_zero_defaults(records.lookup_skewed(wanted)), batch.batch_id)
 
-    messages.run(admission_query(messages.stream(), fetch, folder / "checkpoint", quota))
-    return fetched.read()
+    with tables.bounded_tasks("needs"):
+        records, messages = concurrently(
+            spark,
+            lambda: RecordCopy(tables, folder / "needs"),
+            lambda: Replay(tables, "notifications", folder, batches),
+        )
+        messages.run(admission_query(messages.stream(), fetch, folder / "checkpoint", quota))
+    return fetched.read_in_place("id")
 
 
 def stream_client_counts(

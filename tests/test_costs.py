@@ -12,7 +12,7 @@ from riskdesk.sinks.records import ParquetRecords
 from riskdesk.sinks.tables import KeyedTable, PlainTable
 from riskdesk.sources import tables as input_tables
 from riskdesk.sources.tables import Tables
-from riskdesk.streaming.quotas import stream_dedup_before_quota
+from riskdesk.streaming.quotas import admit_and_lookup_stream, stream_dedup_before_quota
 from riskdesk.streaming.replay import Replay
 from riskdesk.streaming.serving import serve_requests_stream
 from riskdesk.workspace import small_table
@@ -155,3 +155,10 @@ def test_the_service_shuffles_each_record_and_each_request_once(spark, data_dir)
     with costs(spark) as totals:
         assert serve_requests_stream(spark, data_dir).count() == ROWS * 49 / 50
     assert totals["rows shuffled"] < 2.5 * ROWS
+
+
+def test_fetched_records_are_not_all_shuffled_again_to_be_read(spark, data_dir):
+    fetched = admit_and_lookup_stream(spark, data_dir, batches=2)
+    with costs(spark) as totals:
+        assert fetched.toArrow().num_rows == ROWS * 49 / 50
+    assert totals["rows shuffled"] < ROWS / 2
