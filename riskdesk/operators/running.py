@@ -109,7 +109,7 @@ def with_running(
         is_split = is_among(_plain(rows, key), hot)
         cuts = [cut for cut in cuts if cut[key] in hot]
     if not cuts:
-        return _windowed(rows, keys, order, measures)
+        return windowed(rows, keys, order, measures)
 
     numbered = with_block(rows, [*keys, *order], cuts, "_block")
     totals = _block_totals(numbered.where(is_split), keys, measures)
@@ -120,16 +120,17 @@ def with_running(
         for name, measure in measures.items()
     }
     return (
-        _windowed(blocked, [*keys, "_block"], order, measures)
+        windowed(blocked, [*keys, "_block"], order, measures)
         .join(F.broadcast(totals), same_block, "left")
         .withColumns(merged)
         .drop("_block", "_totals")
     )
 
 
-def _windowed(
+def windowed(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
 ) -> DataFrame:
+    """Add the measures within groups that are known to fit one task."""
     window = Window.partitionBy(*keys).orderBy(*order)
     return rows.withColumns(
         {

@@ -10,9 +10,15 @@ from riskdesk.functions.features import is_scorable
 from riskdesk.functions.values import or_zero
 from riskdesk.operators.messages import parse_messages
 from riskdesk.operators.quota import DEFAULT_QUOTA, admit, only_admitted
-from riskdesk.operators.running import group_sum, max_before, position, with_running
+from riskdesk.operators.running import group_sum, max_before, position, windowed, with_running
 from riskdesk.operators.scoring import fresh_scores
-from riskdesk.operators.skew import join_by_client, salted_join
+from riskdesk.operators.skew import (
+    cut_points,
+    hot_keys,
+    join_by_client,
+    lane_count,
+    salted_join,
+)
 from riskdesk.sinks.tables import PlainTable, VersionedTable
 from riskdesk.sources.tables import Tables
 from riskdesk.workspace import job_folder, materialize
@@ -42,60 +48,86 @@ def record_write_history(
     request. No write takes effect before the insert. Writes ``write_history`` under ``output``.
     """
     tables = Tables(spark, data_dir)
-    # In reverse order, the next write's time is a running extreme, which a hot id can share out.
-    reverse = {
-        "reverse_time": F.bitwise_not(F.unix_micros("valid_from")),
-        "reverse_writer": F.bitwise_not("writer"),
-        "reverse_id": F.bitwise_not("source_id"),
-    }
-    numbered = with_running(
-        materialize(_writes(tables, quota)).withColumns(reverse),
-        "id",
-        list(reverse),
-        from_last=position(),
-        writes=group_sum(F.lit(1)),
-        next_time=max_before("reverse_time"),
-    )
-    history = numbered.withColumns(
-        {
-            "version": F.col("writes") - F.col("from_last") + 1,
-            "source": F.get(F.lit(list(_WRITERS)), "writer"),
-            "valid_to": F.timestamp_micros(F.bitwise_not("next_time")),
-        }
-    )
     stored = VersionedTable(job_folder(spark, output) / "write_history", _HISTORY_SCHEMA)
-    return stored.publish(history)
+    with tables.bounded_tasks("needs"):
+        history = _numbered_writes(tables, quota).withColumns(
+            {
+                "version": F.col("writes") - F.col("from_last") + 1,
+                "source": F.get(F.lit(list(_WRITERS)), F.bitwise_not("reverse_writer")),
+                "source_id": F.bitwise_not("reverse_id"),
+                "valid_from": F.timestamp_micros(F.bitwise_not("reverse_time")),
+                "valid_to": F.timestamp_micros(F.bitwise_not("next_time")),
+            }
+        )
+        return stored.publish(history)
 
 
-def _writes(tables: Tables, quota: int) -> DataFrame:
-    """(id, writer, source_id, the scores, valid_from) of every write to an existing record."""
+def _numbered_writes(tables: Tables, quota: int) -> DataFrame:
+    """Every write to an existing record, numbered from the last and with the next one's time.
 
-    def by(writer: int, source_id: Column, at: str) -> list[Column]:
-        origin = F.lit(writer).alias("writer"), source_id.cast("long").alias("source_id")
-        return [F.col("id"), *origin, F.col(at).alias("valid_from")]
+    One shuffle by id serves both the join and the numbering. Only the writes to hot ids are
+    shuffled twice, because each of the two steps shares them out in its own way.
+    """
+    spark, updates = tables.spark, tables.read("risk_updates")
+    requests, fresh = materialize(tables.requests(), compact=True), fresh_scores(tables.model())
+    advised = updates.select(*_by(_ADVISER, F.col("update_id"), "issued_at"), *fresh)
+    admitted = only_admitted(admit(requests, quota))
+    asked = admitted.select(_by(_MODEL, F.col("msg_offset"), "sent_at"))
+    events = advised.dropDuplicates(["source_id"]).unionByName(asked, allowMissingColumns=True)
+    inserts = tables.read("needs").select(*_by(_INSERT, F.lit(None), "inserted_at"), *fresh)
+    predicted = [value.alias(f"predicted_{name}") for name, value in fresh.items()]
+
+    def sides(chosen: Column) -> list[DataFrame]:
+        needs = tables.read_spread("needs").where(chosen)
+        records = needs.select("id", "inserted_at", is_scorable().alias("scorable"), *predicted)
+        return [inserts.where(chosen), events.where(chosen), records]
+
+    cuts = cut_points(updates.select("id").union(requests.select("id")), lane_count(spark))
+    hot = list(hot_keys(cut.id for cut in cuts))
+    is_hot = F.coalesce(F.col("id").isin(hot), F.lit(False))
+    order = ["reverse_time", "reverse_writer", "reverse_id"]
+    measures = {
+        "from_last": position(),
+        "writes": group_sum(F.lit(1)),
+        "next_time": max_before("reverse_time"),
+    }
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    first, later, records = (side.repartition(tasks, "id") for side in sides(~is_hot))
+    joined = later.join(records.hint("merge"), "id")
+    numbered = windowed(_writes(first, joined), ["id"], order, measures)
+    if not hot:
+        return numbered
+    first, later, records = map(materialize, sides(is_hot))
+    joined = salted_join(later, records, "id", "inner", salt_by="source_id")
+    writes = materialize(_writes(first, joined), compact=True)
+    return numbered.unionByName(with_running(writes, "id", order, **measures))
 
-    needs, updates = tables.read_spread("needs"), tables.read("risk_updates")
-    requests, fresh = materialize(tables.requests()), fresh_scores(tables.model())
-    advised = updates.select(*by(_ADVISER, F.col("update_id"), "issued_at"), *fresh)
-    asked = only_admitted(admit(requests, quota)).select(by(_MODEL, F.col("msg_offset"), "sent_at"))
-    predicted = F.struct(*(value.alias(name) for name, value in fresh.items())).alias("predicted")
-    joined = salted_join(
-        advised.dropDuplicates(["source_id"]).unionByName(asked, allowMissingColumns=True),
-        needs.select("id", "inserted_at", is_scorable().alias("scorable"), predicted),
-        "id",
-        "inner",
-        salt_by="source_id",
-        sample_from=updates.select("id").union(requests.select("id")),
-    )
+
+def _by(writer: int, source_id: Column, at: str) -> list[Column]:
+    origin = F.lit(writer).alias("writer"), source_id.cast("long").alias("source_id")
+    return [F.col("id"), *origin, F.col(at).alias("valid_from")]
+
+
+def _writes(inserts: DataFrame, joined: DataFrame) -> DataFrame:
+    """The inserts and the later writes, which are joined to their records, keyed in reverse order.
+
+    In that order the next write's time is a running extreme, which a hot id can share out.
+    """
     by_model = F.col("writer") == _MODEL
     written = {
-        name: F.when(by_model, F.col("predicted")[name]).otherwise(F.col(name)) for name in fresh
+        name: F.when(by_model, F.col(f"predicted_{name}")).otherwise(F.col(name))
+        for name in schemas.SCORE_COLUMNS
     }
     later = joined.where(~by_model | F.col("scorable")).withColumns(
         written | {"valid_from": F.greatest("valid_from", "inserted_at")}
     )
-    inserts = tables.read("needs").select(*by(_INSERT, F.lit(None), "inserted_at"), *fresh)
-    return inserts.union(later.select(*inserts.columns))
+    return inserts.union(later.select(*inserts.columns)).select(
+        "id",
+        *schemas.SCORE_COLUMNS,
+        F.bitwise_not(F.unix_micros("valid_from")).alias("reverse_time"),
+        F.bitwise_not("writer").alias("reverse_writer"),
+        F.bitwise_not("source_id").alias("reverse_id"),
+    )
 
 
 def erase_inactive_clients(

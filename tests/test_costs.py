@@ -6,6 +6,8 @@ from contextlib import contextmanager
 import pytest
 
 from riskdesk.plans.exports import export_needs
+from riskdesk.plans.records import record_write_history
+from riskdesk.plans.records_sql import WRITE_HISTORY
 from riskdesk.session import session_settings
 from riskdesk.sinks.copies import RecordCopy
 from riskdesk.sinks.records import ParquetRecords
@@ -16,7 +18,7 @@ from riskdesk.streaming.quotas import admit_and_lookup_stream, stream_dedup_befo
 from riskdesk.streaming.replay import Replay
 from riskdesk.streaming.serving import serve_requests_stream
 from riskdesk.workspace import small_table
-from tests.comparison import plan_of, rows_of
+from tests.comparison import assert_matches_sql, plan_of, rows_of
 from tests.datasets import LONG_MAX, LONG_MIN, add_file, at, message, record, update, write_tables
 
 ROWS = 20_000
@@ -162,3 +164,19 @@ def test_fetched_records_are_not_all_shuffled_again_to_be_read(spark, data_dir):
     with costs(spark) as totals:
         assert fetched.toArrow().num_rows == ROWS * 49 / 50
     assert totals["rows shuffled"] < ROWS / 2
+
+
+def test_the_history_does_not_shuffle_the_joined_writes_again(spark, data_dir):
+    with costs(spark) as totals:
+        assert record_write_history(spark, data_dir).count() == 2 * ROWS
+    assert totals["rows shuffled"] < 3.2 * ROWS
+
+
+def test_the_history_numbers_hot_and_ordinary_ids_alike(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        needs=[record(n) for n in range(100)],
+        notifications=[message(n, n if n % 2 else 7, n, at(hours=n % 9 - 2)) for n in range(200)],
+        risk_updates=[update(n, n % 10, n / 64, at(hours=n % 5 - 1)) for n in range(40)],
+    )
+    assert_matches_sql(record_write_history(spark, data_dir), WRITE_HISTORY, data_dir)
