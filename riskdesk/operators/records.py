@@ -8,6 +8,7 @@ from pyspark.sql.types import NumericType
 
 from riskdesk import schemas
 from riskdesk.functions.features import stored_or
+from riskdesk.operators.sieve import sift
 
 # A batch's ids are located to one part in 2 ** _CELL_BITS of their span, as this many ranges.
 _CELL_BITS = 10
@@ -66,3 +67,10 @@ def apply_updates(records: DataFrame, updates: DataFrame) -> DataFrame:
         for name in schemas.SCORE_COLUMNS
     }
     return records.join(new, "id", "left").withColumns({**values, "updated": updated}).drop("_new")
+
+
+def apply_sparse_updates(records: DataFrame, updates: DataFrame) -> DataFrame:
+    """``apply_updates`` for a table of which most stays as it is, and so need not be shuffled."""
+    touched, others = sift(records, updates.select("id"))
+    unchanged = others.withColumn("updated", F.lit(False))
+    return apply_updates(touched, updates).unionByName(unchanged, allowMissingColumns=True)

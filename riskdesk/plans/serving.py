@@ -18,7 +18,7 @@ from riskdesk.operators.messages import (
 )
 from riskdesk.operators.outcomes import admit_messages, outcome
 from riskdesk.operators.quota import DEFAULT_QUOTA, admit, client_demand, only_admitted
-from riskdesk.operators.records import apply_updates
+from riskdesk.operators.records import apply_sparse_updates
 from riskdesk.operators.scoring import (
     UNSCORABLE_SCHEMA,
     fresh_scores,
@@ -26,6 +26,7 @@ from riskdesk.operators.scoring import (
     scorable,
     unscorable,
 )
+from riskdesk.operators.sieve import sift
 from riskdesk.operators.skew import salted_join
 from riskdesk.operators.throughput import describe_throughput
 from riskdesk.sinks.tables import VersionedTable
@@ -133,8 +134,14 @@ def catch_up_missed_inserts(
     tables = Tables(spark, data_dir, models_dir)
     tables.check("needs")
     needs, fresh = tables.read("needs"), fresh_scores(tables.model(model))
-    requests = materialize(tables.requests().select("id", "client_id"))
-    missed = materialize(needs.join(requests.select("id").distinct(), "id", "left_anti"))
+    with tables.bounded_tasks("needs"):
+        requests = materialize(tables.requests().select("id", "client_id"), compact=True)
+        # Only ids are compared, so that the records that were announced stay where they are.
+        announced = requests.select("id").distinct()
+        missed_ids = materialize(needs.select("id").join(announced, "id", "left_anti"))
+        candidates, _ = sift(needs, missed_ids)
+        is_missed = F.col("id").eqNullSafe(F.col("missed_id"))
+        missed = materialize(candidates.join(missed_ids.toDF("missed_id"), is_missed, "left_semi"))
     used = requests.groupBy("client_id").agg(F.count("*").alias("used"))
     decided = admit(missed, quota, client_demand(missed, used, order="id"), order="id")
 
@@ -146,5 +153,5 @@ def catch_up_missed_inserts(
         .select("id", "client_id", "outcome", *fresh)
     )
     stored = VersionedTable(job_folder(spark, output) / "needs", schemas.NEEDS)
-    stored.publish(apply_updates(needs, results.where(is_scored)))
+    stored.publish(apply_sparse_updates(needs, results.where(is_scored)))
     return results

@@ -8,6 +8,7 @@ import pytest
 from riskdesk.plans.exports import export_needs
 from riskdesk.plans.records import record_write_history
 from riskdesk.plans.records_sql import WRITE_HISTORY
+from riskdesk.plans.serving import catch_up_missed_inserts
 from riskdesk.session import session_settings
 from riskdesk.sinks.copies import RecordCopy
 from riskdesk.sinks.records import ParquetRecords
@@ -180,3 +181,9 @@ def test_the_history_numbers_hot_and_ordinary_ids_alike(spark, tmp_path):
         risk_updates=[update(n, n % 10, n / 64, at(hours=n % 5 - 1)) for n in range(40)],
     )
     assert_matches_sql(record_write_history(spark, data_dir), WRITE_HISTORY, data_dir)
+
+
+def test_catching_up_shuffles_little_more_than_the_ids(spark, data_dir):
+    with costs(spark) as totals:
+        assert catch_up_missed_inserts(spark, data_dir).count() == ROWS / 50
+    assert totals["rows shuffled"] < 2.3 * ROWS
