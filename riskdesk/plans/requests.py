@@ -42,6 +42,11 @@ def request_funnel_daily(
 ) -> DataFrame:
     """Per day of sending, how many messages ended in each outcome and how many ids were scored."""
     tables = Tables(spark, data_dir)
+    with tables.bounded_tasks("notifications"), tables.bounded_tasks("needs"):
+        return materialize(_daily_funnel(tables, quota))
+
+
+def _daily_funnel(tables: Tables, quota: int) -> DataFrame:
     parsed = parse_messages(tables.read_spread("notifications"))
     messages = materialize(
         parsed.select("msg_offset", "id", "client_id", utc_day("sent_at").alias("day"))

@@ -8,6 +8,7 @@ import pytest
 from riskdesk.plans.exports import export_needs
 from riskdesk.plans.records import record_write_history
 from riskdesk.plans.records_sql import WRITE_HISTORY
+from riskdesk.plans.requests import request_funnel_daily
 from riskdesk.plans.serving import catch_up_missed_inserts
 from riskdesk.session import session_settings
 from riskdesk.sinks.copies import RecordCopy
@@ -187,3 +188,9 @@ def test_catching_up_shuffles_little_more_than_the_ids(spark, data_dir):
     with costs(spark) as totals:
         assert catch_up_missed_inserts(spark, data_dir).count() == ROWS / 50
     assert totals["rows shuffled"] < 2.3 * ROWS
+
+
+def test_the_funnel_is_counted_by_tasks_of_bounded_size(spark, data_dir, large_table):
+    with costs(spark) as totals:
+        assert rows_of(request_funnel_daily(spark, data_dir), "scored_ids") == [(ROWS * 49 / 50,)]
+    assert totals["most rows held"] < ROWS / 2
