@@ -85,7 +85,12 @@ def quota_limit_sweep(
     spark: SparkSession, data_dir: str, *, quotas: Sequence[int] = CANDIDATE_QUOTAS
 ) -> DataFrame:
     """For each candidate quota, the requests and clients it cuts off and the ids it serves."""
-    requests = materialize(Tables(spark, data_dir).requests().drop("sent_at"))
+    tables = Tables(spark, data_dir)
+    with tables.bounded_tasks("notifications"):
+        return materialize(_sweep(materialize(tables.requests().drop("sent_at")), quotas))
+
+
+def _sweep(requests: DataFrame, quotas: Sequence[int]) -> DataFrame:
     per_client = client_demand(requests).select("requests")
     per_id = number_requests(requests).groupBy("id").agg(F.min("request_no").alias("quota_needed"))
     asked = or_zero("requests")

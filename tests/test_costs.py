@@ -6,6 +6,7 @@ from contextlib import contextmanager
 import pytest
 
 from riskdesk.plans.exports import export_needs
+from riskdesk.plans.quotas import quota_limit_sweep
 from riskdesk.plans.records import record_write_history
 from riskdesk.plans.records_sql import WRITE_HISTORY
 from riskdesk.plans.requests import request_funnel_daily
@@ -194,3 +195,9 @@ def test_the_funnel_is_counted_by_tasks_of_bounded_size(spark, data_dir, large_t
     with costs(spark) as totals:
         assert rows_of(request_funnel_daily(spark, data_dir), "scored_ids") == [(ROWS * 49 / 50,)]
     assert totals["most rows held"] < ROWS / 2
+
+
+def test_quotas_are_compared_by_tasks_of_bounded_size(spark, data_dir, large_table):
+    with costs(spark) as totals:
+        assert rows_of(quota_limit_sweep(spark, data_dir, quotas=[10]), "ids_served") == [(200,)]
+    assert totals["most rows held"] < ROWS / 2
