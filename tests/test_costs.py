@@ -6,6 +6,7 @@ from contextlib import contextmanager
 import pytest
 
 from riskdesk.plans.exports import export_needs
+from riskdesk.plans.learning import cluster_client_profiles
 from riskdesk.plans.quotas import quota_limit_sweep
 from riskdesk.plans.records import record_write_history
 from riskdesk.plans.records_sql import WRITE_HISTORY
@@ -201,3 +202,9 @@ def test_quotas_are_compared_by_tasks_of_bounded_size(spark, data_dir, large_tab
     with costs(spark) as totals:
         assert rows_of(quota_limit_sweep(spark, data_dir, quotas=[10]), "ids_served") == [(200,)]
     assert totals["most rows held"] < ROWS / 2
+
+
+def test_points_for_segments_are_picked_by_tasks_of_bounded_size(spark, data_dir, large_table):
+    with costs(spark) as totals:
+        assert len(cluster_client_profiles(spark, data_dir).collect()) == 20
+    assert totals["most rows held"] < ROWS / 2
