@@ -31,8 +31,9 @@ def latest_client_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     That record is picked first, so only one per client goes through the network.
     """
     tables = Tables(spark, data_dir)
-    latest = score(latest_scorable(tables.read_spread("needs")), tables.model())
-    profiles = tables.catalogue().with_count(latest)
+    with tables.bounded_tasks("needs"):
+        latest = materialize(latest_scorable(tables.read_spread("needs")))
+    profiles = tables.catalogue().with_count(score(latest, tables.model()))
     return profiles.select(
         "client_id", "id", "inserted_at", *schemas.SCORE_COLUMNS, "product_count", "records"
     )

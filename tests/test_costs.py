@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 import pytest
 
+from riskdesk.plans.clients import latest_client_profile
 from riskdesk.plans.exports import export_needs
 from riskdesk.plans.learning import cluster_client_profiles
 from riskdesk.plans.quotas import quota_limit_sweep
@@ -208,3 +209,9 @@ def test_points_for_segments_are_picked_by_tasks_of_bounded_size(spark, data_dir
     with costs(spark) as totals:
         assert len(cluster_client_profiles(spark, data_dir).collect()) == 20
     assert totals["most rows held"] < ROWS / 2
+
+
+def test_the_newest_records_are_picked_by_tasks_of_bounded_size(spark, data_dir, large_table):
+    with costs(spark) as totals:
+        assert len(latest_client_profile(spark, data_dir).collect()) == 20
+    assert totals["most rows held"] < ROWS / 2
