@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskdesk import schemas
 from riskdesk.operators.advice import ADVICE_SCHEMA
-from riskdesk.operators.records import apply_updates, latest_updates
+from riskdesk.operators.records import apply_sparse_updates, apply_updates, latest_updates
 from riskdesk.sinks.records import SCORES, storable_scores
 from riskdesk.sinks.tables import VersionedTable
 from riskdesk.sources.database import DatabaseTable, session_database_url
@@ -23,7 +23,7 @@ def apply_risk_updates(
     """
     tables = Tables(spark, data_dir)
     tables.check("needs", "risk_updates")
-    merged = apply_updates(tables.read("needs"), latest_updates(tables.read("risk_updates")))
+    merged = apply_sparse_updates(tables.read("needs"), latest_updates(tables.read("risk_updates")))
     schema = f"{schemas.NEEDS.toDDL()}, update_id long"
     stored = VersionedTable(job_folder(spark, output) / "needs", schema).publish(merged)
     return stored.select("id", "client_id", *schemas.SCORE_COLUMNS, "update_id")

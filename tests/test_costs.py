@@ -13,6 +13,7 @@ from riskdesk.plans.records import record_write_history
 from riskdesk.plans.records_sql import WRITE_HISTORY
 from riskdesk.plans.requests import request_funnel_daily
 from riskdesk.plans.serving import catch_up_missed_inserts
+from riskdesk.plans.write_back import apply_risk_updates
 from riskdesk.session import session_settings
 from riskdesk.sinks.copies import RecordCopy
 from riskdesk.sinks.records import ParquetRecords
@@ -215,3 +216,10 @@ def test_the_newest_records_are_picked_by_tasks_of_bounded_size(spark, data_dir,
     with costs(spark) as totals:
         assert len(latest_client_profile(spark, data_dir).collect()) == 20
     assert totals["most rows held"] < ROWS / 2
+
+
+def test_records_without_an_update_are_not_shuffled(spark, data_dir):
+    with costs(spark) as totals:
+        stored = apply_risk_updates(spark, data_dir)
+    assert rows_of(stored.selectExpr("count(*) AS n", "count(update_id) AS m")) == [(ROWS, 400)]
+    assert totals["rows shuffled"] < ROWS / 5
