@@ -48,6 +48,9 @@ _LEAKS = pa.list_(
 _PASSAGES_PER_PRODUCT = 1024
 _PAIRS_PER_CHECK = 8192
 
+# More than a share of single-precision weights can be off by.
+_ROUNDING = 1e-4
+
 
 @dataclass(frozen=True)
 class Criteria:
@@ -195,7 +198,9 @@ class BenchmarkIndex:
         """The leaks of each text."""
         best: list[dict[int, dict]] = [{} for _ in range(words.texts)]
         passages = Passages.of(words)
-        for candidates in (self._candidates(passages), self._quotations(words, passages)):
+        norms = passages.norms(self._space.idf)
+        close, quoted = self._candidates(passages, norms), self._quotations(words, passages, norms)
+        for candidates in (close, quoted):
             examined = None
             for text, item, start, cosine in sorted(candidates):
                 if examined is not None and examined[:2] == (text, item) and start <= examined[2]:
@@ -207,15 +212,12 @@ class BenchmarkIndex:
         return pa.array([list(leaks.values()) for leaks in best], _LEAKS)
 
     def _quotations(
-        self, words: Words, passages: Passages
+        self, words: Words, passages: Passages, norms: np.ndarray
     ) -> Iterator[tuple[int, int, int, float]]:
         """Like ``_candidates``, but of the verbatim runs, however low their cosine."""
         texts, in_text, items, in_item = self._runs.find(words).T
         placed = np.stack([texts, items, in_text - in_item])
         distinct = np.unique(placed, axis=1, return_index=True)[1]
-        if not distinct.size:
-            return
-        norms = passages.norms(self._space.idf)
         for at in range(0, len(distinct), _PAIRS_PER_CHECK):
             runs = distinct[at : at + _PAIRS_PER_CHECK]
             found = passages.holding(texts[runs], in_text[runs])
@@ -223,13 +225,14 @@ class BenchmarkIndex:
             cosines = self._cosines(passages.terms[found], norms[found], asked)
             yield from zip(*placed[:, runs].tolist(), cosines.tolist())
 
-    def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, int, float]]:
+    def _candidates(
+        self, passages: Passages, norms: np.ndarray
+    ) -> Iterator[tuple[int, int, int, float]]:
         """(text, item, word at which the item would start, cosine) of the close passages.
 
         The latent estimate is the noisier the larger the block, so it is checked on the terms.
         """
-        idf, own = self._space.idf, self._passages
-        norms = passages.norms(idf)
+        own = self._passages
         latent = self._space.project(passages, norms)
         for first in range(0, len(latent), _PASSAGES_PER_PRODUCT):
             estimates = latent[first : first + _PASSAGES_PER_PRODUCT] @ self._probes
@@ -246,10 +249,24 @@ class BenchmarkIndex:
 
     def _cosines(self, terms: np.ndarray, norms: np.ndarray, asked: np.ndarray) -> np.ndarray:
         """The cosine of each passage of a text with the items' passage that is asked for."""
-        shared = (terms[:, :, None] == self._passages.terms[asked, None, :]).sum(axis=2)
+        places = np.ascontiguousarray(terms.T)
+        matches = np.zeros(places.shape, np.uint8)
+        for wanted in np.ascontiguousarray(self._passages.terms[asked].T):
+            matches += (places == wanted).view(np.uint8)
+        shared = np.ascontiguousarray(matches.T, np.int64)
         products = (shared * np.square(self._space.idf[terms])).sum(axis=1)
         return products / (norms * self._norms[asked])
 
+    def _may_leak(self, item: int, nearby: list[int]) -> bool:
+        """Whether these words could meet the criteria in the most favourable order."""
+        criteria, weights = self._criteria, self._weights[item]
+        present = bytes(map(set(nearby).__contains__, self._words[item]))
+        if bytes([True]) * criteria.min_run in present:
+            return True
+        weighed = weights[np.frombuffer(present, bool)].sum() / weights.sum()
+        most = min(present.count(True) / len(present), float(weighed) + _ROUNDING)
+        return most >= min(criteria.min_overlap, criteria.min_overlap_with_answer)
+
     def _align(self, words: Words, text: int, item: int, start: int) -> dict | None:
         """The leak, if the words around ``start`` meet the criteria."""
         wanted, answer, criteria = self._words[item], self._answers[item], self._criteria
@@ -257,6 +274,8 @@ class BenchmarkIndex:
         first = words.bounds[text] + max(0, start - slack)
         last = words.bounds[text] + start + len(wanted) + len(answer) + slack + PASSAGE_WORDS // 2
         nearby = words.hashes[first : min(last, words.bounds[text + 1])].tolist()
+        if not self._may_leak(item, nearby):
+            return None
         pairs = common_subsequence(wanted, nearby)
         if len(pairs) < criteria.min_words:
             return None

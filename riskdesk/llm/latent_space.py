@@ -104,7 +104,7 @@ class LatentSpace:
         self._row_of = np.full(len(idf), len(vocabulary), np.int32)
         self._row_of[vocabulary] = np.arange(len(vocabulary))
         self._weights = idf[vocabulary, None]
-        self._vectors = _with_zero_row((self._weights * basis).astype(np.float32))
+        self._vectors = np.ascontiguousarray(self._weights * basis, np.float32)
 
     def weights_of(self, hashes: np.ndarray) -> np.ndarray:
         """The inverse frequency of each word."""
@@ -112,16 +112,21 @@ class LatentSpace:
 
     def project(self, passages: Passages, norms: np.ndarray) -> np.ndarray:
         """A B: the passages' unit TF-IDF vectors in the basis."""
-        halves = _sum_rows(self._vectors, self._row_of.take(passages.halves))
-        return (halves[passages.first] + halves[passages.first + 1]) / norms[:, None]
+        rows = self._row_of.take(passages.halves)
+        known = rows < len(self._vectors)
+        halves = _sum_runs(self._vectors, rows[known], np.count_nonzero(known, axis=1))
+        projected = (halves[:-1] + halves[1:]).take(passages.first, axis=0)
+        projected /= norms[:, None]
+        return projected
 
     def add_gram_product(self, passages: Passages, total: np.ndarray) -> None:
         """Add A'A B to the total."""
         norms = passages.norms(self.idf)
-        scaled = self.project(passages, norms) / norms[:, None]
-        vectors = np.zeros((len(passages.halves), scaled.shape[1]), np.float32)
-        vectors[passages.first] = scaled
-        vectors[passages.first + 1] += scaled
+        scaled = self.project(passages, norms)
+        scaled /= norms[:, None]
+        ending = np.zeros((len(passages.halves) + 1, scaled.shape[1]), np.float32)
+        ending[passages.first + 1] = scaled
+        vectors = ending[1:] + ending[:-1]
         rows = self._row_of.take(passages.halves).ravel()
         places = np.flatnonzero(rows < len(total))
         by_row = np.sort(rows[places].astype(np.int64) << 32 | places // _STEP)
@@ -131,9 +136,8 @@ class LatentSpace:
         while rows.size:
             packs = -(-counts // _FAN_IN)
             starts = offsets_of(packs)
-            table = np.full(starts[-1] * _FAN_IN, len(vectors))
-            table[ranges(starts[:-1] * _FAN_IN, counts)] = sources
-            vectors = _sum_rows(_with_zero_row(vectors), table.reshape(-1, _FAN_IN))
+            lengths = np.minimum(np.repeat(counts, packs) - ranges(0, packs) * _FAN_IN, _FAN_IN)
+            vectors = _sum_runs(vectors, sources, lengths)
             done = packs == 1
             total[rows[done]] += self._weights[rows[done]] * vectors[starts[:-1][done]]
             rows, counts = rows[~done], packs[~done]
@@ -176,15 +180,19 @@ def _gram_product(docs: DataFrame, space: LatentSpace, shape: tuple[int, int]) -
     return sum_arrays(docs.select("text"), product, shape)
 
 
-def _with_zero_row(vectors: np.ndarray) -> np.ndarray:
-    return np.vstack([vectors, np.zeros((1, vectors.shape[1]), vectors.dtype)])
+def _sum_runs(vectors: np.ndarray, sources: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each of the short consecutive runs in ``sources``, the sum of the vectors that it names.
 
-
-def _sum_rows(vectors: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """For each row of the table, the sum of the vectors that it names."""
-    sums = np.zeros((len(table), vectors.shape[1]), vectors.dtype)
-    for start in range(0, len(table), _ROWS_IN_CACHE):
-        part = sums[start : start + _ROWS_IN_CACHE]
-        for column in table[start : start + _ROWS_IN_CACHE].T:
-            part += vectors.take(column, axis=0)
+    The runs are taken longest first, so that each step adds to those only that have not ended.
+    """
+    sums = np.empty((len(lengths), vectors.shape[1]), vectors.dtype)
+    starts, order = offsets_of(lengths), np.argsort(-lengths)
+    for at in range(0, len(order), _ROWS_IN_CACHE):
+        runs = order[at : at + _ROWS_IN_CACHE]
+        steps = np.arange(lengths[runs[0]])[:, None]
+        named = sources.take(starts[runs] + steps, mode="clip")
+        part = np.zeros((len(runs), vectors.shape[1]), vectors.dtype)
+        for rows, going in zip(named, np.count_nonzero(lengths[runs] > steps, axis=1).tolist()):
+            part[:going] += vectors.take(rows[:going], axis=0)
+        sums[runs] = part
     return sums
