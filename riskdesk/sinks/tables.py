@@ -209,10 +209,10 @@ class KeyedTable(_BatchTable):
         rows, place = self._read(parts), F.col(along).cast("double")
         if len(parts) < 2:
             return rows.drop("_write_no")
-        span = rows.agg(F.min(place).alias("_least"), F.max(place).alias("_greatest"))
+        span = [F.lit(end or 0.0) for end in rows.agg(F.min(place), F.max(place)).first()]
         ranges = _KEY_RANGES_PER_PART * len(parts)
-        key_range = F.coalesce(F.width_bucket(place, "_least", "_greatest", ranges), F.lit(0))
-        placed = rows.crossJoin(F.broadcast(span)).withColumn("_range", key_range)
+        key_range = F.coalesce(F.width_bucket(place, *span, ranges), F.lit(0))
+        placed = rows.withColumn("_range", key_range)
         sizes = placed.groupBy("_range", "_write_no").count()
         largest = sizes.groupBy("_range").agg(F.max(F.struct("count", "_write_no")).alias("most"))
         usual = F.broadcast(largest.select("_range", "most._write_no"))
